@@ -26,21 +26,21 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: HotKeys | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join many, possibly skewed `rows` to a `lookup` that has few rows per key.
 
     A lookup within the broadcast limit is broadcast by Spark. Beyond it, both sides are shuffled,
     with the rows of hot keys salted and only those keys' lookup rows copied. Adaptive execution
     would not do this: it leaves a skewed join whole when one side comes from an aggregation.
-    Unless `hot` is given, finding the hot keys costs one more scan of the key columns of `rows`.
+    Finding the hot keys takes one more scan of the key columns. If `rows` is costly to compute,
+    pass the table that it comes from as `probe`, to be scanned in its place.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
     if fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    if hot is None:
-        hot = HotKeys.find(rows, keys)
+    hot = HotKeys.find(rows if probe is None else probe, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
     return hot.scatter(rows).join(hot.replicate(lookup), [*keys, SHARD], how).drop(SHARD)

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.functions.catalogue import distinct_genre_labels, genre_labels, genres_or_unknown
+from cinetally.functions.catalogue import (
+    UNKNOWN_GENRE,
+    distinct_genre_labels,
+    genre_labels,
+    genres_or_unknown,
+)
 from cinetally.operators.aggregates import mean_and_count, mean_of_means, one_per_key
 from cinetally.operators.joins import attach_labels, lookup_join
-from cinetally.operators.skew import HotKeys
 
 # A rating of at least this many stars means that the user likes the movie.
 LIKED_FROM = 4.0
@@ -57,10 +61,31 @@ def movie_genres(movies: DataFrame) -> DataFrame:
     return once_per_genre(one_per_key(movies, "movie_id", "genres"))
 
 
-def events_by_genre(events: DataFrame, movies: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Repeat rows of which a movie may have any number, such as ratings, for each `genre`."""
-    genres = one_per_key(movies, "movie_id", "genres")
-    return once_per_genre(lookup_join(events, genres, ["movie_id"], "left", hot))
+def with_genre_labels(
+    events: DataFrame, movies: DataFrame, probe: DataFrame | None = None
+) -> DataFrame:
+    """Add the array of distinct `labels` to rows of which one movie may have any number.
+
+    `probe` is passed on to `lookup_join`.
+    """
+    labels = one_per_key(movies, "movie_id", "genres").select(
+        "movie_id", distinct_genre_labels(F.col("genres")).alias("labels")
+    )
+    labelled = lookup_join(events, labels, ["movie_id"], "left", probe)
+    return labelled.withColumn("labels", F.coalesce("labels", F.lit([UNKNOWN_GENRE])))
+
+
+def events_by_genre(
+    events: DataFrame, movies: DataFrame, probe: DataFrame | None = None
+) -> DataFrame:
+    """Repeat rows such as ratings once for each distinct `genre` of their movie."""
+    labelled = with_genre_labels(events, movies, probe)
+    return labelled.withColumn("genre", F.explode("labels")).drop("labels")
+
+
+def timed_ratings(ratings: DataFrame) -> DataFrame:
+    """The rows that have both a rating and a time."""
+    return ratings.where(F.isnotnull("rating") & F.isnotnull("rated_at"))
 
 
 def user_ratings(ratings: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
 """Building a Spark session and working with its settings."""
 
-import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -62,8 +61,3 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions inside each task, so executors need not install the package."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -49,6 +49,16 @@ def release_year(title: str) -> str:
     return rf"nullif(regexp_extract({title}, '\(([0-9]{{4}})\) *$', 1), '')"
 
 
+def rank(group: str, order: str) -> str:
+    """A select item `rank`: the row's position from 1 within its group."""
+    return f"CAST(row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS INTEGER) AS rank"
+
+
+def correlation(x: str, y: str) -> str:
+    """Pearson's correlation; null if either side is constant."""
+    return f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN corr({x}, {y}) END"
+
+
 def split_lines(table: str, keep_trailing: bool = True) -> str:
     """A line table without carriage returns, and with each line's fields in the list `f`."""
     text = "rtrim(line, chr(13))"

@@ -32,6 +32,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_table(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: slower to set up, and planned with its real size.
+
+    A checkpoint inherits the optimizer's guess, which every join multiplies. Use this where that
+    guess would forbid a broadcast, or would grow from one iteration to the next.
+    """
+    path = new_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    file_system, location = files.locate(frame.sparkSession, path)
+    file_system.deleteOnExit(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used; whatever is written there is kept."""
     return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
