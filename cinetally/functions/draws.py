@@ -32,3 +32,8 @@ def is_drawn(fraction: float, seed: int, salt: str, *keys: Column | str) -> Colu
     require_fraction(fraction)
     leading_bits = F.conv(F.substring(draw(seed, salt, *keys), 1, 8), 16, 10).cast("long")
     return leading_bits < int(fraction * 2**32)
+
+
+def signed_noise(seed: int, *keys: Column | str) -> Column:
+    """A number between -1 and 1 that depends only on the seed and keys, to start a model from."""
+    return F.xxhash64(F.lit(seed), *keys) / float(2**63)

@@ -17,7 +17,8 @@ from cinetally.operators.vectors import (
     MAX_SQUARE_SIDE,
     MAX_VECTOR_LENGTH,
     axis_of,
-    dense_vectors,
+    densify,
+    sparse_vectors,
     to_matrix,
 )
 from cinetally.plans.ratings import movie_means, with_genre_labels
@@ -27,7 +28,7 @@ _PAIR_SUMS = ("n", "x", "y", "xx", "yy", "xy")
 
 
 class GenomeVectors(NamedTuple):
-    """(movie_id, vector, num_cells) rows, and the tag id at each position of a vector."""
+    """(movie_id, num_cells, vector) rows, and the tag id at each position of a vector."""
 
     vectors: DataFrame
     tag_ids: list[int]
@@ -38,9 +39,19 @@ def genome_vectors(
 ) -> GenomeVectors:
     """One vector per scored movie over all scored tags, ascending by tag id."""
     tag_ids = axis_of(complete_scores(scores), "tag_id", max_tags)
-    cells = genome_cells(scores)
-    vectors = dense_vectors(cells, "movie_id", "tag_id", "relevance", tag_ids, missing)
-    return GenomeVectors(vectors, tag_ids)
+    return GenomeVectors(vectors_along(scores, tag_ids, missing), tag_ids)
+
+
+def vectors_along(scores: DataFrame, tag_ids: list[int], missing: float = 0.0) -> DataFrame:
+    """(movie_id, num_cells, vector) from scores whose tags are all among the sorted `tag_ids`."""
+    sparse = sparse_vectors(genome_cells(scores), "movie_id", "tag_id", "relevance")
+    return densify(sparse.withColumn("num_cells", F.size("ids").cast("long")), tag_ids, missing)
+
+
+def tag_means(scores: DataFrame, tag_ids: list[int]) -> np.ndarray:
+    """The mean relevance of each tag on the axis that `genome_vectors` gave for these scores."""
+    means = dict(complete_scores(scores).groupBy("tag_id").avg("relevance").collect())
+    return np.array([means[tag_id] for tag_id in tag_ids])
 
 
 def with_norms(vectors: DataFrame) -> DataFrame:
@@ -127,8 +138,7 @@ def tag_correlations(scores: DataFrame) -> DataFrame:
     """
     vectors, tag_ids = genome_vectors(scores, missing=math.nan, max_tags=MAX_SQUARE_SIDE)
     # Sums of squares about each tag's mean lose no digits when they are subtracted later.
-    means = dict(complete_scores(scores).groupBy("tag_id").avg("relevance").collect())
-    centre = np.array([means[tag_id] for tag_id in tag_ids])
+    centre = tag_means(scores, tag_ids)
     ids = np.array(tag_ids, dtype=np.int64)
 
     def pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

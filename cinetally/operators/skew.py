@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.operators.summaries import frequent_values
 from cinetally.session import shuffle_partitions
 
 SHARD = "_shard"
@@ -19,33 +20,6 @@ _DEFAULT_HOT_KEY_ROWS = "100000"
 # Share of the rows that is inspected to find hot keys. It steers routing only, never results.
 _PROBE_FRACTION = 0.1
 
-# Sketches merged per task before the final merge, so that no task merges one per input split.
-_MERGE_FAN_IN = 512
-
-
-def frequent_values(rows: DataFrame, value: Column, limit: int, counters: int) -> DataFrame:
-    """Up to `limit` frequent values as (value, estimate, total), in fixed memory per task.
-
-    `total` is the exact number of rows. An estimate is off by at most 3.5 * total / counters,
-    however the rows are ordered or divided (a Misra-Gries summary).
-    """
-    size = F.lit(counters)
-    partial = (
-        rows.select(value.alias("value"), F.spark_partition_id().alias("task"))
-        .groupBy(F.floor(F.col("task") / _MERGE_FAN_IN))
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("value"), size).alias("sketch"),
-            F.count("*").alias("total"),
-        )
-    )
-    # Grouping by a constant gives no row for an empty input, which the merge cannot handle.
-    merged = partial.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), size).alias("sketch"),
-        F.sum("total").alias("total"),
-    )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(limit))
-    return merged.select(F.inline(top).alias("value", "estimate"), "total")
-
 
 @dataclass(frozen=True)
 class HotKeys:

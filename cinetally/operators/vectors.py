@@ -3,10 +3,12 @@
 The number of vectors is unlimited. Their length is not, and `axis_of` checks it.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,37 +20,38 @@ MAX_SQUARE_SIDE = 4_000
 _STRIPE = 32_768
 
 
-def axis_of(rows: DataFrame, column: str, limit: int = MAX_VECTOR_LENGTH) -> list[int]:
-    """The sorted distinct ids that name a vector's positions; ValueError if there are too many."""
-    ids = rows.select(column).distinct().orderBy(column).limit(limit + 1).collect()
-    if len(ids) > limit:
+def axis_of(rows: DataFrame, column: str, limit: int = MAX_VECTOR_LENGTH) -> list:
+    """The sorted distinct values that name a vector's positions; ValueError if too many."""
+    found = rows.select(column).distinct().orderBy(column).limit(limit + 1).collect()
+    if len(found) > limit:
         raise ValueError(f"{column} has more than {limit} values, too many for dense vectors")
-    return [row[0] for row in ids]
-
-
-def id_array(ids: Sequence[int]) -> Column:
-    """A constant array of 64-bit ids, built in one call however many there are."""
-    return F.from_json(F.lit(str(list(ids))), "array<bigint>")
-
-
-def dense_vectors(
-    cells: DataFrame, key: str, column: str, value: str, axis: Sequence[int], missing: float = 0.0
-) -> DataFrame:
-    """(key, vector, num_cells) from cells that are unique per key and column and lie on `axis`."""
-    cell = F.struct(F.col(column).alias("id"), F.col(value).alias("value"))
-    absent = F.transform(
-        F.array_except(id_array(axis), F.col("cells.id")),
-        lambda absent_id: F.struct(absent_id.alias("id"), F.lit(missing).alias("value")),
-    )
-    return (
-        cells.groupBy(key)
-        .agg(F.collect_list(cell).alias("cells"))
-        .select(
-            key,
-            F.sort_array(F.concat("cells", absent))["value"].alias("vector"),
-            F.size("cells").cast("long").alias("num_cells"),
-        )
-    )
+    return [row[0] for row in found]
+
+
+def constant_array(values: Sequence | np.ndarray, element: str) -> Column:
+    """A literal array of the SQL type `element`, built in one call however long it is."""
+    plain = values.tolist() if isinstance(values, np.ndarray) else list(values)
+    return F.from_json(F.lit(json.dumps(plain)), f"array<{element}>")
+
+
+def sparse_vectors(cells: DataFrame, key: str, column: str, value: str) -> DataFrame:
+    """(key, ids, values) from non-null cells that are unique per key and lie on a checked axis."""
+    arrays = [F.collect_list(column).alias("ids"), F.collect_list(value).alias("values")]
+    return cells.groupBy(key).agg(*arrays)
+
+
+def densify(sparse: DataFrame, axis: Sequence[int], missing: float = 0.0) -> DataFrame:
+    """Replace `ids` and `values`, which may be null, by a `vector` along the sorted `axis`."""
+    axis_ids = np.array(axis, dtype=np.int64)
+
+    @F.arrow_udf("array<double>")
+    def spread_out(ids: pa.Array, values: pa.Array) -> pa.Array:
+        matrix = np.full((len(ids), len(axis_ids)), missing)
+        rows = pc.list_parent_indices(ids).to_numpy()
+        matrix[rows, axis_ids.searchsorted(ids.flatten().to_numpy())] = values.flatten().to_numpy()
+        return from_matrix(matrix)
+
+    return sparse.withColumn("vector", spread_out("ids", "values")).drop("ids", "values")
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

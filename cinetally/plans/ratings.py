@@ -18,6 +18,7 @@ LIKED_FROM = 4.0
 # The documented scale runs between these values in half stars.
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
+MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
 
 
 def movie_means(ratings: DataFrame) -> DataFrame:

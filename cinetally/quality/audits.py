@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinetally.functions.catalogue import release_year_text
 from cinetally.functions.fields import empty_to_null
 from cinetally.operators.unions import stack, union_all
-from cinetally.operators.vectors import axis_of, id_array
+from cinetally.operators.vectors import axis_of, constant_array
 
 HALF_STARS = [halves / 2 for halves in range(1, 11)]
 
@@ -82,7 +82,7 @@ def audit_genome_density(scores: DataFrame) -> DataFrame:
     of movies and tags is never built.
     """
     scores = scores.where(F.isnotnull("movie_id"))
-    all_tags = id_array(axis_of(scores, "tag_id"))
+    all_tags = constant_array(axis_of(scores, "tag_id"), "bigint")
     cells = scores.groupBy("movie_id", "tag_id").agg(
         F.count("relevance").alias("num_values"),
         F.min("relevance").alias("low"),

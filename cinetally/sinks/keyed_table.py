@@ -82,6 +82,13 @@ class KeyedTable:
             if len(needed) >= self.compact_after:
                 self._write(self.read(), version, _SNAPSHOT)
 
+    def add(self, amounts: DataFrame, version: int) -> None:
+        """Upsert as `version` each key's `amounts` added to the values that it had before."""
+        values = [name for name in self.schema.names if name not in self.keys]
+        held = self.read(version - 1).select(*self.keys, F.struct(*values).alias("held"))
+        sums = {name: F.col(name) + F.coalesce(F.col("held")[name], F.lit(0)) for name in values}
+        self.upsert(amounts.join(held, self.keys, "left").withColumns(sums), version)
+
     def obsolete_folders(self) -> list[str]:
         """Folders that the current version does not need, for a retention job to clear."""
         needed = self._needed_folders()

@@ -116,7 +116,7 @@ class MovieFigures:
         """(delivery, version) for every delivery that the figures include."""
         version = self.table.version()
         if not version:
-            return small_frame(self.spark, self._LEDGER_SCHEMA, delivery=[], version=[])
+            return small_frame(self.spark, self._LEDGER_SCHEMA)
         return self.spark.read.schema(self._LEDGER_SCHEMA).parquet(self._ledger_path(version))
 
     def read(self) -> DataFrame:
