@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinetally.functions.times import DAY, period_number
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.skew import HotKeys
+from cinetally.workspace import materialize
 
 # Column name -> aggregate that can also merge its own results, such as F.sum, F.min or F.max.
 Folds = Mapping[str, Callable[[str], Column]]
@@ -45,6 +46,7 @@ def accumulate_points(
         points.unionByName(carried_in, allowMissingColumns=True)
         .withColumns({name: fold(name).over(earlier_points) for name, fold in folds.items()})
         .where(F.isnotnull(order))
+        .drop("_stretch")
     )
 
 
@@ -102,7 +104,8 @@ def as_of_join(
         ),
         allowMissingColumns=True,
     )
-    matched = accumulate_history(timeline, keys, "_at", {"_latest": F.max}, inclusive=True)
+    latest = {"_latest": F.max}
+    matched = accumulate_history(materialize(timeline), keys, "_at", latest, inclusive=True)
     return (
         matched.where(F.isnotnull("_event"))
         .select("_event.*", "_latest.*")

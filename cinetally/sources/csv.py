@@ -6,4 +6,7 @@ from pyspark.sql.types import StructType
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headerless CSV with doubled quotes. Empty fields are null; a malformed line raises."""
-    return spark.read.csv(path, schema=schema, escape='"', mode="FAILFAST")
+    # The parser swallows its second escape character, so that is set to one no line can hold.
+    return spark.read.csv(
+        path, schema=schema, escape='"', charToEscapeQuoteEscaping="\r", mode="FAILFAST"
+    )
