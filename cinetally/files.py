@@ -50,6 +50,11 @@ def require_present(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two spellings lead to the same place."""
+    return _canonical(spark, path) == _canonical(spark, other)
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Raise ValueError if writing `target` would replace or alter `source`."""
     read, written = (_canonical(spark, path) + "/" for path in (source, target))

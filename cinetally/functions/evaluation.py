@@ -4,10 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def pinned(value: Column) -> Column:
-    """The same value, computed once per row at this point of the plan.
+def pinned(**values: Column) -> Column:
+    """A select item that yields the named columns, computed once per row at this point.
 
     Catalyst pushes a filter down by copying the expressions behind it, so that they run several
     times, or on rows that a join would have dropped. It cannot do that across a generator.
     """
-    return F.explode(F.array(value))
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))

@@ -33,7 +33,8 @@ def integer(text: Column) -> Column:
 def finite_number(text: Column) -> Column:
     """A decimal with optional sign, point, exponent and outer spaces, as a finite double."""
     value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    # The remainder turns an overflow into NaN and changes nothing else, with one use of `value`.
+    return F.nanvl(value % math.inf, F.lit(None).cast("double"))
 
 
 def empty_to_null(text: Column) -> Column:

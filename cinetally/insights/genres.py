@@ -15,7 +15,6 @@ from cinetally.operators.joins import attach_labels
 from cinetally.operators.ranking import top_per_group
 from cinetally.plans.ratings import (
     events_by_genre,
-    genre_ratings,
     movie_means,
     movie_ratings,
     once_per_genre,
@@ -23,7 +22,7 @@ from cinetally.plans.ratings import (
     user_ratings,
     with_genres,
 )
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint
 
 # Stands in a column of a subtotal that is not grouped by that column.
 EVERY = "*"
@@ -147,7 +146,7 @@ def genre_pair_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
     Pairs are listed once per distinct genres text, not once per movie.
     """
-    label_sets = materialize(_label_set_totals(movie_ratings(movies, ratings)))
+    label_sets = checkpoint(_label_set_totals(movie_ratings(movies, ratings)))
     sizes = (
         label_sets.select(F.explode("labels").alias("genre"), "num_movies")
         .groupBy("genre")

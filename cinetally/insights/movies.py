@@ -10,7 +10,7 @@ from cinetally.operators.joins import lookup_join
 from cinetally.operators.running import accumulate_history, accumulate_points
 from cinetally.plans.ratings import movie_means, timed_ratings
 from cinetally.plans.tags import complete_scores
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -51,7 +51,7 @@ def movie_rating_spread(ratings: DataFrame) -> DataFrame:
     Everything is read off a histogram of the movie's distinct values, so its ratings are never
     sorted or gathered, even where they do not keep to the star scale.
     """
-    histogram = materialize(
+    histogram = checkpoint(
         ratings.where(F.isnotnull("rating"))
         .groupBy("movie_id", "rating")
         .agg(F.count("*").alias("votes"))
@@ -102,28 +102,51 @@ def rating_vs_running_mean(ratings: DataFrame) -> DataFrame:
     )
 
 
-def rating_bursts(ratings: DataFrame, least_ratings: int = 10, lookback_days: int = 28) -> DataFrame:
+def rating_bursts(ratings: DataFrame) -> DataFrame:
+    """The `burst_days` with their dates and their numbers of distinct users.
+
+    Users are counted in a second scan, for these few days only.
+    """
+    bursts = materialize(burst_days(ratings))
+    voters = with_day(ratings).select("movie_id", "day", "user_id")
+    return (
+        lookup_join(voters, bursts, ["movie_id", "day"])
+        .groupBy(*bursts.columns)
+        .agg(F.count_distinct("user_id").alias("num_users"))
+        .select(
+            "movie_id",
+            date_of_day(F.col("day")).alias("burst_day"),
+            "num_ratings",
+            "avg_rating",
+            "num_users",
+            "prior_ratings",
+            "prior_avg",
+        )
+    )
+
+
+def burst_days(ratings: DataFrame, least_ratings: int = 10, lookback_days: int = 28) -> DataFrame:
     """The UTC days on which a movie got more ratings than in all the `lookback_days` before.
 
     The window runs over daily totals, of which even the busiest movie has one per day.
     """
     days = (
-        timed_ratings(ratings)
-        .groupBy("movie_id", period_number(F.col("rated_at"), DAY).alias("day"))
-        .agg(
-            F.count("*").alias("num_ratings"),
-            F.sum("rating").alias("total"),
-            F.count_distinct("user_id").alias("num_users"),
-        )
+        with_day(ratings)
+        .groupBy("movie_id", "day")
+        .agg(F.count("*").alias("num_ratings"), F.sum("rating").alias("total"))
     )
     before = Window.partitionBy("movie_id").orderBy("day").rangeBetween(-lookback_days, -1)
     count, prior_count = F.col("num_ratings"), F.sum("num_ratings").over(before)
     return days.select(
         "movie_id",
-        date_of_day(F.col("day")).alias("burst_day"),
+        "day",
         "num_ratings",
         (F.col("total") / count).alias("avg_rating"),
-        "num_users",
         F.coalesce(prior_count, F.lit(0)).alias("prior_ratings"),
         (F.sum("total").over(before) / prior_count).alias("prior_avg"),
     ).where((count >= least_ratings) & (count > F.col("prior_ratings")))
+
+
+def with_day(ratings: DataFrame) -> DataFrame:
+    """The timed ratings, each with the number of its UTC `day` since 1970."""
+    return timed_ratings(ratings).withColumn("day", period_number(F.col("rated_at"), DAY))

@@ -7,7 +7,7 @@ from cinetally.sinks.tables import write_table, write_tables
 from cinetally.sources.export import MOVIES
 from cinetally.sources.literals import small_frame
 from cinetally.sources.tables import read_table, read_tables, table_path
-from cinetally.workspace import new_folder
+from cinetally.workspace import output_folder
 
 
 def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,9 @@ def restate_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one wide row per listed movie from its entry, ratings, genome and free tags."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     tables = read_tables(spark, data_dir, "movies", "ratings", "genome_scores", "user_tags")
-    path = table_path(out_dir or new_folder(spark, "summary"), "movie_summary")
+    path = table_path(out_dir, "movie_summary")
     return write_table(movies.movie_summary(*tables), path)
 
 
@@ -85,12 +86,13 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genome_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one fixed-order relevance vector per movie, together with that order."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     vectors, tag_ids = genome.genome_vectors(read_table(spark, data_dir, "genome_scores"))
     order = small_frame(
         spark, "position int, tag_id long", position=range(len(tag_ids)), tag_id=tag_ids
     )
     tables = {"genome_vectors": genome.with_norms(vectors), "tag_order": order}
-    return write_tables(tables, out_dir or new_folder(spark, "vectors"))["genome_vectors"]
+    return write_tables(tables, out_dir)["genome_vectors"]
 
 
 def top_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cinetally.learning.ridge import RidgeModel
 from cinetally.operators.joins import attach_labels
 from cinetally.operators.vectors import MAX_SQUARE_SIDE, axis_of, constant_array
 from cinetally.plans.ratings import HIGHEST_RATING, LOWEST_RATING, MIDDLE_RATING, movie_means
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint
 
 # Labels that say nothing about a movie.
 PLACEHOLDER_LABELS = ["", "(no genres listed)"]
@@ -31,7 +31,7 @@ def predict_genres(
     """
     vectors, tag_ids = genome_vectors(scores, max_tags=MAX_SQUARE_SIDE)
     pieces = F.split(F.coalesce("genres", F.lit("")), r"\|")
-    profiles = materialize(
+    profiles = checkpoint(
         attach_labels(vectors, movies, "movie_id", "genres").select(
             "movie_id", "vector", F.array_except(pieces, F.lit(PLACEHOLDER_LABELS)).alias("genres")
         )
@@ -67,7 +67,7 @@ def predict_movie_mean(
     Returns the model, and (movie_id, num_ratings, actual, predicted) for all other scored movies.
     """
     vectors, tag_ids = genome_vectors(scores, max_tags=MAX_SQUARE_SIDE)
-    profiles = materialize(
+    profiles = checkpoint(
         vectors.join(movie_means(ratings), "movie_id", "left").fillna(0, ["num_ratings"])
     )
     trains = (F.col("num_ratings") >= min_ratings) & ~is_held_out_movie()

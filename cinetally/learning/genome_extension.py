@@ -12,7 +12,7 @@ from cinetally.operators.vectors import MAX_SQUARE_SIDE, constant_array, densify
 from cinetally.plans.ratings import MIDDLE_RATING, movie_genres, movie_means
 from cinetally.plans.tags import genome_cells
 from cinetally.sources.literals import small_frame
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint, materialize
 
 
 def extend_genome(
@@ -30,7 +30,7 @@ def extend_genome(
     measured = scores.where(~is_held_out_movie())
     vectors, tag_ids = genome_vectors(measured, missing=float("nan"), max_tags=MAX_SQUARE_SIDE)
     typical = constant_array(tag_means(measured, tag_ids), "double")
-    labels = materialize(
+    labels = checkpoint(
         vectors.select("movie_id", F.zip_with("vector", typical, F.nanvl).alias("labels"))
     )
 

@@ -19,7 +19,7 @@ from cinetally.operators.vectors import (
     to_matrix,
 )
 from cinetally.sources.literals import small_frame
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint
 
 # A direction with less than this share of the greatest variance is numerical noise.
 _NEGLIGIBLE_VARIANCE = 1e-12
@@ -43,7 +43,7 @@ def cluster_movies(scores: DataFrame, count: int = 12, seed: int = DEFAULT_SEED)
     """Divide the movies by k-means into `count` clusters, fewer only for lack of distinct ones."""
     spark = scores.sparkSession
     vectors, tag_ids = genome_vectors(scores)
-    assigned = _assign_clusters(materialize(vectors.drop("num_cells")), count, seed)
+    assigned = _assign_clusters(checkpoint(vectors.drop("num_cells")), count, seed)
 
     def sizes_and_sums(batch: pa.RecordBatch) -> np.ndarray:
         membership = np.eye(count)[batch["cluster"].to_numpy()]
@@ -71,7 +71,7 @@ def genome_components(scores: DataFrame, count: int = 5) -> Components:
     The covariance matrix is added up in parallel; only that tag-by-tag matrix is decomposed.
     """
     vectors, tag_ids = genome_vectors(scores, max_tags=MAX_SQUARE_SIDE)
-    vectors = materialize(vectors.drop("num_cells"))
+    vectors = checkpoint(vectors.drop("num_cells"))
     mean, scatter = _mean_and_scatter(vectors, len(tag_ids))
     variances, axes = np.linalg.eigh(scatter)
     kept = np.flatnonzero(variances > _NEGLIGIBLE_VARIANCE * variances.max(initial=0))[::-1][:count]

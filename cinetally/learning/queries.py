@@ -10,14 +10,14 @@ from cinetally.learning.rating_model import RatingModel, held_out_error
 from cinetally.learning.recommender import Recommender, viewing_history
 from cinetally.sinks.tables import write_table, write_tables
 from cinetally.sources.tables import read_table, read_tables, table_path
-from cinetally.workspace import new_folder
+from cinetally.workspace import output_folder
 
 MODEL_FOLDER = "model"
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn users' tastes, predict their held-out ratings, and write the error beside a baseline."""
-    out_dir = out_dir or new_folder(spark, "rating-model")
+    """Learn users' tastes, predict held-out ratings, and write the error beside a baseline's."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     model_dir = files.join(out_dir, MODEL_FOLDER)
     training, held_out = split_ratings(read_table(spark, data_dir, "ratings"))
     RatingModel.fit(training).save(model_dir)
@@ -30,7 +30,7 @@ def predict_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def recommend_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from who liked what, and write ten unseen movies for every regular user."""
-    out_dir = out_dir or new_folder(spark, "recommender")
+    out_dir = output_folder(spark, data_dir, out_dir)
     model_dir = files.join(out_dir, MODEL_FOLDER)
     training, _ = split_ratings(read_table(spark, data_dir, "ratings"))
     history = viewing_history(training)
@@ -41,23 +41,25 @@ def recommend_movies(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def predict_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn genres from tag profiles, and propose them for movies whose genres are missing."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     tables = read_tables(spark, data_dir, "genome_scores", "movies")
     model, proposals = from_genome.predict_genres(*tables)
-    model.save(spark, files.join(out_dir or new_folder(spark, "genre-model"), MODEL_FOLDER))
+    model.save(spark, files.join(out_dir, MODEL_FOLDER))
     return proposals
 
 
 def predict_movie_mean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate mean ratings from tag profiles, for movies that have too few ratings to tell."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     tables = read_tables(spark, data_dir, "genome_scores", "ratings")
     model, estimates = from_genome.predict_movie_mean(*tables)
-    model.save(spark, files.join(out_dir or new_folder(spark, "mean-model"), MODEL_FOLDER))
+    model.save(spark, files.join(out_dir, MODEL_FOLDER))
     return estimates
 
 
 def extend_genome(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the movies that the genome does not cover, in a table apart from measured cells."""
-    out_dir = out_dir or new_folder(spark, "extended-genome")
+    out_dir = output_folder(spark, data_dir, out_dir)
     tables = read_tables(spark, data_dir, "genome_scores", "movies", "ratings", "user_tags")
     model, predicted = genome_extension.extend_genome(*tables)
     model.save(spark, files.join(out_dir, MODEL_FOLDER))
@@ -67,20 +69,23 @@ def extend_genome(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def cluster_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group movies into twelve learned genres; writes each one's size and mean vector."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     found = genome_structure.cluster_movies(read_table(spark, data_dir, "genome_scores"))
-    return write_tables(found._asdict(), out_dir or new_folder(spark, "clusters"))["movie_clusters"]
+    return write_tables(found._asdict(), out_dir)["movie_clusters"]
 
 
 def genome_components(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Place every movie on the genome's five main directions; writes means and tag weights."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     found = genome_structure.genome_components(read_table(spark, data_dir, "genome_scores"))
-    return write_tables(found._asdict(), out_dir or new_folder(spark, "components"))["coordinates"]
+    return write_tables(found._asdict(), out_dir)["coordinates"]
 
 
 def free_tag_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every tagged movie its mix of ten learned themes; writes each theme's terms."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     found = topics.free_tag_topics(read_table(spark, data_dir, "user_tags"))
-    return write_tables(found._asdict(), out_dir or new_folder(spark, "topics"))["movie_topics"]
+    return write_tables(found._asdict(), out_dir)["movie_topics"]
 
 
 def suspicious_rater_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from cinetally.plans.ratings import HIGHEST_RATING, LOWEST_RATING, MIDDLE_RATING
 from cinetally.sinks.tables import write_tables
 from cinetally.sources.literals import small_frame
 from cinetally.sources.tables import table_path
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint
 
 # Ridge penalties: on a bias, and on a taste vector as a base plus an amount per rating.
 _BIAS_PENALTY = 3.0
@@ -58,7 +58,7 @@ class RatingModel:
         return cls(overall, users, movies)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add `predicted` to (user_id, movie_id) rows. Unknown users and movies count as average."""
+        """Add `predicted` to (user_id, movie_id) rows. An unknown id counts as average."""
         parts = [name for name in self.users.columns if name != "user_id"]
         scored = pairs
         for side, nodes in (("user", self.users), ("movie", self.movies)):
@@ -123,4 +123,4 @@ def _best_response(
 
     solved = graph.send(fixed, sums=sums).withColumn("solution", map_vectors("sums", solve))
     values = {name: F.col("solution")[i] for i, name in enumerate(["bias", *tastes])}
-    return materialize(solved.withColumns(values).drop("sums", "solution"))
+    return checkpoint(solved.withColumns(values).drop("sums", "solution"))

@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.functions.times import DAY, period_number
-from cinetally.insights.movies import rating_bursts
+from cinetally.insights.movies import burst_days, with_day
 from cinetally.operators.joins import lookup_join
 from cinetally.plans.ratings import HIGHEST_RATING, LOWEST_RATING, user_ratings
-from cinetally.workspace import materialize, materialize_table
+from cinetally.workspace import materialize
 
 # What each sign, a number from 0 to 1, adds to the log odds. No account is labelled, so these
 # weights are a judgement: taking part in a campaign counts most, and no other sign is enough alone.
@@ -61,7 +60,9 @@ def _voting_signs(rated: DataFrame) -> DataFrame:
             F.avg("rating").alias("vote"),
         )
     )
-    polls = votes.groupBy("movie_id").agg(F.sum("vote").alias("total"), F.count("*").alias("voters"))
+    polls = votes.groupBy("movie_id").agg(
+        F.sum("vote").alias("total"), F.count("*").alias("voters")
+    )
     consensus = F.try_divide(F.col("total") - F.col("vote"), F.col("voters") - 1)
     distance = F.abs(F.col("vote") - consensus) / ((HIGHEST_RATING - LOWEST_RATING) / 2)
     mean_distance = F.sum(distance) / (F.count(distance) + _ORDINARY_RATINGS)
@@ -79,23 +80,18 @@ def _voting_signs(rated: DataFrame) -> DataFrame:
 
 
 def _timing_signs(rated: DataFrame) -> DataFrame:
-    timed = rated.where(F.isnotnull("rated_at"))
-    campaigns = rating_bursts(timed).select(
-        "movie_id",
-        F.unix_date("burst_day").cast("long").alias("day"),
-        _extreme_side(F.col("avg_rating"), 1.0).alias("side"),
-    )
-    days = timed.select(
-        "user_id", "movie_id", "rating", period_number(F.col("rated_at"), DAY).alias("day")
-    )
+    """A campaign is a burst whose mean lies within a star of an end of the scale."""
+    side = _extreme_side(F.col("avg_rating"), 1.0).alias("side")
+    campaigns = materialize(burst_days(rated).select("movie_id", "day", side).dropna())
     took_part = _extreme_side(F.col("rating"), 0.5) == F.col("side")
+    busiest_day_share = (F.max("votes") - 1) / (F.sum("votes") + _ORDINARY_RATINGS)
     return (
-        lookup_join(days, materialize_table(campaigns.dropna()), ["movie_id", "day"], "left")
+        lookup_join(with_day(rated), campaigns, ["movie_id", "day"], "left")
         .groupBy("user_id", "day")
         .agg(F.count("*").alias("votes"), F.count_if(took_part).alias("campaign_votes"))
         .groupBy("user_id")
         .agg(
             (1 - 0.5 ** F.sum("campaign_votes")).alias("campaign_evidence"),
-            ((F.max("votes") - 1) / (F.sum("votes") + _ORDINARY_RATINGS)).alias("busiest_day_share"),
+            busiest_day_share.alias("busiest_day_share"),
         )
     )

@@ -15,7 +15,7 @@ from cinetally.operators.joins import restrict_to_parents
 from cinetally.operators.vectors import constant_array
 from cinetally.session import shuffle_partitions
 from cinetally.sources.literals import small_frame
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint, materialize
 
 _MIX_SCHEMA = "movie_id long, topic int, weight double, label string, num_terms int"
 _TOPIC_SCHEMA = "topic int, terms array<string>, term_weights array<double>"
@@ -41,7 +41,7 @@ def free_tag_topics(
     with none gets the prior mix. `label` lists the topic's three leading terms.
     """
     spark = user_tags.sparkSession
-    documents = materialize(_documents(user_tags, vocabulary_size))
+    documents = checkpoint(_documents(user_tags, vocabulary_size))
     if documents.isEmpty():
         return Topics(small_frame(spark, _MIX_SCHEMA), small_frame(spark, _TOPIC_SCHEMA))
 
@@ -56,7 +56,9 @@ def free_tag_topics(
     described = sorted(model.describeTopics().collect())
     terms = [[vocabulary[i] for i in topic.termIndices] for topic in described]
     weights = [topic.termWeights for topic in described]
-    topics = small_frame(spark, _TOPIC_SCHEMA, topic=range(count), terms=terms, term_weights=weights)
+    topics = small_frame(
+        spark, _TOPIC_SCHEMA, topic=range(count), terms=terms, term_weights=weights
+    )
 
     prior = np.array(model.estimatedDocConcentration())
     mix = F.when(F.col("num_terms") > 0, vector_to_array("topicDistribution")).otherwise(
@@ -83,7 +85,7 @@ def _documents(user_tags: DataFrame, vocabulary_size: int) -> DataFrame:
         .groupBy("movie_id", "term")
         .agg(F.ceil(F.log2(F.count("*") + 1)).cast("int").alias("repeats"))
     )
-    spread = materialize(
+    spread = checkpoint(
         uses.groupBy("term").count().orderBy(F.desc("count"), "term").limit(vocabulary_size)
     )
     shared = spread.where(F.col("count") > 1)

@@ -9,7 +9,7 @@ from cinetally.functions.draws import DEFAULT_SEED, signed_noise
 from cinetally.operators.bipartite import BipartiteGraph
 from cinetally.operators.unions import stack
 from cinetally.plans.ratings import likes
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint
 
 
 class Communities(NamedTuple):
@@ -41,7 +41,7 @@ def taste_communities(
         movies = graph.per_node("movie_id", num_likes=F.count("*")).withColumns(noise)
         for _ in range(diffusion_passes):
             users = _diffuse(graph, _centred(movies, signals), signals, "user_id", num_likes)
-            movies = materialize(_diffuse(graph, users, signals, "movie_id", num_likes))
+            movies = checkpoint(_diffuse(graph, users, signals, "movie_id", num_likes))
         strongest = _position_of_greatest(F.array(*signals))
         movies = _centred(movies, signals).withColumn("community", strongest)
 
@@ -49,7 +49,7 @@ def taste_communities(
             users = _join_best_community(graph, movies, "movie_id", max_communities)
             movies = _join_best_community(graph, users, "user_id", max_communities)
         users = _join_best_community(graph, movies, "movie_id", max_communities)
-        movies = materialize(
+        movies = checkpoint(
             _likes_by_community(graph, users, "user_id", max_communities).join(
                 movies.select("movie_id", "community"), "movie_id"
             )
@@ -96,7 +96,7 @@ def _join_best_community(graph: BipartiteGraph, nodes: DataFrame, key: str, size
         lambda count, share: count - share * F.col("num_likes"),
     )
     others = _likes_by_community(graph, nodes, key, size)
-    return materialize(others.withColumn("community", _position_of_greatest(excess)))
+    return checkpoint(others.withColumn("community", _position_of_greatest(excess)))
 
 
 def _position_of_greatest(values: Column) -> Column:

@@ -2,13 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cinetally.operators.bipartite import BipartiteGraph
 from cinetally.plans.ratings import user_ratings
 from cinetally.sources.literals import small_frame
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint
 
 
 class EffectsFit(NamedTuple):
@@ -32,11 +32,11 @@ def trust_weighted_ratings(
     weighted_mean = F.sum(F.col("vote") * F.col("weight")) / F.sum("weight")
     plain = {"num_voters": F.count("*"), "plain_rating": F.avg("vote")}
     with BipartiteGraph(votes) as graph:
-        movies = materialize(graph.per_node("movie_id", **plain, trusted_rating=F.avg("vote")))
+        movies = checkpoint(graph.per_node("movie_id", **plain, trusted_rating=F.avg("vote")))
         for _ in range(iterations - 1):
             scores = movies.select("movie_id", "trusted_rating")
             users = graph.send(scores, weight=1 / (least_disagreement + disagreement))
-            movies = materialize(graph.send(users, **plain, trusted_rating=weighted_mean))
+            movies = checkpoint(graph.send(users, **plain, trusted_rating=weighted_mean))
     return movies
 
 
@@ -46,8 +46,9 @@ def fit_effects(
     """Fit rating = overall mean + user effect + movie effect by ridge regression.
 
     The user effects follow directly from the movie effects, which leaves one linear system over
-    the movies. Its rows sum to at least `penalty`, so no effect is further from the optimum than
-    the largest residual divided by `penalty`; the fit has converged when that is in `tolerance`.
+    the movies. That system is diagonally dominant, so no effect is further from the optimum than
+    the largest ratio of a row's residual to its sum. The fit has converged when this bound is
+    within `tolerance`.
     """
     pairs = (
         user_ratings(ratings)
@@ -59,16 +60,21 @@ def fit_effects(
         overall = graph.edges.agg(F.sum("total") / F.sum(votes)).first()[0] or 0.0
         surplus = F.col("total") - votes * overall
         unexplained = F.sum(surplus - votes * F.col("effect"))
-        users_alone = graph.per_node("user_id", effect=F.sum(surplus) / (F.sum(votes) + penalty))
-        system = graph.send(users_alone, num_ratings=F.sum(votes), residual=unexplained)
+        shrinkage = 1 / (F.sum(votes) + penalty)
+        system = graph.send(
+            graph.per_node("user_id", effect=F.sum(surplus) * shrinkage, shrinkage=shrinkage),
+            num_ratings=F.sum(votes),
+            row_sum=penalty * (1 + F.sum(votes * F.col("shrinkage"))),
+            residual=unexplained,
+        )
 
         movies, iterations, error = _solve(graph, system, penalty, tolerance, max_iterations)
         users = graph.send(
             movies.select("movie_id", "effect"),
             num_ratings=F.sum(votes),
-            effect=unexplained / (F.sum(votes) + penalty),
+            effect=unexplained * shrinkage,
         )
-        users = materialize(users)
+        users = checkpoint(users)
 
     report = small_frame(
         ratings.sparkSession,
@@ -93,7 +99,7 @@ def _solve(
     votes, residual = F.col("votes"), F.col("residual")
     scaled = residual / (F.col("num_ratings") + penalty)
     scaled_image = residual - F.col("echo")
-    state = materialize(system).withColumns(dict.fromkeys(("effect", "path", "image"), F.lit(0.0)))
+    state = checkpoint(system).withColumns(dict.fromkeys(("effect", "path", "image"), F.lit(0.0)))
     carried = [name for name in state.columns if name != "movie_id"]
     last_size = step = float("inf")
 
@@ -103,16 +109,20 @@ def _solve(
             state.select("movie_id", scaled.alias("value")),
             value=passed_on / (F.sum(votes) + penalty),
         )
+        reduction = Observation()
         # A union, because joining a frame to its own offspring squares its size estimate.
-        state = materialize(
+        state = checkpoint(
             state.unionByName(graph.send(at_users, echo=passed_on), allowMissingColumns=True)
             .groupBy("movie_id")
             .agg(*(F.sum(name).alias(name) for name in (*carried, "echo")))
+            .observe(
+                reduction,
+                F.sum(residual * scaled).alias("size"),
+                F.sum(scaled_image * scaled).alias("curvature"),
+                F.coalesce(F.max(F.abs(residual) / F.col("row_sum")), F.lit(0.0)).alias("error"),
+            )
         )
-        size, curvature, largest = state.agg(
-            F.sum(residual * scaled), F.sum(scaled_image * scaled), F.max(F.abs(residual))
-        ).first()
-        error = (largest or 0.0) / penalty
+        size, curvature, error = (reduction.get[name] for name in ("size", "curvature", "error"))
         if error <= tolerance or iteration == max_iterations:
             break
         momentum = size / last_size

@@ -7,7 +7,7 @@ from cinetally.operators.components import connected_components
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.unions import stack
 from cinetally.plans.ratings import movie_means
-from cinetally.workspace import materialize_table
+from cinetally.workspace import materialize
 
 
 def duplicate_movie_groups(movies: DataFrame, links: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def duplicate_movie_groups(movies: DataFrame, links: DataFrame, ratings: DataFra
             (F.sum(F.col("avg_rating") * F.col("num_ratings")) / count).alias("avg_rating"),
         )
     )
-    return lookup_join(members, materialize_table(groups), ["component"]).drop("component")
+    return lookup_join(members, materialize(groups), ["component"]).drop("component")
 
 
 def _same_film_edges(movies: DataFrame, links: DataFrame) -> DataFrame:

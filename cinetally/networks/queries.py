@@ -5,15 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.networks import communities, consensus, duplicates, structure
 from cinetally.sinks.tables import write_tables
 from cinetally.sources.tables import read_table, read_tables
-from cinetally.workspace import new_folder
+from cinetally.workspace import output_folder
 
 
 def debiased_movie_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Movie ratings corrected for harsh and generous raters; writes user effects and fit report."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     fit = consensus.fit_effects(read_table(spark, data_dir, "ratings"))
-    return write_tables(fit._asdict(), out_dir or new_folder(spark, "effects"))["movie_ratings"]
+    return write_tables(fit._asdict(), out_dir)["movie_ratings"]
 
 
 def trust_weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +29,9 @@ def movie_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_rating_core(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The users and movies that have twenty ratings among themselves; writes those ratings."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     core = structure.dense_rating_core(read_table(spark, data_dir, "ratings"))
-    return write_tables(core._asdict(), out_dir or new_folder(spark, "core"))["members"]
+    return write_tables(core._asdict(), out_dir)["members"]
 
 
 def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,5 +42,6 @@ def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taste_communities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The community of every user and movie with a like; writes each community's figures."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     found = communities.taste_communities(read_table(spark, data_dir, "ratings"))
-    return write_tables(found._asdict(), out_dir or new_folder(spark, "communities"))["members"]
+    return write_tables(found._asdict(), out_dir)["members"]

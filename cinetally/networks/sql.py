@@ -48,7 +48,8 @@ linked AS (
     WHERE clue <> ''),
 reached AS (
     SELECT * FROM linked
-    UNION SELECT r.movie_id, l.other_id FROM reached AS r JOIN linked AS l ON r.other_id = l.movie_id)
+    UNION
+    SELECT r.movie_id, l.other_id FROM reached AS r JOIN linked AS l ON r.other_id = l.movie_id)
 SELECT g.movie_id, min(other_id) AS group_id, count(DISTINCT other_id) AS group_size,
        count(rating) AS num_ratings, avg(rating) AS avg_rating
 FROM reached AS g LEFT JOIN ratings ON g.other_id = ratings.movie_id

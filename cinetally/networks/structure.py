@@ -9,7 +9,7 @@ from cinetally.operators.bipartite import BipartiteGraph
 from cinetally.operators.joins import restrict_to_parents
 from cinetally.operators.unions import stack
 from cinetally.plans.ratings import likes, user_ratings
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint, materialize
 
 
 class RatingCore(NamedTuple):
@@ -25,12 +25,12 @@ def movie_influence_rank(
     """PageRank over the walk from a movie to one of its fans and on to a movie that they like."""
     fans = F.count("*")
     with BipartiteGraph(likes(ratings)) as graph:
-        movies = materialize(graph.per_node("movie_id", num_fans=fans, score=F.lit(1.0)))
+        movies = checkpoint(graph.per_node("movie_id", num_fans=fans, score=F.lit(1.0)))
         for _ in range(iterations):
             shares = movies.select("movie_id", (F.col("score") / F.col("num_fans")).alias("share"))
             users = graph.send(shares, share=F.avg("share"))
             score = 1 - damping + damping * F.sum("share")
-            movies = materialize(graph.send(users, num_fans=fans, score=score))
+            movies = checkpoint(graph.send(users, num_fans=fans, score=score))
     return movies
 
 
@@ -42,13 +42,13 @@ def dense_rating_core(ratings: DataFrame, min_degree: int = 20) -> RatingCore:
     rated = user_ratings(ratings)
     degree, stays = F.count("*"), F.col("degree") >= min_degree
     with BipartiteGraph(rated.select("user_id", "movie_id").distinct()) as graph:
-        movies = materialize(graph.per_node("movie_id", degree=degree).where(stays))
+        movies = checkpoint(graph.per_node("movie_id", degree=degree).where(stays))
         before, remaining = None, movies.count()
         while remaining != before:
             users = graph.send(movies.select("movie_id"), degree=degree).where(stays)
-            movies = materialize(graph.send(users.select("user_id"), degree=degree).where(stays))
+            movies = checkpoint(graph.send(users.select("user_id"), degree=degree).where(stays))
             before, remaining = remaining, movies.count()
-        users = materialize(users)
+        users, movies = materialize(users), materialize(movies)
     members = {"user": users.toDF("id", "degree"), "movie": movies.toDF("id", "degree")}
     kept = restrict_to_parents(restrict_to_parents(rated, movies, "movie_id"), users, "user_id")
     return RatingCore(stack(members, "kind"), kept)

@@ -7,7 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.joins import broadcast_limit
+from cinetally.operators.sizes import broadcast_limit
 from cinetally.operators.skew import SHARD, HotKeys
 from cinetally.session import run_together, shuffle_partitions
 from cinetally.workspace import materialize
@@ -24,9 +24,9 @@ class _Layout(NamedTuple):
 class BipartiteGraph:
     """Edges prepared for iteration: shuffled once for each side, and never again.
 
-    A hot node's edges are spread over several partitions. The cached layouts rest on a checkpoint,
-    from which Spark rebuilds whatever a lost executor held. Use the graph in a `with` block, and
-    materialize results before leaving it.
+    A hot node's edges are spread over several partitions. The cached layouts rest on a written
+    table, from which Spark rebuilds whatever a lost executor held. Use the graph in a `with` block,
+    and checkpoint results before leaving it.
     """
 
     def __init__(self, edges: DataFrame, sides: Sequence[str] = ("user_id", "movie_id")):

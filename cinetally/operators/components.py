@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.joins import lookup_join
-from cinetally.workspace import materialize_table
+from cinetally.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,14 +13,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into the neighbour, or itself, that hashes lowest. A constant
     share of the nodes disappears, so even a long chain takes a logarithmic number of passes.
     """
-    edges = materialize_table(edges)
+    edges = materialize(edges)
     merges = []
     while not merges or not edges.isEmpty():
-        merged = materialize_table(_lowest_neighbours(edges, seed=len(merges)))
+        merged = materialize(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merged)
         for end in ("a", "b"):
             edges = lookup_join(edges, merged.toDF(end, f"new_{end}"), [end])
-        edges = materialize_table(
+        edges = materialize(
             edges.where(F.col("new_a") != F.col("new_b"))
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
             .distinct()
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop()
     for merged in reversed(merges):
         later = components.toDF("component", "final")
-        components = materialize_table(
+        components = materialize(
             lookup_join(merged, later, ["component"], "left").select(
                 "node", F.coalesce("final", "component").alias("component")
             )

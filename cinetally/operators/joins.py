@@ -2,25 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cinetally.operators.aggregates import one_per_key
+from cinetally.operators.sizes import broadcast_limit, estimated_bytes
 from cinetally.operators.skew import SHARD, HotKeys
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasting is off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the optimizer's size for `frame` is within the session's broadcast limit."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= broadcast_limit(frame.sparkSession)
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -38,7 +28,7 @@ def lookup_join(
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
-    if fits_broadcast(lookup):
+    if estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession):
         return rows.join(lookup, list(keys), how)
     hot = HotKeys.find(rows if probe is None else probe, keys)
     if not hot:

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint
 
 # monotonically_increasing_id() holds a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
@@ -36,7 +36,7 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], limit: int) -> D
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number any amount of rows from 0 along a total order, by a parallel range sort."""
-    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     position = F.col(name).bitwiseAND(2**_POSITION_BITS - 1)
     sizes = dict(placed.groupBy(partition).count().collect())

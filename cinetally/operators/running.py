@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinetally.functions.times import DAY, period_number
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.skew import HotKeys
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint
 
 # Column name -> aggregate that can also merge its own results, such as F.sum, F.min or F.max.
 Folds = Mapping[str, Callable[[str], Column]]
@@ -105,7 +105,7 @@ def as_of_join(
         allowMissingColumns=True,
     )
     latest = {"_latest": F.max}
-    matched = accumulate_history(materialize(timeline), keys, "_at", latest, inclusive=True)
+    matched = accumulate_history(checkpoint(timeline), keys, "_at", latest, inclusive=True)
     return (
         matched.where(F.isnotnull("_event"))
         .select("_event.*", "_latest.*")

@@ -42,5 +42,5 @@ def sample_children(
 ) -> DataFrame:
     """Keep the children of the given parents, thinned to `fraction` by a draw on their own keys."""
     kept = restrict_to_parents(children, parents, parent_key)
-    drawn = kept.withColumn("_drawn", pinned(is_drawn(fraction, seed, salt, *keys)))
+    drawn = kept.select("*", pinned(_drawn=is_drawn(fraction, seed, salt, *keys)))
     return drawn.where("_drawn").drop("_drawn")

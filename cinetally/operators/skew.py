@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.operators.sizes import estimated_bytes
 from cinetally.operators.summaries import frequent_values
 from cinetally.session import shuffle_partitions
 
@@ -17,6 +18,9 @@ SHARD = "_shard"
 HOT_KEY_ROWS_SETTING = "spark.cinetally.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = "100000"
 
+# Tables that take less than this for each of those rows are too small to be worth a scan.
+_LEAST_BYTES_PER_ROW = 4
+
 # Share of the rows that is inspected to find hot keys. It steers routing only, never results.
 _PROBE_FRACTION = 0.1
 
@@ -36,6 +40,8 @@ class HotKeys:
         """Scan the key columns once. Pass a table scan or a materialized frame."""
         spark = rows.sparkSession
         least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS))
+        if estimated_bytes(rows) < _LEAST_BYTES_PER_ROW * least_rows:
+            return cls(keys, {})
         most_keys = min(2 * shuffle_partitions(spark), 50_000)
         probe = rows.select(*keys).sample(fraction=_PROBE_FRACTION, seed=0)
         candidates = frequent_values(probe, F.xxhash64(*keys), most_keys, counters=16 * most_keys)

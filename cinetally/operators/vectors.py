@@ -108,4 +108,6 @@ def sum_matrices(
 
     stripes = rows.mapInArrow(sum_partition, schema).groupBy("stripe")
     summed = stripes.applyInArrow(sum_stripe, schema).toArrow().sort_by("stripe")
+    if len(summed) == 0:
+        return np.zeros(shape)
     return summed["values"].combine_chunks().flatten().to_numpy().reshape(shape)

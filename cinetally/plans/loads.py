@@ -22,6 +22,14 @@ from cinetally.sources.tables import table_path
 GENOME_ROUTES = {"tag": 2, "score": 3}
 
 
+def load_export(spark: SparkSession, in_dir: str, out_dir: str, strict: bool = False) -> None:
+    """Load all four files of an export, so that `out_dir` can serve as a data folder."""
+    files.require_present(spark, *(file.path(in_dir) for file in export.ALL_FILES))
+    load_movies(spark, in_dir, out_dir, strict)
+    load_ratings(spark, in_dir, out_dir, strict)
+    load_genome(spark, in_dir, out_dir)
+
+
 def load_movies(spark: SparkSession, in_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
     """Replace the `movies` table in `out_dir` with the file's good lines; quarantine the rest."""
     lines = export.MOVIES.read_lines(spark, in_dir)

@@ -16,7 +16,7 @@ from cinetally.sinks.tables import write_tables
 from cinetally.sources.archive import restored_export
 from cinetally.sources.export import ALL_FILES, GENOME_SCORES, GENOME_TAGS, MOVIES, RATINGS
 from cinetally.sources.tables import read_table, read_tables
-from cinetally.workspace import materialize, new_folder
+from cinetally.workspace import materialize, output_folder
 
 
 def movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def movie_rating_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the per-movie text report from the export's files."""
-    out_dir = out_dir or new_folder(spark, "reports")
+    out_dir = output_folder(spark, data_dir, out_dir)
     with restored_export(spark, data_dir, MOVIES, RATINGS) as in_dir:
         reports.run_movie_stage(spark, in_dir, out_dir)
     return reports.read_movie_report(spark, out_dir)
@@ -53,7 +53,7 @@ def genre_rating_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the per-movie and genre text reports from the export's files."""
-    out_dir = out_dir or new_folder(spark, "reports")
+    out_dir = output_folder(spark, data_dir, out_dir)
     with restored_export(spark, data_dir, MOVIES, RATINGS) as in_dir:
         reports.write_reports(spark, reports.GENRE_TASK, in_dir, out_dir)
     return reports.read_genre_report(spark, out_dir)
@@ -63,7 +63,7 @@ def tag_relevance_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the tag text report from the export's files."""
-    out_dir = out_dir or new_folder(spark, "reports")
+    out_dir = output_folder(spark, data_dir, out_dir)
     with restored_export(spark, data_dir, GENOME_TAGS, GENOME_SCORES) as in_dir:
         reports.write_reports(spark, reports.TAG_TASK, in_dir, out_dir)
     return reports.read_tag_report(spark, out_dir)
@@ -71,35 +71,39 @@ def tag_relevance_report(
 
 def load_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the export's movie file into a typed table."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     with restored_export(spark, data_dir, MOVIES) as in_dir:
-        return loads.load_movies(spark, in_dir, out_dir or new_folder(spark, "load"))
+        return loads.load_movies(spark, in_dir, out_dir)
 
 
 def load_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the export's rating file into a typed table divided by month."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     with restored_export(spark, data_dir, RATINGS) as in_dir:
-        return loads.load_ratings(spark, in_dir, out_dir or new_folder(spark, "load"))
+        return loads.load_ratings(spark, in_dir, out_dir)
 
 
 def load_genome(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the export's tag and score files, and give every score its tag's name."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     with restored_export(spark, data_dir, GENOME_TAGS, GENOME_SCORES) as in_dir:
-        loaded = loads.load_genome(spark, in_dir, out_dir or new_folder(spark, "load"))
+        loaded = loads.load_genome(spark, in_dir, out_dir)
     named = lookup_join(loaded["genome_scores"], loaded["genome_tags"], ["tag_id"], "left")
     return named.select("movie_id", "tag_id", "relevance", "tag")
 
 
 def route_genome_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scan the tag and score files as one input, and sort the lines by their number of fields."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     with restored_export(spark, data_dir, GENOME_TAGS, GENOME_SCORES) as in_dir:
         paths = [GENOME_TAGS.path(in_dir), GENOME_SCORES.path(in_dir)]
-        routed = loads.route_files(spark, paths, out_dir or new_folder(spark, "routes"))
+        routed = loads.route_files(spark, paths, out_dir)
     return stack(routed, "route")
 
 
 def export_dataset_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the stored tables as the four CSV files that the report tasks read."""
-    out_dir = out_dir or new_folder(spark, "export")
+    out_dir = output_folder(spark, data_dir, out_dir)
     loads.export_tables({f.table: read_table(spark, data_dir, f.table) for f in ALL_FILES}, out_dir)
     return stack(loads.read_exported(spark, out_dir), "file_name")
 
@@ -118,7 +122,7 @@ def filter_rating_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Copy the export's rating lines of at least 4.5 stars into another folder."""
-    out_dir = out_dir or new_folder(spark, "filtered")
+    out_dir = output_folder(spark, data_dir, out_dir)
     top_rated = finite_number(field(F.col("line"), 3)) >= 4.5
     with restored_export(spark, data_dir, RATINGS) as in_dir:
         samples.filter_file(spark, RATINGS, in_dir, out_dir, top_rated)
@@ -127,7 +131,7 @@ def filter_rating_lines(
 
 def sample_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut a small, repeatable and consistent copy of the export's four files."""
-    out_dir = out_dir or new_folder(spark, "sample")
+    out_dir = output_folder(spark, data_dir, out_dir)
     with restored_export(spark, data_dir, *ALL_FILES) as in_dir:
         samples.sample_export(spark, in_dir, out_dir)
     return stack({file.name: file.read_lines(spark, out_dir) for file in ALL_FILES}, "file_name")
@@ -149,10 +153,11 @@ def sample_movies_per_genre(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Draw twenty movies of every genre, and write them with all their ratings."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     tables = {name: read_table(spark, data_dir, name) for name in ("movies", "ratings")}
     drawn = materialize(samples.draw_movies_per_genre(tables["movies"]))
     sample = samples.restrict_to_movies(tables, drawn)
-    written = write_tables(sample, out_dir or new_folder(spark, "sample"))
+    written = write_tables(sample, out_dir)
     counts = written["ratings"].groupBy("movie_id").count()
     return drawn.join(counts, "movie_id", "left").select(
         *drawn.columns, F.coalesce("count", F.lit(0)).alias("num_ratings")
@@ -163,10 +168,11 @@ def extract_genre_subset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, genre: str = "Suspense"
 ) -> DataFrame:
     """Write one genre's movies with all rows that point at them, and count the rows per movie."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     names = ("movies", "ratings", "genome_scores", "user_tags", "movie_links")
     tables = {name: read_table(spark, data_dir, name) for name in names}
     extract = samples.extract_movies(tables, F.array_contains(F.split("genres", r"\|"), genre))
-    written = write_tables(extract, out_dir or new_folder(spark, "extract"))
+    written = write_tables(extract, out_dir)
     keys = stack({name: rows.select("movie_id") for name, rows in written.items()}, "table_name")
     return keys.groupBy("table_name", "movie_id").agg(F.count("*").alias("num_rows"))
 
@@ -175,8 +181,9 @@ def genre_report_on_sample(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Run the genre task on a tenth of the movies, and set its figures beside the full ones."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     return trials.genre_report_on_sample(
         *read_tables(spark, data_dir, "movies", "ratings"),
-        out_dir or new_folder(spark, "trial"),
+        out_dir,
         samples.SampleDesign(movie_fraction=0.1),
     )

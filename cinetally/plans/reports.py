@@ -19,7 +19,7 @@ from cinetally.sinks.text import write_genre_report, write_movie_report, write_t
 from cinetally.sources import export
 from cinetally.sources.lines import read_lines, read_numbered_lines
 from cinetally.sources.reports import parse_genre_report, parse_movie_report, parse_tag_report
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint
 
 MOVIE_REPORT = "genre_join_rating"
 GENRE_REPORT = "genre_rating"
@@ -81,7 +81,7 @@ def run_movie_stage(
     """
     movie_lines = movie_file.parse(movie_file.read_lines(spark, in_dir))
     folded = _fold_rating_lines(export.RATINGS.read_lines(spark, in_dir))
-    rating_lines = export.RATINGS.parse(materialize(folded))
+    rating_lines = export.RATINGS.parse(checkpoint(folded))
     set_aside = [
         partial(quarantine, movie_lines, movie_file, out_dir, strict),
         partial(quarantine, rating_lines, export.RATINGS, out_dir, strict),
@@ -179,7 +179,7 @@ def _fold_rating_lines(lines: DataFrame) -> DataFrame:
     """Count equal lines as (line, copies), after cutting plain ones down to movie and stars.
 
     Parsing is the main cost of the task, and now runs once per movie and star value instead of
-    once per rating. Every other line stays whole, for the parser to judge.
+    once per rating. Every other line stays whole, for the parser to check.
     """
     essentials = empty_to_null(F.regexp_extract("line", _PLAIN_RATING_LINE, 1))
     folded = lines.select(F.coalesce(essentials, "line").alias("line"))

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.quality import audits, validation
 from cinetally.sources.export import ALL_FILES
 from cinetally.sources.tables import read_table, read_tables
-from cinetally.workspace import new_folder
+from cinetally.workspace import output_folder
 
 
 def validate_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine every line of the export that the reports cannot use, with its reason."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     lines = {file: read_table(spark, data_dir, file.line_table) for file in ALL_FILES}
-    return validation.validate_export(lines, out_dir or new_folder(spark, "validation")).quarantine
+    return validation.validate_export(lines, out_dir).quarantine
 
 
 def audit_values(spark: SparkSession, data_dir: str) -> DataFrame:

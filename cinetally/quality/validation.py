@@ -10,7 +10,7 @@ from cinetally.operators.unions import stack
 from cinetally.sinks.tables import write_tables
 from cinetally.sources.export import FAULTS, GOOD, IGNORED, ExportFile, faulty_lines
 from cinetally.sources.literals import small_frame
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint
 
 
 class Validation(NamedTuple):
@@ -21,7 +21,7 @@ class Validation(NamedTuple):
 
 
 def validate_export(lines: Mapping[ExportFile, DataFrame], out_dir: str) -> Validation:
-    """Judge every (line_id, line) of each file in one scan, and write both result tables."""
+    """Check every (line_id, line) of each file in one scan, and write both result tables."""
     verdicts = stack(
         {
             file.line_table: file.parse(rows).select("line_id", "line", "verdict")
@@ -32,7 +32,7 @@ def validate_export(lines: Mapping[ExportFile, DataFrame], out_dir: str) -> Vali
     # Lines without a fault collapse into a count per file within the scanning task.
     is_faulty = F.col("verdict").isin(*FAULTS)
     kept_if_faulty = [F.when(is_faulty, F.col(name)).alias(name) for name in ("line_id", "line")]
-    tally = materialize(verdicts.groupBy("table_name", "verdict", *kept_if_faulty).count())
+    tally = checkpoint(verdicts.groupBy("table_name", "verdict", *kept_if_faulty).count())
 
     names = [file.line_table for file in lines]
     every_file = small_frame(tally.sparkSession, "table_name string", table_name=names)

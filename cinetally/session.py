@@ -33,8 +33,16 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks into which the session divides a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to divide work into where adaptive execution cannot choose.
+
+    That is the session's shuffle setting if one was chosen, and else follows the number of cores.
+    """
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if chosen := spark.conf.get(setting, None):
+        return int(chosen)
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(setting)))
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from cinetally.operators.joins import restrict_to_parents
 from cinetally.plans.ratings import likes
 from cinetally.session import shuffle_partitions
 from cinetally.sources.literals import small_frame
-from cinetally.workspace import materialize, materialize_table
+from cinetally.workspace import checkpoint, materialize
 
 
 def frequent_liked_sets(
@@ -26,8 +26,8 @@ def frequent_liked_sets(
     liked = materialize(likes(ratings))
     num_likers = liked.select("user_id").distinct().count()
     needed = max(min_users, math.ceil(num_likers * min_share))
-    frequent = materialize_table(liked.groupBy("movie_id").count().where(F.col("count") >= needed))
-    baskets = materialize(
+    frequent = materialize(liked.groupBy("movie_id").count().where(F.col("count") >= needed))
+    baskets = checkpoint(
         restrict_to_parents(liked, frequent, "movie_id")
         .groupBy("user_id")
         .agg(F.collect_list("movie_id").alias("items"))

@@ -19,7 +19,7 @@ from cinetally.operators.ranking import top_per_group
 from cinetally.operators.vectors import map_vectors, sum_matrices, to_matrix
 from cinetally.session import shuffle_partitions
 from cinetally.sources.literals import small_frame
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint
 
 # Most numbers in the table of cell centres, which every task receives.
 _MAX_CENTRE_VALUES = 2_000_000
@@ -41,8 +41,8 @@ class CosineSearch:
 
     def search(self, vectors: DataFrame, dimensions: int) -> DataFrame:
         """(id, other_id, similarity, rank). Similarities are exact; zero vectors take no part."""
-        points = materialize(vectors).where(F.exists("vector", lambda value: value != 0))
-        filed = materialize(self._without_surplus_copies(points))
+        points = checkpoint(vectors).where(F.exists("vector", lambda value: value != 0))
+        filed = checkpoint(self._without_surplus_copies(points))
         num_filed = filed.count()
         if num_filed == 0:
             return self._best(small_frame(vectors.sparkSession, _MATCH_SCHEMA)).drop("cell")
@@ -51,7 +51,7 @@ class CosineSearch:
         drawn = filed.orderBy(F.xxhash64("id")).limit(self.trial_size + num_cells).toArrow()
         centres = _refine_centres(filed, _unit(to_matrix(drawn["vector"]))[-num_cells:])
         home = map_vectors("vector", lambda batch: _nearest(batch, centres, 1)[0], "bigint")
-        members = materialize(filed.withColumn("cell", home[0]))
+        members = checkpoint(filed.withColumn("cell", home[0]))
         depth = self._depth(members, centres, drawn.slice(0, self.trial_size))
         visits = self._visits(points, members, centres, depth)
         return self._best(self._search_tiles(visits, members)).drop("cell")
@@ -94,7 +94,7 @@ class CosineSearch:
             return np.where(needed, cells, -1)
 
         cells = F.array_remove(map_vectors("vector", cells_to_visit, "bigint"), -1)
-        return materialize(points.withColumn("cells", cells))
+        return checkpoint(points.withColumn("cells", cells))
 
     def _search_tiles(self, visits: DataFrame, members: DataFrame) -> DataFrame:
         """Search each cell in tiles of bounded size, however many members or visitors it has."""

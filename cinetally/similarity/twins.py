@@ -14,7 +14,7 @@ from cinetally.operators.packing import PIECE_ROWS, pack_in_pieces
 from cinetally.operators.vectors import from_matrix
 from cinetally.plans.ratings import user_ratings
 from cinetally.session import shuffle_partitions
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -40,10 +40,10 @@ class TwinSearch:
         packed = pack_in_pieces(
             rated.distinct(), "user_id", {"movies": "movie_id"}, self.piece_rows, probe=rated
         )
-        pieces = materialize(packed)
-        members = materialize(self._group_equal_sets(pieces))
+        pieces = checkpoint(packed)
+        members = checkpoint(self._group_equal_sets(pieces))
         leaders = members.where(F.col("user_id") == F.col("leader")).drop("leader")
-        pieces = materialize(pieces.join(leaders, "user_id"))
+        pieces = checkpoint(pieces.join(leaders, "user_id"))
 
         close = self._verify(self._candidates(pieces, leaders.count()), pieces)
         equal = leaders.where(F.col("copies") > 1).select(
@@ -57,7 +57,7 @@ class TwinSearch:
     def _group_equal_sets(self, pieces: DataFrame) -> DataFrame:
         """(user_id, size, leader, copies) for every user with enough movies."""
         halves = [F.bit_xor(F.xxhash64(F.lit(half), "movie_id")) for half in range(2)]
-        users = materialize(
+        users = checkpoint(
             pieces.select("user_id", F.explode("movies").alias("movie_id"))
             .groupBy("user_id")
             .agg(F.count("*").alias("size"), F.array(*halves).alias("fingerprint"))
@@ -74,7 +74,7 @@ class TwinSearch:
         band_length = max(5, math.ceil(math.log10(num_sets + 1)) + 1)
         agreement = float(self.threshold) ** band_length
         num_bands = math.ceil(math.log(self.miss_rate) / math.log(max(1 - agreement, 1e-9)))
-        bands = materialize(
+        bands = checkpoint(
             pieces.select(
                 "user_id",
                 "size",
@@ -155,13 +155,14 @@ class TwinSearch:
 
 def _min_hashes(ids: str, num_bands: int, band_length: int) -> Column:
     """For an array of ids, the least value under each hash function, as one array per band."""
-    multipliers = np.random.default_rng(0).integers(2**64, size=num_bands * band_length, dtype="u8")
+    drawn = np.random.default_rng(0).integers(2**64, size=num_bands * band_length, dtype=np.uint64)
+    odd_factors = drawn | 1
 
     @F.arrow_udf("array<array<bigint>>")
     def signature(sets: pa.Array) -> pa.Array:
         scrambled = sets.flatten().to_numpy().view(np.uint64)
         starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-        least = [np.minimum.reduceat((scrambled * m).view(np.int64), starts) for m in multipliers | 1]
+        least = [np.minimum.reduceat((scrambled * f).view(np.int64), starts) for f in odd_factors]
         bands = from_matrix(np.stack(least, axis=1).reshape(-1, band_length))
         return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * num_bands, bands)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.summaries import MANY_SKETCHES_IN_MEMORY, frequent_values, summarise
 from cinetally.session import scoped_settings
-from cinetally.workspace import materialize
+from cinetally.workspace import checkpoint
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -30,7 +30,7 @@ def relevance_quantiles(scores: DataFrame) -> DataFrame:
     ]
     quantiles = sketches.select("tag_id", F.col("num_rows").alias("num_scores"), *estimates)
     with scoped_settings(scores.sparkSession, MANY_SKETCHES_IN_MEMORY):
-        return materialize(quantiles)
+        return checkpoint(quantiles)
 
 
 def most_rated(ratings: DataFrame, share: float = 0.002, error: float = 0.001) -> DataFrame:

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.sketches import audience, distributions
 from cinetally.sources.tables import read_table, read_tables, table_path
-from cinetally.workspace import new_folder
+from cinetally.workspace import output_folder
 
 
 def approx_genre_audience(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """About how many users rated each genre per year and ever, from saved yearly sketches."""
-    path = table_path(out_dir or new_folder(spark, "audience"), "audience_sketches")
+    out_dir = output_folder(spark, data_dir, out_dir)
+    path = table_path(out_dir, "audience_sketches")
     tables = read_tables(spark, data_dir, "movies", "ratings")
     return audience.audience_from_sketches(audience.save_audience_sketches(*tables, path))
 

@@ -37,7 +37,7 @@ class ExportFile:
     """One file of an export.
 
     `table` and `line_table` name its typed and its archived form. `split` cuts a line into
-    fields, `convert` turns these into the table's columns, and `judge` gives the verdict from
+    fields, `convert` turns these into the table's columns, and `check` gives the verdict from
     `line`, `fields` and those columns.
     """
 
@@ -47,7 +47,7 @@ class ExportFile:
     is_header: Callable[[Column], Column]
     split: Callable[[Column], Column]
     convert: Callable[[Column], dict[str, Column]]
-    judge: Callable[[Column], Column]
+    check: Callable[[Column], Column]
 
     @property
     def schema(self) -> StructType:
@@ -82,8 +82,9 @@ class ExportFile:
             .withColumn("fields", self.split(F.col("line")))
             .withColumns(self.convert(F.col("fields")))
         )
-        verdict = pinned(self.judge(self._is_ignored()))
-        return converted.withColumn("verdict", verdict).drop("fields")
+        typed = {name: F.col(name) for name in self.schema.names}
+        verdict = self.check(self._is_ignored())
+        return converted.select(*lines.columns, pinned(**typed, verdict=verdict))
 
     def _is_ignored(self) -> Column:
         return (F.col("line") == "") | self.is_header(F.col("line"))
@@ -129,7 +130,7 @@ def _convert_quoted_movie(fields: Column) -> dict[str, Column]:
     return {**_convert_movie(fields), "genres": empty_to_null(unquote(F.get(fields, 2)))}
 
 
-def _judge_movie(ignored: Column) -> Column:
+def _check_movie(ignored: Column) -> Column:
     return (
         F.when(ignored, IGNORED)
         .when(F.size("fields") < 3, BAD_FIELDS)
@@ -147,7 +148,7 @@ def _convert_rating(fields: Column) -> dict[str, Column]:
     }
 
 
-def _judge_rating(ignored: Column) -> Column:
+def _check_rating(ignored: Column) -> Column:
     return (
         F.when(ignored, IGNORED)
         .when(F.size("fields") < 3, BAD_FIELDS)
@@ -161,7 +162,7 @@ def _convert_tag(fields: Column) -> dict[str, Column]:
     return {"tag_id": integer(F.get(fields, 0)), "tag": empty_to_null(unquote(F.get(fields, 1)))}
 
 
-def _judge_tag(ignored: Column) -> Column:
+def _check_tag(ignored: Column) -> Column:
     return (
         F.when(ignored, IGNORED)
         .when(F.size("fields") < 2, BAD_FIELDS)
@@ -180,7 +181,7 @@ def _convert_score(fields: Column) -> dict[str, Column]:
     }
 
 
-def _judge_score(ignored: Column) -> Column:
+def _check_score(ignored: Column) -> Column:
     """A score counts whatever its first field holds, so that test precedes the header's."""
     return (
         F.when((F.size("fields") == 3) & F.isnotnull("tag_id") & F.isnotnull("relevance"), GOOD)
@@ -198,7 +199,7 @@ MOVIES = ExportFile(
     is_header=lambda line: line.startswith("movieId"),
     split=_split_at_outer_commas,
     convert=_convert_movie,
-    judge=_judge_movie,
+    check=_check_movie,
 )
 RATINGS = ExportFile(
     name="ratings.csv",
@@ -207,7 +208,7 @@ RATINGS = ExportFile(
     is_header=lambda line: line.startswith("userId"),
     split=split_fields,
     convert=_convert_rating,
-    judge=_judge_rating,
+    check=_check_rating,
 )
 GENOME_TAGS = ExportFile(
     name="genome-tags.csv",
@@ -216,7 +217,7 @@ GENOME_TAGS = ExportFile(
     is_header=lambda line: line.rlike(r"(?i)\AtagId(?:,|\z)"),
     split=lambda line: F.split(line, ",", 2),
     convert=_convert_tag,
-    judge=_judge_tag,
+    check=_check_tag,
 )
 GENOME_SCORES = ExportFile(
     name="genome-scores.csv",
@@ -225,7 +226,7 @@ GENOME_SCORES = ExportFile(
     is_header=lambda line: line.startswith("movieId"),
     split=lambda line: split_fields(line, keep_trailing=False),
     convert=_convert_score,
-    judge=_judge_score,
+    check=_check_score,
 )
 ALL_FILES = (MOVIES, RATINGS, GENOME_TAGS, GENOME_SCORES)
 

@@ -7,7 +7,8 @@ from cinetally import files, schemas
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(schemas.BY_TABLE[name]).parquet(table_path(data_dir, name))
+    schema = schemas.BY_TABLE[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

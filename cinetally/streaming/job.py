@@ -1,13 +1,14 @@
 """What all streaming jobs share: a folder, a trigger, and exactly-once output."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cinetally import files
-from cinetally.session import scoped_settings
+from cinetally.session import scoped_settings, shuffle_partitions
 from cinetally.sinks.keyed_table import KeyedTable
 
 # Take in everything that has arrived, then stop. Use {"processingTime": ...} to keep running.
@@ -24,6 +25,16 @@ _STATE_SETTINGS = {
 }
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for a `with` block. Unlike a checkpoint, this leaves nothing behind."""
+    try:
+        rows.persist().write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 class StreamJob:
     """A job that keeps its results and its checkpoints together in `folder`.
 
@@ -41,7 +52,7 @@ class StreamJob:
         self.queries: list[StreamingQuery] = []
 
     def wait(self) -> None:
-        """Block until all of the job's queries have ended. If one fails, stop the rest and raise."""
+        """Block until the job's queries have ended. If one fails, stop the rest and raise."""
         try:
             while self.queries:
                 self.queries = [q for q in self.queries if not q.awaitTermination(timeout=1)]
@@ -64,25 +75,27 @@ class StreamJob:
     def _appended(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(files.join(self.folder, name))
 
+    def _process(self, rows: DataFrame, update: Callable[[DataFrame, int], None]) -> None:
+        """Start handing each batch of a stream without state, with its number, to `update`."""
+        self._start(rows.writeStream.foreachBatch(update), "batches")
+
     def _publish(
         self, rows: DataFrame, publish: Callable[[DataFrame, int], None], mode: str = "update"
     ) -> None:
-        """Start handing each batch of a stream, with its number, to `publish`."""
+        """Start handing each batch of a streaming aggregation, with its number, to `publish`."""
 
         def run_batch(batch: DataFrame, number: int) -> None:
-            # Counting runs the whole batch once. That commits its state even if `publish` finds
+            # Caching runs the whole batch once. That commits its state even if `publish` finds
             # its own work already done, and spares a second run if it reads the batch twice.
-            batch.persist().count()
-            try:
+            with cached(batch):
                 publish(batch, number)
-            finally:
-                batch.unpersist()
 
         self._start(rows.writeStream.outputMode(mode).foreachBatch(run_batch), "batches")
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
-        checkpoint = files.join(self.folder, "checkpoints", name)
+        location = files.join(self.folder, "checkpoints", name)
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions(self.spark))
         with scoped_settings(self.spark, settings):
-            started = writer.trigger(**self.trigger).start(checkpointLocation=checkpoint)
+            started = writer.trigger(**self.trigger).start(checkpointLocation=location)
         self.queries.append(started)

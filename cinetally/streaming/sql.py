@@ -53,7 +53,8 @@ WITH pauses AS (
     SELECT *, rated_at - lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) AS pause
     FROM {_COMPLETE_RATINGS}),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY rated_at) AS sitting
+    SELECT *,
+           count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY rated_at) AS sitting
     FROM pauses)
 SELECT user_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS num_ratings,
        avg(rating) AS avg_rating

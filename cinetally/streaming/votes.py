@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.sinks.keyed_table import KeyedTable
-from cinetally.streaming.job import StreamJob
-from cinetally.workspace import materialize
+from cinetally.streaming.job import StreamJob, cached
 
 _PAIR = ["user_id", "movie_id"]
 
@@ -31,7 +30,7 @@ class OneVotePerUser(StreamJob):
 
     def start(self, ratings: DataFrame) -> None:
         """Rows without a user, rating or time are ignored."""
-        self._publish(ratings.dropna(), self._update)
+        self._process(ratings.dropna(), self._update)
 
     def result(self) -> DataFrame:
         """(movie_id, num_voters, avg_rating, num_superseded) as of the last finished batch."""
@@ -48,13 +47,12 @@ class OneVotePerUser(StreamJob):
         offered = ratings.groupBy(*_PAIR).agg(
             F.max(F.struct("rated_at", "rating")).alias("vote"), F.count("*").alias("num_rows")
         )
-        decided = materialize(
-            offered.join(standing, _PAIR, "left").withColumn("vote", F.greatest("vote", "earlier"))
-        )
-        changes = decided.groupBy("movie_id").agg(
-            F.count_if(F.isnull("earlier")).alias("num_voters"),
-            F.sum(F.col("vote.rating") - F.coalesce("earlier.rating", F.lit(0))).alias("total"),
-            F.sum("num_rows").alias("num_rows"),
-        )
-        self.votes.upsert(decided.where(~F.equal_null("vote", "earlier")), batch_number)
-        self.tallies.add(changes, batch_number)
+        winner = F.greatest("vote", "earlier")
+        with cached(offered.join(standing, _PAIR, "left").withColumn("vote", winner)) as decided:
+            changes = decided.groupBy("movie_id").agg(
+                F.count_if(F.isnull("earlier")).alias("num_voters"),
+                F.sum(F.col("vote.rating") - F.coalesce("earlier.rating", F.lit(0))).alias("total"),
+                F.sum("num_rows").alias("num_rows"),
+            )
+            self.votes.upsert(decided.where(~F.equal_null("vote", "earlier")), batch_number)
+            self.tallies.add(changes, batch_number)

@@ -1,5 +1,7 @@
 """Jobs that group streamed ratings by event time: sliding windows, sessions and final days."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from cinetally.plans.ratings import timed_ratings
 from cinetally.sinks.keyed_table import REMOVED, KeyedTable
 from cinetally.sinks.tables import write_table
 from cinetally.sources.export import RATINGS, good_lines
-from cinetally.streaming.job import StreamJob
+from cinetally.streaming.job import StreamJob, cached
 
 
 class TrendingMovies(StreamJob):
@@ -23,42 +25,49 @@ class TrendingMovies(StreamJob):
         schema = "window_start long, rank int, movie_id long, num_ratings long, avg_rating double"
         return self._table("trending_movies", schema, ["window_start", "rank"])
 
+    @property
+    def weekly_totals(self) -> KeyedTable:
+        """Each movie's ratings per week: a quarter of what a state row per window would take."""
+        schema = "movie_id long, week long, num_ratings long, total double"
+        return self._table("weekly_totals", schema, ["movie_id", "week"])
+
     def start(self, ratings: DataFrame, weeks: int = 4, limit: int = 5) -> None:
-        """A window of `weeks` starts every week, counted from the epoch.
+        """A window of `weeks` starts every week, counted from the epoch."""
+        self._process(timed_ratings(ratings), partial(self._update, weeks=weeks, limit=limit))
 
-        Counts only grow, so a movie that is neither listed nor rated in a batch cannot enter the
-        list. Each batch therefore ranks just its own movies together with the published ones.
-        """
-        week = period_number(F.col("rated_at"), WEEK)
-        starts = F.array(*((week - back) * WEEK for back in range(weeks)))
-        counts = (
-            timed_ratings(ratings)
-            .withColumn("window_start", F.explode(starts))
-            .groupBy("window_start", "movie_id")
-            .agg(F.count("*").alias("num_ratings"), F.avg("rating").alias("avg_rating"))
-        )
+    def result(self) -> DataFrame:
+        """All windows' lists as of the last finished batch, open windows included."""
+        return self.table.read()
 
-        def leaders(rows: DataFrame) -> DataFrame:
-            return top_per_group(rows, ["window_start"], [F.desc("num_ratings"), "movie_id"], limit)
+    def _update(self, ratings: DataFrame, batch_number: int, weeks: int, limit: int) -> None:
+        """Rank the batch's own movies together with those already listed in its windows.
 
-        def update(changed: DataFrame, batch_number: int) -> None:
-            challengers = leaders(changed)
-            listed = self.table.read(batch_number - 1).join(challengers, "window_start", "left_semi")
-            latest = (
-                challengers.unionByName(listed)
+        Counts only grow, so a movie that is neither listed nor rated now cannot enter a list.
+        """
+        starts = F.array(*((F.col("week") - back) * WEEK for back in range(weeks)))
+        window_start = F.explode(starts).alias("window_start")
+        week = period_number(F.col("rated_at"), WEEK).alias("week")
+        totals = [F.count("*").alias("num_ratings"), F.sum("rating").alias("total")]
+        with cached(ratings.groupBy("movie_id", week).agg(*totals)) as arrived:
+            self.weekly_totals.add(arrived, batch_number)
+            movies = arrived.select("movie_id").distinct()
+            touched = arrived.select("week").distinct().select(window_start)
+            recounted = (
+                self.weekly_totals.read()
+                .join(movies, "movie_id", "left_semi")
+                .repartition("movie_id")
+                .select("*", window_start)
                 .groupBy("window_start", "movie_id")
                 .agg(
-                    F.max("num_ratings").alias("num_ratings"),
-                    F.max_by("avg_rating", "num_ratings").alias("avg_rating"),
+                    F.sum("num_ratings").alias("num_ratings"),
+                    (F.sum("total") / F.sum("num_ratings")).alias("avg_rating"),
                 )
             )
-            self.table.upsert(leaders(latest), batch_number)
-
-        self._publish(counts, update)
-
-    def result(self) -> DataFrame:
-        """All windows' lists as of the last finished batch, open windows included."""
-        return self.table.read()
+            others = self.table.read(batch_number - 1).join(movies, "movie_id", "left_anti")
+            candidates = recounted.unionByName(others.drop("rank"))
+            order = [F.desc("num_ratings"), "movie_id"]
+            lists = top_per_group(candidates, ["window_start"], order, limit)
+            self.table.upsert(lists.join(touched.distinct(), "window_start"), batch_number)
 
 
 class RatingSessions(StreamJob):
@@ -76,7 +85,7 @@ class RatingSessions(StreamJob):
 
     def start(self, ratings: DataFrame, gap: int = 1800) -> None:
         """A pause of exactly `gap` seconds still continues the session."""
-        self._publish(ratings.dropna(), lambda batch, number: self._update(batch, number, gap))
+        self._process(ratings.dropna(), partial(self._update, gap=gap))
 
     def result(self) -> DataFrame:
         """All sessions as of the last finished batch, open ones included."""
@@ -86,13 +95,14 @@ class RatingSessions(StreamJob):
     def _update(self, ratings: DataFrame, batch_number: int, gap: int) -> None:
         # Ratings in one slot of `gap` seconds share a session. Reducing them first leaves even the
         # busiest user at most one row per slot for the window below.
-        arrived = ratings.groupBy("user_id", period_number(F.col("rated_at"), gap).alias("slot")).agg(
+        slot = period_number(F.col("rated_at"), gap).alias("slot")
+        arrived = ratings.groupBy("user_id", slot).agg(
             F.min("rated_at").alias("started_at"),
             F.max("rated_at").alias("ended_at"),
             F.count("*").alias("num_ratings"),
             F.sum("rating").alias("total"),
         )
-        users = arrived.select("user_id").distinct()
+        users = ratings.select("user_id").distinct()
         stored = self.table.read(batch_number - 1).join(users, "user_id", "left_semi")
 
         in_order = Window.partitionBy("user_id").orderBy("started_at", "slot")
@@ -140,10 +150,12 @@ class DailyRatings(StreamJob):
     def start(self, lines: DataFrame, allowed_delay: int = WEEK) -> None:
         """Take (line, delivery) rows, which must arrive in ascending order of delivery."""
         counted = good_lines(RATINGS.parse(lines)).where(in_calendar(F.col("rated_at")))
-        self._publish(
-            counted.select(*RATINGS.schema.names, "delivery"),
-            lambda batch, number: self._update(batch, number, allowed_delay),
-        )
+
+        def update(batch: DataFrame, batch_number: int) -> None:
+            with cached(batch):
+                self._update(batch, batch_number, allowed_delay)
+
+        self._process(counted.select(*RATINGS.schema.names, "delivery"), update)
 
     def result(self) -> DataFrame:
         """(rating_day, num_ratings, avg_rating, num_late) as of the last finished batch."""

@@ -11,12 +11,13 @@ from cinetally.sources.tables import read_table, read_tables
 from cinetally.upkeep import genome
 from cinetally.upkeep.catalogue import Catalogue
 from cinetally.upkeep.ratings import CurrentRatings, MovieFigures
-from cinetally.workspace import new_folder
+from cinetally.workspace import output_folder
 
 
 def upsert_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the newer movie file into the catalogue, leaving one row per movie."""
-    catalogue = Catalogue(spark, out_dir or new_folder(spark, "catalogue"))
+    out_dir = output_folder(spark, data_dir, out_dir)
+    catalogue = Catalogue(spark, out_dir)
     catalogue.create(read_table(spark, data_dir, "movies"))
     catalogue.merge(read_table(spark, data_dir, "movie_lines"))
     return catalogue.read()
@@ -24,7 +25,8 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the delivered ratings into each user's current rating of each movie."""
-    current = CurrentRatings(spark, out_dir or new_folder(spark, "current-ratings"))
+    out_dir = output_folder(spark, data_dir, out_dir)
+    current = CurrentRatings(spark, out_dir)
     current.create(read_table(spark, data_dir, "ratings"))
     current.merge(read_table(spark, data_dir, "rating_lines"))
     return current.read()
@@ -34,7 +36,8 @@ def refresh_movie_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Bring the saved per-movie figures up to date from the deliveries not yet applied."""
-    figures = MovieFigures(spark, out_dir or new_folder(spark, "movie-figures"))
+    out_dir = output_folder(spark, data_dir, out_dir)
+    figures = MovieFigures(spark, out_dir)
     figures.create(read_table(spark, data_dir, "ratings"))
     figures.add_deliveries(read_table(spark, data_dir, "rating_lines"))
     return figures.read()
@@ -44,10 +47,11 @@ def merge_genome_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the export's scores into the stored genome, matching tags by name."""
+    out_dir = output_folder(spark, data_dir, out_dir)
     stored = genome.Genome(*read_tables(spark, data_dir, "genome_tags", "genome_scores"))
     exported = genome.Genome(
         GENOME_TAGS.rows(read_table(spark, data_dir, "genome_tag_lines")),
         GENOME_SCORES.rows(read_table(spark, data_dir, "genome_score_lines")),
     )
     merge = genome.merge_genome_versions(stored, exported)
-    return write_tables(merge._asdict(), out_dir or new_folder(spark, "genome"))["merged_genome"]
+    return write_tables(merge._asdict(), out_dir)["merged_genome"]

@@ -26,17 +26,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder and cut its lineage."""
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into the shared folder and cut its lineage, at little fixed cost."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def materialize_table(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: slower to set up, and planned with its real size.
+def materialize(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table that is removed when the application ends.
 
-    A checkpoint inherits the optimizer's guess, which every join multiplies. Use this where that
-    guess would forbid a broadcast, or would grow from one iteration to the next.
+    That takes longer to set up, but is smaller, quicker to scan, and planned with its real size.
+    A checkpoint inherits the optimizer's guess, which every join multiplies.
     """
     path = new_folder(frame.sparkSession, "table")
     frame.write.parquet(path)
@@ -50,6 +50,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    """Where a job on `data_dir` writes: the caller's folder if there is one, else a new one."""
+    if out_dir is None:
+        return new_folder(spark, "output")
+    if files.is_same(spark, data_dir, out_dir):
+        raise ValueError(f"output {out_dir} would overwrite the tables that the job reads")
+    return out_dir
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """Make a folder in the shared folder for a `with` block, and remove it afterwards."""

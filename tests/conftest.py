@@ -42,7 +42,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """A supplied data folder that is large enough to judge a model by."""
+    """A supplied data folder that is large enough to evaluate a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
