@@ -52,7 +52,7 @@ def _extreme_side(stars: Column, margin: float) -> Column:
 
 
 def _voting_signs(rated: DataFrame) -> DataFrame:
-    """A movie's consensus gives each user one vote, and leaves out the user who is judged."""
+    """A movie's consensus gives each user one vote, and leaves out the user being scored."""
     votes = materialize(
         rated.groupBy("user_id", "movie_id").agg(
             F.count("*").alias("times"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinetally.functions.draws import DEFAULT_SEED, signed_noise
 from cinetally.operators.bipartite import BipartiteGraph
 from cinetally.operators.unions import stack
+from cinetally.operators.vectors import constant_array
 from cinetally.plans.ratings import likes
 from cinetally.workspace import checkpoint
 
@@ -89,10 +90,12 @@ def _likes_by_community(graph: BipartiteGraph, nodes: DataFrame, key: str, size:
 def _join_best_community(graph: BipartiteGraph, nodes: DataFrame, key: str, size: int) -> DataFrame:
     """Assign the other side's nodes, given the communities of `nodes`."""
     volumes = dict(nodes.groupBy("community").sum("num_likes").collect())
-    shares = F.lit([volumes[i] / sum(volumes.values()) if i in volumes else None for i in range(size)])
+    total = sum(volumes.values())
+    # A community that has died out gets no share, so that nobody can join it.
+    shares = [volumes[i] / total if i in volumes else None for i in range(size)]
     excess = F.zip_with(
         "likes",
-        shares.cast("array<double>"),
+        constant_array(shares, "double"),
         lambda count, share: count - share * F.col("num_likes"),
     )
     others = _likes_by_community(graph, nodes, key, size)

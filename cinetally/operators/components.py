@@ -13,30 +13,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into the neighbour, or itself, that hashes lowest. A constant
     share of the nodes disappears, so even a long chain takes a logarithmic number of passes.
     """
-    edges = materialize(edges)
-    merges = []
-    while not merges or not edges.isEmpty():
-        merged = materialize(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(merged)
-        for end in ("a", "b"):
-            edges = lookup_join(edges, merged.toDF(end, f"new_{end}"), [end])
-        edges = materialize(
-            edges.where(F.col("new_a") != F.col("new_b"))
-            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-            .distinct()
-        )
-
-    components = merges.pop()
-    for merged in reversed(merges):
-        later = components.toDF("component", "final")
-        components = materialize(
-            lookup_join(merged, later, ["component"], "left").select(
+    passes = [materialize(edges)]
+    while not passes[-1].isEmpty():
+        passes.append(materialize(_contract(passes[-1], seed=len(passes) - 1)))
+
+    # Going back through the passes tells each earlier node where the one it merged into ended up.
+    components = None
+    for seed in reversed(range(max(len(passes) - 1, 1))):
+        merges = _lowest_neighbours(passes[seed], seed)
+        if components is not None:
+            later = components.toDF("component", "final")
+            merges = lookup_join(merges, later, ["component"], "left").select(
                 "node", F.coalesce("final", "component").alias("component")
             )
-        )
+        components = materialize(merges)
     return components
 
 
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """The edges that are left between different nodes after one pass of merges."""
+    merges, relabelled = _lowest_neighbours(edges, seed), edges
+    for end in ("a", "b"):
+        relabelled = lookup_join(relabelled, merges.toDF(end, f"new_{end}"), [end], probe=edges)
+    return (
+        relabelled.where(F.col("new_a") != F.col("new_b"))
+        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        .distinct()
+    )
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))

@@ -10,7 +10,7 @@ from cinetally import files
 from cinetally.functions.times import month_label
 from cinetally.operators.aggregates import one_per_key
 from cinetally.session import run_together
-from cinetally.sinks.quarantine import quarantine
+from cinetally.sinks.quarantine import with_quarantine
 from cinetally.sinks.tables import write_table, write_tables
 from cinetally.sinks.text import write_csv
 from cinetally.sources import export
@@ -33,8 +33,8 @@ def load_export(spark: SparkSession, in_dir: str, out_dir: str, strict: bool = F
 def load_movies(spark: SparkSession, in_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
     """Replace the `movies` table in `out_dir` with the file's good lines; quarantine the rest."""
     lines = export.MOVIES.read_lines(spark, in_dir)
-    quarantine(export.MOVIES.parse(lines), export.MOVIES, out_dir, strict)
-    return write_table(export.MOVIES.rows(lines), table_path(out_dir, "movies"))
+    publish = partial(write_table, export.MOVIES.rows(lines), table_path(out_dir, "movies"))
+    return with_quarantine(publish, {export.MOVIES: export.MOVIES.parse(lines)}, out_dir, strict)
 
 
 def load_ratings(spark: SparkSession, in_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
@@ -43,11 +43,10 @@ def load_ratings(spark: SparkSession, in_dir: str, out_dir: str, strict: bool =
     Rebalancing gives each month a few well-sized files, and splits a crowded month among tasks.
     """
     lines = export.RATINGS.read_lines(spark, in_dir)
-    quarantine(export.RATINGS.parse(lines), export.RATINGS, out_dir, strict)
     ratings = export.RATINGS.rows(lines).withColumn("rated_month", month_label(F.col("rated_at")))
-    return write_table(
-        ratings.hint("rebalance", "rated_month"), table_path(out_dir, "ratings"), "rated_month"
-    )
+    by_month = ratings.hint("rebalance", "rated_month")
+    publish = partial(write_table, by_month, table_path(out_dir, "ratings"), "rated_month")
+    return with_quarantine(publish, {export.RATINGS: export.RATINGS.parse(lines)}, out_dir, strict)
 
 
 def load_genome(spark: SparkSession, in_dir: str, out_dir: str) -> dict[str, DataFrame]:

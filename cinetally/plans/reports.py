@@ -13,8 +13,7 @@ from cinetally import files
 from cinetally.functions.fields import empty_to_null
 from cinetally.plans.ratings import genre_ratings, with_genres
 from cinetally.plans.tags import tag_relevance
-from cinetally.session import run_together
-from cinetally.sinks.quarantine import quarantine
+from cinetally.sinks.quarantine import with_quarantine
 from cinetally.sinks.text import write_genre_report, write_movie_report, write_tag_report
 from cinetally.sources import export
 from cinetally.sources.lines import read_lines, read_numbered_lines
@@ -82,10 +81,6 @@ def run_movie_stage(
     movie_lines = movie_file.parse(movie_file.read_lines(spark, in_dir))
     folded = _fold_rating_lines(export.RATINGS.read_lines(spark, in_dir))
     rating_lines = export.RATINGS.parse(checkpoint(folded))
-    set_aside = [
-        partial(quarantine, movie_lines, movie_file, out_dir, strict),
-        partial(quarantine, rating_lines, export.RATINGS, out_dir, strict),
-    ]
     means = (
         export.good_lines(rating_lines)
         .groupBy("movie_id")
@@ -96,11 +91,8 @@ def run_movie_stage(
     )
     report = with_genres(means, export.good_lines(movie_lines))
     publish = partial(write_movie_report, report, files.join(out_dir, MOVIE_REPORT))
-    if strict:
-        run_together(spark, set_aside)
-        publish()
-    else:
-        run_together(spark, [publish, *set_aside])
+    parsed = {movie_file: movie_lines, export.RATINGS: rating_lines}
+    with_quarantine(publish, parsed, out_dir, strict)
 
 
 def run_genre_stage(spark: SparkSession, out_dir: str) -> None:

@@ -14,7 +14,7 @@ from cinetally.operators.packing import PIECE_ROWS, pack_in_pieces
 from cinetally.operators.vectors import from_matrix
 from cinetally.plans.ratings import user_ratings
 from cinetally.session import shuffle_partitions
-from cinetally.workspace import checkpoint
+from cinetally.workspace import checkpoint, materialize
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,8 @@ class TwinSearch:
         leaders = members.where(F.col("user_id") == F.col("leader")).drop("leader")
         pieces = checkpoint(pieces.join(leaders, "user_id"))
 
-        close = self._verify(self._candidates(pieces, leaders.count()), pieces)
+        buckets = materialize(self._buckets(pieces, leaders.count()))
+        close = self._verify(self._candidates(buckets), pieces)
         equal = leaders.where(F.col("copies") > 1).select(
             *(F.col("user_id").alias(f"leader_{side}") for side in "ab"),
             *(F.col("copies").alias(f"copies_{side}") for side in "ab"),
@@ -68,29 +69,28 @@ class TwinSearch:
         )
         return lookup_join(users, groups, ["fingerprint"]).drop("fingerprint")
 
-    def _candidates(self, pieces: DataFrame, num_sets: int) -> DataFrame:
-        """(leader_a, leader_b) for the sets of fitting sizes that agree in some band."""
+    def _buckets(self, pieces: DataFrame, num_sets: int) -> DataFrame:
+        """(user_id, size, bucket), with one bucket for each band of a set's MinHash signature."""
         # Longer bands as the data grows keep chance collisions from growing with its square.
         band_length = max(5, math.ceil(math.log10(num_sets + 1)) + 1)
         agreement = float(self.threshold) ** band_length
         num_bands = math.ceil(math.log(self.miss_rate) / math.log(max(1 - agreement, 1e-9)))
-        bands = checkpoint(
-            pieces.select(
-                "user_id",
-                "size",
-                F.posexplode(_min_hashes("movies", num_bands, band_length)).alias("band", "hashes"),
-            )
+        bands = F.posexplode(_min_hashes("movies", num_bands, band_length)).alias("band", "hashes")
+        over_all_pieces = [F.min(F.col("hashes")[i]) for i in range(band_length)]
+        return (
+            pieces.select("user_id", "size", bands)
             .groupBy("user_id", "size", "band")
-            .agg(
-                F.xxhash64("band", *(F.min(F.col("hashes")[i]) for i in range(band_length))).alias(
-                    "bucket"
-                )
-            )
-        )
-        shared = (
-            bands.groupBy("bucket").agg(F.count("*").alias("occupants")).where("occupants > 1")
+            .agg(F.xxhash64("band", *over_all_pieces).alias("bucket"))
+            .drop("band")
         )
-        colliding = lookup_join(bands, shared, ["bucket"])
+
+    def _candidates(self, buckets: DataFrame) -> DataFrame:
+        """(leader_a, leader_b) for the sets of fitting sizes that share a bucket.
+
+        A crowded bucket is cut into tiles, which different tasks compare.
+        """
+        shared = buckets.groupBy("bucket").agg(F.count("*").alias("occupants"))
+        colliding = lookup_join(buckets, materialize(shared.where("occupants > 1")), ["bucket"])
         a = colliding.select(
             "bucket",
             self._every_tile("occupants").alias("tile"),
@@ -104,7 +104,8 @@ class TwinSearch:
             F.col("size").alias("size_b"),
         )
         return (
-            a.join(b, ["bucket", "tile"])
+            a.repartition(shuffle_partitions(buckets.sparkSession), "bucket", "tile")
+            .join(b, ["bucket", "tile"])
             .where(F.col("leader_a") < F.col("leader_b"))
             .where(self._reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b")))
             .select("leader_a", "leader_b")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from cinetally import files
 from cinetally.sinks.tables import write_table
+from cinetally.sources.literals import small_frame
 
 # Optional boolean column of an upsert: true takes the row's key out of the table.
 REMOVED = "removed"
@@ -53,17 +54,19 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood at `version`."""
-        needed = self._needed_folders(version)
-        if not needed:
-            nulls = [F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        snapshot = self.spark.read.schema(self.schema).parquet(files.join(self.folder, needed[0]))
-        if len(needed) == 1:
-            return snapshot
-        changes = self._latest_changes(needed[1:])
-        untouched = snapshot.join(changes, self.keys, "left_anti")
-        current = untouched.unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED))
-        return current.select(*self.schema.names)
+        snapshot, *changes = self._steps(version)
+        if not changes:
+            return self._present(snapshot)
+        changed = self._latest(changes)
+        return self._present(snapshot.join(changed, self.keys, "left_anti").unionByName(changed))
+
+    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows that match a row of `wanted`, whose columns are some or all of the keys.
+
+        Matching comes before versions are reconciled. So where `wanted` is small enough to
+        broadcast, the table is only scanned, and nothing but the matches is shuffled.
+        """
+        return self._present(self._latest(self._steps(version), wanted))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table as of `version`, unless the table is already that far."""
@@ -85,7 +88,8 @@ class KeyedTable:
     def add(self, amounts: DataFrame, version: int) -> None:
         """Upsert as `version` each key's `amounts` added to the values that it had before."""
         values = [name for name in self.schema.names if name not in self.keys]
-        held = self.read(version - 1).select(*self.keys, F.struct(*values).alias("held"))
+        earlier = self.lookup(amounts.select(*self.keys), version - 1)
+        held = earlier.select(*self.keys, F.struct(*values).alias("held"))
         sums = {name: F.col(name) + F.coalesce(F.col("held")[name], F.lit(0)) for name in values}
         self.upsert(amounts.join(held, self.keys, "left").withColumns(sums), version)
 
@@ -110,15 +114,26 @@ class KeyedTable:
                     break
         return needed
 
-    def _latest_changes(self, names: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(self.schema)).add(REMOVED, "boolean"))
-        steps = [reader.parquet(files.join(self.folder, name)) for name in names]
+    def _steps(self, version: int | None) -> list[DataFrame]:
+        """The rows of each needed folder, oldest first; one empty frame if there is none."""
+        schema = StructType(list(self.schema)).add(REMOVED, "boolean")
+        reader = self.spark.read.schema(schema)
+        paths = [files.join(self.folder, name) for name in self._needed_folders(version)]
+        return [reader.parquet(path) for path in paths] or [small_frame(self.spark, schema)]
+
+    def _latest(self, steps: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
+        """Each key's row from the last step that has it."""
+        log = reduce(DataFrame.union, (s.withColumn("step", F.lit(n)) for n, s in enumerate(steps)))
+        if wanted is not None:
+            log = log.join(wanted, wanted.columns, "left_semi")
         if len(steps) == 1:
-            return steps[0]
-        log = reduce(DataFrame.union, (s.withColumn("step", F.lit(i)) for i, s in enumerate(steps)))
+            return log.drop("step")
         values = [name for name in steps[0].columns if name not in self.keys]
         return log.groupBy(*self.keys).agg(*(F.max_by(v, "step").alias(v) for v in values))
 
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.equal_null(REMOVED, F.lit(True))).select(*self.schema.names)
+
 
 def _version_of(folder_name: str) -> int:
     return int(folder_name.partition("-")[0])

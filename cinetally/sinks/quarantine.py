@@ -1,12 +1,19 @@
 """Setting aside the lines that a job cannot use."""
 
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import TypeVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally import files
+from cinetally.session import run_together
 from cinetally.sinks.tables import write_table
 from cinetally.sources.export import BAD_FIELDS, BAD_ID, ExportFile, faulty_lines
 
+T = TypeVar("T")
+
 
 class MalformedInputError(ValueError):
     """A strict run met a line with a bad id or missing fields."""
@@ -17,13 +24,24 @@ def quarantine_path(out_dir: str, file: ExportFile) -> str:
     return files.join(out_dir, "quarantine", file.table)
 
 
-def quarantine(parsed: DataFrame, file: ExportFile, out_dir: str, strict: bool = False) -> None:
-    """Write the faulty lines among `parsed` as (reason, line, copies).
+def with_quarantine(
+    publish: Callable[[], T], parsed: Mapping[ExportFile, DataFrame], out_dir: str, strict: bool
+) -> T:
+    """Run `publish`, and write each parsed file's faulty lines as (reason, line, copies).
 
-    `copies` is the number of input lines that a row stands for: 1 unless `parsed` says otherwise.
-    With `strict`, a bad id or missing fields raise MalformedInputError once the lines are written.
-    An unreadable value never stops a run.
+    With `strict`, the lines are written first, and a bad id or missing fields then raise
+    MalformedInputError before anything is published. An unreadable value never stops a run.
     """
+    spark = next(iter(parsed.values())).sparkSession
+    set_aside = [partial(_quarantine, rows, file, out_dir, strict) for file, rows in parsed.items()]
+    if strict:
+        run_together(spark, set_aside)
+        return publish()
+    return run_together(spark, [publish, *set_aside])[0]
+
+
+def _quarantine(parsed: DataFrame, file: ExportFile, out_dir: str, strict: bool) -> None:
+    """A row stands for one input line, unless `parsed` has counted its `copies`."""
     copies = F.col("copies") if "copies" in parsed.columns else F.lit(1).cast("long")
     faulty = faulty_lines(parsed).select("reason", "line", copies.alias("copies"))
     path = quarantine_path(out_dir, file)

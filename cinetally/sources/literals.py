@@ -8,12 +8,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def small_frame(spark: SparkSession, schema: str, **columns: Sequence) -> DataFrame:
+def small_frame(spark: SparkSession, schema: StructType | str, **columns: Sequence) -> DataFrame:
     """A frame from equally long columns, or an empty one if none are given.
 
     Going through Arrow keeps the rows in the plan, so that reading them starts no Python worker.
     """
-    declared = StructType.fromDDL(schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     values = {name: list(columns[name]) if columns else [] for name in declared.names}
     table = pa.table(values, schema=to_arrow_schema(declared))
     return spark.createDataFrame(table, declared).coalesce(1)

@@ -64,7 +64,7 @@ class StreamJob:
         while self.queries:
             self.queries.pop().stop()
 
-    def _table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    def _table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, files.join(self.folder, name), schema, keys)
 
     def _append(self, rows: DataFrame, name: str) -> None:

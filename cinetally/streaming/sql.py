@@ -63,11 +63,11 @@ FROM numbered GROUP BY user_id, sitting
 
 STREAM_DAILY_RATINGS_WITH_CUTOFF = f"""
 WITH counted AS (SELECT * FROM {part.FILE_RATINGS} WHERE rated_at BETWEEN 0 AND 253402300799),
-judged AS (
+marked AS (
     SELECT *, coalesce(rated_at + 604800 < (
         SELECT max(e.rated_at) FROM counted AS e WHERE e.delivery < c.delivery), false) AS late
     FROM counted AS c)
 SELECT {part.utc_date("rated_at")} AS rating_day, count(*) FILTER (NOT late) AS num_ratings,
        avg(rating) FILTER (NOT late) AS avg_rating, count(*) FILTER (late) AS num_late
-FROM judged GROUP BY rating_day
+FROM marked GROUP BY rating_day
 """

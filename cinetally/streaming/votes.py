@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally import schemas
 from cinetally.sinks.keyed_table import KeyedTable
 from cinetally.streaming.job import StreamJob, cached
 
@@ -13,14 +14,13 @@ class OneVotePerUser(StreamJob):
     """A user's latest rating of a movie is their vote, and withdraws the one before it.
 
     Votes are kept in a table, not in streaming state, because withdrawing one needs its old value.
-    Only a batch's own pairs are shuffled to the movies, as changes to their sums.
+    A batch looks up its own pairs there, and passes only the differences on to the movies.
     """
 
     @property
     def votes(self) -> KeyedTable:
         """Each user's standing vote on each movie."""
-        schema = "user_id long, movie_id long, vote struct<rated_at: long, rating: double>"
-        return self._table("votes", schema, _PAIR)
+        return self._table("votes", schemas.RATINGS, _PAIR)
 
     @property
     def tallies(self) -> KeyedTable:
@@ -42,17 +42,21 @@ class OneVotePerUser(StreamJob):
         )
 
     def _update(self, ratings: DataFrame, batch_number: int) -> None:
-        # Both tables are read as they stood before this batch, which makes a replay come out equal.
-        standing = self.votes.read(batch_number - 1).withColumnRenamed("vote", "earlier")
-        offered = ratings.groupBy(*_PAIR).agg(
-            F.max(F.struct("rated_at", "rating")).alias("vote"), F.count("*").alias("num_rows")
-        )
-        winner = F.greatest("vote", "earlier")
-        with cached(offered.join(standing, _PAIR, "left").withColumn("vote", winner)) as decided:
-            changes = decided.groupBy("movie_id").agg(
-                F.count_if(F.isnull("earlier")).alias("num_voters"),
-                F.sum(F.col("vote.rating") - F.coalesce("earlier.rating", F.lit(0))).alias("total"),
-                F.sum("num_rows").alias("num_rows"),
-            )
-            self.votes.upsert(decided.where(~F.equal_null("vote", "earlier")), batch_number)
-            self.tallies.add(changes, batch_number)
+        """Both tables are read as they stood before this batch, so a replay comes out equal."""
+        vote = F.struct("rated_at", "rating")
+        best = ratings.groupBy(*_PAIR).agg(F.max(vote).alias("vote"), F.count("*").alias("rows"))
+        with cached(best) as offered:
+            standing = self.votes.lookup(offered.select(*_PAIR), batch_number - 1)
+            contested = offered.join(standing.select(*_PAIR, vote.alias("earlier")), _PAIR, "left")
+            with cached(contested.withColumn("vote", F.greatest("vote", "earlier"))) as decided:
+                new_votes = decided.where(~F.equal_null("vote", "earlier"))
+                self.votes.upsert(new_votes.select(*_PAIR, "vote.*"), batch_number)
+                self.tallies.add(_changes_per_movie(decided), batch_number)
+
+
+def _changes_per_movie(decided: DataFrame) -> DataFrame:
+    return decided.groupBy("movie_id").agg(
+        F.count_if(F.isnull("earlier")).alias("num_voters"),
+        F.sum(F.col("vote.rating") - F.coalesce("earlier.rating", F.lit(0))).alias("total"),
+        F.sum("rows").alias("num_rows"),
+    )

@@ -15,6 +15,9 @@ from cinetally.sinks.tables import write_table
 from cinetally.sources.export import RATINGS, good_lines
 from cinetally.streaming.job import StreamJob, cached
 
+# Consecutive windows whose figures share one row of streaming state.
+_PAGE_WINDOWS = 16
+
 
 class TrendingMovies(StreamJob):
     """The most rated movies of each sliding window; late ratings correct the lists they touch."""
@@ -25,49 +28,62 @@ class TrendingMovies(StreamJob):
         schema = "window_start long, rank int, movie_id long, num_ratings long, avg_rating double"
         return self._table("trending_movies", schema, ["window_start", "rank"])
 
-    @property
-    def weekly_totals(self) -> KeyedTable:
-        """Each movie's ratings per week: a quarter of what a state row per window would take."""
-        schema = "movie_id long, week long, num_ratings long, total double"
-        return self._table("weekly_totals", schema, ["movie_id", "week"])
-
     def start(self, ratings: DataFrame, weeks: int = 4, limit: int = 5) -> None:
-        """A window of `weeks` starts every week, counted from the epoch."""
-        self._process(timed_ratings(ratings), partial(self._update, weeks=weeks, limit=limit))
+        """A window of `weeks` starts every week, counted from the epoch.
+
+        One state row holds a movie's figures for a `page` of consecutive windows. A rating then
+        updates about one row, where a row per window would cost it `weeks` of them.
+        """
+        week = F.col("week")
+        pages = F.sequence(*(period_number(w, _PAGE_WINDOWS) for w in (week - weeks + 1, week)))
+        figures = []
+        for place in range(_PAGE_WINDOWS):
+            is_inside = (week - F.col("page") * _PAGE_WINDOWS).between(place, place + weeks - 1)
+            stars = F.when(is_inside, F.col("rating"))
+            figures.append(F.struct(F.count(stars).alias("count"), F.sum(stars).alias("total")))
+        paged = (
+            timed_ratings(ratings)
+            .withColumn("week", period_number(F.col("rated_at"), WEEK))
+            .withColumn("page", F.explode(pages))
+            .groupBy("movie_id", "page")
+            .agg(F.array(*figures).alias("windows"))
+        )
+        self._publish(paged, partial(self._update, limit=limit))
 
     def result(self) -> DataFrame:
         """All windows' lists as of the last finished batch, open windows included."""
         return self.table.read()
 
-    def _update(self, ratings: DataFrame, batch_number: int, weeks: int, limit: int) -> None:
+    def _update(self, pages: DataFrame, batch_number: int, limit: int) -> None:
         """Rank the batch's own movies together with those already listed in its windows.
 
         Counts only grow, so a movie that is neither listed nor rated now cannot enter a list.
         """
-        starts = F.array(*((F.col("week") - back) * WEEK for back in range(weeks)))
-        window_start = F.explode(starts).alias("window_start")
-        week = period_number(F.col("rated_at"), WEEK).alias("week")
-        totals = [F.count("*").alias("num_ratings"), F.sum("rating").alias("total")]
-        with cached(ratings.groupBy("movie_id", week).agg(*totals)) as arrived:
-            self.weekly_totals.add(arrived, batch_number)
-            movies = arrived.select("movie_id").distinct()
-            touched = arrived.select("week").distinct().select(window_start)
-            recounted = (
-                self.weekly_totals.read()
-                .join(movies, "movie_id", "left_semi")
-                .repartition("movie_id")
-                .select("*", window_start)
+
+        def leaders(rows: DataFrame) -> DataFrame:
+            return top_per_group(rows, ["window_start"], [F.desc("num_ratings"), "movie_id"], limit)
+
+        challengers = leaders(
+            pages.select("movie_id", "page", F.posexplode("windows").alias("place", "figures"))
+            .where(F.col("figures.count") > 0)
+            .select(
+                ((F.col("page") * _PAGE_WINDOWS + F.col("place")) * WEEK).alias("window_start"),
+                "movie_id",
+                F.col("figures.count").alias("num_ratings"),
+                (F.col("figures.total") / F.col("figures.count")).alias("avg_rating"),
+            )
+        )
+        with cached(challengers):
+            listed = self.table.lookup(challengers.select("window_start"), batch_number - 1)
+            latest = (
+                challengers.unionByName(listed)
                 .groupBy("window_start", "movie_id")
                 .agg(
-                    F.sum("num_ratings").alias("num_ratings"),
-                    (F.sum("total") / F.sum("num_ratings")).alias("avg_rating"),
+                    F.max("num_ratings").alias("num_ratings"),
+                    F.max_by("avg_rating", "num_ratings").alias("avg_rating"),
                 )
             )
-            others = self.table.read(batch_number - 1).join(movies, "movie_id", "left_anti")
-            candidates = recounted.unionByName(others.drop("rank"))
-            order = [F.desc("num_ratings"), "movie_id"]
-            lists = top_per_group(candidates, ["window_start"], order, limit)
-            self.table.upsert(lists.join(touched.distinct(), "window_start"), batch_number)
+            self.table.upsert(leaders(latest), batch_number)
 
 
 class RatingSessions(StreamJob):
@@ -102,9 +118,13 @@ class RatingSessions(StreamJob):
             F.count("*").alias("num_ratings"),
             F.sum("rating").alias("total"),
         )
-        users = ratings.select("user_id").distinct()
-        stored = self.table.read(batch_number - 1).join(users, "user_id", "left_semi")
+        with cached(arrived):
+            stored = self.table.lookup(arrived.select("user_id").distinct(), batch_number - 1)
+            self.table.upsert(self._merge(arrived, stored, gap), batch_number)
 
+    @staticmethod
+    def _merge(arrived: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
+        """The sessions that the arrived slots open or change, and the stored ones they absorb."""
         in_order = Window.partitionBy("user_id").orderBy("started_at", "slot")
         reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.try_subtract("started_at", reach) <= gap
@@ -125,7 +145,7 @@ class RatingSessions(StreamJob):
         )
         absorbed = F.isnull("slot") & (F.col("started_at") != F.col("session_start"))
         changes = spans.where(F.col("touched") & (F.col("opens") | absorbed))
-        self.table.upsert(changes.withColumn(REMOVED, absorbed), batch_number)
+        return changes.withColumn(REMOVED, absorbed)
 
 
 class DailyRatings(StreamJob):
@@ -144,7 +164,7 @@ class DailyRatings(StreamJob):
 
     @property
     def deliveries(self) -> KeyedTable:
-        """Each delivery's latest rating time, and the cutoff by which it was judged."""
+        """Each delivery's latest rating time, and the cutoff that applies to it."""
         return self._table("deliveries", "delivery int, latest_at long, cutoff long", ["delivery"])
 
     def start(self, lines: DataFrame, allowed_delay: int = WEEK) -> None:
@@ -178,11 +198,11 @@ class DailyRatings(StreamJob):
         )
         self.deliveries.replace(cutoffs, batch_number)
 
-        judged = lookup_join(ratings, self.deliveries.read().drop("latest_at"), ["delivery"])
+        marked = lookup_join(ratings, self.deliveries.read().drop("latest_at"), ["delivery"])
         is_late = F.coalesce(F.col("rated_at") < F.col("cutoff"), F.lit(False))
         late_path = files.join(self.folder, "late_ratings", f"batch={batch_number}")
-        write_table(judged.where(is_late), late_path)
-        changes = judged.groupBy(utc_date(F.col("rated_at")).alias("rating_day")).agg(
+        write_table(marked.where(is_late), late_path)
+        changes = marked.groupBy(utc_date(F.col("rated_at")).alias("rating_day")).agg(
             F.count_if(~is_late).alias("num_ratings"),
             F.sum(F.when(is_late, 0).otherwise(F.col("rating"))).alias("total"),
             F.count_if(is_late).alias("num_late"),

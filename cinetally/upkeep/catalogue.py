@@ -1,12 +1,14 @@
 """The movie catalogue as a table with one row per movie, into which newer files are merged."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally import files
 from cinetally.functions.fields import empty_to_null
 from cinetally.sinks.keyed_table import KeyedTable
-from cinetally.sinks.quarantine import quarantine
+from cinetally.sinks.quarantine import with_quarantine
 from cinetally.sources.export import MOVIES
 
 
@@ -28,7 +30,6 @@ class Catalogue:
 
         Readers see the earlier catalogue until the whole merge is written.
         """
-        quarantine(MOVIES.parse(lines), MOVIES, self.folder, strict)
         stored = self.read().select("movie_id", F.struct("genres", "title").alias("stored"))
         newer = _one_entry_per_movie(MOVIES.rows(lines), "newer")
         change = (
@@ -42,7 +43,8 @@ class Catalogue:
             .withColumn("entry", F.coalesce("newer", "stored"))
             .select("movie_id", "entry.*", change.alias("change"))
         )
-        self.table.replace(merged, self.table.next_version())
+        publish = partial(self.table.replace, merged, self.table.next_version())
+        with_quarantine(publish, {MOVIES: MOVIES.parse(lines)}, self.folder, strict)
 
     def read(self) -> DataFrame:
         """The current catalogue."""

@@ -19,12 +19,12 @@ GENRES = [
     *["Suspense", "Caper|Suspense", "Fable", "Caper|Fable|Quest", "Quest|Caper"] * 3,
     *[None, "", "|", "||", "|Caper", "Caper||Fable", "Caper|Caper", "Fable||", "suspense"],
     *[" Suspense", "Quest ", "1984", "Saga:Serial", "Slow, quiet", 'So "dark"', '"Fable"', "null"],
-    *["(no genres listed)", "Rêverie|物語", "\U0001f3ac|￮", "*", "Tab\there", "a b"],
+    *["(no genres listed)", "Rêverie|物語", "\U0001f3ac|\uffee", "*", "Tab\there", "a\u2028b"],
 ]
 TITLES = [
     *[None, "", " ", "Plain", "Twice (1990)", " TWICE (1990) ", "Twíce (1990)", "Old (0042)"],
     *['Quoted "X", The (2001)', '"', '""', '"Whole"', "Back\\slash, \\\" (1975)", "#Hash (1999)  "],
-    *["Range (1991–1993)", "Digits (١٩٩٠)", "Break (1980) ", "Long " * 300 + "(2020)"],
+    *["Range (1991–1993)", "Digits (١٩٩٠)", "Break (1980)\u2028", "Long " * 300 + "(2020)"],
 ]
 TAG_NAMES = [
     *[(1, "042"), (2, "24/7"), (2, "another"), (3, "slow, quiet"), (4, 'say "hi"'), (5, None)],
@@ -32,22 +32,22 @@ TAG_NAMES = [
     (77, "unscored"),
 ]
 FREE_TAGS = [
-    *[None, "", " \t ", "Café", "café", " CAFÉ ", "cafe", "slow,  quiet", "Slow,\tquiet"],
-    *["042", "padded", "no break", "word " * 400],
+    *[None, "", " \t ", "Café", "cafe\u0301", " CAFÉ ", "cafe", "slow,  quiet", "Slow,\tquiet"],
+    *["042", "padded", "no\u00a0break", "word " * 400],
 ]
 ODD_MOVIE_LINES = [
     *["movieId,title,genres", "", "\r", " ", "8", "9,No genres", ",No id,Fable", "x1,Bad,Fable"],
     *["9223372036854775808,Too large,Fable", "0012,Padded,Quest\r", "+13,Signed,Quest", "14,,"],
     *[" 15,Spaced,Quest", "16,Loose, comma (1990),Caper", '17,"",Caper', '18,",Caper', "19;a;b"],
-    *["٢٠,Other digits,Caper", "21 ,Line break,Caper", "900,Brand new (2025),Fable|", ",,"],
+    *["٢٠,Other digits,Caper", "21\u2028,Line break,Caper", "900,Brand new (2025),Fable|", ",,"],
 ]
 ODD_RATING_LINES = [
-    *["userId,movieId,rating,timestamp", "userId,3,4.5,1", "", "\r", "1,2", "1;2;3.0;4", "1,,3.0,4"],
-    *["1,m2,3.0,4", "1,2,,4", "1,2,NaN,4", "1,2,Infinity,4", "1,2,1e999,4", "1,2,4d,4", "1,2,.,4"],
-    *["1,2,0x1p2,4", "1,2, 4.5 ,4", "1,2,\t4.5,4", "1,2,5.,4", "1,2,.5,4", "1,2,-1,4", "1,2,45E-1,4"],
-    *["guest,0003,5.0,1600000000\r", ",3,4.0,", "2,3,4.0", "2,3,4.0,1600000000,app", "2, 3,4.0,1"],
-    *["2,3,4.0,-1", "2,3,4.0,253402300799", "2,3,4.0,253402300800", "2,3,4.0,2022-01-23T22:17:31"],
-    *["2,9223372036854775807,4.0,1", "2,9223372036854775808,4.0,1", "2,3.0,4.0,1", "2,3,4.0x,1"],
+    *["userId,movieId,rating,timestamp", "userId,3,4.5,1", "", "\r", "1,2", "1;2;3.0;4", "2,3,4.0"],
+    *["guest,0003,5.0,1600000000\r", ",3,4.0,", "2,3,4.0,1600000000,app"],
+    *[f"2,{movie},4.0,1" for movie in ("", "m2", " 3", "3.0", LARGEST_ID, LARGEST_ID + 1)],
+    *[f"1,2,{stars},4" for stars in ("", "NaN", "Infinity", "1e999", "4d", ".", "0x1p2", "4.0x")],
+    *[f"1,2,{stars},4" for stars in (" 4.5 ", "\t4.5", "5.", ".5", "-1", "45E-1")],
+    *[f"2,3,4.0,{time}" for time in (-1, 253402300799, 253402300800, "2022-01-23T22:17:31")],
 ]
 TAG_LINES = [
     *["tagId,tag\r", "TAGID,TAG", "tagid", "", "1,Café\r", "2,042", "2,041", '3,"slow, quiet"'],
@@ -55,9 +55,9 @@ TAG_LINES = [
     *['100,""', "78,unscored", "79,", "362,fresh", "tagIdx,near header"],
 ]
 ODD_SCORE_LINES = [
-    *["movieId,tagId,relevance\r", "movieId,2,0.5", "", ",,,", "1", "1,2", "1,2,", "1,2,.5", "1,2,+1"],
-    *["1,2,-0.5", "1,2, 0.5", "1,2,0.5 ", "1,2,2.5E-4", "1,2,0.5%", "1,2,0.25,,", "1,2,0.5,draft"],
-    *[",2,0.125", "m1,2,0.125", "1,t2,0.5", "1,002,0.75\r", "1,,0.5", "1,2,1e999", "1,555,0.5"],
+    *["movieId,tagId,relevance\r", "movieId,2,0.5", "", ",,,", "1", "1,2", "1,2,0.5,draft"],
+    *[",2,0.125", "m1,2,0.125", "1,t2,0.5", "1,002,0.75\r", "1,,0.5", "1,2,0.25,,", "1,555,0.5"],
+    *[f"1,2,{text}" for text in ("", ".5", "+1", "-0.5", " 0.5", "0.5 ", "2.5E-4", "5%", "1e999")],
 ]
 
 
@@ -102,7 +102,8 @@ def _ratings(rng: random.Random) -> list[tuple]:
         moment = START + rng.choice([0, 1, 29, 31, 95, 400]) * DAY + 900 * rng.randrange(12)
         moment = rng.choice([moment] * 30 + [moment + 1, 0, -1, -DAY - 1])
         value = rng.choice(stars) if value is None else value
-        return tuple(v if n == 1 else _sometimes_null(rng, v) for n, v in enumerate((user, movie, value, moment)))
+        user, value, moment = (_sometimes_null(rng, field) for field in (user, value, moment))
+        return user, movie, value, moment
 
     rows = [
         rating(user, movie, {3: 3.3, 4: 4.1}.get(movie))

@@ -10,11 +10,12 @@ from tests.support.worked_example import EXPECTED, EXPORT
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_reports_of_a_whole_sample_equal_those_of_the_export(tmp_path, capsys):
+def test_a_whole_sample_reports_on_all_but_the_unlisted_movies(tmp_path, capsys):
     in_dir, sample, out = write_export(tmp_path / "in", EXPORT), tmp_path / "cut", tmp_path / "out"
     assert main(["sample", in_dir, str(sample), "--movies=1", "--tags=1", "--scores=1"]) == 0
     assert main(["report", "gr", str(sample), str(out), "--strict"]) == 0
-    assert lines_in(out / "genre_rating") == EXPECTED["genre_rating"]
+    listed = [line for line in EXPECTED["genre_rating"] if not line.startswith("null:")]
+    assert lines_in(out / "genre_rating") == listed
     assert main(["resume", str(out)]) == 0
     assert "nothing left to do" in capsys.readouterr().out
 

@@ -70,10 +70,11 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, odd_dir):
     rows = distributions.relevance_quantiles(scores).collect()
     assert {row.tag_id: row.num_scores for row in rows} == values.map(len).to_dict()
     for row in rows:
+        ordered = values[row.tag_id]
         for name, share in distributions.QUANTILES.items():
-            assert row[name] in values[row.tag_id]
-            assert bisect_left(values[row.tag_id], row[name]) <= (share + 0.005) * row.num_scores + 1
-            assert bisect_right(values[row.tag_id], row[name]) >= (share - 0.005) * row.num_scores - 1
+            assert row[name] in ordered
+            assert bisect_left(ordered, row[name]) <= (share + 0.005) * len(ordered) + 1
+            assert bisect_right(ordered, row[name]) >= (share - 0.005) * len(ordered) - 1
 
 
 def test_most_rated_among_far_more_movies_than_counters(spark):

@@ -78,7 +78,8 @@ def test_draw_is_the_md5_of_seed_salt_and_key(spark):
 
 
 def test_null_key_is_never_drawn(spark):
-    assert results(spark, "long", lambda key: draws.is_drawn(1, 7, "s", key), [None]) == {None: None}
+    drawn = results(spark, "long", lambda key: draws.is_drawn(1, 7, "salt", key), [None])
+    assert drawn == {None: None}
 
 
 def test_correlation_of_a_constant_is_null_despite_rounding_noise(spark):

@@ -1,7 +1,7 @@
-"""Models are judged on held-out data, checked for leaks, and run on odd rows."""
+"""Models are evaluated on held-out data, checked for leaks, and run on odd rows."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -35,7 +35,8 @@ def test_predicted_ratings_beat_the_movie_mean(spark, small_dir, tmp_path):
     assert_rows(predictions.drop("predicted"), pairs)
 
     result = predictions.toPandas()
-    means = dict(fetch(small_dir, f"SELECT movie_id, avg(rating) FROM {TRAINING} GROUP BY ROLLUP (1)"))
+    per_movie_and_overall = f"SELECT movie_id, avg(rating) FROM {TRAINING} GROUP BY ROLLUP (1)"
+    means = dict(fetch(small_dir, per_movie_and_overall))
     baseline = rmse([means.get(movie, means[None]) for movie in result.movie_id], result.actual)
     error = rmse(result.predicted, result.actual)
     assert error < 0.85 * baseline
@@ -45,7 +46,7 @@ def test_predicted_ratings_beat_the_movie_mean(spark, small_dir, tmp_path):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_rating_model_stays_on_the_scale_for_strangers_and_odd_ratings(spark):
-    rows = [(user, 1, 10.0, None) for user in range(600)] + [(n, 2, -1.0, 1) for n in range(600, 1200)]
+    rows = [(user, 1, 10.0, None) if user % 2 else (user, 2, -1.0, 1) for user in range(1200)]
     model = RatingModel.fit(frame(spark, "ratings", rows), rank=2, iterations=1)
     pairs = frame(spark, "user_id long, movie_id long", [(-5, 1), (-5, 2), (-5, -5)])
     assert_rows(model.predict(pairs), [(-5, 1, 5.0), (-5, 2, 0.5), (-5, -5, 4.5)])
@@ -76,11 +77,12 @@ def test_recommendations_are_unseen_and_beat_popularity(spark, medium_dir):
 
 
 def test_short_lists_are_filled_with_all_that_is_left(spark):
-    stars = {1: {1: 5.0, 2: 5.0}, 2: {1: 5.0, 3: 1.0}, 3: {3: 1.0, 4: 1.0}, 4: {5: 5.0}}
+    stars = {1: {1: 5.0, 2: 5.0}, 2: {1: 5.0, 3: 1.0}, 3: {3: 1.0, 4: 1.0}}
+    stars |= {4: stars[1], 5: {5: 5.0}, 6: {5: 4.0}, 7: {5: 4.5}}
     rows = [(user, movie, value, 1) for user in stars for movie, value in stars[user].items()]
     history = viewing_history(frame(spark, "ratings", rows))
     lists = Recommender.fit(history).recommend(history, min_movies=2).drop("score")
-    expected = {1: [5, 3, 4], 2: [2, 5, 4], 3: [1, 2, 5]}
+    expected = {1: [5, 3, 4], 2: [2, 5, 4], 3: [1, 5, 2], 4: [5, 3, 4]}
     assert_rows(lists, [(u, n, m) for u in expected for n, m in enumerate(expected[u], 1)])
 
 
@@ -90,11 +92,11 @@ def test_genres_are_recognised_from_tag_profiles(spark, medium_dir):
     assert len(result) == result.movie_id.nunique() * result.genre.nunique()
     known = result.dropna().astype({"actual": bool})
     assert (known.movie_id % 5 == 0).all()
-    areas = [
-        np.mean(rows.probability[rows.actual].values[:, None] > rows.probability[~rows.actual].values)
-        for _, rows in known.groupby("genre")
-        if rows.actual.nunique() == 2
-    ]
+    areas = []
+    for _, rows in known.groupby("genre"):
+        present, absent = rows.probability[rows.actual], rows.probability[~rows.actual]
+        if len(present) and len(absent):
+            areas.append(np.mean(present.values[:, None] > absent.values))
     assert np.mean(areas) > 0.85
 
 
@@ -103,7 +105,8 @@ def test_movie_means_are_estimated_and_the_saved_model_scores_alike(spark, mediu
     established = estimates.where("num_ratings >= 10").toPandas()
     model = RidgeModel.load(spark, str(tmp_path / "model"))
     assert (established.movie_id % 5 == 0).all()
-    assert rmse(established.predicted, established.actual) < 0.7 * rmse(model.means, established.actual)
+    baseline = rmse(model.means, established.actual)
+    assert rmse(established.predicted, established.actual) < 0.7 * baseline
 
     vectors = from_genome.vectors_for(model, read_table(spark, medium_dir, "genome_scores"))
     rescored = vectors.select("movie_id", model.predict("vector", 0.5, 5)[0])
@@ -115,7 +118,8 @@ def test_extended_genome_beats_the_tag_means(spark, medium_dir):
     result = queries.extend_genome(spark, medium_dir).where("actual IS NOT NULL").toPandas()
     training = f"{sql_parts.CELLS} WHERE movie_id % 5 <> 0"
     means = dict(fetch(medium_dir, f"SELECT tag_id, avg(relevance) FROM {training} GROUP BY ALL"))
-    assert rmse(result.predicted, result.actual) < 0.95 * rmse(result.tag_id.map(means), result.actual)
+    baseline = rmse(result.tag_id.map(means), result.actual)
+    assert rmse(result.predicted, result.actual) < 0.95 * baseline
 
 
 def test_held_out_cells_do_not_influence_the_extended_genome(spark, odd_dir):
@@ -168,7 +172,7 @@ def test_clusters_are_tight_and_distances_exact(spark, medium_dir, tmp_path):
 @pytest.mark.parametrize("distinct", [3, 12])
 def test_every_distinct_vector_gets_a_cluster_when_they_are_few(spark, distinct):
     values = [10.0**-n for n in range(distinct)] + [1.0] * 200
-    scores = frame(spark, "genome_scores", [(movie, 1, value) for movie, value in enumerate(values)])
+    scores = frame(spark, "genome_scores", [(n, 1, value) for n, value in enumerate(values)])
     rows = genome_structure.cluster_movies(scores).movie_clusters.collect()
     assert {row.cluster for row in rows} == set(range(distinct))
     assert max(row.distance for row in rows) < 1e-12
@@ -206,7 +210,7 @@ def test_topics_separate_two_vocabularies(spark):
     assert list(mixes.index) == [*range(80), 100]
     np.testing.assert_allclose(mixes.sum(axis=1), 1)
     main = mixes.idxmax(axis=1)
-    assert Counter((movie % 2, main[movie]) for movie in range(80)) == {(0, main[0]): 40, (1, 1 - main[0]): 40}
+    assert [main[movie] for movie in range(80)] == [main[0], 1 - main[0]] * 40
     leading = {row.topic: set(row.terms[:4]) for row in found.topics.collect()}
     assert leading[main[0]] == {"ship", "sea", "storm", "harbour"}
 
@@ -214,7 +218,7 @@ def test_topics_separate_two_vocabularies(spark):
 def test_campaigners_and_repeat_voters_outscore_every_honest_rater(spark):
     rng, day = random.Random(9), 86_400
     honest = [
-        (user, movie, min(5.0, 2.5 + movie % 3 + rng.choice([-1, 0, 0.5])), rng.randrange(900) * day)
+        (user, movie, 2.5 + movie % 3 + rng.choice([-1, 0, 0.5]), rng.randrange(900) * day)
         for user in range(100)
         for movie in rng.sample(range(20), rng.choice([1, 3, 15]))
     ]

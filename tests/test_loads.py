@@ -70,7 +70,8 @@ def test_export_text_and_neighbours(spark, tmp_path):
 
 
 def test_any_text_survives_export_and_both_readers(spark, tmp_path):
-    texts = ["".join(chars) for n in (1, 2, 3, 4) for chars in itertools.product('a," \\#\0é', repeat=n)]
+    alphabet = 'a," \\#\0é'
+    texts = ["".join(text) for n in (1, 2, 3, 4) for text in itertools.product(alphabet, repeat=n)]
     rows = [(n, title, texts[(n * 31) % len(texts)]) for n, title in enumerate(texts)]
     rows.append((-1, 'long, "quoted" ' * 20_000, "x"))
     loads.export_tables({"movies": frame(spark, "movies", rows)}, str(tmp_path))

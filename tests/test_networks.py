@@ -16,9 +16,8 @@ from tests.support.data import frame
 def test_effects_equal_the_direct_ridge_solution(spark, odd_dir, tmp_path):
     rows = fetch(odd_dir, f"SELECT user_id, movie_id, rating FROM {sql_parts.USER_RATINGS}")
     users, movies = Counter(row[0] for row in rows), Counter(row[1] for row in rows)
-    design = np.array(
-        [[user == u for u in users] + [movie == m for m in movies] for user, movie, _ in rows], float
-    )
+    flags = [[row[0] == u for u in users] + [row[1] == m for m in movies] for row in rows]
+    design = np.array(flags, dtype=float)
     stars = np.array([row[2] for row in rows])
     normal = design.T @ design + 10 * np.eye(design.shape[1])
     effects = np.linalg.solve(normal, design.T @ (stars - stars.mean()))
@@ -59,9 +58,10 @@ def test_communities_recover_planted_tastes_despite_a_movie_everyone_likes(spark
 
     community = {(row.kind, row.id): row.community for row in found.members.collect()}
     assert len(community) == 150 + 61
-    leading = [Counter(community["user", u] for u in range(t, 150, 3)).most_common(1) for t in range(3)]
-    assert len({number for [(number, _)] in leading}) == 3
-    assert all(size >= 45 for [(_, size)] in leading)
+    planted = [Counter(community["user", u] for u in range(taste, 150, 3)) for taste in range(3)]
+    leading = dict(members.most_common(1)[0] for members in planted)
+    assert len(leading) == 3
+    assert min(leading.values()) >= 45
 
     ends = [(community["user", user], community["movie", movie]) for user, movie in liked]
     user_ends, movie_ends = map(Counter, zip(*ends))

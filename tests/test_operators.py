@@ -69,8 +69,9 @@ def test_rows_are_numbered_across_partitions(spark, skewed):
 
 def random_matrix(rng, rows, columns):
     """Sparse but for row 0 and column 0, which are full."""
-    cells = [(r, c) for r in range(rows) for c in range(columns) if r * c == 0 or rng.random() < 0.1]
-    return [(r, c, float(rng.randrange(-2, 6))) for r, c in cells]
+    cells = ((r, c) for r in range(rows) for c in range(columns))
+    filled = [cell for cell in cells if 0 in cell or rng.random() < 0.1]
+    return [(*cell, float(rng.randrange(-2, 6))) for cell in filled]
 
 
 @pytest.mark.usefixtures("as_if_large")

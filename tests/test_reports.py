@@ -44,7 +44,8 @@ def test_all_reports_with_and_without_headers(spark, tmp_path, out, first_line,
 def test_odd_genres(spark, tmp_path, out):
     movies = ["2,Again,Horror", "96,X,", "97,X,1984", "98,X,Noir|Noir|", "99,Y,|Sci:Fi "]
     ratings = ["1,96,2,1", "1,97,1.5,1", "4,1,abc,0", ""]
-    reports.write_reports(spark, "gr", export_with(tmp_path, movies=movies, ratings=ratings), str(out))
+    in_dir = export_with(tmp_path, movies=movies, ratings=ratings)
+    reports.write_reports(spark, "gr", in_dir, str(out))
     assert lines_in(out / "genre_rating") == [
         ":4.5,1,2",
         "(no genres listed):2.5,1,1",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinetally.operators.sampling import filter_rows, sample_by_key, sample_rows
 from cinetally.plans import queries, samples
 from cinetally.sources import export
-from tests.support.compare import fetch
+from tests.support.compare import assert_rows, fetch
 from tests.support.data import frame, lines_in, write_export
 
 EXPORT = {
@@ -108,9 +108,12 @@ def test_condition_may_be_a_column_sql_or_a_pandas_udf(spark):
 
 
 def test_extract_keeps_all_rows_of_a_movie_that_any_entry_selects(spark):
+    movies = [(1, "A", "x"), (1, "A", "y"), (1, "B", "z"), (2, "C", "")]
+    scores = [(1, 1, 0.5), (2, 1, 0.5), (None, 1, 0.5)]
     tables = {
-        "movies": frame(spark, "movies", [(1, "A", "x"), (1, "A", "y"), (1, "B", "z"), (2, "C", "")]),
-        "genome_scores": frame(spark, "genome_scores", [(1, 1, 0.5), (2, 1, 0.5), (None, 1, 0.5)]),
+        "movies": frame(spark, "movies", movies),
+        "genome_scores": frame(spark, "genome_scores", scores),
     }
     extract = samples.extract_movies(tables, "title = 'A'")
-    assert {name: rows.count() for name, rows in extract.items()} == {"movies": 3, "genome_scores": 1}
+    assert_rows(extract["movies"], movies[:3])
+    assert_rows(extract["genome_scores"], scores[:1])

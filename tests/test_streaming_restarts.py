@@ -32,7 +32,8 @@ class Inbox:
         self.stream = inputs.watch_table(spark, str(self.folder), self.schema)
 
     def add(self, *rows):
-        pq.write_table(arrow_table(self.schema, rows), self.folder / f"{next(self.numbers)}.parquet")
+        path = self.folder / f"{next(self.numbers)}.parquet"
+        pq.write_table(arrow_table(self.schema, rows), path)
 
 
 @pytest.fixture
