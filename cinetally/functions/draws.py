@@ -30,8 +30,9 @@ def is_drawn(fraction: float, seed: int, salt: str, *keys: Column | str) -> Colu
     A larger fraction keeps everything that a smaller one does.
     """
     require_fraction(fraction)
-    leading_bits = F.conv(F.substring(draw(seed, salt, *keys), 1, 8), 16, 10).cast("long")
-    return leading_bits < int(fraction * 2**32)
+    # Hexadecimal text sorts like the number that it spells, and always before 'g'.
+    bound = "g" if fraction == 1 else f"{int(fraction * 2**32):08x}"
+    return draw(seed, salt, *keys) < bound
 
 
 def signed_noise(seed: int, *keys: Column | str) -> Column:

@@ -134,7 +134,7 @@ def tag_correlations(scores: DataFrame) -> DataFrame:
     """Pearson's correlation of every two tags over the movies that have both.
 
     Each task turns its movies into a few tag-by-tag matrix products and emits one partial row per
-    pair of tags, so the shuffle does not grow with the number of movies.
+    pair of tags, however many movies it held.
     """
     vectors, tag_ids = genome_vectors(scores, missing=math.nan, max_tags=MAX_SQUARE_SIDE)
     # Sums of squares about each tag's mean lose no digits when they are subtracted later.

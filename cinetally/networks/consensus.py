@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.bipartite import BipartiteGraph
@@ -94,7 +94,9 @@ def _solve(
     """Movie effects, iterations used and error bound, by preconditioned conjugate gradients.
 
     This is the variant of Chronopoulos and Gear (1989), which needs one pass over the edges and
-    one reduction per iteration.
+    one reduction per iteration. The system's matrix is a diagonal minus the `echo` that a value
+    leaves when it is sent to the users and back. `path` is the search direction, and `image` is
+    the matrix times `path`.
     """
     votes, residual = F.col("votes"), F.col("residual")
     scaled = residual / (F.col("num_ratings") + penalty)
@@ -109,20 +111,17 @@ def _solve(
             state.select("movie_id", scaled.alias("value")),
             value=passed_on / (F.sum(votes) + penalty),
         )
-        reduction = Observation()
         # A union, because joining a frame to its own offspring squares its size estimate.
         state = checkpoint(
             state.unionByName(graph.send(at_users, echo=passed_on), allowMissingColumns=True)
             .groupBy("movie_id")
             .agg(*(F.sum(name).alias(name) for name in (*carried, "echo")))
-            .observe(
-                reduction,
-                F.sum(residual * scaled).alias("size"),
-                F.sum(scaled_image * scaled).alias("curvature"),
-                F.coalesce(F.max(F.abs(residual) / F.col("row_sum")), F.lit(0.0)).alias("error"),
-            )
         )
-        size, curvature, error = (reduction.get[name] for name in ("size", "curvature", "error"))
+        size, curvature, error = state.agg(
+            F.sum(residual * scaled),
+            F.sum(scaled_image * scaled),
+            F.coalesce(F.max(F.abs(residual) / F.col("row_sum")), F.lit(0.0)),
+        ).first()
         if error <= tolerance or iteration == max_iterations:
             break
         momentum = size / last_size

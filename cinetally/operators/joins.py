@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cinetally.operators.aggregates import one_per_key
-from cinetally.operators.sizes import broadcast_limit, estimated_bytes
+from cinetally.operators.sizes import fits_broadcast
 from cinetally.operators.skew import SHARD, HotKeys
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -28,7 +28,7 @@ def lookup_join(
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
-    if estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
     hot = HotKeys.find(rows if probe is None else probe, keys)
     if not hot:

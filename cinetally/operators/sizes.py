@@ -11,3 +11,8 @@ def estimated_bytes(frame: DataFrame) -> int:
 def broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasting is off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark will broadcast `frame` when it is joined."""
+    return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)

@@ -13,6 +13,7 @@ from cinetally.operators.aggregates import distinct_keys
 from cinetally.operators.joins import restrict_to_parents
 from cinetally.operators.ranking import top_per_group
 from cinetally.operators.sampling import filter_rows, sample_by_key, sample_children
+from cinetally.operators.sizes import fits_broadcast
 from cinetally.plans.ratings import movie_genres
 from cinetally.session import run_together
 from cinetally.sinks.text import write_lines
@@ -41,7 +42,12 @@ class SampleDesign:
         return sample_by_key(movies, ["movie_id"], self.movie_fraction, "movies", self.seed)
 
     def ratings(self, ratings: DataFrame, sampled_movies: DataFrame) -> DataFrame:
-        """Every rating of the sampled movies."""
+        """Every rating of the movies that this design sampled.
+
+        If these are too many to broadcast, the same draw thins the ratings before the shuffle.
+        """
+        if not fits_broadcast(sampled_movies.select("movie_id")):
+            ratings = self.movies(ratings)
         return restrict_to_parents(ratings, sampled_movies, "movie_id")
 
     def tags(self, tags: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.functions.catalogue import release_year_text
+from cinetally.functions.catalogue import genre_labels, release_year_text
 from cinetally.functions.fields import empty_to_null
 from cinetally.operators.unions import stack, union_all
 from cinetally.operators.vectors import axis_of, constant_array
@@ -112,6 +112,29 @@ def audit_genome_density(scores: DataFrame) -> DataFrame:
     )
 
 
+def genre_rating_drift(stored: DataFrame, exported: DataFrame) -> DataFrame:
+    """Each genre's rating in two sets of `movie_ratings`, and how unlikely their difference is.
+
+    `z_score` is the difference in units of its standard error (Welch), null without enough movies
+    to tell. A value beyond about 3 is worth a look before the export's report is published.
+    """
+    is_stored, mean = F.col("source") == "stored", F.col("avg_rating")
+    before, after = F.when(is_stored, mean), F.when(~is_stored, mean)
+    variance = sum(F.try_divide(F.var_samp(means), F.count(means)) for means in (before, after))
+    return (
+        stack({"stored": stored, "export": exported}, "source")
+        .withColumn("genre", F.explode(genre_labels(F.col("genres"))))
+        .groupBy("genre")
+        .agg(
+            F.avg(before).alias("stored_avg_rating"),
+            F.count(before).alias("stored_movies"),
+            F.avg(after).alias("export_avg_rating"),
+            F.count(after).alias("export_movies"),
+            F.try_divide(F.avg(after) - F.avg(before), F.sqrt(variance)).alias("z_score"),
+        )
+    )
+
+
 def _any_null(columns: Sequence[str]) -> Column:
     return F.greatest(F.lit(False), *map(F.isnull, columns))
 

@@ -2,17 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinetally.plans.ratings import movie_ratings
 from cinetally.quality import audits, validation
-from cinetally.sources.export import ALL_FILES
+from cinetally.sources.export import ALL_FILES, MOVIES, RATINGS
 from cinetally.sources.tables import read_table, read_tables
 from cinetally.workspace import output_folder
 
 
 def validate_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine every line of the export that the reports cannot use, with its reason."""
-    out_dir = output_folder(spark, data_dir, out_dir)
-    lines = {file: read_table(spark, data_dir, file.line_table) for file in ALL_FILES}
-    return validation.validate_export(lines, out_dir).quarantine
+    return _validate(spark, data_dir, out_dir).quarantine
+
+
+def export_line_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each export file's good, ignored and faulty lines, to decide whether a run is worthwhile."""
+    return _validate(spark, data_dir, out_dir).line_counts
+
+
+def genre_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the export's genre ratings differ from the stored ones by more than chance."""
+    movie_lines, rating_lines = read_tables(spark, data_dir, "movie_lines", "rating_lines")
+    return audits.genre_rating_drift(
+        movie_ratings(*read_tables(spark, data_dir, "movies", "ratings")),
+        movie_ratings(MOVIES.rows(movie_lines), RATINGS.rows(rating_lines)),
+    )
 
 
 def audit_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +43,8 @@ def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_genome_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing, repeated and conflicting cells of the genome."""
     return audits.audit_genome_density(read_table(spark, data_dir, "genome_scores"))
+
+
+def _validate(spark: SparkSession, data_dir: str, out_dir: str | None) -> validation.Validation:
+    lines = {file: read_table(spark, data_dir, file.line_table) for file in ALL_FILES}
+    return validation.validate_export(lines, output_folder(spark, data_dir, out_dir))

@@ -19,6 +19,21 @@ def _dangling(key: str, found_in: str, missing_from: str) -> str:
     FROM {found_in} ANTI JOIN {missing_from} USING ({key}) WHERE {key} IS NOT NULL GROUP BY {key}"""
 
 
+def _line_counts(table: str, good_rows: str) -> str:
+    return f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {good_rows}) AS num_good,
+        (SELECT count(*) FROM faulty WHERE table_name = '{table}') AS num_faulty, count(*) AS total
+    FROM {table}"""
+
+
+def _genre_figures(movies: str, ratings: str) -> str:
+    return f"""(
+    SELECT genre, avg(avg_rating) AS mean, count(*) AS n,
+           var_samp(avg_rating) / count(*) AS variance
+    FROM (SELECT *, unnest({part.labels("genres")}) AS genre
+          FROM {part.movie_ratings(movies, ratings)})
+    GROUP BY genre)"""
+
+
 VALIDATE_EXPORT = f"""
 SELECT * FROM (
     SELECT 'movie_lines' AS table_name, line_id,
@@ -45,6 +60,23 @@ SELECT * FROM (
 WHERE line <> '' AND reason IS NOT NULL
 """
 
+EXPORT_LINE_COUNTS = f"""
+WITH faulty AS ({VALIDATE_EXPORT})
+SELECT table_name, num_good, total - num_good - num_faulty AS num_ignored, num_faulty
+FROM ({_line_counts("movie_lines", part.FILE_MOVIES)}
+      UNION ALL {_line_counts("rating_lines", part.FILE_RATINGS)}
+      UNION ALL {_line_counts("genome_tag_lines", part.FILE_TAGS)}
+      UNION ALL {_line_counts("genome_score_lines", part.FILE_SCORES)})
+"""
+
+GENRE_RATING_DRIFT = f"""
+SELECT genre, s.mean AS stored_avg_rating, coalesce(s.n, 0) AS stored_movies,
+       e.mean AS export_avg_rating, coalesce(e.n, 0) AS export_movies,
+       (e.mean - s.mean) / nullif(sqrt(s.variance + e.variance), 0) AS z_score
+FROM {_genre_figures("movies", "ratings")} AS s
+FULL JOIN {_genre_figures(part.FILE_MOVIES, part.FILE_RATINGS)} AS e USING (genre)
+"""
+
 AUDIT_VALUES = "\nUNION ALL ".join(
     [
         _rule("rating_null", "ratings", "user_id IS NULL OR rating IS NULL OR rated_at IS NULL"),

@@ -1,7 +1,6 @@
 """What all streaming jobs share: a folder, a trigger, and exactly-once output."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +9,7 @@ from pyspark.sql.types import StructType
 from cinetally import files
 from cinetally.session import scoped_settings, shuffle_partitions
 from cinetally.sinks.keyed_table import KeyedTable
+from cinetally.workspace import temporary_table
 
 # Take in everything that has arrived, then stop. Use {"processingTime": ...} to keep running.
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -25,16 +25,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for a `with` block. Unlike a checkpoint, this leaves nothing behind."""
-    try:
-        rows.persist().write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class StreamJob:
     """A job that keeps its results and its checkpoints together in `folder`.
 
@@ -85,10 +75,10 @@ class StreamJob:
         """Start handing each batch of a streaming aggregation, with its number, to `publish`."""
 
         def run_batch(batch: DataFrame, number: int) -> None:
-            # Caching runs the whole batch once. That commits its state even if `publish` finds
+            # Writing runs the whole batch once. That commits its state even if `publish` finds
             # its own work already done, and spares a second run if it reads the batch twice.
-            with cached(batch):
-                publish(batch, number)
+            with temporary_table(batch) as written:
+                publish(written, number)
 
         self._start(rows.writeStream.outputMode(mode).foreachBatch(run_batch), "batches")
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cinetally import schemas
 from cinetally.sinks.keyed_table import KeyedTable
-from cinetally.streaming.job import StreamJob, cached
+from cinetally.streaming.job import StreamJob
+from cinetally.workspace import temporary_table
 
 _PAIR = ["user_id", "movie_id"]
 
@@ -45,18 +46,26 @@ class OneVotePerUser(StreamJob):
         """Both tables are read as they stood before this batch, so a replay comes out equal."""
         vote = F.struct("rated_at", "rating")
         best = ratings.groupBy(*_PAIR).agg(F.max(vote).alias("vote"), F.count("*").alias("rows"))
-        with cached(best) as offered:
+        with temporary_table(best) as offered:
             standing = self.votes.lookup(offered.select(*_PAIR), batch_number - 1)
-            contested = offered.join(standing.select(*_PAIR, vote.alias("earlier")), _PAIR, "left")
-            with cached(contested.withColumn("vote", F.greatest("vote", "earlier"))) as decided:
-                new_votes = decided.where(~F.equal_null("vote", "earlier"))
-                self.votes.upsert(new_votes.select(*_PAIR, "vote.*"), batch_number)
-                self.tallies.add(_changes_per_movie(decided), batch_number)
-
-
-def _changes_per_movie(decided: DataFrame) -> DataFrame:
-    return decided.groupBy("movie_id").agg(
-        F.count_if(F.isnull("earlier")).alias("num_voters"),
-        F.sum(F.col("vote.rating") - F.coalesce("earlier.rating", F.lit(0))).alias("total"),
-        F.sum("rows").alias("num_rows"),
+            contested = offered.join(standing.select(*_PAIR, vote.alias("earlier")), _PAIR)
+            with temporary_table(contested) as repeated:
+                outdated = repeated.where(F.col("vote") <= F.col("earlier"))
+                new_votes = offered.join(outdated, _PAIR, "left_anti").select(*_PAIR, "vote.*")
+                self.votes.upsert(new_votes, batch_number)
+                self.tallies.add(_changes_per_movie(offered, repeated), batch_number)
+
+
+def _changes_per_movie(offered: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Count every offered vote, then withdraw the older one wherever the user had voted before."""
+    cast = offered.select("movie_id", F.lit(1).alias("sign"), "vote", "rows")
+    withdrawn = repeated.select("movie_id", F.lit(-1), F.least("vote", "earlier"), F.lit(0))
+    return (
+        cast.union(withdrawn)
+        .groupBy("movie_id")
+        .agg(
+            F.sum("sign").alias("num_voters"),
+            F.sum(F.col("sign") * F.col("vote.rating")).alias("total"),
+            F.sum("rows").alias("num_rows"),
+        )
     )

@@ -13,7 +13,8 @@ from cinetally.plans.ratings import timed_ratings
 from cinetally.sinks.keyed_table import REMOVED, KeyedTable
 from cinetally.sinks.tables import write_table
 from cinetally.sources.export import RATINGS, good_lines
-from cinetally.streaming.job import StreamJob, cached
+from cinetally.streaming.job import StreamJob
+from cinetally.workspace import temporary_table
 
 # Consecutive windows whose figures share one row of streaming state.
 _PAGE_WINDOWS = 16
@@ -63,7 +64,7 @@ class TrendingMovies(StreamJob):
         def leaders(rows: DataFrame) -> DataFrame:
             return top_per_group(rows, ["window_start"], [F.desc("num_ratings"), "movie_id"], limit)
 
-        challengers = leaders(
+        recounted = (
             pages.select("movie_id", "page", F.posexplode("windows").alias("place", "figures"))
             .where(F.col("figures.count") > 0)
             .select(
@@ -73,7 +74,7 @@ class TrendingMovies(StreamJob):
                 (F.col("figures.total") / F.col("figures.count")).alias("avg_rating"),
             )
         )
-        with cached(challengers):
+        with temporary_table(leaders(recounted)) as challengers:
             listed = self.table.lookup(challengers.select("window_start"), batch_number - 1)
             latest = (
                 challengers.unionByName(listed)
@@ -112,13 +113,13 @@ class RatingSessions(StreamJob):
         # Ratings in one slot of `gap` seconds share a session. Reducing them first leaves even the
         # busiest user at most one row per slot for the window below.
         slot = period_number(F.col("rated_at"), gap).alias("slot")
-        arrived = ratings.groupBy("user_id", slot).agg(
+        slots = ratings.groupBy("user_id", slot).agg(
             F.min("rated_at").alias("started_at"),
             F.max("rated_at").alias("ended_at"),
             F.count("*").alias("num_ratings"),
             F.sum("rating").alias("total"),
         )
-        with cached(arrived):
+        with temporary_table(slots) as arrived:
             stored = self.table.lookup(arrived.select("user_id").distinct(), batch_number - 1)
             self.table.upsert(self._merge(arrived, stored, gap), batch_number)
 
@@ -172,8 +173,8 @@ class DailyRatings(StreamJob):
         counted = good_lines(RATINGS.parse(lines)).where(in_calendar(F.col("rated_at")))
 
         def update(batch: DataFrame, batch_number: int) -> None:
-            with cached(batch):
-                self._update(batch, batch_number, allowed_delay)
+            with temporary_table(batch) as parsed:
+                self._update(parsed, batch_number, allowed_delay)
 
         self._process(counted.select(*RATINGS.schema.names, "delivery"), update)
 

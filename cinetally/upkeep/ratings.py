@@ -10,6 +10,7 @@ from cinetally.sinks.keyed_table import KeyedTable
 from cinetally.sinks.tables import write_table
 from cinetally.sources.export import FAULTS, GOOD, RATINGS, good_lines
 from cinetally.sources.literals import small_frame
+from cinetally.workspace import temporary_table
 
 
 class CurrentRatings:
@@ -47,16 +48,17 @@ class CurrentRatings:
         )
         self._set_aside(parsed.withColumn("reason", reason).where(F.isnotnull("reason")), version)
 
-        offered = current_ratings(good_lines(parsed).where(_is_complete()))
         recency = F.struct("rated_at", "rating")
-        held = self.read().select(*self.table.keys, recency.alias("held"), "change")
         is_new_pair = F.isnull("held") | (F.col("change") == "inserted")
-        winners = (
-            offered.join(held, self.table.keys, "left")
-            .where(F.isnull("held") | (recency > F.col("held")))
-            .withColumn("change", F.when(is_new_pair, "inserted").otherwise("updated"))
-        )
-        self.table.upsert(winners, version)
+        pair = self.table.keys
+        with temporary_table(current_ratings(good_lines(parsed).where(_is_complete()))) as offered:
+            held = self.table.lookup(offered.select(*pair))
+            winners = (
+                offered.join(held.select(*pair, recency.alias("held"), "change"), pair, "left")
+                .where(F.isnull("held") | (recency > F.col("held")))
+                .withColumn("change", F.when(is_new_pair, "inserted").otherwise("updated"))
+            )
+            self.table.upsert(winners, version)
 
     def read(self) -> DataFrame:
         """The current ratings."""

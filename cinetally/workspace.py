@@ -69,3 +69,11 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
     finally:
         file_system.delete(location, True)
+
+
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize` for one `with` block, so that a job that never ends piles nothing up."""
+    with temporary_folder(frame.sparkSession) as folder:
+        frame.write.parquet(folder, mode="append")
+        yield frame.sparkSession.read.schema(frame.schema).parquet(folder)
