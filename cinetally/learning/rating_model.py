@@ -23,6 +23,9 @@ _BIAS_PENALTY = 3.0
 _TASTE_PENALTY = 2.0
 _TASTE_PENALTY_PER_RATING = 0.06
 
+# Training clips votes to this size, so that one absurd value cannot wreck everyone's tastes.
+_WILDEST_VOTE = 10.0
+
 
 @dataclass(frozen=True)
 class RatingModel:
@@ -44,7 +47,8 @@ class RatingModel:
         Every node's normal equations are plain sums, which Spark combines before the shuffle.
         MLlib's ALS would hold all ratings of a hot movie in one task, and needs 32-bit ids.
         """
-        votes = training.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("vote"))
+        vote = _clip(F.avg("rating"), -_WILDEST_VOTE, _WILDEST_VOTE).alias("vote")
+        votes = training.groupBy("user_id", "movie_id").agg(vote)
         tastes = [f"taste_{i}" for i in range(rank)]
         with BipartiteGraph(votes) as graph:
             overall = graph.edges.agg(F.coalesce(F.avg("vote"), F.lit(MIDDLE_RATING))).first()[0]
@@ -67,7 +71,7 @@ class RatingModel:
         user, movie = F.col("user"), F.col("movie")
         terms = [user["bias"], movie["bias"], *(user[p] * movie[p] for p in parts if p != "bias")]
         stars = self.overall_mean + sum(F.coalesce(term, F.lit(0.0)) for term in terms)
-        clipped = F.greatest(F.least(stars, F.lit(HIGHEST_RATING)), F.lit(LOWEST_RATING))
+        clipped = _clip(stars, LOWEST_RATING, HIGHEST_RATING)
         return scored.select(*pairs.columns, clipped.alias("predicted"))
 
     def save(self, folder: str) -> None:
@@ -101,6 +105,10 @@ def held_out_error(predictions: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+def _clip(value: Column, low: float, high: float) -> Column:
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
+
+
 def _best_response(
     graph: BipartiteGraph, fixed: DataFrame, tastes: list[str], overall: float
 ) -> DataFrame:

@@ -47,7 +47,8 @@ def test_predicted_ratings_beat_the_movie_mean(spark, small_dir, tmp_path):
 @pytest.mark.usefixtures("as_if_large")
 def test_rating_model_stays_on_the_scale_for_strangers_and_odd_ratings(spark):
     rows = [(user, 1, 10.0, None) if user % 2 else (user, 2, -1.0, 1) for user in range(1200)]
-    model = RatingModel.fit(frame(spark, "ratings", rows), rank=2, iterations=1)
+    absurd = [(1, 1, 1e12, 1)]
+    model = RatingModel.fit(frame(spark, "ratings", rows + absurd), rank=2, iterations=1)
     pairs = frame(spark, "user_id long, movie_id long", [(-5, 1), (-5, 2), (-5, -5)])
     assert_rows(model.predict(pairs), [(-5, 1, 5.0), (-5, 2, 0.5), (-5, -5, 4.5)])
 
