@@ -1,7 +1,11 @@
 """Jobs that pass arriving rows on to tables that only grow."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cinetally import schemas
 from cinetally.functions.times import HOUR, period_number
@@ -16,7 +20,8 @@ class RatingLoader(StreamJob):
 
     def start(self, lines: DataFrame) -> None:
         """Lines are compared after parsing, and a repeat is dropped however much later it comes."""
-        self._append(RATINGS.rows(lines).dropDuplicates(), "ratings")
+        ratings = _fold_copies(RATINGS.rows(lines), "copies").drop("copies")
+        self._append(ratings.dropDuplicates(), "ratings")
         self._append(faulty_lines(RATINGS.parse(lines)).select("reason", "line"), "quarantine")
 
     def result(self) -> DataFrame:
@@ -55,20 +60,35 @@ class TagRatingMatcher(StreamJob):
         The join key includes a slot of time, so an account that rates one movie over and over is
         spread over many tasks, and a tag is compared only with the ratings near it.
         """
-        slot_length = 2 * max_gap
-        slotted_ratings = ratings.dropna().withColumn(
-            "slot", period_number(F.col("rated_at"), slot_length)
+        slotted_ratings = _fold_copies(ratings.dropna(), "rating_copies").withColumn(
+            "slot", period_number(F.col("rated_at"), 2 * max_gap)
         )
         # A tag's reach is as long as a slot, so it covers the slots on both sides of one border.
         border = period_number(period_number(F.col("tagged_at"), max_gap) + 1, 2)
-        slotted_tags = user_tags.dropna().withColumn("slot", F.explode(F.array(border - 1, border)))
-        pairs = (
-            slotted_tags.join(slotted_ratings, ["user_id", "movie_id", "slot"])
-            .where(F.abs(F.col("tagged_at") - F.col("rated_at")) <= max_gap)
-            .drop("slot")
+        slotted_tags = _fold_copies(user_tags.dropna(), "tag_copies").withColumn(
+            "slot", F.explode(F.array(border - 1, border))
         )
+        pairs = slotted_tags.join(slotted_ratings, ["user_id", "movie_id", "slot"])
+        pairs = pairs.where(F.abs(F.col("tagged_at") - F.col("rated_at")) <= max_gap).drop("slot")
+        for copies in ("tag_copies", "rating_copies"):
+            pairs = pairs.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
         self._append(pairs, "matches")
 
     def result(self) -> DataFrame:
         """The pairs so far."""
         return self._appended("matches", self._SCHEMA)
+
+
+def _fold_copies(rows: DataFrame, count: str) -> DataFrame:
+    """Fold the equal rows of each Arrow batch into one, with their number in the column `count`.
+
+    Streaming joins and deduplication do not combine rows before their shuffle, so without this a
+    flood of copies would all go to one task.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.table(batch).group_by(batch.column_names).aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": count}).to_batches()
+
+    return rows.mapInArrow(fold, StructType(list(rows.schema)).add(count, "long"))
