@@ -10,14 +10,19 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 DECIMAL_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
+def without_trailing(text: Column, character: str) -> Column:
+    """Drop any run of one character at the end. Testing first is far cheaper than trimming."""
+    return F.when(text.endswith(character), F.rtrim(text, F.lit(character))).otherwise(text)
+
+
 def without_line_end(line: Column) -> Column:
     """Drop the carriage return that a CRLF line end leaves behind."""
-    return F.rtrim(line, F.lit("\r"))
+    return without_trailing(line, "\r")
 
 
 def split_fields(line: Column, keep_trailing: bool = True) -> Column:
     """Split at every comma, quoted or not, optionally dropping empty fields at the end."""
-    return F.split(line if keep_trailing else F.rtrim(line, F.lit(",")), ",")
+    return F.split(line if keep_trailing else without_trailing(line, ","), ",")
 
 
 def field(line: Column, number: int) -> Column:

@@ -22,7 +22,8 @@ _SPARK_TYPES = {
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view for each table of the data folder."""
-    connection = duckdb.connect()
+    # Some statements list all pairs. On too large an input they should fail, not fill the disk.
+    connection = duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""})
     for name in schemas.BY_TABLE:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection

@@ -19,6 +19,7 @@ from tests.support.compare import assert_rows
 from tests.support.data import frame
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+TINY_BLOCKS = {"piece_entries": 7, "block_entries": 40}
 
 
 @pytest.fixture
@@ -75,8 +76,15 @@ def random_matrix(rng, rows, columns):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("sizes", [{}, {"piece_entries": 7, "block_entries": 40}])
-def test_sparse_product_equals_brute_force(spark, sizes):
+@pytest.mark.parametrize(
+    ("least", "sizes"),
+    [
+        pytest.param(2, {}, id="whole links"),
+        pytest.param(1, TINY_BLOCKS, id="cut links and rows"),
+        pytest.param(3, TINY_BLOCKS, id="two hubs"),
+    ],
+)
+def test_sparse_product_equals_brute_force(spark, least, sizes):
     rng = random.Random(1)
     left, right = random_matrix(rng, 50, 60), random_matrix(rng, 60, 70)
     entries = defaultdict(lambda: np.zeros(3))
@@ -85,10 +93,11 @@ def test_sparse_product_equals_brute_force(spark, sizes):
             entries[row, col] += (1, x * y, x * x)
     by_row = defaultdict(list)
     for (row, col), (terms, xy, xx) in sorted(entries.items(), key=lambda e: (-e[1][1], e[0])):
-        if terms >= 2:
+        if terms >= least:
             by_row[row].append((row, col, int(terms), float(xy), float(xx)))
 
-    product = SparseProduct({"xy": (1, 1), "xx": (2, 0)}, 2, Shortlist("xy", 4), **sizes).multiply(
+    sums = {"xy": (1, 1), "xx": (2, 0)}
+    product = SparseProduct(sums, least, Shortlist("xy", 4), **sizes).multiply(
         frame(spark, "row long, link long, value double", left),
         frame(spark, "link long, col long, value double", right),
     )
@@ -96,6 +105,15 @@ def test_sparse_product_equals_brute_force(spark, sizes):
     assert_rows(best, [entry for row in by_row.values() for entry in row[:4]])
 
 
+def test_a_hub_is_not_multiplied_out(spark):
+    """Squaring link 0 would take ninety billion multiplications."""
+    hub = spark.range(300_000).select(F.lit(0).cast("long"), "id")
+    cells = hub.union(frame(spark, "link long, id long", [(1, 5), (1, 6), (2, -1)]))
+    product = SparseProduct(min_terms=2)
+    entries = product.multiply(cells.toDF("link", "row"), cells.toDF("link", "col"))
+    assert_rows(entries, [(row, col, 2) for row in (5, 6) for col in (5, 6)])
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     groups = [set(range(60)), set(range(100, 400)), {-(2**63), 2**63 - 1}]
     edges = [(n, n + 1) for n in range(59)] + [(n, 399) for n in range(100, 399)] + [(*groups[2],)]
