@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinetally.operators.vectors import constant_array
 from cinetally.workspace import checkpoint
 
 # monotonically_increasing_id() holds a row's position within its partition in this many low bits.
@@ -41,4 +42,4 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     position = F.col(name).bitwiseAND(2**_POSITION_BITS - 1)
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
-    return placed.withColumn(name, F.lit(list(starts))[partition] + position)
+    return placed.withColumn(name, constant_array(list(starts), "bigint")[partition] + position)

@@ -21,8 +21,9 @@ _DEFAULT_HOT_KEY_ROWS = "100000"
 # Tables that take less than this for each of those rows are too small to be worth a scan.
 _LEAST_BYTES_PER_ROW = 4
 
-# Share of the rows that is inspected to find hot keys. It steers routing only, never results.
-_PROBE_FRACTION = 0.1
+# Hot keys are found in a sample in which the smallest of them has about this many rows. The sample
+# only steers which task a row goes to; results never depend on it.
+_PROBED_ROWS_PER_HOT_KEY = 200
 
 
 @dataclass(frozen=True)
@@ -43,12 +44,13 @@ class HotKeys:
         if estimated_bytes(rows) < _LEAST_BYTES_PER_ROW * least_rows:
             return cls(keys, {})
         most_keys = min(2 * shuffle_partitions(spark), 50_000)
-        probe = rows.select(*keys).sample(fraction=_PROBE_FRACTION, seed=0)
+        fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / max(least_rows, 1))
+        probe = rows.select(*keys).sample(fraction=fraction, seed=0)
         candidates = frequent_values(probe, F.xxhash64(*keys), most_keys, counters=16 * most_keys)
         shards = {}
         for key_hash, estimate, total in candidates.collect():
             half_partitions = most_keys * estimate / total
-            if half_partitions > 1 and estimate >= least_rows * _PROBE_FRACTION:
+            if half_partitions > 1 and estimate >= least_rows * fraction:
                 shards[key_hash] = 2 ** math.ceil(math.log2(4 * half_partitions))
         return cls(keys, shards)
 

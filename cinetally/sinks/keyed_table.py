@@ -94,10 +94,17 @@ class KeyedTable:
         self.upsert(amounts.join(held, self.keys, "left").withColumns(sums), version)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that the current version does not need, for a retention job to clear."""
-        needed = self._needed_folders()
+        """Folders that a retention job may clear.
+
+        The version before the current one is spared, because a replayed step reads it.
+        """
+        needed = self._needed_folders(self.next_version() - 2)
+        older = [name for name in self._folder_names() if needed and name < needed[0]]
+        return [files.join(self.folder, name) for name in older]
+
+    def _folder_names(self) -> list[str]:
         names = files.child_names(self.spark, self.folder)
-        return [files.join(self.folder, name) for name in names if needed and name < needed[0]]
+        return [name for name in names if name.endswith((f"-{_SNAPSHOT}", f"-{_CHANGES}"))]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         write_table(rows, files.join(self.folder, f"{version:012d}-{kind}"))
@@ -105,7 +112,7 @@ class KeyedTable:
     def _needed_folders(self, version: int | None = None) -> list[str]:
         """The last finished snapshot up to `version`, then the finished changes after it."""
         needed = []
-        for name in reversed(files.child_names(self.spark, self.folder)):
+        for name in reversed(self._folder_names()):
             if version is not None and _version_of(name) > version:
                 continue
             if files.finished_at(self.spark, files.join(self.folder, name)) is not None:

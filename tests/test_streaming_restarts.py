@@ -32,8 +32,9 @@ class Inbox:
         self.stream = inputs.watch_table(spark, str(self.folder), self.schema)
 
     def add(self, *rows):
-        path = self.folder / f"{next(self.numbers)}.parquet"
-        pq.write_table(arrow_table(self.schema, rows), path)
+        unfinished = self.folder / "_arriving"
+        pq.write_table(arrow_table(self.schema, rows), unfinished)
+        unfinished.rename(self.folder / f"{next(self.numbers)}.parquet")
 
 
 @pytest.fixture
@@ -82,6 +83,19 @@ def test_genre_report_forgets_earlier_means(spark, ratings, run, fail_then_run):
     )
 
 
+def test_running_job_publishes_as_files_arrive(spark, tmp_path, ratings):
+    job = reports.LiveMovieReport(spark, str(tmp_path / "job"), {"processingTime": "1 second"})
+    job.start(ratings.stream, frame(spark, "movies", [(1, "A", "X")]))
+    try:
+        assert job.result().isEmpty()
+        ratings.add((1, 1, 4.0, 50))
+        job.queries[0].processAllAvailable()
+        assert_rows(job.result(), [(1, 4.0, 1, 50, "X")])
+    finally:
+        job.stop()
+    assert spark.streams.active == []
+
+
 def test_tag_report_counts_a_replayed_batch_once(spark, tmp_path, run, fail_then_run):
     scores = Inbox(spark, tmp_path, "genome_scores")
     job = (reports.LiveTagReport, scores.stream, frame(spark, "genome_tags", [(1, "a"), (2, "b")]))

@@ -29,12 +29,15 @@ def test_keyed_table_upserts_removes_compacts_and_remembers(spark, tmp_path):
     table.upsert(changes, 2)
     table.upsert(frame(spark, SCHEMA, [(9, 99)]), 2)
     assert_rows(table.read(), [(1, None), (3, 30), (4, 40)])
-    assert table.obsolete_folders() == []
 
     table.add(frame(spark, SCHEMA, [(2, 5), (3, 5)]), 3)
     assert_rows(table.read(), [(1, None), (2, 5), (3, 35), (4, 40)])
-    assert len(table.obsolete_folders()) == 4
     assert_rows(table.read(version=1), [(1, 11), (2, 20), (3, 30), (4, 40)])
+    assert table.obsolete_folders() == []
+
+    (tmp_path / "notes.txt").touch()
+    table.upsert(frame(spark, SCHEMA, []), 4)
+    assert len(table.obsolete_folders()) == 4
 
 
 def test_catalogue_survives_a_stopped_merge_and_a_repeated_one(spark, tmp_path):
