@@ -22,7 +22,7 @@ from cinetally.operators.vectors import (
     to_matrix,
 )
 from cinetally.plans.ratings import movie_means, with_genre_labels
-from cinetally.plans.tags import complete_scores, genome_cells, tag_totals
+from cinetally.plans.tags import cells_by_movie, complete_scores, genome_cells, tag_totals
 
 _PAIR_SUMS = ("n", "x", "y", "xx", "yy", "xy")
 
@@ -44,7 +44,7 @@ def genome_vectors(
 
 def vectors_along(scores: DataFrame, tag_ids: list[int], missing: float = 0.0) -> DataFrame:
     """(movie_id, num_cells, vector) from scores whose tags are all among the sorted `tag_ids`."""
-    sparse = sparse_vectors(genome_cells(scores), "movie_id", "tag_id", "relevance")
+    sparse = sparse_vectors(cells_by_movie(scores), "movie_id", "tag_id", "relevance")
     return densify(sparse.withColumn("num_cells", F.size("ids").cast("long")), tag_ids, missing)
 
 
@@ -71,7 +71,8 @@ def top_tags(tags: DataFrame, scores: DataFrame, limit: int = 20) -> DataFrame:
 
 def movie_top_tags(tags: DataFrame, scores: DataFrame, limit: int = 5) -> DataFrame:
     """Each movie's most relevant tags."""
-    best = top_per_group(genome_cells(scores), ["movie_id"], [F.desc("relevance"), "tag_id"], limit)
+    order = [F.desc("relevance"), "tag_id"]
+    best = top_per_group(cells_by_movie(scores), ["movie_id"], order, limit)
     named = lookup_join(best, one_per_key(tags, "tag_id", "tag"), ["tag_id"], "left")
     return named.select("movie_id", "rank", "tag_id", "tag", "relevance")
 
@@ -96,7 +97,7 @@ def genre_tag_profile(movies: DataFrame, tags: DataFrame, scores: DataFrame) ->
     """
     genres_and_all = F.array_append("labels", F.lit(None).cast("string"))
     means = (
-        with_genre_labels(genome_cells(scores), movies, probe=scores)
+        with_genre_labels(cells_by_movie(scores), movies, probe=scores)
         .withColumn("genre", F.explode(genres_and_all))
         .groupBy("genre", "tag_id")
         .agg(F.count("*").alias("num_movies"), F.avg("relevance").alias("avg_relevance"))
@@ -117,7 +118,7 @@ def tag_rating_effect(tags: DataFrame, scores: DataFrame, ratings: DataFrame) ->
 
     correlation = F.try_divide(F.covar_pop(relevance, mean), spread(relevance) * spread(mean))
     effects = (
-        genome_cells(scores)
+        cells_by_movie(scores)
         .join(movie_means(ratings), "movie_id")
         .groupBy("tag_id")
         .agg(

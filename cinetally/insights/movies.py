@@ -8,6 +8,7 @@ from cinetally.functions.times import DAY, date_of_day, period_number
 from cinetally.operators.aggregates import one_per_key
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.running import accumulate_history, accumulate_points
+from cinetally.operators.skew import reduce_clustered
 from cinetally.plans.ratings import movie_means, timed_ratings
 from cinetally.plans.tags import complete_scores
 from cinetally.workspace import checkpoint, materialize
@@ -130,11 +131,15 @@ def burst_days(ratings: DataFrame, least_ratings: int = 10, lookback_days: int =
 
     The window runs over daily totals, of which even the busiest movie has one per day.
     """
-    days = (
-        with_day(ratings)
-        .groupBy("movie_id", "day")
-        .agg(F.count("*").alias("num_ratings"), F.sum("rating").alias("total"))
+
+    def daily_totals(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("num_ratings", "total"))
+        return rows.groupBy("movie_id", "day").agg(*sums)
+
+    single = with_day(ratings).select(
+        "movie_id", "day", F.lit(1).alias("num_ratings"), F.col("rating").alias("total")
     )
+    days = reduce_clustered(single, "movie_id", daily_totals)
     before = Window.partitionBy("movie_id").orderBy("day").rangeBetween(-lookback_days, -1)
     count, prior_count = F.col("num_ratings"), F.sum("num_ratings").over(before)
     return days.select(

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -81,3 +81,18 @@ class HotKeys:
         row_hash = F.xxhash64(*self.keys)
         choices = [F.when(row_hash.isin(hashes), n) for n, hashes in hashes_by_count.items()]
         return F.coalesce(*choices, F.lit(1))
+
+
+def reduce_clustered(
+    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply `reduce` in one shuffle that leaves the result partitioned by `key` alone.
+
+    `reduce` groups by `key` and further columns, and must accept its own output. Applied directly,
+    it would need a second shuffle before any per-key work. Here only the rows of hot keys take
+    that detour, so that they reach their task already reduced.
+    """
+    hot = HotKeys.find(rows, [key])
+    if hot:
+        rows = rows.where(~hot.is_hot()).unionByName(reduce(rows.where(hot.is_hot())))
+    return reduce(rows.repartition(key))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.aggregates import total_by_key
 from cinetally.operators.joins import attach_names
+from cinetally.operators.skew import reduce_clustered
 
 
 def tag_totals(scores: DataFrame) -> DataFrame:
@@ -32,3 +33,8 @@ def genome_cells(scores: DataFrame) -> DataFrame:
     """
     cells = complete_scores(scores).groupBy("movie_id", "tag_id")
     return cells.agg(F.max("relevance").alias("relevance"))
+
+
+def cells_by_movie(scores: DataFrame) -> DataFrame:
+    """The `genome_cells`, partitioned so that work per movie needs no further shuffle."""
+    return reduce_clustered(complete_scores(scores), "movie_id", genome_cells)

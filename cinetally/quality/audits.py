@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.catalogue import genre_labels, release_year_text
 from cinetally.functions.fields import empty_to_null
+from cinetally.operators.skew import reduce_clustered
 from cinetally.operators.unions import stack, union_all
 from cinetally.operators.vectors import axis_of, constant_array
 
@@ -83,11 +84,9 @@ def audit_genome_density(scores: DataFrame) -> DataFrame:
     """
     scores = scores.where(F.isnotnull("movie_id"))
     all_tags = constant_array(axis_of(scores, "tag_id"), "bigint")
-    cells = scores.groupBy("movie_id", "tag_id").agg(
-        F.count("relevance").alias("num_values"),
-        F.min("relevance").alias("low"),
-        F.max("relevance").alias("high"),
-    )
+    value = F.col("relevance")
+    single = {"num_values": value.isNotNull().cast("long"), "low": value, "high": value}
+    cells = reduce_clustered(scores.withColumns(single).drop(value), "movie_id", _cell_ranges)
     faulty = F.when(F.col("num_values") != 1, F.struct("tag_id", "num_values", "low", "high"))
     no_value = F.lit(None).cast("double")
     absent = F.transform(
@@ -135,6 +134,14 @@ def genre_rating_drift(stored: DataFrame, exported: DataFrame) -> DataFrame:
     )
 
 
+def _cell_ranges(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("movie_id", "tag_id").agg(
+        F.sum("num_values").alias("num_values"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
+
+
 def _any_null(columns: Sequence[str]) -> Column:
     return F.greatest(F.lit(False), *map(F.isnull, columns))
 

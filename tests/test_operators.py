@@ -11,7 +11,7 @@ from cinetally.operators.components import connected_components
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.packing import pack_in_pieces
 from cinetally.operators.ranking import number_rows, top_per_group
-from cinetally.operators.skew import HotKeys
+from cinetally.operators.skew import HotKeys, reduce_clustered
 from cinetally.operators.sparse_product import Shortlist, SparseProduct
 from cinetally.operators.vectors import axis_of, sum_matrices
 from cinetally.session import scoped_settings
@@ -53,6 +53,15 @@ def test_salted_join_leaves_no_task_with_the_hot_key(spark, skewed):
     assert max(tasks.values()) < 0.22 * 6000
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_clustered_reduction_equals_the_plain_one(skewed):
+    def totals(rows):
+        return rows.groupBy("key", "part").agg(F.sum("id").alias("id"))
+
+    rows = skewed.withColumn("part", F.col("id") % 7)
+    assert_rows(reduce_clustered(rows, "key", totals), totals(rows).collect())
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_pieces_are_bounded_and_lose_nothing(skewed):
     pieces = pack_in_pieces(skewed, "key", {"ids": "id"}, piece_rows=25).collect()

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cinetally.insights import queries as insights
+from cinetally.insights.genome import genome_vectors
 from cinetally.plans import queries as plans
 from cinetally.sources import export
 from cinetally.sources.tables import read_table
@@ -46,3 +47,8 @@ def test_a_line_is_split_only_once(spark, small_dir, plan_of):
 @pytest.mark.parametrize("query", [insights.top_movies_per_genre, insights.tag_top_movies])
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of, query):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(query(spark, small_dir)))
+
+
+def test_cells_reach_their_movie_in_one_shuffle(spark, small_dir, plan_of):
+    vectors, _ = genome_vectors(read_table(spark, small_dir, "genome_scores"))
+    assert plan_of(vectors).count("hashpartitioning") == 1
