@@ -20,10 +20,12 @@ from cinetally.sources.lines import read_lines, read_numbered_lines
 from cinetally.sources.reports import parse_genre_report, parse_movie_report, parse_tag_report
 from cinetally.workspace import checkpoint
 
+# Folder names under which readers of the reports expect them.
 MOVIE_REPORT = "genre_join_rating"
 GENRE_REPORT = "genre_rating"
 TAG_REPORT = "tags_genome"
 
+# Task names, as they are given on the command line.
 GENRE_TASK = "gr"
 TAG_TASK = "gt"
 BOTH_TASKS = "all"
