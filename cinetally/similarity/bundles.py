@@ -27,8 +27,10 @@ def frequent_liked_sets(
     num_likers = liked.select("user_id").distinct().count()
     needed = max(min_users, math.ceil(num_likers * min_share))
     frequent = materialize(liked.groupBy("movie_id").count().where(F.col("count") >= needed))
+    # Baskets are small but costly to mine, so their partitions must not be merged by size.
     baskets = checkpoint(
         restrict_to_parents(liked, frequent, "movie_id")
+        .repartition(shuffle_partitions(spark), "user_id")
         .groupBy("user_id")
         .agg(F.collect_list("movie_id").alias("items"))
         .where(F.size("items") >= 2)
