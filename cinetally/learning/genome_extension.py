@@ -11,21 +11,23 @@ from cinetally.operators.unions import union_all
 from cinetally.operators.vectors import MAX_SQUARE_SIDE, constant_array, densify, sparse_vectors
 from cinetally.plans.ratings import MIDDLE_RATING, movie_genres, movie_means
 from cinetally.plans.tags import genome_cells
-from cinetally.sources.literals import small_frame
 from cinetally.workspace import checkpoint, materialize
 
+_RATING_FEATURES = ["rating:mean", "rating:count"]
+
 
 def extend_genome(
     scores: DataFrame,
     movies: DataFrame,
     ratings: DataFrame,
     user_tags: DataFrame,
-    num_features: int = 400,
+    hashed_features: int = 1_024,
 ) -> tuple[RidgeModel, DataFrame]:
     """Learn every tag's relevance from genres, ratings and free tags.
 
     Returns the model, and (movie_id, tag_id, predicted) for each listed movie that it did not
-    train on. The model uses the `num_features` features that most training movies have.
+    train on. Every genre and term is hashed into one of `hashed_features` positions, so the model
+    has a fixed size however large the vocabulary.
     """
     measured = scores.where(~is_held_out_movie())
     vectors, tag_ids = genome_vectors(measured, missing=float("nan"), max_tags=MAX_SQUARE_SIDE)
@@ -34,17 +36,9 @@ def extend_genome(
         vectors.select("movie_id", F.zip_with("vector", typical, F.nanvl).alias("labels"))
     )
 
-    evidence = materialize(_movie_features(movies, ratings, user_tags))
-    usage = evidence.join(labels, "movie_id", "left_semi").groupBy("feature").count()
-    features = [row.feature for row in usage.orderBy(F.desc("count"), "feature").take(num_features)]
-    positions = small_frame(
-        scores.sparkSession,
-        "feature string, position int",
-        feature=features,
-        position=range(len(features)),
-    )
-    cells = evidence.join(F.broadcast(positions), "feature")
-    profiles = sparse_vectors(cells, "movie_id", "position", "value")
+    features = [*_RATING_FEATURES, *(f"hashed:{n}" for n in range(hashed_features))]
+    cells = _movie_features(movies, ratings, user_tags, hashed_features)
+    profiles = materialize(sparse_vectors(cells, "movie_id", "position", "value"))
 
     def described(rows: DataFrame) -> DataFrame:
         return densify(rows.join(profiles, "movie_id", "left"), range(len(features)))
@@ -63,25 +57,27 @@ def with_measured_cells(predicted: DataFrame, scores: DataFrame) -> DataFrame:
     return predicted.join(held_out, ["movie_id", "tag_id"], "left")
 
 
-def _movie_features(movies: DataFrame, ratings: DataFrame, user_tags: DataFrame) -> DataFrame:
-    """(movie_id, feature, value), with values scaled to about the range of a genre flag."""
+def _movie_features(
+    movies: DataFrame, ratings: DataFrame, user_tags: DataFrame, hashed_features: int
+) -> DataFrame:
+    """(movie_id, position, value), with values scaled to about the range of a genre flag."""
 
-    def feature(rows: DataFrame, name: Column, value: Column) -> DataFrame:
-        return rows.select("movie_id", name.alias("feature"), value.alias("value"))
+    def hashed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        # With a hashed sign, names that share a position cancel out on average.
+        code = F.xxhash64(F.lit(name), name)
+        position = len(_RATING_FEATURES) + F.pmod(code, F.lit(hashed_features)).cast("int")
+        signed = F.when(code < 0, -value).otherwise(value)
+        return rows.select("movie_id", position.alias("position"), signed.alias("value"))
 
     count = F.col("num_ratings")
-    reception = movie_means(ratings).select(
-        "movie_id",
-        ((F.col("avg_rating") - MIDDLE_RATING) * count / (count + 5)).alias("rating:mean"),
-        (F.log1p(count) / 5).alias("rating:count"),
-    )
+    shrunk_mean = (F.col("avg_rating") - MIDDLE_RATING) * (count / (count + 5))
+    reception = F.posexplode(F.array(shrunk_mean, F.log1p(count) / 5)).alias("position", "value")
     uses = with_terms(user_tags, "movie_id").groupBy("movie_id", "term").count()
     # A term's weight levels off, so that a thousand uses do not count for much more than ten.
     weight = F.col("count") / (F.col("count") + 1)
-    return union_all(
-        [
-            feature(movie_genres(movies), F.concat(F.lit("genre:"), "genre"), F.lit(1.0)),
-            reception.unpivot("movie_id", None, "feature", "value"),
-            feature(uses, F.concat(F.lit("term:"), "term"), weight),
-        ]
-    )
+    parts = [
+        movie_means(ratings).select("movie_id", reception),
+        hashed(movie_genres(movies), "genre", F.lit(1.0)),
+        hashed(uses, "term", weight),
+    ]
+    return union_all(parts).groupBy("movie_id", "position").agg(F.sum("value").alias("value"))

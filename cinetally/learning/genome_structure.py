@@ -1,5 +1,6 @@
 """Structure in the genome that nobody labelled: clusters of movies and main directions."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -40,24 +41,25 @@ class Components(NamedTuple):
 
 
 def cluster_movies(scores: DataFrame, count: int = 12, seed: int = DEFAULT_SEED) -> Clustering:
-    """Divide the movies by k-means into `count` clusters, fewer only for lack of distinct ones."""
+    """Divide the movies by k-means into `count` clusters, fewer only for lack of distinct ones.
+
+    It iterates for as long as it takes until 95% of the movies are nearest to their own mean.
+    """
     spark = scores.sparkSession
     vectors, tag_ids = genome_vectors(scores)
-    assigned = _assign_clusters(checkpoint(vectors.drop("num_cells")), count, seed)
-
-    def sizes_and_sums(batch: pa.RecordBatch) -> np.ndarray:
-        membership = np.eye(count)[batch["cluster"].to_numpy()]
-        return membership.T @ np.hstack([np.ones((len(batch), 1)), to_matrix(batch["vector"])])
-
-    totals = sum_matrices(assigned, sizes_and_sums, (count, 1 + len(tag_ids)))
-    totals = totals[totals[:, 0] > 0]
+    vectors, iterations, settled = checkpoint(vectors.drop("num_cells")), 25, False
+    while not settled:
+        assigned, converged = _assign_clusters(vectors, count, seed, iterations)
+        sizes, means = _sizes_and_means(assigned, count, len(tag_ids))
+        settled = converged or _nearest_to_own_mean(assigned, means) >= 0.95 * sizes.sum()
+        iterations *= 4
     clusters = small_frame(
         spark,
         "cluster int, num_movies long, mean_vector array<double>, tag_ids array<bigint>",
-        cluster=range(len(totals)),
-        num_movies=totals[:, 0].astype(np.int64),
-        mean_vector=totals[:, 1:] / totals[:, :1],
-        tag_ids=[tag_ids] * len(totals),
+        cluster=range(len(sizes)),
+        num_movies=sizes,
+        mean_vector=means,
+        tag_ids=[tag_ids] * len(sizes),
     )
     squares = F.zip_with("vector", "mean_vector", lambda x, mean: (x - mean) * (x - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
@@ -90,12 +92,14 @@ def genome_components(scores: DataFrame, count: int = 5) -> Components:
     return Components(coordinates, weights)
 
 
-def _assign_clusters(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    """Add a `cluster` from 0 without gaps, using as many clusters as the vectors allow."""
+def _assign_clusters(
+    vectors: DataFrame, count: int, seed: int, iterations: int
+) -> tuple[DataFrame, bool]:
+    """Add a `cluster` from 0, using as many as the vectors allow; tell if k-means came to rest."""
     if count == 1 or vectors.isEmpty():
-        return vectors.withColumn("cluster", F.lit(0))
+        return vectors.withColumn("cluster", F.lit(0)), True
     points = vectors.withColumn("features", array_to_vector("vector"))
-    model = KMeans(predictionCol="found", k=count, seed=seed, maxIter=25).fit(points)
+    model = KMeans(predictionCol="found", k=count, seed=seed, maxIter=iterations).fit(points)
     assigned = model.transform(points).withColumn("content", F.xxhash64("vector"))
     used = [number for number, size in enumerate(model.summary.clusterSizes) if size > 0]
     cluster = F.array_position(F.lit(used), F.col("found")) - 1
@@ -106,22 +110,45 @@ def _assign_clusters(vectors: DataFrame, count: int, seed: int) -> DataFrame:
         movable = assigned.where(~F.col("content").isin(stays)).select("content").distinct()
         for number, row in enumerate(movable.orderBy("content").take(count - len(used)), len(used)):
             cluster = F.when(F.col("content") == row.content, number).otherwise(cluster)
-    return assigned.select("movie_id", "vector", cluster.cast("int").alias("cluster"))
+    numbered = assigned.select("movie_id", "vector", cluster.cast("int").alias("cluster"))
+    return numbered, model.summary.numIter < iterations
+
+
+def _sizes_and_means(assigned: DataFrame, count: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    def sizes_and_sums(batch: pa.RecordBatch) -> np.ndarray:
+        membership = np.eye(count)[batch["cluster"].to_numpy()]
+        return membership.T @ np.hstack([np.ones((len(batch), 1)), to_matrix(batch["vector"])])
+
+    totals = sum_matrices(assigned, sizes_and_sums, (count, 1 + length))
+    totals = totals[totals[:, 0] > 0]
+    return totals[:, 0].astype(np.int64), totals[:, 1:] / totals[:, :1]
+
+
+def _nearest_to_own_mean(assigned: DataFrame, means: np.ndarray) -> float:
+    def count_at_home(batch: pa.RecordBatch) -> np.ndarray:
+        vectors = to_matrix(batch["vector"])
+        distances = np.array([np.linalg.norm(vectors - mean, axis=1) for mean in means])
+        own = distances[batch["cluster"].to_numpy(), np.arange(len(batch))]
+        return np.sum(own <= distances.min(axis=0), keepdims=True)
+
+    return sum_matrices(assigned, count_at_home, (1,))[0]
 
 
 def _mean_and_scatter(vectors: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean vector and the centred cross products."""
+    """The mean vector, and the centred cross products in a unit in which none overflows."""
+    greatest = vectors.agg(F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")))).first()
+    unit = math.ldexp(0.5, math.frexp(greatest[0] or 1.0)[1])
     # Measuring from one of the vectors keeps a constant tag's variance at exactly zero.
     first = vectors.first()
-    origin = np.array(first.vector) if first else np.zeros(length)
+    origin = np.array(first.vector) / unit if first else np.zeros(length)
 
     def cross_products(batch: pa.RecordBatch) -> np.ndarray:
-        rows = np.hstack([np.ones((len(batch), 1)), to_matrix(batch["vector"]) - origin])
+        rows = np.hstack([np.ones((len(batch), 1)), to_matrix(batch["vector"]) / unit - origin])
         return rows.T @ rows
 
     products = sum_matrices(vectors.select("vector"), cross_products, (length + 1, length + 1))
     offset = products[0, 1:] / max(products[0, 0], 1)
-    return origin + offset, products[1:, 1:] - products[0, 0] * np.outer(offset, offset)
+    return (origin + offset) * unit, products[1:, 1:] - products[0, 0] * np.outer(offset, offset)
 
 
 def _leading_sign(axis: np.ndarray) -> float:

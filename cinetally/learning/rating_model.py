@@ -23,9 +23,6 @@ _BIAS_PENALTY = 3.0
 _TASTE_PENALTY = 2.0
 _TASTE_PENALTY_PER_RATING = 0.06
 
-# Training clips votes to this size, so that one absurd value cannot wreck everyone's tastes.
-_WILDEST_VOTE = 10.0
-
 
 @dataclass(frozen=True)
 class RatingModel:
@@ -40,14 +37,21 @@ class RatingModel:
 
     @classmethod
     def fit(
-        cls, training: DataFrame, rank: int = 5, iterations: int = 4, seed: int = DEFAULT_SEED
+        cls,
+        training: DataFrame,
+        rank: int = 5,
+        iterations: int = 4,
+        wildest_vote: float = 10.0,
+        seed: int = DEFAULT_SEED,
     ) -> Self:
         """Alternating least squares over each user's mean rating of each movie.
 
         Every node's normal equations are plain sums, which Spark combines before the shuffle.
         MLlib's ALS would hold all ratings of a hot movie in one task, and needs 32-bit ids.
+        A vote beyond plus or minus `wildest_vote` counts as that, so that one absurd value cannot
+        wreck everyone's tastes; pass infinity to train on the values as they are.
         """
-        vote = _clip(F.avg("rating"), -_WILDEST_VOTE, _WILDEST_VOTE).alias("vote")
+        vote = _clip(F.avg("rating"), -wildest_vote, wildest_vote).alias("vote")
         votes = training.groupBy("user_id", "movie_id").agg(vote)
         tastes = [f"taste_{i}" for i in range(rank)]
         with BipartiteGraph(votes) as graph:

@@ -6,6 +6,7 @@ cross-validate every penalty for every target and then solve for the weights.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -19,6 +20,8 @@ from cinetally.sources.literals import small_frame
 
 _FOLDS = 5
 
+_GREATEST_MEAN_SQUARE = 1e6
+
 # Penalties to try, as multiples of the features' mean variance.
 _RELATIVE_PENALTIES = np.logspace(-2, 6, 25)
 
@@ -43,18 +46,8 @@ class RidgeModel:
         cls, examples: DataFrame, features: list[str], targets: list[str], fallback: float = 0.0
     ) -> Self:
         """Fit (movie_id, vector, labels) rows. Without any, the model predicts `fallback`."""
-        side = 1 + len(features) + len(targets)
-
-        def cross_products(batch: pa.RecordBatch) -> np.ndarray:
-            ones = np.ones((len(batch), 1))
-            rows = np.hstack([ones, to_matrix(batch["vector"]), to_matrix(batch["labels"])])
-            folds = (rows[batch["fold"].to_numpy() == fold] for fold in range(_FOLDS))
-            return np.stack([fold.T @ fold for fold in folds])
-
-        fold = F.pmod(F.xxhash64("movie_id"), _FOLDS).alias("fold")
-        by_fold = sum_matrices(
-            examples.select("vector", "labels", fold), cross_products, (_FOLDS, side, side)
-        )
+        by_fold, units = _cross_products(examples, 1 + len(features) + len(targets))
+        feature_units, target_units = np.split(units[1:], [len(features)])
         whole = _Regression(by_fold.sum(axis=0), len(features))
         penalties = _RELATIVE_PENALTIES * max(whole.mean_feature_variance(), 1e-9)
         errors = sum(
@@ -65,7 +58,9 @@ class RidgeModel:
         explained = 1 - errors.min(axis=0) / np.maximum(whole.target_spreads(), 1e-12)
         if whole.count == 0:
             intercepts = intercepts + fallback
-        return cls(features, targets, weights, intercepts, whole.target_means, explained)
+        weights = weights / feature_units[:, np.newaxis] * target_units
+        means = whole.target_means * target_units
+        return cls(features, targets, weights, intercepts * target_units, means, explained)
 
     def predict(self, vectors: Column | str, low: float, high: float) -> Column:
         """An array with one prediction per target, clipped to the range of the labels."""
@@ -105,7 +100,37 @@ class RidgeModel:
         return cls(features, targets, weights, *map(np.array, per_target))
 
     def _scores(self, vectors: np.ndarray) -> np.ndarray:
-        return vectors @ self.weights + self.intercepts
+        with np.errstate(over="ignore", invalid="ignore"):
+            scores = vectors @ self.weights + self.intercepts
+        return np.where(np.isnan(scores), self.means, scores)
+
+
+def _cross_products(examples: DataFrame, side: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each fold's cross products of (1, features, targets), and the unit of each of these columns.
+
+    The unit is 1, but for a column whose squares would swamp all others, or overflow.
+    """
+    rows = examples.select("vector", "labels", F.pmod(F.xxhash64("movie_id"), _FOLDS).alias("fold"))
+
+    def columns(batch: pa.RecordBatch) -> np.ndarray:
+        ones = np.ones((len(batch), 1))
+        return np.hstack([ones, to_matrix(batch["vector"]), to_matrix(batch["labels"])])
+
+    def products(units: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        scaled = columns(batch) / units
+        folds = (scaled[batch["fold"].to_numpy() == fold] for fold in range(_FOLDS))
+        with np.errstate(over="ignore", invalid="ignore"):
+            return np.stack([fold.T @ fold for fold in folds])
+
+    units, shape = np.ones(side), (_FOLDS, side, side)
+    by_fold = sum_matrices(rows, partial(products, units), shape)
+    count = by_fold[:, 0, 0].sum()
+    outsized = by_fold.diagonal(axis1=1, axis2=2).max(axis=0) > _GREATEST_MEAN_SQUARE * count
+    if outsized.any():
+        sizes = sum_matrices(rows, lambda batch: abs(columns(batch) / count).sum(axis=0), (side,))
+        units = np.where(outsized, sizes, 1.0)
+        by_fold = sum_matrices(rows, partial(products, units), shape)
+    return by_fold, units
 
 
 class _Regression:

@@ -2,16 +2,14 @@
 
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cinetally.functions.draws import DEFAULT_SEED
 from cinetally.insights.free_tags import with_terms
-from cinetally.operators.joins import restrict_to_parents
 from cinetally.operators.vectors import constant_array
 from cinetally.session import shuffle_partitions
 from cinetally.sources.literals import small_frame
@@ -31,78 +29,82 @@ class Topics(NamedTuple):
 def free_tag_topics(
     user_tags: DataFrame,
     count: int = 10,
-    vocabulary_size: int = 50_000,
+    buckets: int = 1 << 16,
     iterations: int = 12,
     seed: int = DEFAULT_SEED,
 ) -> Topics:
     """Latent Dirichlet allocation, with a movie's folded tags as its document.
 
-    A movie's weights sum to 1. `num_terms` says how many vocabulary terms they rest on; a movie
-    with none gets the prior mix. `label` lists the topic's three leading terms.
+    Every term is hashed into one of `buckets`, which bounds the model and any one document however
+    large the vocabulary. A movie's weights sum to 1, and `num_terms` says how many terms they rest
+    on. `label` lists the most used term of each of the topic's three leading buckets.
     """
     spark = user_tags.sparkSession
-    documents = checkpoint(_documents(user_tags, vocabulary_size))
-    if documents.isEmpty():
+    # HashingTF puts a 64-bit code into the same bucket as this expression does.
+    uses = materialize(
+        with_terms(user_tags, "movie_id", "user_id")
+        .distinct()
+        .groupBy("movie_id", "term")
+        .count()
+        .withColumn("code", F.xxhash64("term"))
+        .withColumn("bucket", F.pmod(F.hash("code"), F.lit(buckets)))
+    )
+    used_buckets = uses.select("bucket").distinct().count()
+    if used_buckets == 0:
         return Topics(small_frame(spark, _MIX_SCHEMA), small_frame(spark, _TOPIC_SCHEMA))
 
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size)
-    encoder = counter.fit(documents)
-    counted = encoder.transform(documents)
+    hasher = HashingTF(inputCol="codes", outputCol="features", numFeatures=buckets)
+    counted = hasher.transform(checkpoint(_documents(uses)))
+    # Empty buckets must not soak up a topic's mass, from either the prior or the first guess.
     model = LDA(
-        k=count, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed
+        k=count,
+        maxIter=iterations,
+        subsamplingRate=1.0,
+        topicConcentration=used_buckets / buckets / count,
+        learningOffset=1e-9,
+        seed=seed,
     ).fit(counted)
 
-    vocabulary = encoder.vocabulary
-    described = sorted(model.describeTopics().collect())
-    terms = [[vocabulary[i] for i in topic.termIndices] for topic in described]
-    weights = [topic.termWeights for topic in described]
+    terms, weights = _leading_terms(sorted(model.describeTopics().collect()), uses)
     topics = small_frame(
         spark, _TOPIC_SCHEMA, topic=range(count), terms=terms, term_weights=weights
     )
-
-    prior = np.array(model.estimatedDocConcentration())
-    mix = F.when(F.col("num_terms") > 0, vector_to_array("topicDistribution")).otherwise(
-        constant_array(prior / prior.sum(), "double")
-    )
     labels = constant_array([", ".join(leading[:3]) for leading in terms], "string")
+    mix = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
     mixes = (
         model.transform(counted)
-        .select("movie_id", F.posexplode(mix).alias("topic", "weight"), "num_terms")
+        .select("movie_id", mix, "num_terms")
         .select("movie_id", "topic", "weight", labels[F.col("topic")].alias("label"), "num_terms")
     )
     return Topics(mixes, topics)
 
 
-def _documents(user_tags: DataFrame, vocabulary_size: int) -> DataFrame:
-    """(movie_id, terms, num_terms), with a term repeated by the logarithm of its distinct users.
-
-    The vocabulary is the terms on most movies, which bounds the length of any one document. A term
-    on a single movie links it to no other, and is used only if no term is on two.
-    """
-    uses = materialize(
-        with_terms(user_tags, "movie_id", "user_id")
-        .distinct()
-        .groupBy("movie_id", "term")
-        .agg(F.ceil(F.log2(F.count("*") + 1)).cast("int").alias("repeats"))
-    )
-    spread = checkpoint(
-        uses.groupBy("term").count().orderBy(F.desc("count"), "term").limit(vocabulary_size)
-    )
-    shared = spread.where(F.col("count") > 1)
-    texts = (
-        restrict_to_parents(uses, spread if shared.isEmpty() else shared, "term")
+def _documents(uses: DataFrame) -> DataFrame:
+    """(movie_id, codes, num_terms), with one code per bucket, repeated by the log of its uses."""
+    repeats = F.ceil(F.log2(F.sum("count") + 1)).cast("int")
+    return (
+        uses.groupBy("movie_id", "bucket")
+        .agg(F.array_repeat(F.min("code"), repeats).alias("codes"), F.count("*").alias("terms"))
+        .repartition(shuffle_partitions(uses.sparkSession), "movie_id")
         .groupBy("movie_id")
         .agg(
-            F.flatten(F.collect_list(F.array_repeat("term", F.col("repeats")))).alias("terms"),
-            F.count("*").cast("int").alias("num_terms"),
+            F.flatten(F.collect_list("codes")).alias("codes"),
+            F.sum("terms").cast("int").alias("num_terms"),
         )
-    )
-    return (
-        uses.select("movie_id")
-        .distinct()
-        .join(texts, "movie_id", "left")
-        .withColumn("terms", F.coalesce("terms", F.array().cast("array<string>")))
-        .fillna(0, ["num_terms"])
-        .repartition(shuffle_partitions(user_tags.sparkSession), "movie_id")
         .sortWithinPartitions("movie_id")
     )
+
+
+def _leading_terms(topics: list[Row], uses: DataFrame) -> tuple[list[list], list[list]]:
+    """For each topic, the most used term of each leading bucket, and that bucket's weight."""
+    names = dict(
+        uses.where(F.col("bucket").isin([n for topic in topics for n in topic.termIndices]))
+        .groupBy("bucket", "term")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("bucket")
+        .agg(F.max_by("term", F.struct("count", "term")))
+        .collect()
+    )
+    terms = [[names[n] for n in topic.termIndices if n in names] for topic in topics]
+    weights = [[w for n, w in zip(t.termIndices, t.termWeights) if n in names] for t in topics]
+    return terms, weights
