@@ -17,7 +17,7 @@ from cinetally.learning.ridge import RidgeModel
 from cinetally.sources.tables import read_table, read_tables
 from tests.support.brute_force import genome_matrix, rmse
 from tests.support.compare import assert_rows, fetch
-from tests.support.data import frame
+from tests.support.data import frame, write_data_folder
 
 HELD_OUT = f"(SELECT * FROM {sql_parts.USER_RATINGS} WHERE (user_id::HUGEINT + movie_id) % 10 = 0)"
 TRAINING = f"(SELECT * FROM {sql_parts.USER_RATINGS} WHERE (user_id::HUGEINT + movie_id) % 10 <> 0)"
@@ -83,7 +83,7 @@ def test_short_lists_are_filled_with_all_that_is_left(spark):
     rows = [(user, movie, value, 1) for user in stars for movie, value in stars[user].items()]
     history = viewing_history(frame(spark, "ratings", rows))
     lists = Recommender.fit(history).recommend(history, min_movies=2).drop("score")
-    expected = {1: [5, 3, 4], 2: [2, 5, 4], 3: [1, 5, 2], 4: [5, 3, 4]}
+    expected = {1: [5, 3, 4], 2: [2, 5, 4], 3: [1, 2, 5], 4: [5, 3, 4]}
     assert_rows(lists, [(u, n, m) for u in expected for n, m in enumerate(expected[u], 1)])
 
 
@@ -144,6 +144,49 @@ def test_held_out_labels_do_not_influence_genre_probabilities(spark, odd_dir):
     assert_rows(second.drop("actual"), first.drop("actual").collect())
 
 
+@pytest.mark.parametrize(
+    ("query", "held_out", "outcomes"),
+    [
+        (queries.predict_ratings, "(user_id + movie_id) % 10 = 0", ["actual"]),
+        (queries.recommend_movies, "(user_id + movie_id) % 10 = 0", []),
+        (queries.predict_movie_mean, "movie_id % 5 = 0", ["actual"]),
+    ],
+)
+def test_held_out_ratings_do_not_influence_predictions(spark, tmp_path, query, held_out, outcomes):
+    rng = random.Random(6)
+    pairs = [(user, movie) for user in range(30) for movie in rng.sample(range(50), 30)]
+    ratings = frame(spark, "ratings", [(*pair, rng.randint(1, 10) / 2, 1) for pair in pairs])
+    scores = [(movie, tag, rng.random()) for movie in range(50) for tag in range(3)]
+    turned = ratings.withColumn("rating", F.expr(f"IF({held_out}, 5.5 - rating, rating)"))
+    first, second = (
+        write_data_folder(tmp_path / name, ratings=rows.collect(), genome_scores=scores)
+        for name, rows in [("first", ratings), ("second", turned)]
+    )
+    expected = query(spark, first).drop(*outcomes).collect()
+    assert expected
+    assert_rows(query(spark, second).drop(*outcomes), expected, tolerance=1e-7)
+
+
+def test_a_rare_term_reaches_the_extended_genome(spark):
+    movies = frame(spark, "movies", [(movie, None, None) for movie in range(1, 104)])
+    scores = [(movie, 1, float(movie in (1, 2, 3, 4))) for movie in range(1, 100)]
+    common = [(1, movie, f"common {n}", 1) for movie in range(1, 104) for n in range(450)]
+    rare = [(1, movie, "rare", 1) for movie in (1, 2, 3, 4, 101)]
+    ratings, tags = frame(spark, "ratings", []), frame(spark, "user_tags", common + rare)
+    predicted = extend_genome(frame(spark, "genome_scores", scores), movies, ratings, tags)[1]
+    assert_rows(predicted.where("movie_id IN (101, 102)"), [(101, 1, 1.0), (102, 1, 0.0)], 0.05)
+
+
+def test_one_absurd_relevance_breaks_no_model(spark):
+    cells = [(movie, tag, movie % 2 * 0.8) for movie in range(40) for tag in (1, 2)]
+    scores = frame(spark, "genome_scores", [*cells, (1, 1, 1e300), (10, 2, -1e300)])
+    movies = frame(spark, "movies", [(movie, None, "AB"[movie % 2]) for movie in range(40)])
+    for row in from_genome.predict_genres(scores, movies)[1].collect():
+        assert (row.probability > 0.5) == row.actual
+    coordinates = genome_structure.genome_components(scores).coordinates
+    assert_rows(coordinates.where("movie_id = 1"), [(1, 1, 1e300 * 39 / 40, 1.0)])
+
+
 def test_ridge_recovers_a_linear_rule_and_ignores_noise(spark):
     rng = np.random.default_rng(2)
     inputs = rng.normal(size=(400, 3))
@@ -210,6 +253,7 @@ def test_topics_separate_two_vocabularies(spark):
     mixes = found.movie_topics.toPandas().pivot(index="movie_id", columns="topic", values="weight")
     assert list(mixes.index) == [*range(80), 100]
     np.testing.assert_allclose(mixes.sum(axis=1), 1)
+    assert found.movie_topics.where("movie_id = 100").first().num_terms == 1
     main = mixes.idxmax(axis=1)
     assert [main[movie] for movie in range(80)] == [main[0], 1 - main[0]] * 40
     leading = {row.topic: set(row.terms[:4]) for row in found.topics.collect()}

@@ -123,6 +123,30 @@ def test_a_hub_is_not_multiplied_out(spark):
     assert_rows(entries, [(row, col, 2) for row in (5, 6) for col in (5, 6)])
 
 
+@pytest.mark.parametrize("extra", [0, 1], ids=["copied histories", "overlapping histories"])
+def test_long_histories_give_only_their_shortlist(spark, extra):
+    """Squaring them would take billions of multiplications."""
+    a, b = (spark.range(50_000 + extra * n).select(F.lit(n).cast("long"), "id") for n in (0, 1))
+    cells = a.union(b)
+    product = SparseProduct(min_terms=2, shortlist=Shortlist("terms", 3))
+    entries = product.multiply(cells.toDF("link", "row"), cells.toDF("link", "col"))
+    assert_rows(entries.groupBy("col", "terms").count(), [(col, 2, 50_000) for col in range(3)])
+
+
+def test_shortlisted_counts_with_many_hubs_equal_brute_force(spark):
+    rng = random.Random(2)
+    links = [set(rng.sample(range(60), size)) for size in [45, 40, 35, 30] + [3] * 25]
+    links += [links[1], links[9]]
+    cells = frame(spark, "a long, b long", [(n, m) for n, link in enumerate(links) for m in link])
+    product = SparseProduct(min_terms=2, shortlist=Shortlist("terms", 3), piece_entries=7)
+    entries = product.multiply(cells.toDF("link", "row"), cells.toDF("link", "col"))
+    expected = []
+    for row in range(60):
+        counts = Counter(sorted(col for link in links if row in link for col in link))
+        expected += [(row, col, terms) for col, terms in counts.most_common(3) if terms >= 2]
+    assert_rows(top_per_group(entries, ["row"], [F.desc("terms"), "col"], 3).drop("rank"), expected)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     groups = [set(range(60)), set(range(100, 400)), {-(2**63), 2**63 - 1}]
     edges = [(n, n + 1) for n in range(59)] + [(n, 399) for n in range(100, 399)] + [(*groups[2],)]
