@@ -1,16 +1,19 @@
 """The shape of the network: its central movies and its dense core."""
 
+from itertools import cycle
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.bipartite import BipartiteGraph
-from cinetally.operators.joins import restrict_to_parents
+from cinetally.operators.joins import lookup_join, restrict_to_parents
 from cinetally.operators.unions import stack
 from cinetally.plans.ratings import likes, user_ratings
 from cinetally.workspace import checkpoint, materialize
 
+_SIDES = ("user_id", "movie_id")
+
 
 class RatingCore(NamedTuple):
     """The core's (kind, id, degree) members, and the ratings that they gave one another."""
@@ -37,18 +40,27 @@ def movie_influence_rank(
 def dense_rating_core(ratings: DataFrame, min_degree: int = 20) -> RatingCore:
     """The largest part of the network in which every user and movie has `min_degree` partners.
 
-    Users and movies are peeled in turn until a pass loses no movie.
+    Users and movies are peeled in turn, to any depth. Only the nodes that leave send anything: a
+    decrement to each partner. The edges are written anew whenever a quarter of them is gone.
     """
     rated = user_ratings(ratings)
-    degree, stays = F.count("*"), F.col("degree") >= min_degree
-    with BipartiteGraph(rated.select("user_id", "movie_id").distinct()) as graph:
-        movies = checkpoint(graph.per_node("movie_id", degree=degree).where(stays))
-        before, remaining = None, movies.count()
-        while remaining != before:
-            users = graph.send(movies.select("movie_id"), degree=degree).where(stays)
-            movies = checkpoint(graph.send(users.select("user_id"), degree=degree).where(stays))
-            before, remaining = remaining, movies.count()
-        users, movies = materialize(users), materialize(movies)
+    edges = materialize(rated.select(*_SIDES).distinct())
+    degrees = {s: materialize(edges.groupBy(s).agg(F.count("*").alias("degree"))) for s in _SIDES}
+    stays, stored_edges = F.col("degree") >= min_degree, edges.count()
+    for turn, (side, other) in enumerate(cycle([_SIDES, _SIDES[::-1]])):
+        leaving = materialize(degrees[side].where(~stays).select(side))
+        if turn > 0 and leaving.isEmpty():
+            break
+        lost = lookup_join(edges, leaving, [side], "left_semi").select(other, F.lit(-1))
+        changes = degrees[other].union(lost).groupBy(other).agg(F.sum("degree").alias("degree"))
+        degrees[side] = degrees[side].where(stays)
+        degrees[other] = materialize(changes.where(F.col("degree") > 0))
+        live_edges = degrees[other].agg(F.sum("degree")).first()[0] or 0
+        if live_edges <= 0.75 * stored_edges:
+            for end, nodes in degrees.items():
+                edges = lookup_join(edges, nodes.select(end), [end], "left_semi")
+            edges, stored_edges = materialize(edges), live_edges
+    users, movies = (degrees[side] for side in _SIDES)
     members = {"user": users.toDF("id", "degree"), "movie": movies.toDF("id", "degree")}
     kept = restrict_to_parents(restrict_to_parents(rated, movies, "movie_id"), users, "user_id")
     return RatingCore(stack(members, "kind"), kept)

@@ -1,177 +1,182 @@
-"""Approximate nearest neighbours by cosine, through an inverted file of k-means cells.
+"""Approximate nearest neighbours by cosine: a forest of random trees, then neighbours' neighbours.
 
-Every vector is filed in its nearest cell and searches the few cells nearest to it. How many is
-measured, not guessed: a trial set is searched exactly, and the depth that recovers the wanted
-share of its true neighbours is used for all.
+Vectors are only ever compared within small circles, either a leaf of a tree or the neighbours of
+one vector (Dong, Charikar and Li, 2011). A pass thus costs the same for each vector however many
+there are. How many passes it takes is measured, not guessed: a trial set is searched exactly, and
+the search goes on until it has found the wanted share of that set's true neighbours.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.ranking import top_per_group
-from cinetally.operators.vectors import map_vectors, sum_matrices, to_matrix
+from cinetally.operators.joins import lookup_join
+from cinetally.operators.ranking import number_rows, top_per_group
+from cinetally.operators.vectors import map_vectors, to_matrix
 from cinetally.session import shuffle_partitions
 from cinetally.sources.literals import small_frame
-from cinetally.workspace import checkpoint
+from cinetally.workspace import checkpoint, materialize
 
-# Most numbers in the table of cell centres, which every task receives.
-_MAX_CENTRE_VALUES = 2_000_000
+_MATCH_SCHEMA = "id long, other_id long, similarity double"
 
-# Similarities that a task holds at a time.
-_MAX_SCORES = 4_000_000
-
-_MATCH_SCHEMA = "id long, other_id long, similarity double, cell long"
+# Levels of a tree that divide the vectors among tasks. Each task grows the further ones itself.
+_UPPER_LEVELS = 40
 
 
 @dataclass(frozen=True)
 class CosineSearch:
-    """Finds about the `count` most similar other vectors for every (id, vector) row."""
+    """Finds about the `count` most similar other vectors for every (id, vector) row.
+
+    A task holds about `tile_rows` vectors, which must be more than twice `count`.
+    """
 
     count: int = 10
-    recall: float = 0.95
+    recall: float = 0.93
+    trees: int = 6
     trial_size: int = 256
     tile_rows: int = 10_000
 
-    def search(self, vectors: DataFrame, dimensions: int) -> DataFrame:
+    def search(self, vectors: DataFrame) -> DataFrame:
         """(id, other_id, similarity, rank). Similarities are exact; zero vectors take no part."""
         points = checkpoint(vectors).where(F.exists("vector", lambda value: value != 0))
-        filed = checkpoint(self._without_surplus_copies(points))
-        num_filed = filed.count()
-        if num_filed == 0:
-            return self._best(small_frame(vectors.sparkSession, _MATCH_SCHEMA)).drop("cell")
-
-        num_cells = min(math.ceil(math.sqrt(num_filed) / 2), _MAX_CENTRE_VALUES // dimensions)
-        drawn = filed.orderBy(F.xxhash64("id")).limit(self.trial_size + num_cells).toArrow()
-        centres = _refine_centres(filed, _unit(to_matrix(drawn["vector"]))[-num_cells:])
-        home = map_vectors("vector", lambda batch: _nearest(batch, centres, 1)[0], "bigint")
-        members = checkpoint(filed.withColumn("cell", home[0]))
-        depth = self._depth(members, centres, drawn.slice(0, self.trial_size))
-        visits = self._visits(points, members, centres, depth)
-        return self._best(self._search_tiles(visits, members)).drop("cell")
-
-    def _best(self, matches: DataFrame) -> DataFrame:
-        return top_per_group(matches, ["id"], [F.desc("similarity"), "other_id"], self.count)
-
-    def _without_surplus_copies(self, points: DataFrame) -> DataFrame:
-        """Copies of a vector beyond what fills one list are equally similar, and add nothing."""
-        copies = points.withColumn("content", F.xxhash64("vector"))
-        return top_per_group(copies, ["content"], ["id"], self.count + 1).select("id", "vector")
-
-    def _depth(self, members: DataFrame, centres: np.ndarray, trial: pa.Table) -> int:
-        """How many cells the trial vectors must visit to meet `recall` of their true neighbours."""
+        points = points.withColumn("content", F.xxhash64("vector"))
+        # Copies of a vector beyond what fills one list are equally similar, and add nothing.
+        filed = materialize(top_per_group(points, ["content"], ["id"], self.count + 1).drop("rank"))
+        total, graph = filed.count(), small_frame(vectors.sparkSession, _MATCH_SCHEMA)
+        if total > 1:
+            graph = self._neighbour_graph(filed.drop("content"), total)
+        surplus = points.join(filed, "id", "left_anti").select("id", "content")
+        originals = filed.select("content", F.col("id").alias("other_id"), F.lit(1.0))
+        copies = lookup_join(surplus, originals, ["content"], probe=points).drop("content")
+        return _best(graph.union(copies), self.count)
+
+    @property
+    def _list_size(self) -> int:
+        """Working lists are a little longer than the final ones, and so reach further."""
+        return self.count + 2
+
+    def _neighbour_graph(self, points: DataFrame, total: int) -> DataFrame:
+        trial = points.orderBy(F.xxhash64("id")).limit(self.trial_size).toArrow()
+        recall_of = self._recall_meter(points, trial)
+        graph, reached, gain, forests = small_frame(points.sparkSession, _MATCH_SCHEMA), 0.0, 0.0, 0
+        while reached < self.recall:
+            if gain > 0.02:
+                found = self._among_neighbours(points, total, graph)
+            else:
+                found, forests = self._in_leaves(points, total, trial, forests), forests + 1
+            pairs = graph.union(found).groupBy("id", "other_id")
+            merged = pairs.agg(F.max("similarity").alias("similarity"))
+            graph = materialize(_best(merged, self._list_size).drop("rank"))
+            gain = recall_of(graph) - reached
+            reached += gain
+        return graph
+
+    def _recall_meter(self, points: DataFrame, trial: pa.Table) -> Callable[[DataFrame], float]:
+        ids, units, count = trial["id"].to_numpy(), _unit_vectors(trial), self.count
 
         def exact_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield _matches(trial, batch, self.count)
-
-        truth = self._best(members.mapInArrow(exact_matches, _MATCH_SCHEMA))
-        closeness = dict(zip(trial["id"].to_pylist(), to_matrix(trial["vector"]) @ centres.T))
-        depths = [
-            np.sum(closeness[row.id] >= closeness[row.id][row.cell]) for row in truth.collect()
-        ]
-        return int(np.quantile(depths, self.recall, method="higher")) if depths else 1
-
-    def _visits(
-        self, points: DataFrame, members: DataFrame, centres: np.ndarray, depth: int
+                yield _matches(ids, batch["id"].to_numpy(), units @ _unit_vectors(batch).T, count)
+
+        truth = _best(points.mapInArrow(exact_matches, _MATCH_SCHEMA), count).collect()
+        least = {row.id: row.similarity for row in sorted(truth, key=lambda row: row["rank"])}
+
+        def recall_of(graph: DataFrame) -> float:
+            found = _best(graph.where(F.col("id").isin(list(least))), count).collect()
+            return sum(row.similarity >= least[row.id] - 1e-9 for row in found) / len(truth)
+
+        return recall_of
+
+    def _in_leaves(self, points: DataFrame, total: int, trial: pa.Table, seed: int) -> DataFrame:
+        """Matches within the leaves of new trees. A tile is a run of neighbouring branches."""
+        sample, shape = _unit_vectors(trial), (self.trees, _UPPER_LEVELS)
+        ends = np.random.default_rng(seed).choice(sample, (2, math.prod(shape)))
+        normals = (ends[0] - ends[1]).T
+        cuts = np.median(sample @ normals, axis=0)
+
+        def paths(batch: np.ndarray) -> np.ndarray:
+            turns = (_unit(batch) @ normals > cuts).reshape(-1, *shape)
+            return turns @ (1 << np.arange(_UPPER_LEVELS))
+
+        def leaves(tile: pa.Table, units: np.ndarray) -> Iterator[np.ndarray]:
+            random = np.random.default_rng([seed, tile["tile"][0].as_py()])
+            return _halve(units, np.arange(len(units)), 6 * self._list_size, random)
+
+        branch = F.posexplode(map_vectors("vector", paths, "bigint")).alias("tree", "path")
+        order = ["tree", "path", F.xxhash64("id", "tree", F.lit(seed))]
+        placed = number_rows(points.select("*", branch), order, "place")
+        tiles_per_tree = math.ceil(total / self.tile_rows)
+        tile = F.expr(f"CAST(place AS DECIMAL(20)) * {tiles_per_tree} DIV {total}")
+        return self._compare(placed.withColumn("tile", tile), leaves)
+
+    def _among_neighbours(self, points: DataFrame, total: int, graph: DataFrame) -> DataFrame:
+        """Matches among the vectors that one vector lists, and the closest ones that list it."""
+        listed = graph.toDF("hub", "id", "similarity")
+        listing = _best(graph.toDF("other_id", "id", "similarity"), 2 * self._list_size)
+        members = listed.select("hub", "id").union(listing.select("id", "other_id")).distinct()
+
+        def circles(tile: pa.Table, _: np.ndarray) -> list[np.ndarray]:
+            order = np.argsort(hubs := tile["hub"].to_numpy(), kind="stable")
+            return np.split(order, np.flatnonzero(hubs[order][1:] != hubs[order][:-1]) + 1)
+
+        tiles = math.ceil(2 * self._list_size * total / self.tile_rows)
+        tiled = materialize(members).withColumn("tile", F.pmod(F.xxhash64("hub"), tiles))
+        return self._compare(lookup_join(tiled, points, ["id"]), circles)
+
+    def _compare(
+        self, rows: DataFrame, circles: Callable[[pa.Table, np.ndarray], Iterable[np.ndarray]]
     ) -> DataFrame:
-        """Each point with the `cells` it searches: `depth` of them, or enough to fill its list."""
-        sizes = np.zeros(len(centres), dtype=np.int64)
-        for cell, size in members.groupBy("cell").count().collect():
-            sizes[cell] = size
-        occupied = np.flatnonzero(sizes)
-
-        def cells_to_visit(batch: np.ndarray) -> np.ndarray:
-            cells = occupied[_nearest(batch, centres[occupied], max(depth, self.count + 1))[0]]
-            met_before = np.cumsum(sizes[cells], axis=1) - sizes[cells]
-            needed = (np.arange(cells.shape[1]) < depth) | (met_before <= self.count)
-            return np.where(needed, cells, -1)
-
-        cells = F.array_remove(map_vectors("vector", cells_to_visit, "bigint"), -1)
-        return checkpoint(points.withColumn("cells", cells))
-
-    def _search_tiles(self, visits: DataFrame, members: DataFrame) -> DataFrame:
-        """Search each cell in tiles of bounded size, however many members or visitors it has."""
-        visitors = visits.select("id", "vector", F.explode("cells").alias("cell"))
-
-        def parts(rows: DataFrame, side: str) -> DataFrame:
-            return rows.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_rows).alias(side))
-
-        # One row per cell, and the number of cells is bounded.
-        grid = F.broadcast(parts(visitors, "visitor").join(parts(members, "member"), "cell"))
-
-        def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-            return (
-                rows.join(grid, "cell")
-                .withColumn(own, F.pmod(F.xxhash64("id"), own))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-                .withColumn("is_member", F.lit(own == "member"))
+        count = self._list_size
+
+        def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tile = pa.Table.from_batches(batches).sort_by("id")
+            ids, units = tile["id"].to_numpy(), _unit_vectors(tile)
+            yield pa.concat_batches(
+                _matches(ids[circle], ids[circle], units[circle] @ units[circle].T, count)
+                for circle in circles(tile, units)
             )
 
-        def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(batches)
-            hosts, guests = rows.filter(pc.field("is_member")), rows.filter(~pc.field("is_member"))
-            if len(hosts) and len(guests):
-                yield _matches(guests, hosts, self.count)
+        tiles = rows.repartition(shuffle_partitions(rows.sparkSession), "tile").groupBy("tile")
+        return tiles.applyInArrow(compare_tile, _MATCH_SCHEMA)
+
+
+def _best(matches: DataFrame, count: int) -> DataFrame:
+    return top_per_group(matches, ["id"], [F.desc("similarity"), "other_id"], count)
+
+
+def _halve(
+    units: np.ndarray, rows: np.ndarray, leaf_size: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """The leaves of a tree that splits at the median along the line between two of its vectors."""
+    if len(rows) <= leaf_size:
+        yield rows
+        return
+    first, second = units[random.choice(rows, 2, replace=False)]
+    for half in np.array_split(rows[np.argsort(units[rows] @ (first - second))], 2):
+        yield from _halve(units, half, leaf_size, random)
+
+
+def _matches(
+    ids: np.ndarray, others: np.ndarray, cosines: np.ndarray, count: int
+) -> pa.RecordBatch:
+    """For each of `ids`, the most similar of `others` but itself."""
+    count = min(count + 1, len(others))
+    best = np.argpartition(cosines, -count, axis=1)[:, -count:]
+    row, place = np.nonzero(others[best] != ids[:, np.newaxis])
+    column = best[row, place]
+    similarity = np.clip(cosines[row, column], -1, 1)
+    return pa.record_batch({"id": ids[row], "other_id": others[column], "similarity": similarity})
+
 
-        tile = ["cell", "visitor", "member"]
-        return (
-            tiled(visitors, "visitor", "member")
-            .unionByName(tiled(members, "member", "visitor"))
-            .repartition(shuffle_partitions(members.sparkSession), *tile)
-            .groupBy(*tile)
-            .applyInArrow(search_tile, _MATCH_SCHEMA)
-        )
+def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return _unit(to_matrix(rows["vector"]))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(lengths > 0, lengths, 1)
-
-
-def _nearest(vectors: np.ndarray, units: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each vector, the positions of its `count` nearest unit vectors and their cosines."""
-    count = min(count, len(units))
-    positions, cosines = [], []
-    for part in np.array_split(_unit(vectors), math.ceil(len(vectors) * len(units) / _MAX_SCORES)):
-        scores = part @ units.T
-        best = np.argpartition(scores, -count, axis=1)[:, -count:]
-        best = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, 1)), 1)
-        positions.append(best)
-        cosines.append(np.take_along_axis(scores, best, 1))
-    return np.concatenate(positions), np.concatenate(cosines)
-
-
-def _matches(points: pa.Table, members: pa.Table | pa.RecordBatch, count: int) -> pa.RecordBatch:
-    """Each point's nearest members other than itself, with the cells that these lie in."""
-    ids, vectors = points["id"].to_numpy(), to_matrix(points["vector"])
-    positions, cosines = _nearest(vectors, _unit(to_matrix(members["vector"])), count + 1)
-    other_ids = members["id"].to_numpy()[positions]
-    row, place = np.nonzero(other_ids != ids[:, np.newaxis])
-    return pa.record_batch(
-        {
-            "id": ids[row],
-            "other_id": other_ids[row, place],
-            "similarity": np.clip(cosines[row, place], -1, 1),
-            "cell": members["cell"].to_numpy()[positions[row, place]],
-        }
-    )
-
-
-def _refine_centres(points: DataFrame, centres: np.ndarray, passes: int = 2) -> np.ndarray:
-    """Spherical k-means. Rough centres are enough, as the search depth adapts to them."""
-
-    def cell_sums(batch: pa.RecordBatch) -> np.ndarray:
-        vectors, sums = _unit(to_matrix(batch["vector"])), np.zeros_like(centres)
-        np.add.at(sums, _nearest(vectors, centres, 1)[0][:, 0], vectors)
-        return sums
-
-    for _ in range(passes):
-        centres = _unit(centres + sum_matrices(points.select("vector"), cell_sums, centres.shape))
-    return centres
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

@@ -21,9 +21,9 @@ def recommend_by_co_likes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie in the genome, about the ten movies with the closest tag profile."""
-    vectors, tag_ids = genome_vectors(read_table(spark, data_dir, "genome_scores"))
+    vectors, _ = genome_vectors(read_table(spark, data_dir, "genome_scores"))
     points = vectors.select("movie_id", "vector").withColumnRenamed("movie_id", "id")
-    return CosineSearch().search(points, len(tag_ids)).withColumnRenamed("id", "movie_id")
+    return CosineSearch().search(points).withColumnRenamed("id", "movie_id")
 
 
 def approx_twin_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,7 @@ def test_nearest_vectors_without_structure_with_copies_and_zeros(spark, distinct
     noise = np.random.default_rng(5).normal(size=(distinct, 16))
     matrix = np.vstack([noise, np.tile(noise[0], (distinct // 2, 1)), np.zeros((2, 16))])
     vectors = frame(spark, "id long, vector array<double>", enumerate(matrix.tolist()))
-    found = CosineSearch(tile_rows=40).search(vectors, 16)
+    found = CosineSearch(tile_rows=40).search(vectors)
     assert_mostly_nearest(found, {n: n for n in range(len(matrix))}, matrix)
 
 
