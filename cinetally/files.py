@@ -1,5 +1,7 @@
 """Questions about paths, answered by the file system that Spark itself uses for them."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -35,12 +37,31 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def finished_at(spark: SparkSession, folder: str) -> int | None:
-    """When a Spark write into `folder` committed, in epoch milliseconds; None if none did."""
-    file_system, marker = locate(spark, join(folder, SUCCESS_MARKER))
-    if not file_system.exists(marker):
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into `folder` has committed."""
+    return exists(spark, join(folder, SUCCESS_MARKER))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file, such as a marker."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that `write_note` wrote; None if there is no such file."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
         return None
-    return file_system.getFileStatus(marker).getModificationTime()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def require_present(spark: SparkSession, *paths: str) -> None:

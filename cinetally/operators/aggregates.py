@@ -1,5 +1,7 @@
 """Single-key aggregations. Each combines within tasks first, so a hot key costs nothing extra."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,11 @@ def mean_and_count(rows: DataFrame, key: str, value: str, mean: str, count: str)
     return present.groupBy(key).agg(F.avg(value).alias(mean), F.count("*").alias(count))
 
 
-def mean_of_means(items: DataFrame, label: str, mean: str, count: str, size: str) -> DataFrame:
+def mean_of_means(
+    items: DataFrame, labels: Sequence[str], mean: str, count: str, size: str
+) -> DataFrame:
     """Per label: the unweighted mean of its items' means, their number and their summed counts."""
-    return items.groupBy(label).agg(
+    return items.groupBy(*labels).agg(
         F.avg(mean).alias(mean), F.count("*").alias(size), F.sum(count).alias(count)
     )
 

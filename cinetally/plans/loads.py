@@ -10,7 +10,7 @@ from cinetally import files
 from cinetally.functions.times import month_label
 from cinetally.operators.aggregates import one_per_key
 from cinetally.session import run_together
-from cinetally.sinks.quarantine import with_quarantine
+from cinetally.sinks.quarantine import parsed_once, with_quarantine
 from cinetally.sinks.tables import write_table, write_tables
 from cinetally.sinks.text import write_csv
 from cinetally.sources import export
@@ -23,30 +23,43 @@ GENOME_ROUTES = {"tag": 2, "score": 3}
 
 
 def load_export(spark: SparkSession, in_dir: str, out_dir: str, strict: bool = False) -> None:
-    """Load all four files of an export, so that `out_dir` can serve as a data folder."""
-    files.require_present(spark, *(file.path(in_dir) for file in export.ALL_FILES))
+    """Load an export, so that `out_dir` can serve as a data folder. Tags and links are optional."""
+    files.require_present(spark, *(file.path(in_dir) for file in export.CORE_FILES))
     load_movies(spark, in_dir, out_dir, strict)
     load_ratings(spark, in_dir, out_dir, strict)
     load_genome(spark, in_dir, out_dir)
+    for file in (export.USER_TAGS, export.MOVIE_LINKS):
+        if files.exists(spark, file.path(in_dir)):
+            load_file(spark, file, in_dir, out_dir, strict)
+
+
+def load_file(
+    spark: SparkSession, file: export.ExportFile, in_dir: str, out_dir: str, strict: bool = False
+) -> DataFrame:
+    """Replace the file's table in `out_dir` with its good lines; quarantine the rest."""
+    with parsed_once(file, file.read_lines(spark, in_dir)) as parsed:
+        rows = export.good_lines(parsed).select(*file.schema.names)
+        publish = partial(write_table, rows, table_path(out_dir, file.table))
+        return with_quarantine(publish, {file: parsed}, out_dir, strict)
 
 
 def load_movies(spark: SparkSession, in_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
     """Replace the `movies` table in `out_dir` with the file's good lines; quarantine the rest."""
-    lines = export.MOVIES.read_lines(spark, in_dir)
-    publish = partial(write_table, export.MOVIES.rows(lines), table_path(out_dir, "movies"))
-    return with_quarantine(publish, {export.MOVIES: export.MOVIES.parse(lines)}, out_dir, strict)
+    return load_file(spark, export.MOVIES, in_dir, out_dir, strict)
 
 
 def load_ratings(spark: SparkSession, in_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
     """Replace the `ratings` table in `out_dir`, divided by `rated_month`; quarantine the rest.
 
-    Rebalancing gives each month a few well-sized files, and splits a crowded month among tasks.
+    Only a bad movie id stops a `strict` load. Rebalancing gives each month a few well-sized files,
+    and splits a crowded month among tasks.
     """
-    lines = export.RATINGS.read_lines(spark, in_dir)
-    ratings = export.RATINGS.rows(lines).withColumn("rated_month", month_label(F.col("rated_at")))
-    by_month = ratings.hint("rebalance", "rated_month")
-    publish = partial(write_table, by_month, table_path(out_dir, "ratings"), "rated_month")
-    return with_quarantine(publish, {export.RATINGS: export.RATINGS.parse(lines)}, out_dir, strict)
+    file, month = export.RATINGS, month_label(F.col("rated_at")).alias("rated_month")
+    with parsed_once(file, file.read_lines(spark, in_dir)) as parsed:
+        ratings = export.good_lines(parsed).select(*file.schema.names, month)
+        by_month = ratings.hint("rebalance", "rated_month")
+        publish = partial(write_table, by_month, table_path(out_dir, "ratings"), "rated_month")
+        return with_quarantine(publish, {file: parsed}, out_dir, strict, fatal=[export.BAD_ID])
 
 
 def load_genome(spark: SparkSession, in_dir: str, out_dir: str) -> dict[str, DataFrame]:
@@ -73,7 +86,7 @@ def route_files(
 
 def export_tables(tables: Mapping[str, DataFrame], out_dir: str) -> None:
     """Write typed tables, keyed by table name, as the headerless files of an export folder."""
-    file_of = {file.table: file for file in export.ALL_FILES}
+    file_of = {file.table: file for file in export.CORE_FILES}
     writes = [
         partial(write_csv, rows.select(*file_of[name].schema.names), file_of[name].path(out_dir))
         for name, rows in tables.items()
@@ -83,4 +96,4 @@ def export_tables(tables: Mapping[str, DataFrame], out_dir: str) -> None:
 
 def read_exported(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Read the four files that `export_tables` wrote, keyed by file name, losing no row."""
-    return {file.name: read_csv(spark, file.path(folder), file.schema) for file in export.ALL_FILES}
+    return {f.name: read_csv(spark, f.path(folder), f.schema) for f in export.CORE_FILES}

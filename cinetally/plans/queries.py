@@ -7,14 +7,24 @@ under `out_dir`, or else in a new folder under `spark.checkpoint.dir`, and retur
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally import files
 from cinetally.functions.fields import field, finite_number
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.sampling import sample_rows
 from cinetally.operators.unions import stack
-from cinetally.plans import loads, ratings, reports, samples, tags, trials
+from cinetally.plans import loads, ratings, release, reports, samples, tags, trials
 from cinetally.sinks.tables import write_tables
 from cinetally.sources.archive import restored_export
-from cinetally.sources.export import ALL_FILES, GENOME_SCORES, GENOME_TAGS, MOVIES, RATINGS
+from cinetally.sources.export import (
+    CORE_FILES,
+    EXPORT_FILES,
+    GENOME_SCORES,
+    GENOME_TAGS,
+    MOVIE_LINKS,
+    MOVIES,
+    RATINGS,
+    USER_TAGS,
+)
 from cinetally.sources.tables import read_table, read_tables
 from cinetally.workspace import materialize, output_folder
 
@@ -83,6 +93,20 @@ def load_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         return loads.load_ratings(spark, in_dir, out_dir)
 
 
+def load_user_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the export's free-tag file into a typed table, with commas and quotes in tags intact."""
+    out_dir = output_folder(spark, data_dir, out_dir)
+    with restored_export(spark, data_dir, USER_TAGS) as in_dir:
+        return loads.load_file(spark, USER_TAGS, in_dir, out_dir)
+
+
+def load_movie_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the export's link file into a typed table, keeping the leading zeros of its codes."""
+    out_dir = output_folder(spark, data_dir, out_dir)
+    with restored_export(spark, data_dir, MOVIE_LINKS) as in_dir:
+        return loads.load_file(spark, MOVIE_LINKS, in_dir, out_dir)
+
+
 def load_genome(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the export's tag and score files, and give every score its tag's name."""
     out_dir = output_folder(spark, data_dir, out_dir)
@@ -104,10 +128,25 @@ def route_genome_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
 def export_dataset_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the stored tables as the four CSV files that the report tasks read."""
     out_dir = output_folder(spark, data_dir, out_dir)
-    loads.export_tables({f.table: read_table(spark, data_dir, f.table) for f in ALL_FILES}, out_dir)
+    tables = {file.table: read_table(spark, data_dir, file.table) for file in CORE_FILES}
+    loads.export_tables(tables, out_dir)
     return stack(loads.read_exported(spark, out_dir), "file_name")
 
 
+def publish_release(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, secret: str = "42"
+) -> DataFrame:
+    """Write a public release: users with twenty rated movies, under new ids, and their movies.
+
+    Anyone who knows `secret` can work out the order of the users, so pass your own.
+    """
+    out_dir = output_folder(spark, data_dir, out_dir)
+    release_dir, private_dir = files.join(out_dir, "release"), files.join(out_dir, "private")
+    tables = {file.table: read_table(spark, data_dir, file.table) for file in EXPORT_FILES}
+    release.publish_release(tables, release_dir, private_dir, secret)
+    return release.read_released_events(spark, release_dir)
+
+
 def distinct_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie ids in the movie and rating files, and the tag ids in the tag and score files."""
     id_fields = {MOVIES: 1, RATINGS: 2, GENOME_TAGS: 1, GENOME_SCORES: 2}
@@ -132,16 +171,19 @@ def filter_rating_lines(
 def sample_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut a small, repeatable and consistent copy of the export's four files."""
     out_dir = output_folder(spark, data_dir, out_dir)
-    with restored_export(spark, data_dir, *ALL_FILES) as in_dir:
+    with restored_export(spark, data_dir, *CORE_FILES) as in_dir:
         samples.sample_export(spark, in_dir, out_dir)
-    return stack({file.name: file.read_lines(spark, out_dir) for file in ALL_FILES}, "file_name")
+    return stack({file.name: file.read_lines(spark, out_dir) for file in CORE_FILES}, "file_name")
 
 
-def sample_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A development copy of the stored tables: a tenth of the movies and half of the tags."""
-    tables = {file.table: read_table(spark, data_dir, file.table) for file in ALL_FILES}
+def sample_stored_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write a development copy of the stored tables: a tenth of the movies and half of the tags."""
+    out_dir = output_folder(spark, data_dir, out_dir)
+    tables = {file.table: read_table(spark, data_dir, file.table) for file in CORE_FILES}
     design = samples.SampleDesign(movie_fraction=0.1, tag_fraction=0.5)
-    return stack(samples.sample_tables(tables, design), "table_name")
+    return stack(write_tables(samples.sample_tables(tables, design), out_dir), "table_name")
 
 
 def sample_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,14 +41,15 @@ def movie_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return with_genres(movie_means(ratings), movies)
 
 
-def genre_ratings(rated_movies: DataFrame) -> DataFrame:
+def genre_ratings(rated_movies: DataFrame, *within: str) -> DataFrame:
     """(genre, avg_rating, num_movies, num_ratings) from the rows of `movie_ratings`.
 
     A genre's rating is the plain mean of its movies' means, so that one blockbuster cannot speak
     for it. A movie counts in full for each label it lists, and twice for one listed twice.
+    Columns named in `within` divide the movies into groups with figures of their own.
     """
     labelled = rated_movies.withColumn("genre", F.explode(genre_labels(F.col("genres"))))
-    return mean_of_means(labelled, "genre", "avg_rating", "num_ratings", "num_movies")
+    return mean_of_means(labelled, [*within, "genre"], "avg_rating", "num_ratings", "num_movies")
 
 
 def once_per_genre(rows: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ The genre task writes `genre_join_rating/` and, from those saved lines, `genre_r
 task writes `tags_genome/`. A task replaces its own folders and no others.
 """
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally import files
-from cinetally.functions.fields import empty_to_null
 from cinetally.plans.ratings import genre_ratings, with_genres
 from cinetally.plans.tags import tag_relevance
 from cinetally.sinks.quarantine import with_quarantine
@@ -32,11 +32,12 @@ BOTH_TASKS = "all"
 TASK_INPUTS = {
     GENRE_TASK: (export.MOVIES, export.RATINGS),
     TAG_TASK: (export.GENOME_TAGS, export.GENOME_SCORES),
-    BOTH_TASKS: export.ALL_FILES,
+    BOTH_TASKS: export.CORE_FILES,
 }
 
-# A rating line that is certainly good. The group is itself a good line, without user and time.
-_PLAIN_RATING_LINE = r"\A[0-9]*+(,[0-9]{1,18}+,[0-9]\.[0-9]),"
+# This file names the latest run of the genre task in the output folder, and in a report's folder
+# the run that finished it.
+_RUN_FILE = "_GENRE_RUN"
 
 
 def write_reports(
@@ -77,48 +78,67 @@ def run_movie_stage(
 ) -> None:
     """Quarantine the faulty movie and rating lines, and write the per-movie report from the rest.
 
-    The rating file is scanned once. With `strict`, a malformed line raises while the earlier
-    report is still in place.
+    This begins a new run, so that `resume_genre_task` no longer trusts earlier reports. The rating
+    file is scanned once. With `strict`, a malformed line raises while the earlier report is still
+    in place.
     """
+    run = uuid.uuid4().hex
+    _stamp(spark, out_dir, run)
     movie_lines = movie_file.parse(movie_file.read_lines(spark, in_dir))
-    folded = _fold_rating_lines(export.RATINGS.read_lines(spark, in_dir))
-    rating_lines = export.RATINGS.parse(checkpoint(folded))
-    means = (
-        export.good_lines(rating_lines)
-        .groupBy("movie_id")
-        .agg(
-            (F.sum(F.col("rating") * F.col("copies")) / F.sum("copies")).alias("avg_rating"),
-            F.sum("copies").alias("num_ratings"),
-        )
+    tallies = checkpoint(tally_rating_lines(export.RATINGS.read_lines(spark, in_dir)))
+    means = export.good_lines(tallies).select(
+        "movie_id",
+        (F.col("total") / F.col("copies")).alias("avg_rating"),
+        F.col("copies").alias("num_ratings"),
     )
-    report = with_genres(means, export.good_lines(movie_lines))
-    publish = partial(write_movie_report, report, files.join(out_dir, MOVIE_REPORT))
-    parsed = {movie_file: movie_lines, export.RATINGS: rating_lines}
-    with_quarantine(publish, parsed, out_dir, strict)
+    path = files.join(out_dir, MOVIE_REPORT)
+    publish = partial(write_movie_report, with_genres(means, export.good_lines(movie_lines)), path)
+    with_quarantine(publish, {movie_file: movie_lines, export.RATINGS: tallies}, out_dir, strict)
+    _stamp(spark, path, run)
+
+
+def tally_rating_lines(lines: DataFrame) -> DataFrame:
+    """(verdict, movie_id, line, total, copies): a row for each movie and each faulty line.
+
+    Lines are parsed and added up in the scanning task, however their numbers are spelled.
+    """
+    parsed = export.RATINGS.parse(lines, "movie_id", "rating")
+    groups = parsed.groupBy("verdict", "movie_id", export.if_faulty("line"))
+    return groups.agg(F.sum("rating").alias("total"), F.count("*").alias("copies"))
 
 
 def run_genre_stage(spark: SparkSession, out_dir: str) -> None:
-    """Write the genre report from the saved per-movie report alone."""
-    saved = parse_movie_report(read_lines(spark, _finished_report(spark, out_dir, MOVIE_REPORT)))
-    write_genre_report(genre_ratings(saved), files.join(out_dir, GENRE_REPORT))
+    """Write the genre report from the saved per-movie report alone, as part of that one's run."""
+    source, path = _finished_report(spark, out_dir, MOVIE_REPORT), files.join(out_dir, GENRE_REPORT)
+    write_genre_report(genre_ratings(parse_movie_report(read_lines(spark, source))), path)
+    if run := _run_of(spark, source):
+        _stamp(spark, path, run)
 
 
 def resume_genre_task(
     spark: SparkSession, out_dir: str, in_dir: str | None = None, strict: bool = False
 ) -> list[str]:
-    """Redo only the unfinished stages of a genre task, and return the reports written.
+    """Redo the stages that the latest genre task did not finish, and return the reports written.
 
-    The input folder is needed only if the first stage did not finish. A genre report that is
-    older than the per-movie report is left over from an earlier run, and counts as unfinished.
+    The input folder is needed only for the first stage. In a folder where no task has begun, a
+    complete per-movie report, saved from typed tables for instance, is taken as that stage.
     """
-    movies_at = files.finished_at(spark, files.join(out_dir, MOVIE_REPORT))
-    genres_at = files.finished_at(spark, files.join(out_dir, GENRE_REPORT))
-    if movies_at is None:
+    movie_path, genre_path = files.join(out_dir, MOVIE_REPORT), files.join(out_dir, GENRE_REPORT)
+    run = _run_of(spark, out_dir)
+    if run is None and files.is_finished(spark, movie_path):
+        run = uuid.uuid4().hex
+        _stamp(spark, movie_path, run)
+        _stamp(spark, out_dir, run)
+
+    def is_done(path: str) -> bool:
+        return files.is_finished(spark, path) and _run_of(spark, path) == run
+
+    if not is_done(movie_path):
         if in_dir is None:
             raise FileNotFoundError(f"{out_dir} has no finished {MOVIE_REPORT}; give an input")
         run_genre_task(spark, in_dir, out_dir, strict)
         return [MOVIE_REPORT, GENRE_REPORT]
-    if genres_at is None or genres_at < movies_at:
+    if not is_done(genre_path):
         run_genre_stage(spark, out_dir)
         return [GENRE_REPORT]
     return []
@@ -169,15 +189,12 @@ def read_all_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def _fold_rating_lines(lines: DataFrame) -> DataFrame:
-    """Count equal lines as (line, copies), after cutting plain ones down to movie and stars.
+def _stamp(spark: SparkSession, folder: str, run: str) -> None:
+    files.write_note(spark, files.join(folder, _RUN_FILE), run)
 
-    Parsing is the main cost of the task, and now runs once per movie and star value instead of
-    once per rating. Every other line stays whole, for the parser to check.
-    """
-    essentials = empty_to_null(F.regexp_extract("line", _PLAIN_RATING_LINE, 1))
-    folded = lines.select(F.coalesce(essentials, "line").alias("line"))
-    return folded.groupBy("line").agg(F.count("*").alias("copies"))
+
+def _run_of(spark: SparkSession, folder: str) -> str | None:
+    return files.read_note(spark, files.join(folder, _RUN_FILE))
 
 
 def _numbered_lines(spark: SparkSession, out_dir: str, report: str) -> DataFrame:
@@ -186,6 +203,6 @@ def _numbered_lines(spark: SparkSession, out_dir: str, report: str) -> DataFrame
 
 def _finished_report(spark: SparkSession, out_dir: str, report: str) -> str:
     path = files.join(out_dir, report)
-    if files.finished_at(spark, path) is None:
+    if not files.is_finished(spark, path):
         raise FileNotFoundError(f"{path} is missing or unfinished")
     return path

@@ -83,8 +83,8 @@ def sample_export(
 
     Only a line's ids are checked, so the sample is as dirty as the export it stands in for.
     """
-    files.require_present(spark, *(file.path(in_dir) for file in export.ALL_FILES))
-    for file in export.ALL_FILES:
+    files.require_present(spark, *(file.path(in_dir) for file in export.CORE_FILES))
+    for file in export.CORE_FILES:
         files.require_apart(spark, file.path(in_dir), file.path(out_dir))
 
     def with_ids(file: export.ExportFile, folder: str, **field_numbers: int) -> DataFrame:

@@ -142,3 +142,29 @@ SELECT genre, whole.avg_rating, whole.num_movies, trial.avg_rating AS sample_avg
 FROM {part.genre_ratings("movies", "ratings")} AS whole
 LEFT JOIN {part.genre_ratings(_SAMPLED_MOVIES, _SAMPLED_RATINGS)} AS trial USING (genre)
 """
+
+LOAD_USER_TAGS = f"SELECT * FROM {part.FILE_USER_TAGS}"
+
+LOAD_MOVIE_LINKS = f"SELECT * FROM {part.FILE_LINKS}"
+
+PUBLISH_RELEASE = """
+WITH votes AS (
+    SELECT * FROM ratings
+    WHERE user_id IS NOT NULL AND rated_at IS NOT NULL
+      AND rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1),
+users AS (
+    SELECT user_id, row_number() OVER (ORDER BY sha256('42:users:' || user_id)) AS new_id
+    FROM votes GROUP BY user_id HAVING count(*) >= 20),
+events AS (
+    SELECT 'ratings.csv' AS file_name, user_id, movie_id, rating, rated_at AS event_at FROM votes
+    UNION BY NAME
+    SELECT 'tags.csv' AS file_name, user_id, movie_id, tag, tagged_at AS event_at FROM user_tags
+    WHERE tag <> '' AND tagged_at IS NOT NULL)
+SELECT file_name,
+       row_number() OVER (
+           PARTITION BY file_name ORDER BY new_id, movie_id, tag, event_at) AS line_no,
+       new_id AS user_id, movie_id, rating, tag, event_at
+FROM events JOIN users USING (user_id)
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.plans.ratings import movie_ratings
 from cinetally.quality import audits, validation
-from cinetally.sources.export import ALL_FILES, MOVIES, RATINGS
+from cinetally.sources.export import CORE_FILES, MOVIES, RATINGS
 from cinetally.sources.tables import read_table, read_tables
 from cinetally.workspace import output_folder
 
@@ -46,5 +46,5 @@ def audit_genome_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validate(spark: SparkSession, data_dir: str, out_dir: str | None) -> validation.Validation:
-    lines = {file: read_table(spark, data_dir, file.line_table) for file in ALL_FILES}
+    lines = {file: read_table(spark, data_dir, file.line_table) for file in CORE_FILES}
     return validation.validate_export(lines, output_folder(spark, data_dir, out_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.unions import stack
 from cinetally.sinks.tables import write_tables
-from cinetally.sources.export import FAULTS, GOOD, IGNORED, ExportFile, faulty_lines
+from cinetally.sources.export import FAULTS, GOOD, IGNORED, ExportFile, faulty_lines, if_faulty
 from cinetally.sources.literals import small_frame
 from cinetally.workspace import checkpoint
 
@@ -30,8 +30,7 @@ def validate_export(lines: Mapping[ExportFile, DataFrame], out_dir: str) -> Vali
         "table_name",
     )
     # Lines without a fault collapse into a count per file within the scanning task.
-    is_faulty = F.col("verdict").isin(*FAULTS)
-    kept_if_faulty = [F.when(is_faulty, F.col(name)).alias(name) for name in ("line_id", "line")]
+    kept_if_faulty = map(if_faulty, ("line_id", "line"))
     tally = checkpoint(verdicts.groupBy("table_name", "verdict", *kept_if_faulty).count())
 
     names = [file.line_table for file in lines]

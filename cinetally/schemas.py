@@ -37,4 +37,6 @@ BY_TABLE = {
     "rating_lines": DELIVERED_LINES,
     "genome_tag_lines": LINES,
     "genome_score_lines": LINES,
+    "user_tag_lines": LINES,
+    "movie_link_lines": LINES,
 }

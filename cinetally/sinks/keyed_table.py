@@ -1,13 +1,15 @@
 """A Parquet table with one row per key that takes updates in all-or-nothing steps."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from cinetally import files
+from cinetally.operators.sizes import fits_broadcast
 from cinetally.sinks.tables import write_table
 from cinetally.sources.literals import small_frame
 
@@ -16,6 +18,10 @@ REMOVED = "removed"
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_FOLDER_NAME = re.compile(rf"([0-9]+)-(?:{_SNAPSHOT}|{_CHANGES}(?:-from-([0-9]+))?)")
+
+# A lookup names up to this many keys to the scan. More of them would leave few pages to skip.
+_MOST_PUSHED_KEYS = 5_000
 
 
 class KeyedTable:
@@ -23,9 +29,12 @@ class KeyedTable:
 
     A version exists only once Spark has marked its folder as finished, and is never written
     again. So a job that stops midway leaves the earlier version readable, and a step that is
-    replayed under its version number changes nothing. An upsert writes only its own rows; after
-    `compact_after` of them, a snapshot keeps reads short. Keys must not be null, and a table has
+    replayed under its version number changes nothing. Keys must not be null, and a table has
     one writer at a time.
+
+    Folders are sorted by key, so a lookup of few keys skips nearly all Parquet pages. An upsert
+    writes only its own rows. Beyond `compact_after` folders, the latest ones are merged, and a
+    folder is rewritten only together with at least as many bytes of newer changes.
     """
 
     def __init__(
@@ -54,7 +63,7 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood at `version`."""
-        snapshot, *changes = self._steps(version)
+        snapshot, *changes = self._steps(self._needed_folders(version))
         if not changes:
             return self._present(snapshot)
         changed = self._latest(changes)
@@ -63,10 +72,17 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that match a row of `wanted`, whose columns are some or all of the keys.
 
-        Matching comes before versions are reconciled. So where `wanted` is small enough to
-        broadcast, the table is only scanned, and nothing but the matches is shuffled.
+        Matching comes before versions are reconciled. So where `wanted` is small, only the pages
+        that hold its values of the first key are read, and nothing but the matches is shuffled.
         """
-        return self._present(self._latest(self._steps(version), wanted))
+        steps, first = self._steps(self._needed_folders(version)), self.schema[self.keys[0]]
+        can_skip = first.name in wanted.columns and isinstance(first.dataType, IntegralType)
+        if can_skip and not all(map(fits_broadcast, steps)):
+            values = wanted.select(first.name).distinct().take(_MOST_PUSHED_KEYS + 1)
+            if len(values) <= _MOST_PUSHED_KEYS:
+                listed = ", ".join(str(value) for (value,) in values) or "NULL"
+                steps = [step.where(f"{first.name} IN ({listed})") for step in steps]
+        return self._present(self._latest(steps, wanted))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table as of `version`, unless the table is already that far."""
@@ -83,7 +99,7 @@ class KeyedTable:
         elif version > _version_of(needed[-1]):
             self._write(rows.select(*self.schema.names, REMOVED), version, _CHANGES)
             if len(needed) >= self.compact_after:
-                self._write(self.read(), version, _SNAPSHOT)
+                self._compact(version)
 
     def add(self, amounts: DataFrame, version: int) -> None:
         """Upsert as `version` each key's `amounts` added to the values that it had before."""
@@ -98,16 +114,26 @@ class KeyedTable:
 
         The version before the current one is spared, because a replayed step reads it.
         """
-        needed = self._needed_folders(self.next_version() - 2)
-        older = [name for name in self._folder_names() if needed and name < needed[0]]
-        return [files.join(self.folder, name) for name in older]
+        previous = self.next_version() - 2
+        needed = {*self._needed_folders(previous), *self._needed_folders()}
+        older = (name for name in self._folder_names() if _version_of(name) <= previous)
+        return [files.join(self.folder, name) for name in older if name not in needed]
 
     def _folder_names(self) -> list[str]:
-        names = files.child_names(self.spark, self.folder)
-        return [name for name in names if name.endswith((f"-{_SNAPSHOT}", f"-{_CHANGES}"))]
+        return list(filter(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.folder)))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        write_table(rows, files.join(self.folder, f"{version:012d}-{kind}"))
+        write_table(rows.orderBy(*self.keys), files.join(self.folder, f"{version:012d}-{kind}"))
+
+    def _compact(self, version: int) -> None:
+        names = self._needed_folders()
+        sizes = [files.size(self.spark, files.join(self.folder, name)) for name in names]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), None)
+        if first == 0:
+            self._write(self.read(), version, _SNAPSHOT)
+        elif first is not None:
+            merged = self._latest(self._steps(names[first:]))
+            self._write(merged, version, f"{_CHANGES}-from-{_first_version_in(names[first])}")
 
     def _needed_folders(self, version: int | None = None) -> list[str]:
         """The last finished snapshot up to `version`, then the finished changes after it."""
@@ -115,17 +141,18 @@ class KeyedTable:
         for name in reversed(self._folder_names()):
             if version is not None and _version_of(name) > version:
                 continue
-            if files.finished_at(self.spark, files.join(self.folder, name)) is not None:
+            if files.is_finished(self.spark, files.join(self.folder, name)):
                 needed.insert(0, name)
+                version = _first_version_in(name) - 1
                 if name.endswith(_SNAPSHOT):
                     break
         return needed
 
-    def _steps(self, version: int | None) -> list[DataFrame]:
-        """The rows of each needed folder, oldest first; one empty frame if there is none."""
+    def _steps(self, folder_names: list[str]) -> list[DataFrame]:
+        """The rows of each folder; one empty frame if there is none."""
         schema = StructType(list(self.schema)).add(REMOVED, "boolean")
         reader = self.spark.read.schema(schema)
-        paths = [files.join(self.folder, name) for name in self._needed_folders(version)]
+        paths = [files.join(self.folder, name) for name in folder_names]
         return [reader.parquet(path) for path in paths] or [small_frame(self.spark, schema)]
 
     def _latest(self, steps: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
@@ -144,3 +171,8 @@ class KeyedTable:
 
 def _version_of(folder_name: str) -> int:
     return int(folder_name.partition("-")[0])
+
+
+def _first_version_in(folder_name: str) -> int:
+    last, first = _FOLDER_NAME.fullmatch(folder_name).groups()
+    return int(first or last)

@@ -1,6 +1,7 @@
 """Setting aside the lines that a job cannot use."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from typing import TypeVar
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from cinetally import files
 from cinetally.session import run_together
 from cinetally.sinks.tables import write_table
-from cinetally.sources.export import BAD_FIELDS, BAD_ID, ExportFile, faulty_lines
+from cinetally.sources.export import BAD_FIELDS, BAD_ID, ExportFile, faulty_lines, if_faulty
+from cinetally.workspace import temporary_table
 
 T = TypeVar("T")
 
@@ -24,29 +26,42 @@ def quarantine_path(out_dir: str, file: ExportFile) -> str:
     return files.join(out_dir, "quarantine", file.table)
 
 
+def parsed_once(file: ExportFile, lines: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Parsed lines for a `with` block that reads both the good and the faulty ones."""
+    parsed = file.parse(lines).select(*file.schema.names, "verdict", if_faulty("line"))
+    return temporary_table(parsed)
+
+
 def with_quarantine(
-    publish: Callable[[], T], parsed: Mapping[ExportFile, DataFrame], out_dir: str, strict: bool
+    publish: Callable[[], T],
+    parsed: Mapping[ExportFile, DataFrame],
+    out_dir: str,
+    strict: bool,
+    fatal: Sequence[str] = (BAD_FIELDS, BAD_ID),
 ) -> T:
     """Run `publish`, and write each parsed file's faulty lines as (reason, line, copies).
 
-    With `strict`, the lines are written first, and a bad id or missing fields then raise
-    MalformedInputError before anything is published. An unreadable value never stops a run.
+    With `strict`, the lines are written first, and one with a `fatal` reason then raises
+    MalformedInputError before anything is published.
     """
     spark = next(iter(parsed.values())).sparkSession
-    set_aside = [partial(_quarantine, rows, file, out_dir, strict) for file, rows in parsed.items()]
+    set_aside = [
+        partial(_quarantine, rows, file, out_dir, fatal if strict else ())
+        for file, rows in parsed.items()
+    ]
     if strict:
         run_together(spark, set_aside)
         return publish()
     return run_together(spark, [publish, *set_aside])[0]
 
 
-def _quarantine(parsed: DataFrame, file: ExportFile, out_dir: str, strict: bool) -> None:
+def _quarantine(parsed: DataFrame, file: ExportFile, out_dir: str, fatal: Sequence[str]) -> None:
     """A row stands for one input line, unless `parsed` has counted its `copies`."""
     copies = F.col("copies") if "copies" in parsed.columns else F.lit(1).cast("long")
     faulty = faulty_lines(parsed).select("reason", "line", copies.alias("copies"))
     path = quarantine_path(out_dir, file)
     written = write_table(faulty, path)
-    if strict and (example := written.where(F.col("reason").isin(BAD_FIELDS, BAD_ID)).first()):
+    if fatal and (example := written.where(F.col("reason").isin(*fatal)).first()):
         raise MalformedInputError(
             f"{file.name} has malformed lines, such as {example.line!r} "
             f"(bad {example.reason}); all of them are in {path}"

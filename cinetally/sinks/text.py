@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetally.files import MARK_SUCCESS
 from cinetally.functions.fields import delimited, quote
+from cinetally.sources.literals import small_frame
 
 
 def write_lines(frame: DataFrame, path: str, line: Column | str = "line") -> None:
@@ -16,8 +17,15 @@ def write_lines(frame: DataFrame, path: str, line: Column | str = "line") -> Non
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write headerless CSV that keeps every space and digit. Nulls become empty fields."""
-    values = [quote(rows[name]) if kind == "string" else rows[name] for name, kind in rows.dtypes]
-    write_lines(rows, path, delimited(",", *values))
+    write_lines(rows, path, _csv_line(rows))
+
+
+def write_csv_with_header(rows: DataFrame, header: str, path: str) -> None:
+    """Write CSV in the order of all columns. The part files, read by name, make one whole file."""
+    first = small_frame(rows.sparkSession, "header string", header=[header])
+    lines = rows.unionByName(first, allowMissingColumns=True)
+    ordered = lines.orderBy(F.asc_nulls_last("header"), *rows.columns)
+    write_lines(ordered, path, F.coalesce("header", _csv_line(rows)))
 
 
 def write_keyed_text(rows: DataFrame, key: str, values: Sequence[str], path: str) -> None:
@@ -48,3 +56,8 @@ def write_tag_report(tag_relevance: DataFrame, path: str) -> None:
     id_text = F.col("tag_id").cast("string")
     line = delimited("\t", F.concat_ws("\t", id_text, "tag"), F.col("total_relevance"))
     write_lines(tag_relevance.orderBy(id_text), path, line)
+
+
+def _csv_line(rows: DataFrame) -> Column:
+    values = [quote(F.col(name)) if kind == "string" else F.col(name) for name, kind in rows.dtypes]
+    return delimited(",", *values)

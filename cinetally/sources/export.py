@@ -1,4 +1,4 @@
-"""The four CSV files of an export, and the rules by which their lines become typed rows.
+"""The six CSV files of an export, and the rules by which their lines become typed rows.
 
 Headers are recognised by content, because a file may lack its header or repeat it anywhere.
 Parsing drops nothing: it gives every line a `verdict`, so that a job can account for all of them.
@@ -42,6 +42,7 @@ class ExportFile:
     """
 
     name: str
+    header: str
     table: str
     line_table: str
     is_header: Callable[[Column], Column]
@@ -75,14 +76,14 @@ class ExportFile:
         lines = lines.withColumn("line", without_line_end(F.col("line")))
         return lines.where(~self._is_ignored())
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """Add the typed columns and a `verdict` to every line of a batch or a stream."""
+    def parse(self, lines: DataFrame, *only: str) -> DataFrame:
+        """Add the typed columns, or `only` some, and a `verdict` to a batch or stream of lines."""
         converted = (
             lines.withColumn("line", without_line_end(F.col("line")))
             .withColumn("fields", self.split(F.col("line")))
             .withColumns(self.convert(F.col("fields")))
         )
-        typed = {name: F.col(name) for name in self.schema.names}
+        typed = {name: F.col(name) for name in only or self.schema.names}
         verdict = self.check(self._is_ignored())
         return converted.select(*lines.columns, pinned(**typed, verdict=verdict))
 
@@ -100,6 +101,11 @@ def faulty_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict").isin(*FAULTS)).withColumnRenamed("verdict", "reason")
 
 
+def if_faulty(name: str) -> Column:
+    """A column of parsed lines, kept only where the quarantine needs it."""
+    return F.when(F.col("verdict").isin(*FAULTS), F.col(name)).alias(name)
+
+
 def _split_at_outer_commas(line: Column) -> Column:
     """Cut at the first and the last comma, so that commas in a title need no quotes."""
     first, last = F.substring_index(line, ",", 1), F.substring_index(line, ",", -1)
@@ -130,7 +136,7 @@ def _convert_quoted_movie(fields: Column) -> dict[str, Column]:
     return {**_convert_movie(fields), "genres": empty_to_null(unquote(F.get(fields, 2)))}
 
 
-def _check_movie(ignored: Column) -> Column:
+def _check_movie_id(ignored: Column) -> Column:
     return (
         F.when(ignored, IGNORED)
         .when(F.size("fields") < 3, BAD_FIELDS)
@@ -192,17 +198,45 @@ def _check_score(ignored: Column) -> Column:
     )
 
 
+def _split_around_tag(line: Column) -> Column:
+    """Cut at the first two commas and the last, so that commas in a tag need no quotes."""
+    ids, time = F.substring_index(line, ",", 2), F.substring_index(line, ",", -1)
+    tag_length = F.length(line) - F.length(ids) - F.length(time) - 2
+    tag = line.substr(F.length(ids) + 2, tag_length)
+    fields = F.concat(split_fields(ids), F.array(tag, time))
+    return F.when(tag_length >= 0, fields).otherwise(F.array(line))
+
+
+def _convert_user_tag(fields: Column) -> dict[str, Column]:
+    return {
+        "user_id": integer(F.get(fields, 0)),
+        "movie_id": integer(F.get(fields, 1)),
+        "tag": empty_to_null(unquote(F.get(fields, 2))),
+        "tagged_at": integer(F.get(fields, 3)),
+    }
+
+
+def _convert_link(fields: Column) -> dict[str, Column]:
+    return {
+        "movie_id": integer(F.get(fields, 0)),
+        "registry_code": empty_to_null(unquote(F.get(fields, 1))),
+        "archive_id": integer(F.get(fields, 2)),
+    }
+
+
 MOVIES = ExportFile(
     name="movies.csv",
+    header="movieId,title,genres",
     table="movies",
     line_table="movie_lines",
     is_header=lambda line: line.startswith("movieId"),
     split=_split_at_outer_commas,
     convert=_convert_movie,
-    check=_check_movie,
+    check=_check_movie_id,
 )
 RATINGS = ExportFile(
     name="ratings.csv",
+    header="userId,movieId,rating,timestamp",
     table="ratings",
     line_table="rating_lines",
     is_header=lambda line: line.startswith("userId"),
@@ -212,6 +246,7 @@ RATINGS = ExportFile(
 )
 GENOME_TAGS = ExportFile(
     name="genome-tags.csv",
+    header="tagId,tag",
     table="genome_tags",
     line_table="genome_tag_lines",
     is_header=lambda line: line.rlike(r"(?i)\AtagId(?:,|\z)"),
@@ -221,6 +256,7 @@ GENOME_TAGS = ExportFile(
 )
 GENOME_SCORES = ExportFile(
     name="genome-scores.csv",
+    header="movieId,tagId,relevance",
     table="genome_scores",
     line_table="genome_score_lines",
     is_header=lambda line: line.startswith("movieId"),
@@ -228,7 +264,30 @@ GENOME_SCORES = ExportFile(
     convert=_convert_score,
     check=_check_score,
 )
-ALL_FILES = (MOVIES, RATINGS, GENOME_TAGS, GENOME_SCORES)
+USER_TAGS = ExportFile(
+    name="tags.csv",
+    header="userId,movieId,tag,timestamp",
+    table="user_tags",
+    line_table="user_tag_lines",
+    is_header=lambda line: line.startswith("userId"),
+    split=_split_around_tag,
+    convert=_convert_user_tag,
+    check=_check_movie_id,
+)
+MOVIE_LINKS = ExportFile(
+    name="links.csv",
+    header="movieId,registryCode,archiveId",
+    table="movie_links",
+    line_table="movie_link_lines",
+    is_header=lambda line: line.startswith("movieId"),
+    split=split_fields,
+    convert=_convert_link,
+    check=_check_movie_id,
+)
+
+# The files that the reports read, and all files of a whole export.
+CORE_FILES = (MOVIES, RATINGS, GENOME_TAGS, GENOME_SCORES)
+EXPORT_FILES = (*CORE_FILES, USER_TAGS, MOVIE_LINKS)
 
 # The movie file as this library writes it. Its quoting can be trusted, so genres may hold commas.
 QUOTED_MOVIES = replace(MOVIES, split=_split_before_quoted_genres, convert=_convert_quoted_movie)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetally import files
 from cinetally.functions.fields import split_fields, without_line_end
+from cinetally.workspace import checkpoint
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
@@ -18,16 +19,18 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder's part files in order, giving each line its position `line_no` from 1.
 
-    Lines are numbered within their file split and shifted by the lines of all earlier splits, so
-    they are never shuffled. The table of shifts has one row per split, as the file listing has.
+    Lines are numbered within their file split and shifted by the lines of all earlier splits. The
+    table of shifts has one row per split, as the file listing has. One scan must feed both, because
+    Spark cuts the files differently whenever the number of executors changes.
     """
     split = ["file_name", "split_start"]
-    lines = spark.read.text(folder).select(
+    positioned = spark.read.text(folder).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
     )
+    lines = checkpoint(positioned)
     part_number = F.regexp_extract("file_name", r"^part-([0-9]+)", 1).try_cast("long")
     in_file_order = Window.orderBy(part_number, *split)
     lines_before = F.sum("size").over(in_file_order) - F.col("size")
@@ -36,7 +39,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("size"), F.min("position").alias("first"))
         .select(*split, (lines_before + 1 - F.col("first")).alias("shift"))
     )
-    return lines.join(F.broadcast(shifts), split).select(
+    return lines.join(shifts, split).select(
         "line", (F.col("position") + F.col("shift")).alias("line_no")
     )
 

@@ -122,6 +122,21 @@ FILE_SCORES = f"""(
         WHERE len(f) = 3 AND regexp_matches(f[3], '^[0-9]'))
     WHERE tag_id IS NOT NULL AND relevance IS NOT NULL)"""
 
+FILE_USER_TAGS = f"""(
+    SELECT * FROM (
+        SELECT {integer("f[1]")} AS user_id, {integer("f[2]")} AS movie_id,
+               {unquoted("name")} AS tag, {integer("f[-1]")} AS tagged_at
+        FROM (SELECT f, array_to_string(f[3:-2], ',') AS name FROM {split_lines("user_tag_lines")}
+              WHERE len(f) >= 4 AND NOT starts_with(line, 'userId')))
+    WHERE movie_id IS NOT NULL)"""
+
+FILE_LINKS = f"""(
+    SELECT * FROM (
+        SELECT {integer("f[1]")} AS movie_id, {unquoted("f[2]")} AS registry_code,
+               {integer("f[3]")} AS archive_id
+        FROM {split_lines("movie_link_lines")} WHERE len(f) >= 3)
+    WHERE movie_id IS NOT NULL)"""
+
 CATALOGUE = """(
     SELECT movie_id, max(title) AS title, max(genres) AS genres FROM movies GROUP BY movie_id)"""
 

@@ -22,7 +22,7 @@ class Catalogue:
 
     def create(self, movies: DataFrame) -> None:
         """Start from stored movie rows. Does nothing if the catalogue exists."""
-        entries = _one_entry_per_movie(movies, "entry")
+        entries = one_entry_per_movie(movies, "entry")
         self.table.replace(entries.select("movie_id", "entry.*", F.lit("kept").alias("change")), 0)
 
     def merge(self, lines: DataFrame, strict: bool = False) -> None:
@@ -31,7 +31,7 @@ class Catalogue:
         Readers see the earlier catalogue until the whole merge is written.
         """
         stored = self.read().select("movie_id", F.struct("genres", "title").alias("stored"))
-        newer = _one_entry_per_movie(MOVIES.rows(lines), "newer")
+        newer = one_entry_per_movie(MOVIES.rows(lines), "newer")
         change = (
             F.when(F.isnull("stored"), "inserted")
             .when(F.isnull("newer"), "kept")
@@ -51,7 +51,7 @@ class Catalogue:
         return self.table.read()
 
 
-def _one_entry_per_movie(movies: DataFrame, name: str) -> DataFrame:
+def one_entry_per_movie(movies: DataFrame, name: str) -> DataFrame:
     """Of a movie's rows the one with the greatest genres, then title; empty text is null."""
     entry = F.struct(*(empty_to_null(F.col(text)).alias(text) for text in ("genres", "title")))
     return movies.groupBy("movie_id").agg(F.max(entry).alias(name))

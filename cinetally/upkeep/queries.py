@@ -6,10 +6,12 @@ Given the same `out_dir` again, each job carries on from what that folder alread
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.sinks.tables import write_tables
-from cinetally.sources.export import GENOME_SCORES, GENOME_TAGS
+from cinetally.sources.archive import restored_export
+from cinetally.sources.export import EXPORT_FILES, GENOME_SCORES, GENOME_TAGS
 from cinetally.sources.tables import read_table, read_tables
 from cinetally.upkeep import genome
 from cinetally.upkeep.catalogue import Catalogue
+from cinetally.upkeep.intake import TableVersions, movie_overview
 from cinetally.upkeep.ratings import CurrentRatings, MovieFigures
 from cinetally.workspace import output_folder
 
@@ -55,3 +57,11 @@ def merge_genome_versions(
     )
     merge = genome.merge_genome_versions(stored, exported)
     return write_tables(merge._asdict(), out_dir)["merged_genome"]
+
+
+def apply_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge all six files of the export into the stored tables, published as one new version."""
+    versions = TableVersions(spark, output_folder(spark, data_dir, out_dir), data_dir)
+    with restored_export(spark, data_dir, *EXPORT_FILES) as in_dir:
+        versions.apply_export(in_dir)
+    return movie_overview(versions.read())

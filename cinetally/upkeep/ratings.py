@@ -7,6 +7,7 @@ from cinetally import files
 from cinetally.operators.joins import restrict_to_parents
 from cinetally.plans.ratings import current_ratings
 from cinetally.sinks.keyed_table import KeyedTable
+from cinetally.sinks.quarantine import parsed_once
 from cinetally.sinks.tables import write_table
 from cinetally.sources.export import FAULTS, GOOD, RATINGS, good_lines
 from cinetally.sources.literals import small_frame
@@ -32,26 +33,37 @@ class CurrentRatings:
         """Start from the stored rating history. Does nothing if the table exists."""
         if self.table.version() is not None:
             return
-        incomplete = ratings.where(~_is_complete()).withColumns(
+        incomplete = ratings.where(~is_complete()).withColumns(
             {"reason": F.lit("incomplete"), "line": F.lit(None).cast("string")}
         )
         self._set_aside(incomplete, 0)
-        current = current_ratings(ratings.where(_is_complete()))
+        current = current_ratings(ratings.where(is_complete()))
         self.table.replace(current.withColumn("change", F.lit("unchanged")), 0)
 
     def merge(self, lines: DataFrame) -> None:
         """Merge delivered rating lines, writing only the pairs that they change."""
         version = self.table.next_version()
-        parsed = RATINGS.parse(lines)
         reason = F.when(F.col("verdict").isin(*FAULTS), F.col("verdict")).when(
-            (F.col("verdict") == GOOD) & ~_is_complete(), "incomplete"
+            (F.col("verdict") == GOOD) & ~is_complete(), "incomplete"
         )
-        self._set_aside(parsed.withColumn("reason", reason).where(F.isnotnull("reason")), version)
+        with parsed_once(RATINGS, lines) as parsed:
+            unusable = parsed.withColumn("reason", reason).where(F.isnotnull("reason"))
+            self._set_aside(unusable, version)
+            self._offer(good_lines(parsed).where(is_complete()), version)
 
+    def read(self) -> DataFrame:
+        """The current ratings."""
+        return self.table.read()
+
+    def read_set_aside(self) -> DataFrame:
+        """The rows and lines that could not be used, with the `version` that met them."""
+        return self.spark.read.parquet(files.join(self.folder, "set_aside"))
+
+    def _offer(self, ratings: DataFrame, version: int) -> None:
         recency = F.struct("rated_at", "rating")
         is_new_pair = F.isnull("held") | (F.col("change") == "inserted")
         pair = self.table.keys
-        with temporary_table(current_ratings(good_lines(parsed).where(_is_complete()))) as offered:
+        with temporary_table(current_ratings(ratings)) as offered:
             held = self.table.lookup(offered.select(*pair))
             winners = (
                 offered.join(held.select(*pair, recency.alias("held"), "change"), pair, "left")
@@ -60,14 +72,6 @@ class CurrentRatings:
             )
             self.table.upsert(winners, version)
 
-    def read(self) -> DataFrame:
-        """The current ratings."""
-        return self.table.read()
-
-    def read_set_aside(self) -> DataFrame:
-        """The rows and lines that could not be used, with the `version` that met them."""
-        return self.spark.read.parquet(files.join(self.folder, "set_aside"))
-
     def _set_aside(self, rows: DataFrame, version: int) -> None:
         path = files.join(self.folder, "set_aside", f"version={version}")
         write_table(rows.select(*RATINGS.schema.names, "reason", "line"), path)
@@ -132,7 +136,8 @@ class MovieFigures:
         return files.join(self.folder, "applied_deliveries", str(version))
 
 
-def _is_complete() -> Column:
+def is_complete() -> Column:
+    """Whether a rating has the user, value and time that it takes to become a current one."""
     return F.isnotnull("user_id") & F.isnotnull("rating") & F.isnotnull("rated_at")
 
 

@@ -27,6 +27,12 @@ def _named_cells(tags: str, scores: str) -> str:
     WHERE movie_id IS NOT NULL AND relevance IS NOT NULL GROUP BY movie_id, tag)"""
 
 
+def _greatest_links(links: str) -> str:
+    return f"""(
+    SELECT movie_id, max(nullif(registry_code, '')) AS code, max(archive_id) AS archived
+    FROM {links} GROUP BY movie_id)"""
+
+
 _ALL_RATINGS = f"(SELECT * FROM ratings UNION ALL BY NAME SELECT * FROM {part.FILE_RATINGS})"
 
 UPSERT_CATALOGUE = f"""
@@ -61,3 +67,25 @@ SELECT movie_id, tag, s.relevance AS stored_relevance,
 FROM {_named_cells("genome_tags", "genome_scores")} AS s
 FULL JOIN {_named_cells(part.FILE_TAGS, part.FILE_SCORES)} AS e USING (movie_id, tag)
 """
+
+APPLY_EXPORT = f"""
+WITH catalogue AS ({UPSERT_CATALOGUE}),
+rated AS (
+    SELECT movie_id, count(*) AS votes, avg(rating) AS avg_rating
+    FROM ({UPSERT_RATINGS}) GROUP BY movie_id),
+scored AS (
+    SELECT movie_id, count(*) AS cells, sum(relevance) AS total_relevance
+    FROM ({MERGE_GENOME_VERSIONS}) GROUP BY movie_id),
+tagged AS (
+    SELECT movie_id, count(*) AS uses
+    FROM (SELECT * REPLACE (nullif(tag, '') AS tag) FROM user_tags
+          UNION SELECT * FROM {part.FILE_USER_TAGS})
+    GROUP BY movie_id)
+SELECT movie_id, title, genres, coalesce(votes, 0) AS num_ratings, avg_rating,
+       coalesce(cells, 0) AS num_scores, total_relevance, coalesce(uses, 0) AS num_free_tags,
+       coalesce(e.code, s.code) AS registry_code, coalesce(e.archived, s.archived) AS archive_id
+FROM catalogue
+FULL JOIN rated USING (movie_id) FULL JOIN scored USING (movie_id) FULL JOIN tagged USING (movie_id)
+FULL JOIN {_greatest_links("movie_links")} AS s USING (movie_id)
+FULL JOIN {_greatest_links(part.FILE_LINKS)} AS e USING (movie_id)
+"""

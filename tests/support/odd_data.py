@@ -59,10 +59,19 @@ ODD_SCORE_LINES = [
     *[",2,0.125", "m1,2,0.125", "1,t2,0.5", "1,002,0.75\r", "1,,0.5", "1,2,0.25,,", "1,555,0.5"],
     *[f"1,2,{text}" for text in ("", ".5", "+1", "-0.5", " 0.5", "0.5 ", "2.5E-4", "5%", "1e999")],
 ]
+USER_TAG_LINES = [
+    *["userId,movieId,tag,timestamp\r", "userId,2,x,1", "", "1,2,short", "1;2;x;3", "1,m2,x,3"],
+    *['1,2,"a, ""b""",3', "1,2,loose, comma,3\r", '1,2,"open,3', ",002,007,", "x,2,null,soon"],
+    *["1,2,,3", '1,2,"",3', "1,2, \t,3", "1,807,back\\slash,3", f"999,805,lonely,{START}"],
+]
+LINK_LINES = [
+    *["movieId,registryCode,archiveId", "", "1,0042", "x,1,1", "1;2;3", "020,0001,\r", "21,,5"],
+    *['22,"0042",x', "22,42 ,007,extra", '808,"",', f"{LARGEST_ID + 1},1,1"],
+]
 
 
 def odd_tables() -> dict[str, list[tuple]]:
-    """The rows of all ten tables, the same at every call."""
+    """The rows of all twelve tables, the same at every call."""
     rng = random.Random(7)
     ratings = _ratings(rng)
     return {
@@ -76,6 +85,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         "rating_lines": _rating_lines(rng, ratings),
         "genome_tag_lines": _numbered(TAG_LINES),
         "genome_score_lines": _numbered(_score_lines(rng)),
+        "user_tag_lines": _numbered(USER_TAG_LINES * 2),
+        "movie_link_lines": _numbered(LINK_LINES * 2),
     }
 
 

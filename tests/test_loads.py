@@ -43,6 +43,26 @@ def test_failed_strict_load_keeps_the_earlier_table(spark, tmp_path, load, file,
     assert [row.movie_id for row in earlier.collect()] == [1]
 
 
+def test_a_short_rating_line_does_not_stop_a_strict_load(spark, tmp_path):
+    in_dir = write_export(tmp_path / "in", {"ratings.csv": ["1,2", "1,2,3.0"]})
+    assert loads.load_ratings(spark, in_dir, str(tmp_path / "out"), strict=True).count() == 1
+
+
+def test_free_tags_and_links_keep_their_text(spark, tmp_path):
+    tags = ['1,2,"a, ""b""",3', "x,02,loose, comma,", '1,2,"open,3', "1,2,,3", "1,2,short"]
+    links = ["1,0042,007", '2,"42 ",x,extra', "3,,", "x,1,1"]
+    in_dir = write_export(tmp_path / "in", {"tags.csv": tags, "links.csv": links}, "\r\n")
+    out_dir = str(tmp_path / "out")
+    assert_rows(
+        loads.load_file(spark, export.USER_TAGS, in_dir, out_dir),
+        [(1, 2, 'a, "b"', 3), (None, 2, "loose, comma", None), (1, 2, '"open', 3), (1, 2, None, 3)],
+    )
+    loaded = loads.load_file(spark, export.MOVIE_LINKS, in_dir, out_dir)
+    assert_rows(loaded, [(1, "0042", 7), (2, "42 ", None), (3, None, None)])
+    with pytest.raises(MalformedInputError, match="1,2,short"):
+        loads.load_file(spark, export.USER_TAGS, in_dir, out_dir, strict=True)
+
+
 def test_tag_table_has_one_row_per_id_and_keeps_unscored_tags(spark, tmp_path):
     files = {"genome-tags.csv": ["1,007", "1,006", "2,unscored"], "genome-scores.csv": ["x,1,0.5"]}
     loaded = loads.load_genome(spark, write_export(tmp_path / "in", files), str(tmp_path / "out"))

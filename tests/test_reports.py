@@ -1,6 +1,6 @@
 """The report tasks, from files to the exact text of their output. All rows are made up."""
 
-import os
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,8 +10,10 @@ from cinetally.session import scoped_settings
 from cinetally.sinks.quarantine import MalformedInputError, quarantine_path
 from cinetally.sinks.text import write_movie_report
 from cinetally.sources import export
+from cinetally.sources.lines import read_numbered_lines
 from tests.support.compare import assert_rows
 from tests.support.data import frame, lines_in, write_export
+from tests.support.faults import Interrupted
 from tests.support.worked_example import EXPECTED, EXPORT
 
 
@@ -25,7 +27,7 @@ def out(tmp_path):
 
 def export_with(tmp_path, **added):
     """The export, with lines added to the file of each named table."""
-    files = {file.name: EXPORT[file.name] + added.get(file.table, []) for file in export.ALL_FILES}
+    files = {file.name: EXPORT[file.name] + added.get(file.table, []) for file in export.CORE_FILES}
     return write_export(tmp_path / "in", files)
 
 
@@ -115,8 +117,26 @@ def test_resume_redoes_only_the_unfinished_stage(spark, tmp_path):
     assert lines_in(tmp_path / "genre_join_rating") == saved
     assert reports.resume_genre_task(spark, str(tmp_path)) == []
 
-    os.utime(tmp_path / "genre_rating" / "_SUCCESS", (0, 0))
+    reports.run_movie_stage(spark, export_with(tmp_path), str(tmp_path))
     assert reports.resume_genre_task(spark, str(tmp_path)) == ["genre_rating"]
+    assert lines_in(tmp_path / "genre_rating") == EXPECTED["genre_rating"]
+
+
+@pytest.mark.parametrize("step", ["plans.reports.checkpoint", "sinks.quarantine.write_table"])
+def test_resume_does_not_take_an_older_run_for_the_stopped_one(spark, tmp_path, out, step):
+    older = write_export(tmp_path / "older", {"movies.csv": ["1,A,Old"], "ratings.csv": ["1,1,1"]})
+    reports.write_reports(spark, "gr", older, str(out))
+    with patch(f"cinetally.{step}", side_effect=Interrupted), pytest.raises(Interrupted):
+        reports.write_reports(spark, "gr", export_with(tmp_path), str(out))
+    assert len(reports.resume_genre_task(spark, str(out), export_with(tmp_path))) == 2
+    assert lines_in(out / "genre_rating") == EXPECTED["genre_rating"]
+
+
+def test_ratings_of_any_spelling_are_added_up_before_the_shuffle(spark):
+    spellings = ["7,4,1", "07,4.0,2", "+7,4.00,", "7,40e-1", "7, 4 ,x,extra"]
+    lines = [(f"{user},{rest}",) for user in range(100) for rest in spellings]
+    tallies = reports.tally_rating_lines(frame(spark, "line string", lines))
+    assert_rows(tallies, [("good", 7, None, 2000.0, 500)])
 
 
 def test_resume_needs_the_input_if_the_first_stage_is_unfinished(spark, tmp_path):
@@ -148,3 +168,13 @@ def test_order_and_line_numbers_hold_across_files_and_splits(spark, tmp_path):
         assert len(list((tmp_path / reports.MOVIE_REPORT).glob("part-*"))) > 1
         expected = [(movie, movie / 7, 1, "A", n) for n, movie in enumerate(ids, 1)]
         assert_rows(reports.read_movie_report(spark, str(tmp_path)), expected, tolerance=0)
+
+
+def test_line_numbers_survive_a_change_of_parallelism(spark, tmp_path):
+    write_export(tmp_path, {"part-00000": [str(n) for n in range(1, 5001)]})
+    cores = "spark.sql.leafNodeDefaultParallelism"
+    with scoped_settings(spark, {"spark.sql.files.openCostInBytes": "0", cores: "4"}):
+        numbered = read_numbered_lines(spark, str(tmp_path))
+        spark.conf.set(cores, "7")
+        assert numbered.inputFiles() == [], "a second scan would cut the file differently"
+        assert_rows(numbered, [(str(n), n) for n in range(1, 5001)])

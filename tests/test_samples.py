@@ -117,3 +117,11 @@ def test_extract_keeps_all_rows_of_a_movie_that_any_entry_selects(spark):
     extract = samples.extract_movies(tables, "title = 'A'")
     assert_rows(extract["movies"], movies[:3])
     assert_rows(extract["genome_scores"], scores[:1])
+
+
+def test_the_development_copy_is_a_data_folder(spark, small_dir, tmp_path):
+    copied = queries.sample_stored_tables(spark, small_dir, str(tmp_path))
+    rated = copied.where("table_name = 'ratings' AND rating IS NOT NULL")
+    assert queries.genre_ratings(spark, str(tmp_path)).count() > 0
+    counts = queries.movie_ratings(spark, str(tmp_path)).select("movie_id", "num_ratings")
+    assert sorted(counts.collect()) == sorted(rated.groupBy("movie_id").count().collect())

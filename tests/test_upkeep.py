@@ -1,14 +1,17 @@
 """Tables that take updates: replays, reordering and stops in the middle of a write."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from cinetally.sinks.keyed_table import KeyedTable
 from cinetally.upkeep.catalogue import Catalogue
 from cinetally.upkeep.genome import Genome, merge_genome_versions
+from cinetally.upkeep.intake import TableVersions, movie_overview
 from cinetally.upkeep.ratings import CurrentRatings, MovieFigures
 from tests.support.compare import assert_rows
-from tests.support.data import frame
+from tests.support.data import frame, write_data_folder, write_export
 from tests.support.faults import Interrupted, interrupted_write
 
 SCHEMA = "key long, value long"
@@ -40,6 +43,60 @@ def test_keyed_table_upserts_removes_compacts_and_remembers(spark, tmp_path):
     assert len(table.obsolete_folders()) == 4
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=3)
+    table.replace(spark.range(2_000_000).select(F.xxhash64("id"), "id").toDF("key", "value"), 0)
+    for version in range(1, 6):
+        table.add(frame(spark, SCHEMA, [(version % 2, version)]), version)
+    (snapshot,) = tmp_path.glob("*-snapshot")
+    assert list(tmp_path.glob("*-changes-from-1"))
+
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    before = sum(each.getBytesRead() for each in statistics)
+    assert_rows(table.lookup(frame(spark, "key long", [(0,), (1,)])), [(0, 6), (1, 9)])
+    read = sum(each.getBytesRead() for each in statistics) - before
+    assert 0 < read < 0.1 * sum(part.stat().st_size for part in snapshot.iterdir())
+    assert_rows(table.lookup(frame(spark, "key long", [(1,)]), version=2), [(1, 1)])
+
+
+def test_an_export_is_published_whole_or_not_at_all(spark, tmp_path):
+    stored = write_data_folder(
+        tmp_path / "stored",
+        movies=[(1, "Old", "X"), (2, "Kept", "")],
+        ratings=[(1, 1, 2.0, 10), (None, 1, 5.0, 10)],
+        genome_tags=[(5, "calm")],
+        genome_scores=[(1, 5, 0.5), (2, 5, 0.25), (2, 6, 1.0)],
+        user_tags=[(1, 1, "", 3)],
+        movie_links=[(1, "0009", 9)],
+    )
+    lines = {"movies.csv": ["1,New,Y", "bad"], "ratings.csv": ["1,1,4.0,11", "2,1,3.0,1"]}
+    lines |= {"genome-tags.csv": ["1,calm"], "genome-scores.csv": ["1,1,0.125"]}
+    lines |= {"tags.csv": ["1,1,,3", "1,3,fun,3"]}
+    versions = TableVersions(spark, str(tmp_path / "versions"), stored)
+    with pytest.raises(FileNotFoundError, match="links.csv"):
+        versions.apply_export(write_export(tmp_path / "in", lines))
+    in_dir = write_export(tmp_path / "in", {"links.csv": ["1,0001,"]})
+    with patch("cinetally.files.write_note", side_effect=Interrupted), pytest.raises(Interrupted):
+        versions.apply_export(in_dir)
+    assert versions.published() == [stored]
+
+    for _ in range(2):
+        versions.apply_export(in_dir)
+        assert_rows(
+            movie_overview(versions.read()),
+            [
+                (1, "New", "Y", 2, 3.5, 1, 0.125, 1, "0001", 9),
+                (2, "Kept", None, 0, None, 1, 0.25, 0, None, None),
+                (3, None, None, 0, None, 0, None, 1, None, None),
+            ],
+        )
+    assert_rows(versions.read(0)["movie_links"], [(1, "0009", 9)])
+    quarantine = spark.read.parquet(f"{versions.published()[1]}/quarantine.parquet")
+    expected = [("movies.csv", "fields"), ("stored ratings", "incomplete")]
+    assert_rows(quarantine.drop("line"), [*expected, ("stored genome_scores", "unnamed tag")])
+
+
 def test_catalogue_survives_a_stopped_merge_and_a_repeated_one(spark, tmp_path):
     catalogue = Catalogue(spark, str(tmp_path))
     catalogue.create(frame(spark, "movies", [(1, "A", "x"), (2, "B", "")]))
