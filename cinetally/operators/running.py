@@ -13,6 +13,8 @@ from cinetally.workspace import checkpoint
 # Column name -> aggregate that can also merge its own results, such as F.sum, F.min or F.max.
 Folds = Mapping[str, Callable[[str], Column]]
 
+_LEAST_TIME = -(2**63)
+
 
 def accumulate_points(
     points: DataFrame,
@@ -59,12 +61,15 @@ def accumulate_history(
     Ordinary keys take one window. A hot key is first reduced to one point per second, accumulated
     day by day in parallel, and joined back to its rows.
     """
+    # The second before the least time would overflow. Null sorts first too, and has no arithmetic.
+    moment = F.nullif(time, F.lit(_LEAST_TIME))
     history = (
         Window.partitionBy(*keys)
-        .orderBy(time)
+        .orderBy(moment)
         .rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    windowed = {name: fold(name).over(history) for name, fold in folds.items()}
+    has_past = F.isnotnull(moment) | F.lit(inclusive)
+    windowed = {name: F.when(has_past, fold(name).over(history)) for name, fold in folds.items()}
     hot = HotKeys.find(rows, keys)
     if not hot:
         return rows.withColumns(windowed)

@@ -20,8 +20,9 @@ class RatingLoader(StreamJob):
 
     def start(self, lines: DataFrame) -> None:
         """Lines are compared after parsing, and a repeat is dropped however much later it comes."""
-        ratings = _fold_copies(RATINGS.rows(lines), "copies").drop("copies")
-        self._append(ratings.dropDuplicates(), "ratings")
+        # Adding zero turns -0.0 into 0.0, which the state store would tell apart.
+        ratings = RATINGS.rows(lines).withColumn("rating", F.col("rating") + 0.0)
+        self._append(_fold_copies(ratings, "copies").drop("copies").dropDuplicates(), "ratings")
         self._append(faulty_lines(RATINGS.parse(lines)).select("reason", "line"), "quarantine")
 
     def result(self) -> DataFrame:

@@ -9,6 +9,11 @@ from cinetally.plans.tags import tag_totals
 from cinetally.sinks.keyed_table import KeyedTable
 from cinetally.streaming.job import StreamJob
 
+_MOVIE_ROW = "movie_id long, avg_rating double, num_ratings long, last_rated_at long, genres string"
+
+# Part of the layout of a genre job's folder: changing it needs a new folder.
+_MOVIE_BUCKETS = 4_096
+
 
 class LiveMovieReport(StreamJob):
     """Each rated movie's mean, count, latest rating time and genres."""
@@ -16,10 +21,7 @@ class LiveMovieReport(StreamJob):
     @property
     def movie_table(self) -> KeyedTable:
         """One row per movie; a batch upserts the movies that it rated."""
-        schema = (
-            "movie_id long, avg_rating double, num_ratings long, last_rated_at long, genres string"
-        )
-        return self._table("movie_ratings", schema, ["movie_id"])
+        return self._table("movie_ratings", _MOVIE_ROW, ["movie_id"])
 
     def start(self, ratings: DataFrame, movies: DataFrame) -> None:
         """The state is one running sum per movie, fed by partial sums from each input task."""
@@ -45,9 +47,21 @@ class LiveMovieReport(StreamJob):
 class LiveGenreReport(LiveMovieReport):
     """Each genre's mean of movie means.
 
-    It is worked out anew from the current movie means, so that earlier ones leave no trace.
+    Movies are hashed into buckets. A batch works out the genre subtotals of the buckets that it
+    touched from their current movie means, so that earlier ones leave no trace.
     """
 
+    @property
+    def movie_table(self) -> KeyedTable:
+        """One row per movie, laid out by bucket."""
+        return self._table("movie_ratings", f"bucket long, {_MOVIE_ROW}", ["bucket", "movie_id"])
+
+    @property
+    def subtotals(self) -> KeyedTable:
+        """One row per bucket, with the genre report over its movies alone."""
+        entry = "struct<genre: string, avg_rating: double, num_movies: long, num_ratings: long>"
+        return self._table("genre_subtotals", f"bucket long, entries array<{entry}>", ["bucket"])
+
     @property
     def genre_table(self) -> KeyedTable:
         """One row per genre, replaced after every batch."""
@@ -59,8 +73,21 @@ class LiveGenreReport(LiveMovieReport):
         return self.genre_table.read()
 
     def _update(self, changed_movies: DataFrame, batch_number: int) -> None:
-        super()._update(changed_movies, batch_number)
-        self.genre_table.replace(genre_ratings(self.movie_table.read()), batch_number)
+        bucket = F.pmod(F.xxhash64("movie_id"), F.lit(_MOVIE_BUCKETS))
+        changed = changed_movies.withColumn("bucket", bucket)
+        super()._update(changed, batch_number)
+        touched = self.movie_table.lookup(changed.select("bucket").distinct(), batch_number)
+        entries = F.collect_list(F.struct(*self.genre_table.schema.names)).alias("entries")
+        recounted = genre_ratings(touched, "bucket").groupBy("bucket").agg(entries)
+        self.subtotals.upsert(recounted, batch_number)
+
+        movies = F.sum("num_movies")
+        report = self.subtotals.read().select(F.inline("entries")).groupBy("genre").agg(
+            (F.sum(F.col("avg_rating") * F.col("num_movies")) / movies).alias("avg_rating"),
+            movies.alias("num_movies"),
+            F.sum("num_ratings").alias("num_ratings"),
+        )
+        self.genre_table.replace(report, batch_number)
 
 
 class LiveTagReport(StreamJob):

@@ -25,8 +25,17 @@ class OneVotePerUser(StreamJob):
 
     @property
     def tallies(self) -> KeyedTable:
-        """Each movie's voters, the sum of their votes, and all its rows so far."""
-        schema = "movie_id long, num_voters long, total double, num_rows long"
+        """For each movie and rating value, its standing votes and a share of the movie's rows.
+
+        These are whole numbers, so a withdrawn vote leaves no rounding error behind.
+        """
+        schema = "movie_id long, rating double, num_voters long, num_rows long"
+        return self._table("vote_counts", schema, ["movie_id", "rating"])
+
+    @property
+    def movie_table(self) -> KeyedTable:
+        """One row per movie; a batch upserts the movies that it rated."""
+        schema = "movie_id long, num_voters long, avg_rating double, num_superseded long"
         return self._table("movie_votes", schema, ["movie_id"])
 
     def start(self, ratings: DataFrame) -> None:
@@ -35,15 +44,10 @@ class OneVotePerUser(StreamJob):
 
     def result(self) -> DataFrame:
         """(movie_id, num_voters, avg_rating, num_superseded) as of the last finished batch."""
-        return self.tallies.read().select(
-            "movie_id",
-            "num_voters",
-            (F.col("total") / F.col("num_voters")).alias("avg_rating"),
-            (F.col("num_rows") - F.col("num_voters")).alias("num_superseded"),
-        )
+        return self.movie_table.read()
 
     def _update(self, ratings: DataFrame, batch_number: int) -> None:
-        """Both tables are read as they stood before this batch, so a replay comes out equal."""
+        """Tables are read as they stood before this batch, so a replay comes out equal."""
         vote = F.struct("rated_at", "rating")
         best = ratings.groupBy(*_PAIR).agg(F.max(vote).alias("vote"), F.count("*").alias("rows"))
         with temporary_table(best) as offered:
@@ -54,6 +58,8 @@ class OneVotePerUser(StreamJob):
                 new_votes = offered.join(outdated, _PAIR, "left_anti").select(*_PAIR, "vote.*")
                 self.votes.upsert(new_votes, batch_number)
                 self.tallies.add(_changes_per_movie(offered, repeated), batch_number)
+            touched = self.tallies.lookup(offered.select("movie_id").distinct(), batch_number)
+            self.movie_table.upsert(_movie_figures(touched), batch_number)
 
 
 def _changes_per_movie(offered: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -62,10 +68,15 @@ def _changes_per_movie(offered: DataFrame, repeated: DataFrame) -> DataFrame:
     withdrawn = repeated.select("movie_id", F.lit(-1), F.least("vote", "earlier"), F.lit(0))
     return (
         cast.union(withdrawn)
-        .groupBy("movie_id")
-        .agg(
-            F.sum("sign").alias("num_voters"),
-            F.sum(F.col("sign") * F.col("vote.rating")).alias("total"),
-            F.sum("rows").alias("num_rows"),
-        )
+        .groupBy("movie_id", F.col("vote.rating").alias("rating"))
+        .agg(F.sum("sign").alias("num_voters"), F.sum("rows").alias("num_rows"))
+    )
+
+
+def _movie_figures(tallies: DataFrame) -> DataFrame:
+    voters = F.sum("num_voters")
+    return tallies.groupBy("movie_id").agg(
+        voters.alias("num_voters"),
+        (F.sum(F.col("rating") * F.col("num_voters")) / voters).alias("avg_rating"),
+        (F.sum("num_rows") - voters).alias("num_superseded"),
     )

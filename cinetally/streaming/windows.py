@@ -59,16 +59,18 @@ class TrendingMovies(StreamJob):
         """Rank the batch's own movies together with those already listed in its windows.
 
         Counts only grow, so a movie that is neither listed nor rated now cannot enter a list.
+        A window that would start before the least 64-bit time has no name, and is not listed.
         """
 
         def leaders(rows: DataFrame) -> DataFrame:
             return top_per_group(rows, ["window_start"], [F.desc("num_ratings"), "movie_id"], limit)
 
+        start = F.try_multiply(F.col("page") * _PAGE_WINDOWS + F.col("place"), F.lit(WEEK))
         recounted = (
             pages.select("movie_id", "page", F.posexplode("windows").alias("place", "figures"))
-            .where(F.col("figures.count") > 0)
+            .where((F.col("figures.count") > 0) & F.isnotnull(start))
             .select(
-                ((F.col("page") * _PAGE_WINDOWS + F.col("place")) * WEEK).alias("window_start"),
+                start.alias("window_start"),
                 "movie_id",
                 F.col("figures.count").alias("num_ratings"),
                 (F.col("figures.total") / F.col("figures.count")).alias("avg_rating"),
@@ -120,8 +122,16 @@ class RatingSessions(StreamJob):
             F.sum("rating").alias("total"),
         )
         with temporary_table(slots) as arrived:
-            stored = self.table.lookup(arrived.select("user_id").distinct(), batch_number - 1)
-            self.table.upsert(self._merge(arrived, stored, gap), batch_number)
+            reach = arrived.groupBy("user_id").agg(
+                F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot")
+            )
+            stored = self.table.lookup(reach.select("user_id"), batch_number - 1)
+            nearby = stored.join(reach, "user_id").where(
+                (period_number(F.col("ended_at"), gap) >= F.col("first_slot") - 1)
+                & (period_number(F.col("started_at"), gap) <= F.col("last_slot") + 1)
+            )
+            changes = self._merge(arrived, nearby.select(*stored.columns), gap)
+            self.table.upsert(changes, batch_number)
 
     @staticmethod
     def _merge(arrived: DataFrame, stored: DataFrame, gap: int) -> DataFrame:

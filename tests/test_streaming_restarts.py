@@ -78,7 +78,7 @@ def test_genre_report_forgets_earlier_means(spark, ratings, run, fail_then_run):
     finished = run(*job)
     assert_rows(finished.result(), [("X", 2.5, 2, 4), ("Y", 3.0, 1, 3), ("null", 4.0, 1, 1)])
     assert_rows(
-        finished.movie_table.read(),
+        finished.movie_table.read().drop("bucket"),
         [(1, 3.0, 3, 50, "X|Y"), (2, 2.0, 1, 60, "X"), (9, 4.0, 1, 1, "null")],
     )
 
@@ -113,6 +113,20 @@ def test_newer_vote_withdraws_the_older_once(ratings, run, fail_then_run):
     assert_rows(fail_then_run("movie_votes", False, *job).result(), [(7, 3, 4.0, 3)])
 
 
+def test_a_withdrawn_vote_leaves_no_trace_in_either_order(ratings, run):
+    job = (votes.OneVotePerUser, ratings.stream)
+    ratings.add((1, 7, 1e17, 1), (2, 7, 3.0, 1), (1, 8, 4.0, 2))
+    run(*job)
+    ratings.add((1, 8, 1e17, 1), (2, 8, 3.0, 1), (1, 7, 4.0, 2))
+    assert_rows(run(*job).result(), [(7, 2, 3.5, 1), (8, 2, 3.5, 1)])
+
+
+def test_extreme_times_do_not_stop_the_trending_lists(ratings, run):
+    ratings.add((1, 7, 1.0, -(2**63)), (1, 8, 2.0, 2**63 - 1))
+    finished = run(windows.TrendingMovies, ratings.stream, 1)
+    assert_rows(finished.result(), [(2**63 // WEEK * WEEK, 1, 8, 1, 2.0)])
+
+
 def test_late_rating_bridges_two_sessions(ratings, run, fail_then_run):
     job = (windows.RatingSessions, ratings.stream)
     ratings.add((1, 7, 1.0, 1000), (1, 7, 3.0, 4600), (1, 7, 5.0, 6401), (2, 7, 2.0, 0))
@@ -169,6 +183,11 @@ def test_loader_remembers_lines_across_a_restart(spark, tmp_path, run):
     assert_rows(finished.quarantined(), [("fields", "broken")] * 2)
 
 
+def test_loader_takes_both_zeros_for_one_value(spark, tmp_path, run):
+    inbox = write_export(tmp_path / "inbox", {"a": ["1,2,0,5", "1,2,-0.0,5"]})
+    assert run(ingest.RatingLoader, inputs.watch_lines(spark, inbox)).result().count() == 1
+
+
 def test_sampler_appends_each_row_once(spark, ratings, run):
     movies = frame(spark, "movies", [(7, "A", "X")] * 2)
     job = (ingest.RatingSampler, ratings.stream, movies, SampleDesign(movie_fraction=1))
