@@ -1,10 +1,10 @@
-"""A balanced kd-tree in arrays, which yields points in order of their distance from a target."""
+"""Kd-trees: one that divides space into cells, and one that lists points in growing shells."""
 
 from collections.abc import Iterator
 
 import numpy as np
 
-from cinetally.llm.arrays import expand
+GRID = 2.0**-16
 
 
 class KdTree:
@@ -42,40 +42,54 @@ class KdTree:
 
 
 class KdIndex:
-    """Points stored by the leaves of their own tree."""
-
-    def __init__(self, points: np.ndarray, leaf_size: int = 64):
-        self._tree = KdTree(points, depth=(len(points) // (2 * leaf_size)).bit_length())
-        leaf = self._tree.leaf_of(points)
-        self._rows = np.argsort(leaf, kind="stable")
-        self._points = points[self._rows]
-        self._sizes = np.bincount(leaf, minlength=self._tree.leaves)
-        self._starts = np.cumsum(self._sizes) - self._sizes
-
-    def outwards_from(
-        self, target: np.ndarray, step: int
+    """A tree that holds its points. Many targets descend together, so a leaf is fetched once."""
+
+    def __init__(self, points: np.ndarray, leaf_size: int = 256, rows: np.ndarray | None = None):
+        rows = np.arange(len(points)) if rows is None else rows
+        own = points[rows]
+        self._low, self._high, self._children = own.min(axis=0), own.max(axis=0), []
+        if len(rows) > leaf_size:
+            halves = np.array_split(rows[np.argsort(own[:, own.var(axis=0).argmax()])], 2)
+            self._children = [KdIndex(points, leaf_size, half) for half in halves]
+        else:
+            self._rows, self._points = rows, own
+
+    def first_radius(self, targets: np.ndarray, count: int) -> np.ndarray:
+        """The squared distance within which each target has `count` points of its own leaf."""
+        if not self._children:
+            return np.sort(self._to_points(targets))[:, :count][:, -1]
+        left, right = self._children
+        goes_left, radii = left._to_box(targets) <= right._to_box(targets), np.empty(len(targets))
+        radii[goes_left] = left.first_radius(targets[goes_left], count)
+        radii[~goes_left] = right.first_radius(targets[~goes_left], count)
+        return radii
+
+    def shell(
+        self, targets: np.ndarray, inner: np.ndarray, outer: np.ndarray, asking: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows and squared distances, nearest first, in batches that double in size from `step`.
-
-        Leaves are opened best first, and only as far as the caller asks. A point is given out once
-        no closed leaf can hold a nearer one.
-        """
-        bounds = self._tree.distances_to_leaves(target)
-        closed = np.argsort(bounds)
-        rows, distances, opening = np.empty(0, np.int64), np.empty(0), 4
-        while len(closed):
-            opened, closed, opening = closed[:opening], closed[opening:], 4 * opening
-            leaf, place = expand(self._sizes[opened])
-            stored = self._starts[opened][leaf] + place
-            rows = np.append(rows, self._rows[stored])
-            distances = np.append(distances, squared_lengths(self._points.take(stored, 0) - target))
-            is_due = distances <= (bounds[closed[0]] if len(closed) else np.inf)
-            due = np.flatnonzero(is_due)
-            due = due[np.argsort(distances[due])]
-            while len(due):
-                yield rows[due[:step]], distances[due[:step]]
-                due, step = due[step:], 2 * step
-            rows, distances = rows[~is_due], distances[~is_due]
+        """Leaf by leaf, the (target, row) pairs at a squared distance above `inner`, to `outer`."""
+        asking = asking[self._to_box(targets[asking]) <= outer[asking]]
+        if not self._children:
+            distances = self._to_points(targets[asking])
+            inside = (distances > inner[asking, None]) & (distances <= outer[asking, None])
+            target, row = np.divmod(np.flatnonzero(inside), len(self._rows))
+            yield asking[target], self._rows[row]
+        elif len(asking):
+            for child in self._children:
+                yield from child.shell(targets, inner, outer, asking)
+
+    def _to_box(self, targets: np.ndarray) -> np.ndarray:
+        return squared_lengths(np.clip(targets, self._low, self._high) - targets)
+
+    def _to_points(self, targets: np.ndarray) -> np.ndarray:
+        lifted = np.column_stack([-2 * targets, squared_lengths(targets), np.ones(len(targets))])
+        points = self._points
+        return lifted @ np.column_stack([points, np.ones(len(points)), squared_lengths(points)]).T
+
+
+def on_grid(points: np.ndarray) -> np.ndarray:
+    """Round coordinates so that distances are exact, and no pair falls into two shells or none."""
+    return np.round(points / GRID) * GRID
 
 
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:

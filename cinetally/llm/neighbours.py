@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.llm.arrays import expand
-from cinetally.llm.kd_tree import KdIndex, KdTree, squared_lengths
+from cinetally.llm.kd_tree import KdIndex, KdTree, on_grid, squared_lengths
 from cinetally.llm.rows import settle
 from cinetally.operators.ranking import top_per_group
 from cinetally.operators.vectors import constant_array
@@ -31,8 +31,9 @@ _FOUND = "id long, row long, vec_id long, score double"
 
 _SAMPLE_ROWS_PER_CELL = 16
 _VISITS_AT_ONCE = 20_000
+_PAIRS_IN_CACHE = 250
 
-# Projected points are kept in single precision; this covers their rounding.
+# Covers the rounding of projected points in a squared distance.
 _ROUNDING = 1e-6
 
 
@@ -108,12 +109,12 @@ class _Space:
         """The projected points of indexed vectors."""
         scaled = vectors / self.longest
         filler = np.sqrt(np.maximum(1 - squared_lengths(scaled), 0))
-        return (np.column_stack([scaled, filler]) @ self.axes).astype(np.float32)
+        return on_grid(np.column_stack([scaled, filler]) @ self.axes)
 
     def of_queries(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
         """The projected points of queries."""
         directions = self.matrix(rows["vector"]) / rows["norm"].to_numpy()[:, None]
-        return (directions @ self.axes[:-1]).astype(np.float32)
+        return on_grid(directions @ self.axes[:-1])
 
     def stop_at(self, score: float, query_norm: float) -> float:
         """The chi-square test: the projected squared distance within which better scores lie."""
@@ -185,33 +186,58 @@ class _Index:
         return queries.mapInArrow(route, f"{queries.schema.toDDL()}, cell long, block long")
 
 
+class _Leaders:
+    """The best `k` verified candidates of each query, and the `floor` that another must reach."""
+
+    def __init__(self, floor: np.ndarray, k: int):
+        self.floor, self._k = floor.copy(), k
+        self.query, self.ids, self.scores = np.empty(0, int), np.empty(0, np.int64), np.empty(0)
+        self._last_id = np.full(len(floor), np.iinfo(np.int64).max)
+        self._waiting: list[tuple[np.ndarray, ...]] = []
+
+    def offer(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take note of candidates. They count from the next `update` on."""
+        floor = self.floor[query]
+        better = (scores > floor) | (scores == floor) & (ids <= self._last_id[query])
+        self._waiting.append((query[better], ids[better], scores[better]))
+        if sum(len(part[0]) for part in self._waiting) > 2 * self._k * len(self.floor):
+            self.update()
+
+    def update(self) -> None:
+        """Rank the waiting candidates with the leaders, and raise the floors."""
+        parts, self._waiting = [(self.query, self.ids, self.scores), *self._waiting], []
+        query, ids, scores = map(np.concatenate, zip(*parts))
+        order, rank = np.lexsort((ids, -scores, query)), expand(np.bincount(query))[1]
+        kept, last = order[rank < self._k], order[rank == self._k - 1]
+        self.query, self.ids, self.scores = query[kept], ids[kept], scores[kept]
+        self.floor[query[last]], self._last_id[query[last]] = scores[last], ids[last]
+
+
 def _search_block(block: pa.Table, queries: pa.Table, space: _Space, k: int) -> pa.Table:
+    """Verify ever wider shells of projected neighbours, until each query's stopping test holds."""
     ids, vectors = block["id"].to_numpy(), space.matrix(block["vector"])
-    tree = KdIndex(space.of_vectors(vectors))
-
-    def search(query: np.ndarray, point: np.ndarray, own: int, norm: float, floor: float) -> tuple:
-        found, scores = np.empty(0, np.int64), np.empty(0)
-        for rows, distances in tree.outwards_from(point, step=8 * k):
-            passes = distances <= space.stop_at(floor, norm)
-            rows = rows[passes & (ids[rows] != own)]
-            # Unlike a matrix product, this rounds equal vectors alike wherever they stand.
-            verified = np.einsum("ij,j->i", vectors.take(rows, 0), query)
-            found = np.append(found, ids[rows[verified >= floor]])
-            scores = np.append(scores, verified[verified >= floor])
-            best = np.lexsort((found, -scores))[:k]
-            found, scores = found[best], scores[best]
-            floor = scores[-1] if len(scores) == k else floor
-            if not passes[-1]:
-                break
-        return found, scores
-
-    details = (queries[name].to_numpy() for name in ("id", "norm", "floor"))
-    results = map(search, space.matrix(queries["vector"]), space.of_queries(queries), *details)
-    found, scores = zip(*results)
-    asked = queries.select(["id", "row"]).take(expand(np.array([*map(len, found)]))[0])
-    return asked.append_column("vec_id", [np.concatenate(found)]).append_column(
-        "score", [np.concatenate(scores)]
-    )
+    own_ids, norms, floor = (queries[name].to_numpy() for name in ("id", "norm", "floor"))
+    asked, targets = space.matrix(queries["vector"]), space.of_queries(queries)
+    tree, leaders = KdIndex(space.of_vectors(vectors)), _Leaders(floor, k)
+    reached, radius = np.full(len(queries), -np.inf), tree.first_radius(targets, k + 1) + _ROUNDING
+    while len(searching := np.flatnonzero(reached < (stop := space.stop_at(leaders.floor, norms)))):
+        outer = np.minimum(radius, stop)
+        for query, row in tree.shell(targets, reached, outer, searching):
+            is_other = ids[row] != own_ids[query]
+            query, row = query[is_other], row[is_other]
+            leaders.offer(query, ids[row], _inner_products(asked, query, vectors, row))
+        leaders.update()
+        reached, radius = outer, np.where(np.isfinite(leaders.floor), 2 * radius, np.inf)
+    found = queries.select(["id", "row"]).take(leaders.query)
+    return found.append_column("vec_id", [leaders.ids]).append_column("score", [leaders.scores])
+
+
+def _inner_products(a: np.ndarray, in_a: np.ndarray, b: np.ndarray, in_b: np.ndarray) -> np.ndarray:
+    scores = np.empty(len(in_a))
+    for start in range(0, len(scores), _PAIRS_IN_CACHE):
+        part = slice(start, start + _PAIRS_IN_CACHE)
+        np.einsum("ij,ij->i", a.take(in_a[part], 0), b.take(in_b[part], 0), out=scores[part])
+    return scores
 
 
 def _fit_top(vectors: DataFrame, count: int, space: _Space, settings: SearchSettings) -> KdTree:
@@ -223,7 +249,7 @@ def _fit_top(vectors: DataFrame, count: int, space: _Space, settings: SearchSett
 
     thinned = vectors.where(F.pmod("row", F.lit(max(count // settings.sample_rows, 1))) == 0)
     drawn = thinned.select("row", project("vector")).orderBy("row").take(settings.sample_rows)
-    points = np.frombuffer(b"".join(point for _, point in drawn), np.float32)
+    points = np.frombuffer(b"".join(point for _, point in drawn))
     cells = min(count // settings.block_rows, len(drawn) // _SAMPLE_ROWS_PER_CELL)
     return KdTree(points.reshape(-1, settings.projections), depth=cells.bit_length())
 

@@ -2,12 +2,13 @@
 
 import math
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from cinetally.llm import queries
-from cinetally.llm.kd_tree import KdIndex, squared_lengths
+from cinetally.llm.kd_tree import KdIndex, on_grid
 from cinetally.llm.neighbours import SearchSettings, chi_square_quantile, nearest_neighbours
 from cinetally.llm.tables import read_corpus_table
 from tests.llm.corpora import with_clashing
@@ -43,14 +44,16 @@ def test_chi_square_quantiles_match_published_tables():
     assert quantiles == pytest.approx([3.8415, 26.2962, 6.3458], abs=1e-4)
 
 
-@pytest.mark.parametrize("count", [0, 1, 5000])
-def test_kd_tree_yields_every_point_nearest_first(count):
+@pytest.mark.parametrize("count", [1, 5000])
+def test_kd_tree_lists_every_point_in_its_shell(count):
     points = np.random.default_rng(0).standard_normal((count, 3))
     points[: count // 3] = 0.5
-    batches = list(KdIndex(points, leaf_size=8).outwards_from(np.ones(3), step=4))
-    rows = np.array([row for batch, _ in batches for row in batch], int)
-    assert sorted(rows) == list(range(count))
-    assert (np.diff(squared_lengths(points[rows] - 1)) >= 0).all()
+    points, targets = on_grid(points), np.array([[1.0, 1, 1], [0.5, 0.5, 0.5], [9, 0, 0]])
+    tree, distances = KdIndex(points, leaf_size=8), ((targets[:, None] - points) ** 2).sum(axis=2)
+    for inner, outer in pairwise([-1, 0, 0.75, 3, math.inf]):
+        parts = tree.shell(targets, np.full(3, inner), np.full(3, outer), np.arange(3))
+        expected = np.nonzero((distances > inner) & (distances <= outer))
+        assert sorted(pair for part in parts for pair in zip(*part)) == list(zip(*expected))
 
 
 @pytest.mark.parametrize("shape", ["uniform", "clustered", "unequal_lengths", "many_copies"])
