@@ -25,8 +25,11 @@ class Texts:
         self.starts = self.ends - lengths
         self.raw = b"\n".join([*texts, b"\n" * 8])
         self.data = np.frombuffer(self.raw, np.uint8)
-        # The eight bytes that start at each position, as one number. This is a view, not a copy.
-        self.octets = np.ndarray(len(self.raw) - 7, "<u8", self.raw, strides=(1,))
+        self.octets = self.rolling("<u8")
+
+    def rolling(self, kind: str) -> np.ndarray:
+        """The bytes from each position on, read as one value. This is a view, not a copy."""
+        return np.ndarray(len(self.raw) - np.dtype(kind).itemsize + 1, kind, self.raw, strides=(1,))
 
     def is_space(self) -> np.ndarray:
         """For each byte, whether it is ASCII white space."""

@@ -41,19 +41,24 @@ def parse(texts: Texts, spacing: int) -> Parse:
     return Parse(starts, ends, before, after)
 
 
-def suffix_order(texts: Texts, positions: np.ndarray, spacing: int) -> np.ndarray:
-    """The permutation that sorts the suffixes at `positions`; each ends where its text does."""
+def suffix_order(texts: Texts, positions: np.ndarray, spacing: int, depth: int) -> np.ndarray:
+    """The permutation that sorts the suffixes at `positions` by their first `depth` bytes.
+
+    A suffix ends where its text does.
+    """
     starts, ends, _, after = parse(texts, spacing)
     _, entry, phrase = np.unique(
         _string_ranks(texts, starts, ends), return_index=True, return_inverse=True
     )
 
     # The dictionary is each distinct phrase where it first stands.
-    holder = np.searchsorted(starts, positions, "right") - 1
+    phrase_at = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(texts.data)))
+    holder = phrase_at[positions]
     in_dictionary = starts[entry[phrase[holder]]] + positions - starts[holder]
-    suffixes, suffix = np.unique(in_dictionary, return_inverse=True)
-    suffix_ends = ends[np.searchsorted(starts, suffixes, "right") - 1]
-    rest_of_phrase = _string_ranks(texts, suffixes, suffix_ends)[suffix]
+    suffixes, ranks = np.flatnonzero(np.bincount(in_dictionary)), np.empty_like(phrase_at)
+    suffix_ends = np.minimum(ends[phrase_at[suffixes]], suffixes + depth)
+    ranks[suffixes] = _string_ranks(texts, suffixes, suffix_ends)
+    rest_of_phrase = ranks[in_dictionary]
 
     rest_of_parse = np.where(after > 0, np.roll(_parse_ranks(phrase, after), -1) + 1, 0)[holder]
     return np.argsort(rest_of_phrase << 32 | rest_of_parse)
@@ -66,7 +71,7 @@ def _string_ranks(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndar
         left = np.minimum(ends[tied] - starts[tied] - depth, _DIGIT_BYTES + 1)
         octets = texts.octets[starts[tied] + depth] & LOW_BYTES[np.minimum(left, _DIGIT_BYTES)]
         digits = octets.byteswap() | left.astype(np.uint64)
-        order = np.lexsort((digits, ranks[tied])) if depth else np.argsort(digits)
+        order = _order_within(ranks[tied], digits)
         tied, digits = tied[order], digits[order]
         groups, sizes = equal_runs(ranks[tied], digits)
         ranks[tied] += np.repeat(groups, sizes) - np.repeat(*equal_runs(ranks[tied]))
@@ -75,6 +80,16 @@ def _string_ranks(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return ranks
 
 
+def _order_within(groups: np.ndarray, digits: np.ndarray) -> np.ndarray:
+    """Sort each run of equal `groups` by digit. In repetitive text, most need no sorting at all."""
+    starts, sizes = equal_runs(groups)
+    is_mixed = np.minimum.reduceat(digits, starts) != np.maximum.reduceat(digits, starts)
+    order, mixed = np.arange(len(groups)), np.flatnonzero(np.repeat(is_mixed, sizes))
+    by_digit = mixed[np.argsort(digits[mixed])]
+    order[mixed] = by_digit[np.argsort(groups[by_digit], kind="stable")]
+    return order
+
+
 def _parse_ranks(phrase: np.ndarray, after: np.ndarray) -> np.ndarray:
     """The rank of each suffix of the sequence of phrases, by prefix doubling."""
     ranks, covered = phrase, 1

@@ -13,7 +13,7 @@ and their number grows with the corpus.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Protocol
@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cinetally.llm.arrays import SLICE_BYTES, Texts, equal_runs, expand, slices
-from cinetally.llm.rows import DOCUMENT_KEY, keyed, settle
-from cinetally.llm.shared_keys import TAG_ROWS, KeyExchange
+from cinetally.llm.rows import DOCUMENT_KEY, keyed, settle, utf8
+from cinetally.llm.shared_keys import TAG_ROWS, KeyExchange, KeyTest
 from cinetally.operators.joins import lookup_join
 from cinetally.session import shuffle_partitions
 
@@ -33,8 +33,6 @@ _RUNS = "doc long, version long, start long, windows long"
 _EXCERPTS = f"{_RUNS}, lead long, route long, text binary"
 _PLACE = [*DOCUMENT_KEY, "start"]
 
-KeyTest = Callable[[np.ndarray], np.ndarray]
-
 
 class Excerpts(NamedTuple):
     """Runs of consecutive windows that share a route."""
@@ -78,10 +76,11 @@ def with_repeated_spans(docs: DataFrame, method: Method, sizes: TaskSizes) -> Da
     """`keyed(docs)` with `spans`: the maximal runs (start, end) of units that repeats cover."""
     documents = keyed(docs.select("doc_id", "text")).drop("row")
     excerpts = settle(_cut_excerpts(documents, method, sizes))
-    firsts = settle(_first_occurrences(excerpts, method, sizes))
+    firsts = _first_occurrences(excerpts, method, sizes)
     spans = settle(_covered_spans(excerpts, firsts, method.window))
     none = F.array().cast(spans.schema["spans"].dataType)
-    return keyed(docs).join(spans, DOCUMENT_KEY, "left").withColumn("spans", F.nvl("spans", none))
+    marked = keyed(docs).drop("text").join(spans, DOCUMENT_KEY, "left")
+    return marked.withColumns({"text": utf8("row.text"), "spans": F.coalesce("spans", none)})
 
 
 def _cut_excerpts(documents: DataFrame, method: Method, sizes: TaskSizes) -> DataFrame:
@@ -93,9 +92,9 @@ def _cut_excerpts(documents: DataFrame, method: Method, sizes: TaskSizes) -> Dat
         return pa.concat_tables([offer(indexed, indexed=True), offer(probes, indexed=False)])
 
     def cut(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        parts = []
+        parts, is_shared = [], exchange.key_test(answers)
         for rows, texts in _texts_of(chunk):
-            found = method.excerpts(texts, partial(exchange.is_shared, answers))
+            found = method.excerpts(texts, is_shared)
             columns = {name: rows[name].take(found.document) for name in DOCUMENT_KEY}
             columns |= {"start": found.start, "windows": found.windows, "lead": found.lead}
             columns |= {"route": found.route.view(np.int64), "text": pa.array(found.text, "binary")}
@@ -104,15 +103,15 @@ def _cut_excerpts(documents: DataFrame, method: Method, sizes: TaskSizes) -> Dat
 
     # Both passes read the same shuffle of the documents.
     offers = _chunks(documents, exchange.buckets).applyInArrow(offer_keys, TAG_ROWS)
-    answers = exchange.answer(offers).groupBy("chunk")
+    answers = _dealt(exchange.answer(offers), "chunk", exchange.buckets).groupBy("chunk")
     return _chunks(documents, exchange.buckets).cogroup(answers).applyInArrow(cut, _EXCERPTS)
 
 
 def _chunks(documents: DataFrame, count: int) -> GroupedData:
     copy = F.row_number().over(Window.partitionBy("chunk", *DOCUMENT_KEY).orderBy("version"))
+    chunk = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(count)).cast("int")
     return (
-        documents.withColumn("chunk", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(count)))
-        .repartition(min(count, shuffle_partitions(documents.sparkSession)), "chunk")
+        _dealt(documents.withColumn("chunk", chunk), "chunk", count)
         .withColumn("copy", copy)
         .where(F.col("copy") == 1)
         .drop("copy")
@@ -136,13 +135,11 @@ def _first_occurrences(excerpts: DataFrame, method: Method, sizes: TaskSizes) ->
     load = distinct.groupBy("route").agg(F.sum(F.length("text")).alias("bytes"))
     crowded = settle(load.where(F.col("bytes") > sizes.route).select("route"))
     shards = _parts(distinct, sizes.shard)
-    compared = (
-        lookup_join(distinct, crowded, ["route"], "left_anti")
-        .withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
-        .repartition(min(shards, shuffle_partitions(excerpts.sparkSession)), "shard")
-        .groupBy("shard")
-        .applyInArrow(compare, _RUNS)
-    )
+    shard = F.pmod(F.xxhash64("route"), F.lit(shards)).cast("int")
+    ordinary = lookup_join(distinct, crowded, ["route"], "left_anti").withColumn("shard", shard)
+    compared = _dealt(ordinary, "shard", shards).groupBy("shard").applyInArrow(compare, _RUNS)
+    if crowded.isEmpty():
+        return settle(compared)
 
     # A common passage in ever new surroundings makes a route too large for one shard. Such a route
     # is split all the way down to single windows, where the fold is all that is left to do.
@@ -152,7 +149,8 @@ def _first_occurrences(excerpts: DataFrame, method: Method, sizes: TaskSizes) ->
         .select(*_PLACE, F.posexplode(method.window_texts(F.col("text"), offsets)))
         .withColumn("start", F.col("start") + F.col("pos"))
     )
-    return compared.unionByName(_earliest(split, "col").select(*_PLACE, F.lit(1).alias("windows")))
+    singles = _earliest(split, "col").select(*_PLACE, F.lit(1).alias("windows"))
+    return settle(compared).unionByName(settle(singles))
 
 
 def _earliest(rows: DataFrame, *content: str) -> DataFrame:
@@ -195,6 +193,11 @@ def _parts(rows: DataFrame, most_bytes: int) -> int:
     return max(math.ceil(total / most_bytes), busy)
 
 
+def _dealt(rows: DataFrame, part: str, parts: int) -> DataFrame:
+    """Deal numbered parts to the tasks in turn. Hashing would give some tasks far more."""
+    return rows.repartitionById(min(parts, shuffle_partitions(rows.sparkSession)), part)
+
+
 def _texts_of(chunk: pa.Table) -> Iterator[tuple[pa.Table, Texts]]:
     for rows in slices(chunk["text"]):
         yield chunk[rows], Texts(chunk["text"][rows].to_pylist())

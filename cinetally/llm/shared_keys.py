@@ -5,17 +5,20 @@ down to a bucket and a 32-bit tag, and a chunk sends each bucket one row of pack
 positions. Two keys with one tag count as shared, which costs a later check but never a match.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cinetally.llm.arrays import equal_runs
 
-TAG_ROWS = "chunk long, bucket long, indexed boolean, tags binary"
+TAG_ROWS = "chunk int, bucket long, indexed boolean, tags binary"
+
+KeyTest = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ class KeyExchange:
         starts, sizes = equal_runs(keys >> 32)
         return pa.table(
             {
-                "chunk": np.full(len(starts), chunk),
+                "chunk": np.full(len(starts), chunk, np.int32),
                 "bucket": (keys[starts] >> 32).astype(np.int64),
                 "indexed": np.full(len(starts), indexed),
                 "tags": _pack(keys.astype(np.uint32), sizes),
@@ -43,11 +46,12 @@ class KeyExchange:
         """The offered rows, cut down to the tags that are shared."""
         return offers.groupBy("bucket").applyInArrow(_answer_bucket, TAG_ROWS)
 
-    def is_shared(self, answers: pa.Table, hashes: np.ndarray) -> np.ndarray:
-        """Look up some of a chunk's hashes in the answers to that chunk."""
+    def key_test(self, answers: pa.Table) -> KeyTest:
+        """From the answers to a chunk, a function that tells which of its hashes are shared."""
         tags, sizes = _unpack(answers["tags"])
         buckets = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), sizes)
-        return _is_in(self._keys(hashes), buckets << 32 | tags)
+        shared = pd.Index(pd.unique(buckets << 32 | tags))
+        return lambda hashes: shared.get_indexer(self._keys(hashes)) >= 0
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> 32) * self.buckets >> 32 << 32 | hashes & 0xFFFFFFFF
@@ -64,7 +68,7 @@ def _answer_bucket(offers: pa.Table) -> pa.Table:
 
 
 def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
+    return pd.Index(values).isin(wanted)
 
 
 def _pack(tags: np.ndarray, sizes: np.ndarray) -> pa.Array:

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.functions.evaluation import pinned
 from cinetally.llm.arrays import (
     ODD_MULTIPLIER,
     Texts,
@@ -24,8 +25,9 @@ from cinetally.llm.arrays import (
     sliding_minimum,
     true_runs,
 )
-from cinetally.llm.repeats import Excerpts, KeyTest, TaskSizes, with_repeated_spans
+from cinetally.llm.repeats import Excerpts, TaskSizes, with_repeated_spans
 from cinetally.llm.rows import with_results
+from cinetally.llm.shared_keys import KeyTest
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -59,7 +61,7 @@ def remove_repeated_passages(
 
     marked = with_repeated_spans(docs, BlockAnchors(window), sizes)
     return with_results(
-        marked.withColumn("kept", cut("text", "spans")),
+        marked.select("row", "spans", pinned(kept=cut("text", "spans"))),
         n_words=F.col("kept.n_words"),
         n_removed=F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start),
         removed_spans=F.col("spans"),

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from cinetally.llm.arrays import Texts, equal_runs, expand, scramble, sliding_minimum
 from cinetally.llm.prefix_free import TRIGGER_BYTES, parse, suffix_order
-from cinetally.llm.repeats import Excerpts, KeyTest, TaskSizes, with_repeated_spans
+from cinetally.llm.repeats import Excerpts, TaskSizes, with_repeated_spans
 from cinetally.llm.rows import with_results
+from cinetally.llm.shared_keys import KeyTest
 
 # A string goes to the shard of its least-hashing piece of this length. Shorter pieces would be
 # common phrases of the language, and crowd their shards.
@@ -105,12 +106,13 @@ class ParsedSuffixes:
         texts = Texts(shard["text"].to_pylist())
         excerpt, offset = expand(shard["windows"].to_numpy())
         positions = texts.starts[excerpt] + offset
-        order = suffix_order(texts, positions, self.spacing)
+        order = suffix_order(texts, positions, self.spacing, self.window)
 
         suffixes, alike = positions[order], np.arange(1, len(order))
-        for step in (self.window - 8, *range(0, self.window - 8, 8)):
-            here, above = suffixes[alike] + step, suffixes[alike - 1] + step
-            alike = alike[texts.octets[here] == texts.octets[above]]
+        strings = texts.rolling(f"S{self.window}")
+        # Most neighbours differ in their last bytes, which are far quicker to compare.
+        for part in (texts.octets[self.window - 8 :], strings):
+            alike = alike[part[suffixes[alike]] == part[suffixes[alike - 1]]]
         is_first = np.zeros(len(order), bool)
         is_first[np.minimum.reduceat(order, np.delete(np.arange(len(order)), alike))] = True
         return is_first

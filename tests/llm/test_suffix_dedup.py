@@ -33,7 +33,7 @@ def expected_rows(rows, length):
 def test_dictionary_and_parse_give_the_order_of_all_suffixes(strings, spacing):
     texts = Texts(strings)
     string, offset = expand(texts.ends - texts.starts)
-    order = suffix_order(texts, texts.starts[string] + offset, spacing)
+    order = suffix_order(texts, texts.starts[string] + offset, spacing, depth=len(texts.raw))
     suffixes = [strings[string[n]][offset[n] :] for n in order]
     assert suffixes == sorted(suffixes)
     assert np.array_equal(np.sort(order), np.arange(len(offset)))
