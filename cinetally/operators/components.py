@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from cinetally.operators.joins import lookup_join
 from cinetally.workspace import materialize
 
+# Most passes have few edges left, and would spend their time starting tasks and writing tiny files.
+_EDGES_PER_TASK = 20_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every end of the edges (a, b); `component` is one of its nodes.
@@ -13,26 +16,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into the neighbour, or itself, that hashes lowest. A constant
     share of the nodes disappears, so even a long chain takes a logarithmic number of passes.
     """
-    passes = [materialize(edges)]
-    while not passes[-1].isEmpty():
-        passes.append(materialize(_contract(passes[-1], seed=len(passes) - 1)))
+    edges, passes = materialize(edges), []
+    while not passes or not edges.isEmpty():
+        tasks = 1 + edges.count() // _EDGES_PER_TASK
+        passes.append(materialize(_lowest_neighbours(edges, seed=len(passes)).coalesce(tasks)))
+        edges = materialize(_contract(edges, passes[-1]).coalesce(tasks))
 
     # Going back through the passes tells each earlier node where the one it merged into ended up.
-    components = None
-    for seed in reversed(range(max(len(passes) - 1, 1))):
-        merges = _lowest_neighbours(passes[seed], seed)
-        if components is not None:
-            later = components.toDF("component", "final")
-            merges = lookup_join(merges, later, ["component"], "left").select(
-                "node", F.coalesce("final", "component").alias("component")
-            )
-        components = materialize(merges)
+    components = passes.pop()
+    for merges in reversed(passes):
+        onward = lookup_join(merges, components.toDF("component", "final"), ["component"], "left")
+        final = F.coalesce("final", "component").alias("component")
+        components = materialize(onward.select("node", final))
     return components
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The edges that are left between different nodes after one pass of merges."""
-    merges, relabelled = _lowest_neighbours(edges, seed), edges
+    relabelled = edges
     for end in ("a", "b"):
         relabelled = lookup_join(relabelled, merges.toDF(end, f"new_{end}"), [end], probe=edges)
     return (
