@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.functions.evaluation import pinned
 from cinetally.llm.arrays import Texts, slices, sums
 from cinetally.llm.rows import utf8, with_results
 from cinetally.llm.training import Sample, SampleBound, draw_sample, minimize
@@ -130,7 +131,7 @@ def score_quality(
     wanted = model.grades[-1] if min_grade is None else min_grade
     tail = next((p for grade, p in zip(model.grades, reaches) if grade >= wanted), F.lit(0.0))
     return with_results(
-        docs.select(F.struct("*").alias("row"), merit(utf8("text")).alias("merit")),
+        docs.select(F.struct("*").alias("row"), pinned(merit=merit(utf8("text")))),
         expected_grade=sum(rise * p for rise, p in zip(rises, reaches)),
         tail_probability=tail,
         selected=tail >= min_probability,

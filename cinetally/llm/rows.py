@@ -37,8 +37,17 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def nested(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, input), with all columns in `input`, where no result can replace one."""
-    return docs.select("doc_id", "text", F.struct("*").alias("input"))
+    """(doc_id, text, others), with all other columns where no operator's result can replace one."""
+    others = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "text", others.alias("others"))
+
+
+def unnested(rows: DataFrame, **changed: Column) -> DataFrame:
+    """The columns that `nested` was given, with new values for the `changed` ones."""
+    row = F.col("others")
+    for name, value in {"text": F.col("text"), **changed}.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def with_results(packed: DataFrame, **results: Column) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from cinetally.functions.evaluation import pinned
 from cinetally.llm.arrays import Texts, equal_runs, slices, sums
 from cinetally.llm.rows import utf8, with_results
 from cinetally.llm.training import Sample, SampleBound, draw_sample, minimize
@@ -133,7 +134,7 @@ def score_toxicity(
             verdicts += local.judge(texts[rows].to_pylist(), sentence_threshold)
         return pa.array(verdicts, verdict_type)
 
-    judged = docs.select(F.struct("*").alias("row"), judge(utf8("text")).alias("verdict"))
+    judged = docs.select(F.struct("*").alias("row"), pinned(verdict=judge(utf8("text"))))
     return with_results(
         judged,
         score=F.col("verdict.score"),

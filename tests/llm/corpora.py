@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.data import frame
 
 # Names that operators use for their own columns, and one that needs quoting.
-CLASHING = "doc version row key spans kept score shard order count tokens input copy a.b".split()
+CLASHING = "doc version row key spans kept score shard order count tokens others copy a.b".split()
 
 _SYLLABLES = "ka lo mi ne su ta vé ro pi dü an el or is um ba".split()
 
