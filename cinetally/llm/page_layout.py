@@ -52,19 +52,27 @@ class Element:
     """A layout element. `path` is equal for the elements in one place on a site's pages.
 
     `names` are the words of its class, id and role; `blocks` and `linked`, the number of characters
-    in links, cover only the text that lies in no inner layout element.
+    in links, cover only the text that lies in no inner layout element. `article` is the tag of the
+    nearest `article` or `main` element around it, if any.
     """
 
     path: int
     tag: str
     names: tuple[str, ...] = ()
     parent: "Element | None" = None
-    in_article: bool = False
+    article: str = ""
     has_title: bool = False
     linked: int = 0
     blocks: list[str] = field(default_factory=list)
     child_labels: dict[str, int] = field(default_factory=dict)
 
+    def lineage(self) -> Iterator["Element"]:
+        """The element and all those around it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 class Page:
     """`elements` holds parents before children; `blocks` pairs each text with its element."""
@@ -103,7 +111,7 @@ class Page:
         hidden = hidden or tag in _UNREAD
         is_layout = (
             tag in _LAYOUT
-            or tag in _LAYOUT_OUTSIDE_ARTICLES and not self._current.in_article
+            or tag in _LAYOUT_OUTSIDE_ARTICLES and not self._current.article
             or tag in _BREAKING and not self._set_apart.isdisjoint(names)
         )
         if tag in _BREAKING or hidden or self._hidden:
@@ -134,8 +142,8 @@ class Page:
         parent, label = self._current, ".".join([tag, *names[:2]])
         parent.child_labels[label] = ordinal = parent.child_labels.get(label, 0) + 1
         path = text_hash(f"{label} {ordinal}", parent.path)
-        in_article = parent.in_article or tag in ("article", "main")
-        self._current = Element(path, tag, names, parent, in_article)
+        article = tag if tag in ("article", "main") else parent.article
+        self._current = Element(path, tag, names, parent, article)
         self.elements.append(self._current)
 
     def _end_block(self) -> None:

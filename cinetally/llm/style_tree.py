@@ -8,9 +8,9 @@ The tree is a table with one row per node, built by aggregation, so a host may b
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,14 +27,18 @@ BROADCAST_NODES = 200_000
 # With each further style, an element's own variety counts for more, and its children's for less.
 _ATTENUATION = 0.9
 
+# Declared articles are taken for teasers only if other text is worth this many times more.
+_DECLARED_ADVANTAGE = 5
+
 # Adverts and comments differ from page to page, and a host with one page repeats nothing, so
 # entropy cannot tell them from an article. These tags, and these words in a class, id or role, do.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies discussion disqus footer header masthead"
-    " menu modal nav navbar navigation newsletter notice pagination popup promo related replies"
-    " reply share sharing sidebar social sponsor sponsored subscribe widget".split()
+_COMMENT_NAMES = frozenset("comment comments discussion replies reply".split())
+_FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
+    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs complementary"
+    " consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation"
+    " newsletter notice pagination popup promo related share sharing sidebar social sponsor"
+    " sponsored subscribe widget".split()
 )
 
 _HOST = re.compile(r"\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)")
@@ -92,15 +96,17 @@ def extract_main_text(
     """(page_id, url, text, n_chars) for every row of (page_id, url, html).
 
     Branches whose importance, from 0 to 1, is below `threshold` are removed. Link text has none,
-    and with `trust_markup` neither has what calls itself a menu, advert, comment and so on. The
-    blocks that remain are joined by line feeds, with references decoded and white space collapsed.
+    and with `trust_markup` neither has what calls itself a menu, advert, comment and so on, or
+    stands outside the page's declared articles. The blocks that remain are joined by line feeds,
+    with references decoded and white space collapsed.
 
     Pages are read whole, and null or textless HTML gives an empty text. Pages without a host in
     their url are judged alone. Ids may be null or repeated: every row gets its own result, and
     copies of a page do not make its article a template. Other columns are dropped.
     """
     tree = settle(site_style_tree(pages).drop("site", "pages"))
-    sources, pruner = _sources(pages), _Pruner(threshold, trust_markup)
+    sources = _sources(pages)
+    prune = partial(_Pruning, threshold=threshold, trust_markup=trust_markup)
     if tree.count() <= broadcast_nodes:
         nodes, sources = _by_path(tree.collect()), sources.withColumn("nodes", F.lit(None))
     else:
@@ -110,7 +116,7 @@ def extract_main_text(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "html"):
             texts = [
-                pruner.main_text(page, _by_path(map(dict.values, own)) if own else shared.value)
+                prune(page, _by_path(map(dict.values, own)) if own else shared.value).main_text()
                 for page, own in zip(_parsed(batch), batch["nodes"].to_pylist())
             ]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, "string"))
@@ -120,67 +126,80 @@ def extract_main_text(
     return extracted.select("page_id", url, "text", F.length("text").cast("long").alias("n_chars"))
 
 
-@dataclass(frozen=True)
-class _Pruner:
-    threshold: float
-    trust_markup: bool
+class _Pruning:
+    """One page laid over its site's tree."""
+
+    def __init__(self, page: Page, nodes: Nodes, threshold: float, trust_markup: bool):
+        self._page, self._threshold, self._trust_markup = page, threshold, trust_markup
+        self._nodes = {element: nodes.get(element.path, _SEEN_ONCE) for element in page.elements}
+        furniture = _furniture(page) if trust_markup else set()
+        self._length = {e: 0 if e in furniture else sum(map(len, e.blocks)) for e in page.elements}
 
-    def main_text(self, page: Page, nodes: Nodes) -> str:
+    def main_text(self) -> str:
         """The blocks outside the page's unimportant branches."""
-        furniture = _furniture(page) if self.trust_markup else set()
-        prose, worth, size, importance = {}, {}, Counter(), {}
-        below = Counter()
-        for element in reversed(page.elements):
-            styles, presentation, content = nodes.get(element.path, _SEEN_ONCE)
-            length = 0 if element in furniture else sum(map(len, element.blocks))
-            prose[element] = max(length - element.linked, 0)
-            worth[element] = prose[element] * content
-            size[element] += length
-            inner = (worth[element] + below[element]) / max(size[element], 1)
+        important = [e for e, n in self._length.items() if self._worth(e) > self._threshold * n]
+        declared = [e for e in self._length if self._trust_markup and e.article and self._prose(e)]
+        claims = {e: self._worth(e) for e in important}
+        claims |= {e: _DECLARED_ADVANTAGE * self._worth(e) for e in declared}
+        if not claims:
+            return ""
+        best = max(claims, key=lambda e: (claims[e], self._prose(e)))
+        if best in declared:
+            important = [e for e in important if e.article == best.article or e.has_title]
+
+        # However much template stands around it, the way to the page's best text stays open.
+        kept, importance = set(best.lineage()), self._branch_importance()
+        for element in self._page.elements:
+            if element.parent in kept and importance[element] > self._threshold:
+                kept.add(element)
+        speaking = kept.intersection([best, *important])
+        return "\n".join(text for element, text in self._page.blocks if element in speaking)
+
+    def _prose(self, element: Element) -> int:
+        return max(self._length[element] - element.linked, 0)
+
+    def _worth(self, element: Element) -> float:
+        _, _, content = self._nodes[element]
+        return self._prose(element) * content
+
+    def _branch_importance(self) -> dict[Element, float]:
+        """Each element's presentation blended with all that lies below it, weighted by length."""
+        size, below, importance = Counter(self._length), Counter(), {}
+        for element in reversed(self._page.elements):
+            styles, presentation, _ = self._nodes[element]
+            inner = (self._worth(element) + below[element]) / max(size[element], 1)
             share = _ATTENUATION**styles if element.child_labels else 1
             importance[element] = (1 - share) * presentation + share * inner
             size[element.parent] += size[element]
             below[element.parent] += importance[element] * size[element]
-
-        # However much template stands around it, the way to the page's best text stays open.
-        def counts(element: Element) -> bool:
-            return worth[element] > self.threshold * sum(map(len, element.blocks))
-
-        declared = (e for e in page.elements if self.trust_markup and e.in_article and prose[e])
-        best = max(filter(counts, page.elements), key=worth.get, default=None)
-        best = best or max(declared, key=prose.get, default=None)
-        kept, element = {None}, best
-        while element:
-            kept.add(element)
-            element = element.parent
-        for element in page.elements:
-            if element.parent in kept and importance[element] > self.threshold:
-                kept.add(element)
-        speaking = {e for e in page.elements if e is best or e in kept and counts(e)}
-        return "\n".join(text for element, text in page.blocks if element in speaking)
+        return importance
 
 
 def _furniture(page: Page) -> set[Element]:
     """The elements that markup declares to be no part of the article, and all within them.
 
-    An article's own header is part of it. Nor can a wrapper of the whole page be furniture, even
-    if it is a form or its class says that the page has a sidebar.
+    An article's own header is part of it. Nor can a wrapper of the article be furniture, even if it
+    is a form or its class says that the page has a sidebar.
     """
-    size, titled, wrappers = Counter(), set(), set()
+    size, holds = Counter(), defaultdict(set)
     for element in reversed(page.elements):
         size[element] += sum(map(len, element.blocks))
+        holds[element] |= {element.tag, "h1"} if element.has_title else {element.tag}
         size[element.parent] += size[element]
-        if element.has_title or element in titled:
-            titled.add(element.parent)
-        if element.tag == "main" or element in wrappers:
-            wrappers.update([element, element.parent])
+        holds[element.parent] |= holds[element]
+
+    def is_marked(element: Element) -> bool:
+        marks = _FURNITURE_NAMES.intersection(element.names) | _FURNITURE_TAGS & {element.tag}
+        if not marks or marks == {"header"} and element.article or "main" in holds[element]:
+            return False
+        if element.tag == "article" and "h1" in holds[element]:
+            return False
+        signs = {"h1"} if marks & _COMMENT_NAMES else {"h1", "article"}
+        return not (signs & holds[element] and 2 * size[element] > size[None])
+
     found = set()
     for element in page.elements:
-        marks = _FURNITURE_NAMES.intersection(element.names) | _FURNITURE_TAGS & {element.tag}
-        if element.in_article:
-            marks -= {"header"}
-        holds_page = (element in titled or element.has_title) and 2 * size[element] > size[None]
-        if element.parent in found or marks and not holds_page and element not in wrappers:
+        if element.parent in found or is_marked(element):
             found.add(element)
     return found
 

@@ -26,7 +26,7 @@ SEMANTIC = """<title>{a}</title><body class="has-sidebar"><form><div class="page
 <main><article>{article}<div class="ad-slot">{a}</div><p class="share">{b}</p>
 <script>document.write("<p>{a}</p>")</script><footer>{b}</footer></article>
 <section id="comments"><article><p>{a} {b} {a} {b}</p></article><form>{a}</form></section></main>
-<aside>{b}</aside><div hidden>{a}</div></div></form>"""
+<aside>{b}</aside><div class="k7">{a}</div><div hidden>{a}</div></div></form>"""
 
 
 def pages(spark, rows):
@@ -99,7 +99,8 @@ def test_odd_rows(spark, broadcast_nodes):
         (3, "http://copies.test/2", "<nav>Menu</nav><div>Copied</div>", "Copied"),
         (4, "http://ads.test/", "<div class=ad>One</div><article>Same</article>", "Same"),
         (5, "http://ads.test/", "<div class=ad>Two</div><article>Same</article>", "Same"),
-        (6, "://", f"<p>{long}</p>", long),
+        (7, "a", "<div class=with-sidebar><article>Wrapped</article></div>", "Wrapped"),
+        (6, "://", f"<p>{long}</p><article><a href=/>Next story</a> …</article>", long),
     ]
     rows = pages(spark, [case[:3] for case in cases])
     result = extract_main_text(rows, broadcast_nodes=broadcast_nodes)
