@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinetally.functions.evaluation import pinned
 from cinetally.llm.arrays import Texts, slices, sums
 from cinetally.llm.rows import utf8, with_results
-from cinetally.llm.training import Sample, SampleBound, draw_sample, minimize
+from cinetally.llm.training import Sample, SampleBound, draw_sample, fit_on_sample, minimize
 from cinetally.llm.word_features import SLOTS, WordFeatures
 
 _PREFIX_BYTES, _SUFFIX_BYTES = (1, 2), (1, 2, 3)
@@ -103,7 +103,7 @@ def train_quality(
     Grades are integers on any scale, higher for better. See `draw_sample` for null and repeated
     rows.
     """
-    return QualityModel.fit(draw_sample(docs, ratings, F.col(grade), bound))
+    return fit_on_sample(QualityModel, draw_sample(docs, ratings, F.col(grade), bound))
 
 
 def score_quality(

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from cinetally.functions.evaluation import pinned
 from cinetally.llm.arrays import Texts, equal_runs, slices, sums
 from cinetally.llm.rows import utf8, with_results
-from cinetally.llm.training import Sample, SampleBound, draw_sample, minimize
+from cinetally.llm.training import Sample, SampleBound, draw_sample, fit_on_sample, minimize
 from cinetally.llm.word_features import SLOTS, WordFeatures
 
 _STEM_BYTES = (4, 5, 6, 7, 8, 10)
@@ -112,7 +112,8 @@ def train_toxicity(
 
     Any label but 0 means toxic. See `draw_sample` for null and repeated rows.
     """
-    return ToxicityModel.fit(draw_sample(docs, labels, F.col(label).cast("double") != 0, bound))
+    is_toxic = F.col(label).cast("double") != 0
+    return fit_on_sample(ToxicityModel, draw_sample(docs, labels, is_toxic, bound))
 
 
 def score_toxicity(

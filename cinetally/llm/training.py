@@ -1,18 +1,25 @@
 """Fitting small linear models on a bounded sample of labelled documents."""
 
-from collections import Counter
-from collections.abc import Callable
+import pickle
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
+from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.functions.draws import DEFAULT_SEED, signed_noise
 from cinetally.llm.rows import DOCUMENT_KEY, keyed
-from cinetally.operators.ranking import top_per_group
+from cinetally.operators.joins import lookup_join
 from cinetally.sources.literals import small_frame
 from cinetally.workspace import materialize
 
+Model = TypeVar("Model")
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -36,8 +43,8 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def draw_sample(docs: DataFrame, labels: DataFrame, label: Column, bound: SampleBound) -> Sample:
-    """Draw labelled documents by a hash of their text, from each label in turn, up to `bound`.
+def draw_sample(docs: DataFrame, labels: DataFrame, label: Column, bound: SampleBound) -> DataFrame:
+    """(text, label, weight) for documents drawn by hash, from each label in turn, up to `bound`.
 
     Rows with a null id or label are ignored. A text counts once, with the greatest label of its
     copies. One that does not fit into the bytes that are left is passed over, never cut.
@@ -50,22 +57,41 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: Column, bound: Sample
         .groupBy("version", "size")
         .agg(F.max("label").alias("label"))
     )
-    in_turn = top_per_group(labelled, ["label"], ["version"], bound.documents)
-    chosen, room = {}, bound.text_bytes
-    for row in in_turn.orderBy("rank", "label").limit(bound.documents).collect():
+    # Scaled by the size of its label, a document's lot is about its place in that label's queue.
+    queued = lookup_join(labelled, materialize(labelled.groupBy("label").count()), ["label"])
+    place = F.abs(signed_noise(DEFAULT_SEED, "version")) * F.col("count")
+    front = materialize(queued.orderBy(place, "version").limit(bound.documents))
+    turns, chosen, room = defaultdict(count), [], bound.text_bytes
+    for row in sorted(front.orderBy(place).collect(), key=lambda row: next(turns[row.label])):
         if row.size <= room:
-            chosen[row.version] = row.label
+            chosen.append(row)
             room -= row.size
 
-    wanted = small_frame(docs.sparkSession, "version long", version=chosen)
-    texts = documents.join(F.broadcast(wanted), "version").select("version", "text").distinct()
-    rows = sorted(texts.collect())
-    drawn = [chosen[row.version] for row in rows]
-    in_sample = Counter(drawn)
-    counts = labelled.where(F.col("label").isin(list(in_sample))).groupBy("label").count()
-    in_corpus = dict(counts.collect())
-    weights = np.array([in_corpus[value] / in_sample[value] for value in drawn])
-    return Sample([bytes(row.text) for row in rows], np.array(drawn, int), weights / weights.sum())
+    drawn = Counter(row.label for row in chosen)
+    wanted = small_frame(
+        docs.sparkSession,
+        "version long, label long, weight double",
+        version=[row.version for row in chosen],
+        label=[row.label for row in chosen],
+        weight=[row["count"] / drawn[row.label] for row in chosen],
+    )
+    texts = documents.join(F.broadcast(wanted), "version").select("text", "label", "weight")
+    return materialize(texts.distinct())
+
+
+def fit_on_sample(model: type[Model], sample: DataFrame) -> Model:
+    """Run a model class's `fit` on an executor, which has more memory to spare for it."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels, weights = pa.Table.from_batches(batches).sort_by("text").columns
+        shares = weights.to_numpy() / weights.to_numpy().sum()
+        fitted = model.fit(Sample(texts.to_pylist(), labels.to_numpy(), shares))
+        yield pa.record_batch({"fields": [pickle.dumps(vars(fitted))]})
+
+    if sample.isEmpty():
+        return model.fit(Sample([], np.empty(0, int), np.empty(0)))
+    (result,) = sample.coalesce(1).mapInArrow(fit, "fields binary").collect()
+    return model(**pickle.loads(result.fields))
 
 
 def minimize(

@@ -120,9 +120,10 @@ def test_a_sample_keeps_its_bound_and_the_shares_of_the_labels(spark):
     docs = documents(spark, [(0, "x" * 500), *((n, f"text {n:05}") for n in range(1, 1001))])
     marks = labels(spark, "mark", [(n, int(n > 900)) for n in range(1001)])
     sample = draw_sample(docs, marks, F.col("mark"), SampleBound(documents=2000, text_bytes=400))
-    assert len(sample.texts) == 40 and 19 <= sample.labels.sum() <= 21
-    assert sample.weights @ sample.labels == pytest.approx(100 / 1001)
-    assert len(draw_sample(docs, marks, F.col("mark"), SampleBound(documents=6)).texts) == 6
+    rows = sample.toPandas()
+    assert len(rows) == 40 and 19 <= rows.label.sum() <= 21
+    assert rows.weight @ rows.label / rows.weight.sum() == pytest.approx(100 / 1001)
+    assert draw_sample(docs, marks, F.col("mark"), SampleBound(documents=6)).count() == 6
 
 
 @pytest.mark.parametrize(
