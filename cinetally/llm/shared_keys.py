@@ -54,7 +54,8 @@ class KeyExchange:
         return lambda hashes: shared.get_indexer(self._keys(hashes)) >= 0
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> 32) * self.buckets >> 32 << 32 | hashes & 0xFFFFFFFF
+        bucket = ((hashes >> 32) * self.buckets) >> 32
+        return (bucket << 32) | (hashes & 0xFFFFFFFF)
 
 
 def _answer_bucket(offers: pa.Table) -> pa.Table:
