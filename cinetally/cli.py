@@ -12,6 +12,7 @@ from cinetally.plans import loads, reports, samples
 from cinetally.session import build_session
 from cinetally.sinks.tables import write_table
 from cinetally.sources.tables import table_path
+from cinetally.upkeep.intake import TableVersions
 from cinetally.workspace import output_folder
 
 QUERY_PACKAGES = (
@@ -76,6 +77,11 @@ def _parser() -> argparse.ArgumentParser:
     resume.add_argument("out_dir", help="output folder of the stopped run")
     resume.add_argument("--in-dir", help="export folder, needed if the first stage is unfinished")
 
+    intake = command("intake", _intake)
+    intake.add_argument("in_dir", help="folder with the export's six CSV files")
+    intake.add_argument("data_dir", help="folder with the tables from before the first intake")
+    intake.add_argument("versions_dir", help="folder in which the new versions are published")
+
     command("list", _list)
     run = command("run", _run)
     run.add_argument("query", help="a name from the list command")
@@ -101,6 +107,13 @@ def _load(options: argparse.Namespace) -> None:
     loads.load_export(build_session(), options.in_dir, options.out_dir, options.strict)
 
 
+def _intake(options: argparse.Namespace) -> None:
+    """Merge an export into the latest version of the tables, and name the new version's folder."""
+    versions = TableVersions(build_session(), options.versions_dir, options.data_dir)
+    versions.apply_export(options.in_dir)
+    print(versions.published()[-1])
+
+
 def _sample(options: argparse.Namespace) -> None:
     """Cut a small, consistent copy of an export."""
     design = samples.SampleDesign(options.movies, options.tags, options.scores, options.seed)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cinetally import files
 from cinetally.plans.ratings import genre_ratings, with_genres
 from cinetally.plans.tags import tag_relevance
+from cinetally.session import run_together
 from cinetally.sinks.quarantine import with_quarantine
 from cinetally.sinks.text import write_genre_report, write_movie_report, write_tag_report
 from cinetally.sources import export
@@ -173,9 +174,8 @@ def read_all_reports(spark: SparkSession, out_dir: str) -> DataFrame:
         keyed = {"folder": F.lit(folder), "report_key": F.col(key).cast("string")}
         return report.withColumns(keyed).withColumnsRenamed(renamed)
 
-    movies = read_movie_report(spark, out_dir)
-    genres = read_genre_report(spark, out_dir)
-    tags = read_tag_report(spark, out_dir)
+    readers = (read_movie_report, read_genre_report, read_tag_report)
+    movies, genres, tags = run_together(spark, [partial(read, spark, out_dir) for read in readers])
     return (
         common(movies, MOVIE_REPORT, "movie_id", genres="label", avg_rating="value")
         .unionByName(

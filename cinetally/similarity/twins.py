@@ -114,10 +114,11 @@ class TwinSearch:
 
     def _verify(self, candidates: DataFrame, pieces: DataFrame) -> DataFrame:
         """Count the candidates' common movies exactly, and keep the true twins."""
+        candidates = pairs = materialize(candidates)
         for side in "ab":
             columns = [F.col(name).alias(f"{name}_{side}") for name in ("movies", "size", "copies")]
             sets = pieces.select(F.col("user_id").alias(f"leader_{side}"), *columns)
-            candidates = candidates.join(sets, f"leader_{side}")
+            candidates = lookup_join(candidates, sets, [f"leader_{side}"], probe=pairs)
         shared = F.col("num_shared")
         either = F.col("size_a") + F.col("size_b") - shared
         return (

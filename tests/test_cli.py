@@ -3,8 +3,9 @@
 import pytest
 
 from cinetally.cli import main
+from cinetally.sources.tables import read_table
 from tests.support.compare import assert_rows
-from tests.support.data import lines_in, write_export
+from tests.support.data import lines_in, write_data_folder, write_export
 from tests.support.worked_example import EXPECTED, EXPORT
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -28,6 +29,13 @@ def test_a_loaded_export_serves_as_a_data_folder(spark, tmp_path):
     assert_rows(result.where("genre = 'Comedy'"), [("Comedy", 2.5, 2, 4)])
 
 
+def test_an_intake_names_a_version_that_serves_as_a_data_folder(spark, tmp_path, capsys):
+    in_dir = write_export(tmp_path / "in", EXPORT | {"tags.csv": [], "links.csv": ["1,001,1"]})
+    assert main(["intake", in_dir, write_data_folder(tmp_path / "data"), f"{tmp_path}/new"]) == 0
+    links = read_table(spark, capsys.readouterr().out.strip(), "movie_links")
+    assert_rows(links, [(1, "001", 1)])
+
+
 def test_unusable_input_gives_a_message_and_a_failure_code(tmp_path, capsys):
     folder = str(tmp_path)
     failures = {
