@@ -108,8 +108,8 @@ def _overlaps(
 
     shifts = F.collect_set(F.col("at") - F.col("item_at")).alias("shifts")
     alignments = settle(hits.groupBy(*DOCUMENT_KEY, "item").agg(shifts))
-    candidates = lookup_join(alignments, items, ["item"]).join(documents, DOCUMENT_KEY)
-    return _verify(candidates, rule).distinct()
+    suspects = documents.join(alignments, DOCUMENT_KEY)
+    return _verify(lookup_join(suspects, items, ["item"], probe=alignments), rule).distinct()
 
 
 def _seeds(texts: DataFrame, position: str, rule: OverlapRule) -> DataFrame:
