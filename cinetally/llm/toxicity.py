@@ -25,7 +25,13 @@ from cinetally.llm.word_features import SLOTS, WordFeatures
 _STEM_BYTES = (4, 5, 6, 7, 8, 10)
 
 # While cues are being chosen, each use of one is taken to add this much to a document's hazard.
-_TRIAL_HAZARD = 0.5
+_TRIAL_HAZARD = 0.25
+
+# A chosen cue leaves only this share of that behind, so that the insults beside it are found too.
+_EXPLAINED_SHARE = 0.3
+
+# Training starts where any one cue offends. Only the clean documents that use a cue weaken it.
+_FIRST_WEIGHT, _FIRST_BIAS = 8.0, -6.0
 
 _VERDICT = "score double, sentences array<struct<start: bigint, text: string, score: double>>"
 
@@ -58,7 +64,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, sample: Sample, min_gain: float = 4.0, l1: float = 0.01, steps: int = 300
+        cls, sample: Sample, min_gain: float = 3.0, l1: float = 1e-4, steps: int = 300
     ) -> "ToxicityModel":
         """Learn from labels 0 and 1. Without a toxic example, nothing is toxic.
 
@@ -69,8 +75,7 @@ class ToxicityModel:
         if not sample.labels.any():
             return cls(weights, -np.inf)
         sentences, toxic = _Sentences(sample.texts), sample.labels == 1
-        by_kind = [_choose_cues(sentences, kind, toxic, min_gain) for kind in sentences.words.slots]
-        cues = np.unique(np.concatenate(by_kind))
+        cues = _choose_cues(sentences, toxic, min_gain)
         word, cue = sentences.words.uses(cues)
         sentence, count = sentences.of_word[word], len(sentences.starts)
 
@@ -81,7 +86,7 @@ class ToxicityModel:
             by_logit = by_total[sentences.document] * _probability(each)
             return np.append(sums(cue, by_logit[sentence], len(cues)), by_logit.sum())
 
-        start = np.append(np.full(len(cues), 2.0), -6.0)
+        start = np.append(np.full(len(cues), _FIRST_WEIGHT), _FIRST_BIAS)
         penalties = np.append(np.full(len(cues), l1 / len(toxic)), 0)
         *weights[cues], bias = minimize(gradient, start, penalties, steps, rate=0.3)
         return cls(weights, float(bias))
@@ -144,36 +149,43 @@ def score_toxicity(
     )
 
 
-def _choose_cues(
-    sentences: _Sentences, slots: np.ndarray, toxic: np.ndarray, min_gain: float
-) -> np.ndarray:
-    """Greedily pick the features of one kind that explain toxic documents not yet explained."""
-    slot_of_word, count = slots[sentences.words.spelling], len(toxic)
+def _choose_cues(sentences: _Sentences, toxic: np.ndarray, min_gain: float) -> np.ndarray:
+    """Greedily pick the words and stems that explain toxic documents not yet explained.
+
+    A word of a toxic document speaks for one cue only. A stem thus stands for all its forms, and
+    those that the sample lacks weigh as much as those that it holds.
+    """
+    words, count = sentences.words, len(toxic)
     document_of_word = sentences.document[sentences.of_word]
-    in_toxic = toxic[document_of_word]
-    clean_uses = np.bincount(slot_of_word[~in_toxic], minlength=SLOTS)
-    pairs = slot_of_word[in_toxic] * count + document_of_word[in_toxic]
-    pairs, uses = np.unique(pairs, return_counts=True)
-    slot, document = np.divmod(pairs, count)
     hazard = np.full(count, -np.log1p(-toxic.sum() / (count + 1)))
 
-    def rises(rows: slice) -> np.ndarray:
-        before = hazard[document[rows]]
-        return np.log(_probability(before + _TRIAL_HAZARD * uses[rows]) / _probability(before))
-
-    gains = sums(slot, rises(slice(None)), SLOTS) - _TRIAL_HAZARD * clean_uses
-    queue = sorted((-gains[feature], feature) for feature in np.flatnonzero(gains >= min_gain))
-    cues = []
+    def rises(documents: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        before, added = hazard[documents], _TRIAL_HAZARD * uses
+        if_toxic = np.log(_probability(before + added) / _probability(before))
+        return np.where(toxic[documents], if_toxic, -added)
+
+    def first_gains(slots: np.ndarray) -> np.ndarray:
+        pairs, uses = np.unique_counts(slots[words.spelling] * count + document_of_word)
+        return sums(pairs // count, rises(pairs % count, uses), SLOTS)
+
+    gains = sum(map(first_gains, words.slots))
+    candidates = np.flatnonzero(gains >= min_gain)
+    word, candidate = words.uses(candidates)
+    words_of = np.split(word[np.argsort(candidate)], np.bincount(candidate).cumsum())
+    queue = sorted((-gains[slot], number) for number, slot in enumerate(candidates))
+    cues, spoken_for = [], np.zeros(len(document_of_word), bool)
     # Gains only fall as cues are added, so a feature is rated anew only when it comes to the top.
     while queue:
-        _, feature = heapq.heappop(queue)
-        rows = slice(*np.searchsorted(slot, [feature, feature + 1]))
-        gain = rises(rows).sum() - _TRIAL_HAZARD * clean_uses[feature]
+        _, number = heapq.heappop(queue)
+        found = words_of[number][~spoken_for[words_of[number]]]
+        documents, uses = np.unique(document_of_word[found], return_counts=True)
+        gain = rises(documents, uses).sum()
         if gain >= min_gain and queue and gain < -queue[0][0]:
-            heapq.heappush(queue, (-gain, feature))
+            heapq.heappush(queue, (-gain, number))
         elif gain >= min_gain:
-            cues.append(feature)
-            hazard[document[rows]] += _TRIAL_HAZARD * uses[rows]
+            cues.append(candidates[number])
+            hazard[documents] += _EXPLAINED_SHARE * _TRIAL_HAZARD * uses
+            spoken_for[found] = toxic[document_of_word[found]]
     return np.array(cues, np.int64)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cinetally.llm import queries
 from cinetally.llm.quality import score_quality, train_quality
 from cinetally.llm.tables import read_corpus_table
-from cinetally.llm.toxicity import score_toxicity, train_toxicity
-from cinetally.llm.training import SampleBound, draw_sample, is_held_out
+from cinetally.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from cinetally.llm.training import Sample, SampleBound, draw_sample, is_held_out
 from tests.llm.corpora import documents, prose, with_clashing, words
 from tests.support.compare import assert_rows
 from tests.support.data import frame
@@ -66,6 +66,17 @@ def test_document_labels_teach_which_sentence_offends(spark, toxicity_model):
             assert row.text.encode()[found.start :].startswith(found.text.encode())
 
 
+def test_an_insult_that_was_only_seen_beside_others_offends_alone():
+    rng = random.Random(3)
+    common, rare = INSULTS
+    offences = [f"{common}. {common}. {rare if n < 10 else common}" for n in range(30)] + [""] * 270
+    texts = [f"{prose(rng, 30)}. {offence}".encode() for offence in offences]
+    marks = np.array([bool(offence) for offence in offences], int)
+    model = ToxicityModel.fit(Sample(texts, marks, np.full(300, 1 / 300)))
+    alone, clean = model.judge([rare.encode(), prose(rng, 300).encode()], 0.5)
+    assert alone["score"] >= 0.7 > clean["score"]
+
+
 def test_a_documents_score_is_the_noisy_or_of_its_sentences(spark, toxicity_model):
     docs = documents(spark, [(1, "Ka lo. Mi grubnak ne? Su ta\nro.pi")])
     row = score_toxicity(docs, toxicity_model, sentence_threshold=0).first()
