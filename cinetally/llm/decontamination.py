@@ -3,22 +3,32 @@
 A seed hashes the tokens under the ones of a mask and ignores those under its zeros, so it still
 matches where an ignored token was replaced. Seeds of the benchmark are joined with the seeds at
 every position of every document, and the tokens around each hit are then compared.
+
+Benchmarks are often written from templates. A seed that many items share would pair each of them
+with every document that has the phrase, so such hits are narrowed by longer seeds before any pair
+is formed.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.functions.evaluation import pinned
 from cinetally.llm.rows import DOCUMENT_KEY, keyed, settle, with_results
 from cinetally.operators.joins import lookup_join
+from cinetally.session import shuffle_partitions
 
 _NOT_IN_TOKEN = r"[^\p{L}\p{M}\p{N}]+"
 
 # A benchmark of up to this many tokens is broadcast. Its seeds then take at most about 100 MB.
 BROADCAST_TOKENS = 1_000_000
 
+# The hits of a seed with this many uses in the benchmark are narrowed before they are paired.
+CROWDED_FROM = 64
+
 
 def _kept_offsets(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
@@ -47,12 +57,26 @@ class OverlapRule:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"the masks miss a window with substitutions at {changed}")
 
+    @property
+    def shortest(self) -> int:
+        """The fewest tokens with which an item can overlap."""
+        return min(map(len, self.masks))
+
+    def exact_masks(self) -> list[str]:
+        """Masks that match only overlaps: one per size of a short item and way to substitute."""
+        places = range(self.window)
+        return ["1" * size for size in range(self.shortest, self.window)] + [
+            "".join("0" if place in changed else "1" for place in places)
+            for changed in combinations(places, self.substitutions)
+        ]
+
 
 def benchmark_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: OverlapRule = OverlapRule(),
     broadcast_tokens: int = BROADCAST_TOKENS,
+    crowded_from: int = CROWDED_FROM,
 ) -> DataFrame:
     """One row for each alignment of a benchmark item (item_id, text) that overlaps a document.
 
@@ -60,7 +84,10 @@ def benchmark_overlaps(
     in tokens, from the first overlapping window to the end of the last. See `flag_contamination`
     for tokens and unusual rows.
     """
-    found = _overlaps(docs, benchmark, rule, broadcast_tokens)
+    items = _items(benchmark)
+    ids = lookup_join(_entries(benchmark), items, ["item_tokens"]).select("item", "item_id")
+    overlaps = settle(_overlaps(docs, items, rule, broadcast_tokens, crowded_from))
+    found = lookup_join(overlaps, settle(ids), ["item"])
     return found.select("doc_id", "item_id", "doc_start", "item_start", "length", "substitutions")
 
 
@@ -69,6 +96,7 @@ def flag_contamination(
     benchmark: DataFrame,
     rule: OverlapRule = OverlapRule(),
     broadcast_tokens: int = BROADCAST_TOKENS,
+    crowded_from: int = CROWDED_FROM,
 ) -> DataFrame:
     """Add `contaminated`, `n_items` (those it overlaps) and `longest_overlap` to every document.
 
@@ -76,11 +104,15 @@ def flag_contamination(
     no tokens. Ids may be null or repeated on either side: every row is judged by its own text, and
     items equal in id and text count once. With an empty benchmark all documents are clean. Other
     columns are handed on, unless a result has their name.
+
+    `broadcast_tokens` and `crowded_from` only choose the plan; no overlap is ever lost.
     """
     found = (
-        _overlaps(docs, benchmark, rule, broadcast_tokens)
+        _overlaps(docs, _items(benchmark), rule, broadcast_tokens, crowded_from)
+        .groupBy(*DOCUMENT_KEY, "item", "copies")
+        .agg(F.max("length").alias("length"))
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.count_distinct("item").alias("items"), F.max("length").alias("longest"))
+        .agg(F.sum("copies").alias("items"), F.max("length").alias("longest"))
     )
     return with_results(
         keyed(docs).join(settle(found), DOCUMENT_KEY, "left"),
@@ -90,57 +122,109 @@ def flag_contamination(
     )
 
 
+def _entries(benchmark: DataFrame) -> DataFrame:
+    tokens = _tokens("text").alias("item_tokens")
+    entries = benchmark.select("item_id", "text", tokens).groupBy("item_id", "item_tokens")
+    return entries.agg(F.min("text").alias("text"))
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    """One numbered `item` for each distinct sequence of tokens, with the count of its `copies`."""
+    return settle(
+        _entries(benchmark)
+        .groupBy("item_tokens")
+        .agg(F.min("text").alias("text"), F.count("*").alias("copies"))
+        .withColumns({"item": F.monotonically_increasing_id(), "item_size": F.size("item_tokens")})
+    )
+
+
 def _overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, broadcast_tokens: int
+    docs: DataFrame, items: DataFrame, rule: OverlapRule, broadcast_tokens: int, crowded_from: int
 ) -> DataFrame:
     documents = keyed(docs.select("doc_id", "text")).select(*DOCUMENT_KEY, "row.doc_id", "text")
-    items = settle(
-        benchmark.select("item_id", _tokens("text").alias("item_tokens"))
-        .distinct()
-        .withColumn("item", F.monotonically_increasing_id())
-    )
-    tested = _seeds(items.select("item", F.col("item_tokens").alias("tokens")), "item_at", rule)
-    trained = _seeds(documents.select(*DOCUMENT_KEY, _tokens("text").alias("tokens")), "at", rule)
-    if (items.agg(F.sum(F.size("item_tokens"))).first()[0] or 0) <= broadcast_tokens:
-        hits = trained.join(F.broadcast(tested), "seed")
-    else:
-        hits = lookup_join(trained, tested, ["seed"])
-
-    shifts = F.collect_set(F.col("at") - F.col("item_at")).alias("shifts")
-    alignments = settle(hits.groupBy(*DOCUMENT_KEY, "item").agg(shifts))
-    suspects = documents.join(alignments, DOCUMENT_KEY)
-    return _verify(lookup_join(suspects, items, ["item"], probe=alignments), rule).distinct()
-
-
-def _seeds(texts: DataFrame, position: str, rule: OverlapRule) -> DataFrame:
-    """The `seed` of each mask at each `position` of `tokens`, beside the other columns."""
-    others = [name for name in texts.columns if name != "tokens"]
+    hits = _hits(documents.drop("doc_id"), items, rule, broadcast_tokens, crowded_from)
+    before_hit = F.least("at", "item_at")
+    from_start = {name: F.col(name) - before_hit for name in ("at", "item_at")}
+    alignments = settle(hits.drop("seed", "width").withColumns(from_start).distinct())
+    length = F.col("item_size") - F.col("item_at")
+    excerpts = _excerpts(documents, alignments, DOCUMENT_KEY, "at", length)
+    return _verify(lookup_join(excerpts, items.drop("item_size"), ["item"], probe=alignments), rule)
+
+
+def _hits(
+    documents: DataFrame,
+    items: DataFrame,
+    rule: OverlapRule,
+    broadcast_tokens: int,
+    crowded_from: int,
+) -> DataFrame:
+    """Positions `at` in a document and `item_at` in an item; every overlap holds such a pair."""
+    is_small = (items.agg(F.sum("item_size")).first()[0] or 0) <= broadcast_tokens
+    items = items.select("item", "item_size", "text")
+    tested = _seeds(_tokenized(items), "item_at", rule.masks)
+    trained = _seeds(_tokenized(documents), "at", rule.masks).drop("width")
+
+    def in_documents(seeds: DataFrame) -> DataFrame:
+        if is_small:
+            return trained.join(F.broadcast(seeds), "seed")
+        return lookup_join(trained, seeds, ["seed"])
+
+    uses = tested.groupBy("seed").count()
+    crowded = settle(uses.where(F.col("count") >= crowded_from).select("seed"))
+    if crowded.isEmpty():
+        return in_documents(tested)
+    asked = _narrowed(items, lookup_join(tested, crowded, ["seed"]), ["item"], "item_at", rule)
+    asked = settle(asked.where(F.col("width") == F.least("item_size", F.lit(rule.window))))
+    offered = _narrowed(documents, in_documents(crowded), DOCUMENT_KEY, "at", rule).drop("width")
+    plain = in_documents(lookup_join(tested, crowded, ["seed"], "left_anti"))
+    return plain.unionByName(lookup_join(offered, asked, ["seed"]))
+
+
+def _narrowed(
+    texts: DataFrame, hits: DataFrame, key: list[str], position: str, rule: OverlapRule
+) -> DataFrame:
+    """The seeds of the rule's exact masks, for every window that can hold one of the `hits`."""
+    earliest = F.greatest(F.col(position) - (rule.window - rule.shortest), F.lit(0))
+    starts = hits.select(*key, F.explode(F.sequence(earliest, position)).alias(position))
+    windows = settle(_excerpts(texts, settle(starts.distinct()), key, position, F.lit(rule.window)))
+    spread = windows.repartition(shuffle_partitions(texts.sparkSession), *key, position)
+    return _seeds(spread, "offset", rule.exact_masks()).where(F.col("offset") == 0).drop("offset")
+
+
+def _excerpts(
+    texts: DataFrame, places: DataFrame, key: list[str], position: str, length: Column
+) -> DataFrame:
+    """Add to each place the `tokens` from its `position` on. A text is tokenized only once."""
+    others = texts.drop("text").columns
+    wanted = texts.join(places, key, "left_semi").select(*others, pinned(tokens=_tokens("text")))
+    excerpt = F.slice("tokens", F.col(position) + 1, length)
+    return wanted.join(places, key).withColumn("tokens", excerpt)
+
+
+def _seeds(texts: DataFrame, position: str, masks: Sequence[str]) -> DataFrame:
+    """Each mask's `seed` and `width` at each `position` of `tokens`, beside the other columns."""
+    others = texts.drop("tokens").columns
     hashes, at = F.col("hashes"), F.col(position)
-    seeds = [
-        F.when(
-            at + len(mask) <= F.size(hashes),
-            F.xxhash64(F.lit(number), *(hashes[at + offset] for offset in _kept_offsets(mask))),
-        )
-        for number, mask in enumerate(rule.masks)
-    ]
+    cells = []
+    for number, mask in enumerate(masks):
+        seed = F.xxhash64(F.lit(number), *(hashes[at + offset] for offset in _kept_offsets(mask)))
+        cells += [F.when(at + len(mask) <= F.size(hashes), seed), F.lit(len(mask))]
     # The outer form keeps the optimizer from tokenizing a second time to skip empty texts.
     return (
         texts.select(*others, F.transform("tokens", lambda t: F.xxhash64(t)).alias("hashes"))
         .select("*", F.posexplode_outer(hashes).alias(position, "hash"))
-        .select(*others, position, F.stack(F.lit(len(seeds)), *seeds).alias("seed"))
+        .select(*others, position, F.stack(F.lit(len(masks)), *cells).alias("seed", "width"))
         .dropna(subset="seed")
     )
 
 
 def _verify(candidates: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Lay the item beside the document at each shift, and count the tokens that differ."""
-    item_size, shift, width = F.size("item_tokens"), F.col("shift"), F.col("width")
+    """Lay each excerpt beside its item, and count the tokens that differ."""
+    item_size, aligned, width = F.col("item_size"), F.size("differs"), F.col("width")
     allowed = F.when(item_size >= rule.window, rule.substitutions).otherwise(0)
-    skipped = F.greatest(-shift, F.lit(0))
-    aligned = F.least(item_size, F.size("tokens") - shift) - skipped
     differs = F.zip_with(
-        F.slice("item_tokens", skipped + 1, aligned),
-        F.slice("tokens", skipped + shift + 1, aligned),
+        F.slice("item_tokens", F.col("item_at") + 1, F.size("tokens")),
+        "tokens",
         lambda expected, found: (expected != found).cast("int"),
     )
 
@@ -151,21 +235,25 @@ def _verify(candidates: DataFrame, rule: OverlapRule) -> DataFrame:
     first = F.array_min("windows")
     length = F.array_max("windows") - first + width
     overlap = F.struct(
-        (skipped + first + shift).alias("doc_start"),
-        (skipped + first).alias("item_start"),
+        (F.col("at") + first).alias("doc_start"),
+        (F.col("item_at") + first).alias("item_start"),
         length.alias("length"),
         differences(first, length).alias("substitutions"),
     )
     if_any = F.inline(F.when(first.isNotNull(), F.array(overlap)))
     return (
-        candidates.withColumn("tokens", _tokens("text"))
-        .withColumn("shift", F.explode_outer("shifts"))
-        .withColumns({"differs": differs, "width": F.least(item_size, F.lit(rule.window))})
+        candidates.withColumn("differs", differs)
+        .withColumn("width", F.least(item_size, F.lit(rule.window)))
         .withColumn("windows", F.filter(starts, lambda n: differences(n, width) <= allowed))
-        .select(*DOCUMENT_KEY, "doc_id", "item", "item_id", if_any)
+        .select(*DOCUMENT_KEY, "doc_id", "item", "copies", if_any)
+        .distinct()
     )
 
 
+def _tokenized(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("tokens", _tokens("text")).drop("text")
+
+
 def _tokens(name: str) -> Column:
     text = F.coalesce(F.col(name).cast("string"), F.lit(""))
     return F.array_remove(F.split(F.lower(text), _NOT_IN_TOKEN), "")

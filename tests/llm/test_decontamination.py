@@ -2,10 +2,11 @@
 
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 
-from cinetally.llm import queries
+from cinetally.llm import decontamination, queries
 from cinetally.llm.decontamination import OverlapRule, benchmark_overlaps, flag_contamination
 from cinetally.llm.tables import read_corpus_table
 from tests.llm.corpora import CLASHING, documents, prose, with_clashing, words
@@ -31,8 +32,8 @@ def all_overlaps(doc_text: str, item_text: str):
             yield span[0] + shift, span[0], len(span), sum(differs[n] for n in span)
 
 
-@pytest.mark.parametrize("broadcast_tokens", [10**6, 0])
-def test_matches_brute_force(spark, as_if_large, broadcast_tokens):
+@pytest.mark.parametrize("plan", [{}, {"broadcast_tokens": 0}, {"crowded_from": 1}], ids=str)
+def test_matches_brute_force(spark, as_if_large, plan):
     rng = random.Random(3)
     items = [words(rng, length) for length in (3, 6, 7, 12, 13, 13, 14, 25, 60)] + [["la"] * 15]
     texts = []
@@ -45,12 +46,36 @@ def test_matches_brute_force(spark, as_if_large, broadcast_tokens):
     docs, items = list(enumerate(texts)), list(enumerate(map(" ".join, items)))
     expected = [(d, i, *o) for d, doc in docs for i, t in items for o in all_overlaps(doc, t)]
     assert {row[-1] for row in expected} >= {0, 1, 2, 3}
-    result = benchmark_overlaps(
-        documents(spark, docs), benchmark(spark, items), broadcast_tokens=broadcast_tokens
-    )
+    result = benchmark_overlaps(documents(spark, docs), benchmark(spark, items), **plan)
     assert_rows(result, expected)
 
 
+def test_a_shared_phrase_does_not_pair_all_items_with_all_documents(spark):
+    rng = random.Random(4)
+    phrase, repeated = prose(rng, 9), prose(rng, 20)
+    items = [f"{phrase} {prose(rng, 15)}" for _ in range(200)] + [repeated] * 100
+    texts = [f"{prose(rng, 5)} {phrase} and so on and on" for _ in range(300)]
+    texts += [f"{phrase} changed twice {' '.join(items[0].split()[11:13])}", repeated]
+    with patch.object(decontamination, "_verify", wraps=decontamination._verify) as verify:
+        result = flag_contamination(
+            documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+        )
+    flagged = result.where("contaminated").select("doc_id", "n_items", "longest_overlap")
+    assert_rows(flagged, [(300, 1, 13), (301, 100, 20)])
+    assert verify.call_args.args[0].count() == 2
+
+
+def test_a_text_that_quotes_every_item_is_verified_in_excerpts(spark):
+    rng = random.Random(5)
+    items = [prose(rng, 20) for _ in range(1000)]
+    with patch.object(decontamination, "_verify", wraps=decontamination._verify) as verify:
+        result = flag_contamination(
+            documents(spark, [(1, "\n".join(items))]), benchmark(spark, enumerate(items))
+        )
+    assert_rows(result.select("n_items", "longest_overlap"), [(1000, 20)])
+    assert_rows(verify.call_args.args[0].selectExpr("sum(size(tokens))"), [(20_000,)])
+
+
 def test_odd_rows(spark):
     rng = random.Random(0)
     item, clean = prose(rng, 30), prose(rng, 50_000)
