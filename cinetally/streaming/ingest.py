@@ -14,6 +14,8 @@ from cinetally.sources.export import RATINGS, faulty_lines
 from cinetally.streaming.job import StreamJob
 from cinetally.workspace import materialize
 
+_COPIES_IN_PART = 10_000
+
 
 class RatingLoader(StreamJob):
     """Loads arriving rating lines into a typed table, dropping those that were sent before."""
@@ -71,9 +73,8 @@ class TagRatingMatcher(StreamJob):
         )
         pairs = slotted_tags.join(slotted_ratings, ["user_id", "movie_id", "slot"])
         pairs = pairs.where(F.abs(F.col("tagged_at") - F.col("rated_at")) <= max_gap).drop("slot")
-        for copies in ("tag_copies", "rating_copies"):
-            pairs = pairs.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
-        self._append(pairs, "matches")
+        pairs = pairs.withColumn("copies", F.col("tag_copies") * F.col("rating_copies"))
+        self._append(_unfold_copies(pairs.drop("tag_copies", "rating_copies"), "copies"), "matches")
 
     def result(self) -> DataFrame:
         """The pairs so far."""
@@ -93,3 +94,11 @@ def _fold_copies(rows: DataFrame, count: str) -> DataFrame:
             yield from counted.rename_columns({"count_all": count}).to_batches()
 
     return rows.mapInArrow(fold, StructType(list(rows.schema)).add(count, "long"))
+
+
+def _unfold_copies(rows: DataFrame, count: str) -> DataFrame:
+    """Repeat each row `count` times. A flood of copies is cut into parts for many tasks."""
+    left = F.explode(F.sequence(count, F.lit(1), F.lit(-_COPIES_IN_PART)))
+    parts = rows.withColumn(count, left).repartition(*rows.columns)
+    copy = F.explode(F.sequence(F.lit(1), F.least(count, F.lit(_COPIES_IN_PART))))
+    return parts.withColumn(count, copy).drop(count)

@@ -209,3 +209,13 @@ def test_matcher_pairs_rows_that_arrive_runs_apart(spark, tmp_path, ratings, run
         run(*job).result().select("tag", "rated_at"),
         [("early", -3600), ("early", 3600), ("late", 900 * DAY)],
     )
+
+
+def test_matcher_spreads_a_flood_of_equal_pairs_over_its_tasks(spark, tmp_path, ratings, run):
+    tags = Inbox(spark, tmp_path, "user_tags")
+    tags.add(*[(1, 7, "again", 0)] * 301)
+    ratings.add(*[(1, 7, 5.0, 0)] * 403)
+    matches = run(ingest.TagRatingMatcher, tags.stream, ratings.stream).result()
+    written = [rows for _, rows in matches.groupBy("_metadata.file_name").count().collect()]
+    assert sum(written) == 301 * 403 > max(written)
+    assert_rows(matches.distinct(), [(1, 7, "again", 0, 5.0, 0)])
