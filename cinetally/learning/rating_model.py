@@ -4,15 +4,19 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import Self
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.draws import DEFAULT_SEED, signed_noise
-from cinetally.operators.bipartite import BipartiteGraph
+from cinetally.operators.bipartite import BLOCK, BipartiteGraph
 from cinetally.operators.joins import lookup_join
-from cinetally.operators.vectors import map_vectors
-from cinetally.plans.ratings import HIGHEST_RATING, LOWEST_RATING, MIDDLE_RATING, movie_means
+from cinetally.plans.ratings import (
+    HIGHEST_RATING,
+    LOWEST_RATING,
+    MIDDLE_RATING,
+    mean_votes,
+    movie_means,
+)
 from cinetally.sinks.tables import write_tables
 from cinetally.sources.literals import small_frame
 from cinetally.sources.tables import table_path
@@ -51,8 +55,8 @@ class RatingModel:
         A vote beyond plus or minus `wildest_vote` counts as that, so that one absurd value cannot
         wreck everyone's tastes; pass infinity to train on the values as they are.
         """
-        vote = _clip(F.avg("rating"), -wildest_vote, wildest_vote).alias("vote")
-        votes = training.groupBy("user_id", "movie_id").agg(vote)
+        vote = _clip(F.col("vote"), -wildest_vote, wildest_vote)
+        votes = mean_votes(training).withColumn("vote", vote)
         tastes = [f"taste_{i}" for i in range(rank)]
         with BipartiteGraph(votes) as graph:
             overall = graph.edges.agg(F.coalesce(F.avg("vote"), F.lit(MIDDLE_RATING))).first()[0]
@@ -60,9 +64,11 @@ class RatingModel:
             movies = graph.per_node("movie_id", bias=bias).withColumns(
                 {name: signed_noise(seed, "movie_id", F.lit(name)) for name in tastes}
             )
+            equations = _NormalEquations(tastes, overall)
             for _ in range(iterations):
-                users = _best_response(graph, movies, tastes, overall)
-                movies = _best_response(graph, users, tastes, overall)
+                earlier, votes = movies, graph.answers(movies, equations.sums, equations.solve)
+                movies = checkpoint(equations.solve(equations.per_movie(votes, graph.num_blocks)))
+            users = checkpoint(equations.solve(graph.send(earlier, **equations.sums)))
         return cls(overall, users, movies)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -113,26 +119,54 @@ def _clip(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.least(value, F.lit(high)), F.lit(low))
 
 
-def _best_response(
-    graph: BipartiteGraph, fixed: DataFrame, tastes: list[str], overall: float
-) -> DataFrame:
-    """The bias and tastes of every node of one side, with the other side held fixed."""
-    inputs = [F.lit(1.0), *map(F.col, tastes)]
-    target = F.col("vote") - overall - F.col("bias")
-    products = [a * b for a, b in combinations_with_replacement(inputs, 2)]
-    sums = F.array(*(F.sum(term) for term in [*products, *(x * target for x in inputs)]))
-    size = len(inputs)
-
-    def solve(batch: np.ndarray) -> np.ndarray:
-        rows, columns = np.triu_indices(size)
-        normal = np.empty((len(batch), size, size))
-        normal[:, rows, columns] = normal[:, columns, rows] = batch[:, :-size]
-        num_ratings = batch[:, :1]
-        penalties = np.tile(_TASTE_PENALTY + _TASTE_PENALTY_PER_RATING * num_ratings, size)
-        penalties[:, 0] = _BIAS_PENALTY
-        normal[:, range(size), range(size)] += penalties
-        return np.linalg.solve(normal, batch[:, -size:, np.newaxis])[:, :, 0]
-
-    solved = graph.send(fixed, sums=sums).withColumn("solution", map_vectors("sums", solve))
-    values = {name: F.col("solution")[i] for i, name in enumerate(["bias", *tastes])}
-    return checkpoint(solved.withColumns(values).drop("sums", "solution"))
+class _NormalEquations:
+    """The ridge regression for a node's bias and tastes, with the other side held fixed.
+
+    Column `sum_i_j` adds up the products of places i and j of (1, *tastes, unexplained vote).
+    """
+
+    def __init__(self, tastes: list[str], overall: float):
+        terms = [F.lit(1.0), *map(F.col, tastes), F.col("vote") - overall - F.col("bias")]
+        unknowns, size = ["bias", *tastes], len(tastes) + 1
+        cells = list(combinations_with_replacement(range(size + 1), 2))[:-1]
+        self.sums = {f"sum_{i}_{j}": F.sum(terms[i] * terms[j]) for i, j in cells}
+        self._of_one = {f"sum_{i}_{j}": f"sum_0_{i} * sum_0_{j}" for i, j in cells if i > 0}
+
+        taste_penalty = f"({_TASTE_PENALTY}D + {_TASTE_PENALTY_PER_RATING}D * sum_0_0)"
+        penalties = [f"{_BIAS_PENALTY}D", *[taste_penalty] * len(tastes)]
+        steps = [{f"sum_{i}_{i}": f"sum_{i}_{i} + {p}" for i, p in enumerate(penalties)}]
+        for k in range(size - 1):
+            steps.append(
+                {
+                    f"sum_{i}_{j}": f"sum_{i}_{j} - sum_{k}_{i} / sum_{k}_{k} * sum_{k}_{j}"
+                    for i, j in cells
+                    if i > k
+                }
+            )
+        for k in reversed(range(size)):
+            known = "".join(f" - sum_{k}_{j} * {unknowns[j]}" for j in range(k + 1, size))
+            steps.append({unknowns[k]: f"(sum_{k}_{size}{known}) / sum_{k}_{k}"})
+        self._steps = [{name: F.expr(value) for name, value in step.items()} for step in steps]
+
+    def solve(self, nodes: DataFrame) -> DataFrame:
+        """Replace the sums by the bias and tastes, by Gaussian elimination.
+
+        After a Python function, Spark would no longer know which block a node is in.
+        """
+        for step in self._steps:
+            nodes = nodes.withColumns(step)
+        return nodes.drop(*self.sums)
+
+    def per_movie(self, votes: DataFrame, tasks: int) -> DataFrame:
+        """Each movie's sums. A block with only one of its votes sends no products, just terms."""
+        dropped = {name: F.expr(f"IF(sum_0_0 > 1, {name}, NULL)") for name in self._of_one}
+        restored = {name: F.expr(f"nvl({name}, {value})") for name, value in self._of_one.items()}
+        return (
+            votes.groupBy("movie_id", BLOCK)
+            .agg(*(value.alias(name) for name, value in self.sums.items()))
+            .withColumns(dropped)
+            .repartition(tasks, "movie_id")
+            .withColumns(restored)
+            .groupBy("movie_id")
+            .agg(*(F.sum(name).alias(name) for name in self.sums))
+        )
