@@ -1,49 +1,59 @@
-"""Approximate nearest neighbours by cosine: a forest of random trees, then neighbours' neighbours.
+"""Approximate nearest neighbours by cosine, in one pass over an index of cells.
 
-Vectors are only ever compared within small circles, either a leaf of a tree or the neighbours of
-one vector (Dong, Charikar and Li, 2011). A pass thus costs the same for each vector however many
-there are. How many passes it takes is measured, not guessed: a trial set is searched exactly, and
-the search goes on until it has found the wanted share of that set's true neighbours.
+Every vector is filed in the cell of its nearest centre, and compared with all vectors of the cells
+around it. How many cells that takes is measured, not guessed: a trial set is searched exactly, and
+enough cells are visited to find the wanted share of that set's true neighbours. Cells that lie
+close together share a task, and a vector travels to a task once, however many of them it visits.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.joins import lookup_join
-from cinetally.operators.ranking import number_rows, top_per_group
+from cinetally.operators.ranking import top_per_group
 from cinetally.operators.vectors import map_vectors, to_matrix
-from cinetally.session import shuffle_partitions
 from cinetally.sources.literals import small_frame
-from cinetally.workspace import checkpoint, materialize
+from cinetally.workspace import materialize
 
 _MATCH_SCHEMA = "id long, other_id long, similarity double"
 
-# Levels of a tree that divide the vectors among tasks. Each task grows the further ones itself.
-_UPPER_LEVELS = 40
+# A row either files a vector in `cell`, or lets it search the cells in `visits`.
+_ROUTED_SCHEMA = "task int, id long, vector array<double>, cell int, visits array<int>"
+
+# The centres are fitted on a sample of at most this many vectors, and this many numbers.
+_SAMPLE_ROWS = 32_768
+_SAMPLE_NUMBERS = 1 << 22
+_MOST_CELLS = 2_048
+_FITTING_PASSES = 8
+
+_TILES_IN_TASK = 16
+
+# Vectors that are compared with a batch of others, or with all centres, at a time.
+_STEP = 512
 
 
 @dataclass(frozen=True)
 class CosineSearch:
     """Finds about the `count` most similar other vectors for every (id, vector) row.
 
-    A task holds about `tile_rows` vectors, which must be more than twice `count`.
+    Up to `tile_rows` vectors are searched exactly. A task holds a fixed multiple of that many.
     """
 
     count: int = 10
     recall: float = 0.93
-    trees: int = 6
     trial_size: int = 256
     tile_rows: int = 10_000
 
     def search(self, vectors: DataFrame) -> DataFrame:
         """(id, other_id, similarity, rank). Similarities are exact; zero vectors take no part."""
-        points = checkpoint(vectors).where(F.exists("vector", lambda value: value != 0))
+        points = materialize(vectors).where(F.exists("vector", lambda value: value != 0))
         points = points.withColumn("content", F.xxhash64("vector"))
         # Copies of a vector beyond what fills one list are equally similar, and add nothing.
         filed = materialize(top_per_group(points, ["content"], ["id"], self.count + 1).drop("rank"))
@@ -55,110 +65,169 @@ class CosineSearch:
         copies = lookup_join(surplus, originals, ["content"], probe=points).drop("content")
         return _best(graph.union(copies), self.count)
 
-    @property
-    def _list_size(self) -> int:
-        """Working lists are a little longer than the final ones, and so reach further."""
-        return self.count + 2
-
     def _neighbour_graph(self, points: DataFrame, total: int) -> DataFrame:
+        cells = 1 if total <= self.tile_rows else min(2 * math.isqrt(total), _MOST_CELLS)
+        centres = _fit_centres(points, total, cells)
+        nearest = map_vectors("vector", lambda batch: _closest(_unit(batch), centres, 1), "int")
+        points = materialize(points.withColumn("cell", nearest[0]))
+        counts = dict(points.groupBy("cell").count().collect())
+        sizes = np.array([counts.get(cell, 0) for cell in range(len(centres))])
+
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(total / (cores * _TILES_IN_TASK * self.tile_rows))
+        index = _Index(centres, sizes, 1 if cells == 1 else cores * waves)
+        visits, count = self._visits_needed(points, index), self.count
+        return (
+            points.withColumn("lot", F.xxhash64("id"))
+            .mapInArrow(lambda batches: index.route(batches, visits), _ROUTED_SCHEMA)
+            .repartitionById(index.tasks, "task")
+            .sortWithinPartitions(F.asc_nulls_last("cell"))
+            .mapInArrow(lambda batches: _search_cells(batches, count), _MATCH_SCHEMA)
+        )
+
+    def _visits_needed(self, points: DataFrame, index: "_Index") -> int:
+        """Enough cells to reach the recall, and to fill a list even if each held one vector."""
+        count, cells = self.count, np.count_nonzero(index.sizes)
+        if cells <= count + 1:
+            return cells
         trial = points.orderBy(F.xxhash64("id")).limit(self.trial_size).toArrow()
-        recall_of = self._recall_meter(points, trial)
-        graph, reached, gain, forests = small_frame(points.sparkSession, _MATCH_SCHEMA), 0.0, 0.0, 0
-        while reached < self.recall:
-            if gain > 0.02:
-                found = self._among_neighbours(points, total, graph)
-            else:
-                found, forests = self._in_leaves(points, total, trial, forests), forests + 1
-            pairs = graph.union(found).groupBy("id", "other_id")
-            merged = pairs.agg(F.max("similarity").alias("similarity"))
-            graph = materialize(_best(merged, self._list_size).drop("rank"))
-            gain = recall_of(graph) - reached
-            reached += gain
-        return graph
-
-    def _recall_meter(self, points: DataFrame, trial: pa.Table) -> Callable[[DataFrame], float]:
-        ids, units, count = trial["id"].to_numpy(), _unit_vectors(trial), self.count
+        ids, units = trial["id"].to_numpy(), _unit_vectors(trial)
 
         def exact_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield _matches(ids, batch["id"].to_numpy(), units @ _unit_vectors(batch).T, count)
-
-        truth = _best(points.mapInArrow(exact_matches, _MATCH_SCHEMA), count).collect()
-        least = {row.id: row.similarity for row in sorted(truth, key=lambda row: row["rank"])}
-
-        def recall_of(graph: DataFrame) -> float:
-            found = _best(graph.where(F.col("id").isin(list(least))), count).collect()
-            return sum(row.similarity >= least[row.id] - 1e-9 for row in found) / len(truth)
-
-        return recall_of
-
-    def _in_leaves(self, points: DataFrame, total: int, trial: pa.Table, seed: int) -> DataFrame:
-        """Matches within the leaves of new trees. A tile is a run of neighbouring branches."""
-        sample, shape = _unit_vectors(trial), (self.trees, _UPPER_LEVELS)
-        ends = np.random.default_rng(seed).choice(sample, (2, math.prod(shape)))
-        normals = (ends[0] - ends[1]).T
-        cuts = np.median(sample @ normals, axis=0)
-
-        def paths(batch: np.ndarray) -> np.ndarray:
-            turns = (_unit(batch) @ normals > cuts).reshape(-1, *shape)
-            return turns @ (1 << np.arange(_UPPER_LEVELS))
-
-        def leaves(tile: pa.Table, units: np.ndarray) -> Iterator[np.ndarray]:
-            random = np.random.default_rng([seed, tile["tile"][0].as_py()])
-            return _halve(units, np.arange(len(units)), 6 * self._list_size, random)
-
-        branch = F.posexplode(map_vectors("vector", paths, "bigint")).alias("tree", "path")
-        order = ["tree", "path", F.xxhash64("id", "tree", F.lit(seed))]
-        placed = number_rows(points.select("*", branch), order, "place")
-        tiles_per_tree = math.ceil(total / self.tile_rows)
-        tile = F.expr(f"CAST(place AS DECIMAL(20)) * {tiles_per_tree} DIV {total}")
-        return self._compare(placed.withColumn("tile", tile), leaves)
-
-    def _among_neighbours(self, points: DataFrame, total: int, graph: DataFrame) -> DataFrame:
-        """Matches among the vectors that one vector lists, and the closest ones that list it."""
-        listed = graph.toDF("hub", "id", "similarity")
-        listing = _best(graph.toDF("other_id", "id", "similarity"), 2 * self._list_size)
-        members = listed.select("hub", "id").union(listing.select("id", "other_id")).distinct()
-
-        def circles(tile: pa.Table, _: np.ndarray) -> list[np.ndarray]:
-            order = np.argsort(hubs := tile["hub"].to_numpy(), kind="stable")
-            return np.split(order, np.flatnonzero(hubs[order][1:] != hubs[order][:-1]) + 1)
-
-        tiles = math.ceil(2 * self._list_size * total / self.tile_rows)
-        tiled = materialize(members).withColumn("tile", F.pmod(F.xxhash64("hub"), tiles))
-        return self._compare(lookup_join(tiled, points, ["id"]), circles)
-
-    def _compare(
-        self, rows: DataFrame, circles: Callable[[pa.Table, np.ndarray], Iterable[np.ndarray]]
-    ) -> DataFrame:
-        count = self._list_size
-
-        def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tile = pa.Table.from_batches(batches).sort_by("id")
-            ids, units = tile["id"].to_numpy(), _unit_vectors(tile)
-            yield pa.concat_batches(
-                _matches(ids[circle], ids[circle], units[circle] @ units[circle].T, count)
-                for circle in circles(tile, units)
-            )
-
-        tiles = rows.repartition(shuffle_partitions(rows.sparkSession), "tile").groupBy("tile")
-        return tiles.applyInArrow(compare_tile, _MATCH_SCHEMA)
+                found = _matches(ids, batch["id"].to_numpy(), units @ _unit_vectors(batch).T, count)
+                cell = batch["cell"].take(pc.index_in(found["other_id"], batch["id"]))
+                yield found.append_column("cell", cell)
+
+        truth = _best(points.mapInArrow(exact_matches, f"{_MATCH_SCHEMA}, cell int"), count)
+        nearness = dict(zip(ids, np.where(index.sizes > 0, units @ index.centres.T, -np.inf)))
+        needed = [np.sum(nearness[row.id] >= nearness[row.id][row.cell]) for row in truth.collect()]
+        return max(int(np.quantile(needed, self.recall, method="higher")), count + 1)
+
+
+@dataclass(frozen=True)
+class _Index:
+    """The cells, laid end to end and cut into equal tasks. A cell may span any number of them."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    tasks: int
+
+    def route(self, batches: Iterator[pa.RecordBatch], visits: int) -> Iterator[pa.RecordBatch]:
+        """File each vector in one task, and send it to all that hold part of a cell it visits."""
+        starts, used = np.cumsum(self.sizes) - self.sizes, np.flatnonzero(self.sizes)
+        first, last = self._task_at(starts), self._task_at(starts + self.sizes - 1)
+        for batch in batches:
+            own, vectors = batch["cell"].to_numpy(), batch.select(["id", "vector"])
+            homes = self._task_at(starts[own] + batch["lot"].to_numpy() % self.sizes[own])
+            yield _routed(homes, vectors, batch["cell"], np.zeros(len(own), int), own[:0])
+            cells = used[_closest(_unit_vectors(batch), self.centres[used], visits)]
+            since, until = first[cells], last[cells]
+            for task in range(self.tasks):
+                here = (since <= task) & (task <= until)
+                rows = np.flatnonzero(here.any(axis=1))
+                tasks, unfiled = np.full(len(rows), task), pa.nulls(len(rows), pa.int32())
+                yield _routed(tasks, vectors.take(rows), unfiled, here[rows].sum(1), cells[here])
+
+    def _task_at(self, places: np.ndarray) -> np.ndarray:
+        return places * self.tasks // self.sizes.sum()
+
+
+def _routed(
+    tasks: np.ndarray, rows: pa.RecordBatch, cell: pa.Array, sizes: np.ndarray, visits: np.ndarray
+) -> pa.RecordBatch:
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    lists = pa.ListArray.from_arrays(offsets, visits.astype(np.int32))
+    columns = [tasks.astype(np.int32), *rows.columns, cell, lists]
+    return pa.record_batch(columns, names=["task", "id", "vector", "cell", "visits"])
+
+
+def _search_cells(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Hold a task's filed vectors, which come first and by cell, and stream the visitors past."""
+    held, members = [], None
+    for batch in batches:
+        if members is None:
+            held.append(batch.filter(pc.is_valid(batch["cell"])))
+        if len(visitors := batch.filter(pc.is_null(batch["cell"]))) == 0:
+            continue
+        if members is None:
+            if len(filed := pa.Table.from_batches(held)) == 0:
+                continue
+            members = filed["id"].to_numpy(), filed["cell"].to_numpy(), _unit_vectors(filed)
+            held = filed = None
+        yield _visit(visitors, *members, count)
+
+
+def _visit(
+    visitors: pa.RecordBatch, others: np.ndarray, cells: np.ndarray, filed: np.ndarray, count: int
+) -> pa.RecordBatch:
+    """Each visitor's most similar of the `filed` unit vectors in the cells that it visits."""
+    ids, units = visitors["id"].to_numpy(), _unit_vectors(visitors)
+    wanted = visitors["visits"].flatten().to_numpy()
+    guests = np.repeat(np.arange(len(ids)), pc.list_value_length(visitors["visits"]).to_numpy())
+    order = np.argsort(wanted, kind="stable")
+    visited, firsts = np.unique(wanted[order], return_index=True)
+    best, found = np.full((len(ids), count), -np.inf), np.zeros((len(ids), count), np.int64)
+    for cell, rows in zip(visited, np.split(guests[order], firsts[1:])):
+        members = np.arange(*cells.searchsorted(np.array([cell, cell + 1], cells.dtype)))
+        members, visiting = members[np.argsort(others[members])], units[rows]
+        for start in range(0, len(members), _STEP):
+            part = members[start : start + _STEP]
+            cosines = visiting @ filed[part].T
+            cosines[ids[rows, np.newaxis] == others[part]] = -np.inf
+            gains = cosines.max(axis=1) > best[rows].min(axis=1)
+            lucky = rows[gains]
+            scores = np.hstack([best[lucky], cosines[gains]])
+            names = np.hstack([found[lucky], np.tile(others[part], (len(lucky), 1))])
+            kept = np.argpartition(scores, -count, axis=1)[:, -count:]
+            best[lucky], found[lucky] = (np.take_along_axis(m, kept, 1) for m in (scores, names))
+    row, place = np.nonzero(best > -np.inf)
+    other_id, similarity = found[row, place], np.clip(best[row, place], -1, 1)
+    return pa.record_batch({"id": ids[row], "other_id": other_id, "similarity": similarity})
+
+
+def _fit_centres(points: DataFrame, total: int, cells: int) -> np.ndarray:
+    """Spherical k-means on a bounded sample. Centres that are close get close numbers."""
+    length, lot = len(points.first().vector), F.pmod(F.xxhash64("id", F.lit("centres")), total)
+    size = min(64 * cells, _SAMPLE_ROWS, max(_SAMPLE_NUMBERS // length, 32))
+    drawn = points.withColumn("lot", lot).where(F.col("lot") < size).toArrow()
+    sample = _unit_vectors(drawn.sort_by([("lot", "ascending"), ("id", "ascending")])[:size])
+    centres = sample[:cells].astype(np.float32)
+    for _ in range(_FITTING_PASSES):
+        sums = np.zeros(centres.shape)
+        np.add.at(sums, _closest(sample, centres, 1)[:, 0], sample)
+        moved = sums.any(axis=1)
+        centres[moved] = _unit(sums[moved])
+    return centres[_by_nearness(centres, np.arange(len(centres)))]
+
+
+def _closest(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of each vector's `count` nearest centres, in any order."""
+    chosen = np.empty((len(units), count), np.int32)
+    for start in range(0, len(units), _STEP):
+        rows = slice(start, start + _STEP)
+        nearness = units[rows].astype(np.float32) @ centres.T
+        if count == 1:
+            chosen[rows, 0] = nearness.argmax(axis=1)
+        else:
+            chosen[rows] = np.argpartition(nearness, -count, axis=1)[:, -count:]
+    return chosen
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
     return top_per_group(matches, ["id"], [F.desc("similarity"), "other_id"], count)
 
 
-def _halve(
-    units: np.ndarray, rows: np.ndarray, leaf_size: int, random: np.random.Generator
-) -> Iterator[np.ndarray]:
-    """The leaves of a tree that splits at the median along the line between two of its vectors."""
-    if len(rows) <= leaf_size:
-        yield rows
-        return
-    first, second = units[random.choice(rows, 2, replace=False)]
-    for half in np.array_split(rows[np.argsort(units[rows] @ (first - second))], 2):
-        yield from _halve(units, half, leaf_size, random)
+def _by_nearness(units: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """`rows` in the order of a tree that halves them along the direction of their widest spread."""
+    if len(rows) <= 2:
+        return rows
+    centred = units[rows] - units[rows].mean(axis=0)
+    along = centred @ centred[0]
+    for _ in range(_FITTING_PASSES):
+        along = centred @ (np.sign(along) @ centred)
+    halves = np.array_split(rows[np.argsort(along, kind="stable")], 2)
+    return np.concatenate([_by_nearness(units, half) for half in halves])
 
 
 def _matches(

@@ -62,3 +62,16 @@ def test_round_trip_equals_two_joins(spark, longest_history):
 
 def test_rating_model_solves_users_in_place(ratings, assert_users_stay):
     assert_users_stay(rating_model, lambda: rating_model.RatingModel.fit(ratings))
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_a_vector_visits_a_task_once_even_if_one_cell_fills_several(spark, tasks):
+    vectors = np.eye(4)[[0] * 90 + [1, 2, 3] * 10] + np.random.default_rng(0).random((120, 4)) / 9
+    rows = [(n, vector.tolist(), int(vector.argmax()), n) for n, vector in enumerate(vectors)]
+    points = frame(spark, "id long, vector array<double>, cell int, lot long", rows).toArrow()
+    index = nearest_vectors._Index(np.eye(4, dtype=np.float32), np.array([90, 10, 10, 10]), tasks)
+    routed = [row for batch in index.route(points.to_batches(), 4) for row in batch.to_pylist()]
+    homes = [row["task"] for row in routed if row["cell"] is not None]
+    visits = sorted((row["id"], row["task"]) for row in routed if row["cell"] is None)
+    assert np.bincount(homes).tolist() == [120 // tasks] * tasks
+    assert visits == [(n, task) for n in range(120) for task in range(tasks)]
