@@ -75,3 +75,8 @@ def test_a_vector_visits_a_task_once_even_if_one_cell_fills_several(spark, tasks
     visits = sorted((row["id"], row["task"]) for row in routed if row["cell"] is None)
     assert np.bincount(homes).tolist() == [120 // tasks] * tasks
     assert visits == [(n, task) for n in range(120) for task in range(tasks)]
+
+
+def test_recommender_sums_users_in_place(ratings, assert_users_stay):
+    history = recommender.viewing_history(ratings)
+    assert_users_stay(recommender, lambda: recommender.Recommender.fit(history))
