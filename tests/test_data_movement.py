@@ -80,3 +80,14 @@ def test_a_vector_visits_a_task_once_even_if_one_cell_fills_several(spark, tasks
 def test_recommender_sums_users_in_place(ratings, assert_users_stay):
     history = recommender.viewing_history(ratings)
     assert_users_stay(recommender, lambda: recommender.Recommender.fit(history))
+
+
+def test_byte_planes_keep_every_bit_and_gather_equal_bytes(spark):
+    ids, values = [1, 2, -(2**63), 2**63 - 1, 0], [-0.0, 0.1, 1e300, float("nan"), 4.5]
+    rows = [(ids[:2], values[:2]), ([], []), (ids[2:], values[2:])]
+    arrays = frame(spark, "ids array<long>, values array<double>", rows)
+    planes = [packing.to_byte_planes("ids", np.int64), packing.to_byte_planes("values", float)]
+    packed = arrays.select(*planes).toDF("ids", "values").toArrow()
+    assert packed["ids"][0].as_py() == bytes([1, 2]) + bytes(14)
+    assert packing.from_byte_planes(packed["ids"], np.int64).tolist() == ids
+    assert packing.from_byte_planes(packed["values"], float).tobytes() == np.array(values).tobytes()
