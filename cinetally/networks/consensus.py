@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.bipartite import BipartiteGraph
-from cinetally.plans.ratings import user_ratings
+from cinetally.plans.ratings import pair_totals, user_ratings
 from cinetally.sources.literals import small_frame
 from cinetally.workspace import checkpoint
 
@@ -50,13 +50,8 @@ def fit_effects(
     the largest ratio of a row's residual to its sum. The fit has converged when this bound is
     within `tolerance`.
     """
-    pairs = (
-        user_ratings(ratings)
-        .groupBy("user_id", "movie_id")
-        .agg(F.count("*").alias("votes"), F.sum("rating").alias("total"))
-    )
     votes = F.col("votes")
-    with BipartiteGraph(pairs) as graph:
+    with BipartiteGraph(pair_totals(ratings)) as graph:
         overall = graph.edges.agg(F.sum("total") / F.sum(votes)).first()[0] or 0.0
         surplus = F.col("total") - votes * overall
         unexplained = F.sum(surplus - votes * F.col("effect"))
@@ -107,13 +102,14 @@ def _solve(
 
     for iteration in range(max_iterations + 1):
         passed_on = F.sum(votes * F.col("value"))
-        at_users = graph.send(
+        echoes = graph.round_trip(
             state.select("movie_id", scaled.alias("value")),
-            value=passed_on / (F.sum(votes) + penalty),
+            {"value": passed_on / (F.sum(votes) + penalty)},
+            echo=passed_on,
         )
         # A union, because joining a frame to its own offspring squares its size estimate.
         state = checkpoint(
-            state.unionByName(graph.send(at_users, echo=passed_on), allowMissingColumns=True)
+            state.unionByName(echoes, allowMissingColumns=True)
             .groupBy("movie_id")
             .agg(*(F.sum(name).alias(name) for name in (*carried, "echo")))
         )

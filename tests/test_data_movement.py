@@ -91,3 +91,7 @@ def test_byte_planes_keep_every_bit_and_gather_equal_bytes(spark):
     assert packed["ids"][0].as_py() == bytes([1, 2]) + bytes(14)
     assert packing.from_byte_planes(packed["ids"], np.int64).tolist() == ids
     assert packing.from_byte_planes(packed["values"], float).tobytes() == np.array(values).tobytes()
+
+
+def test_effects_sum_users_in_place(ratings, assert_users_stay):
+    assert_users_stay(consensus, lambda: consensus.fit_effects(ratings))
