@@ -13,6 +13,7 @@ from cinetally.functions.times import utc_month
 from cinetally.operators.aggregates import one_per_key
 from cinetally.operators.joins import attach_labels
 from cinetally.operators.ranking import top_per_group
+from cinetally.operators.skew import reduce_clustered
 from cinetally.plans.ratings import (
     events_by_genre,
     movie_means,
@@ -64,10 +65,12 @@ def genre_audience(movies: DataFrame, ratings: DataFrame) -> DataFrame:
             F.avg("avg_rating").alias("unweighted_avg"),
         )
     )
+    rated = user_ratings(ratings).select("user_id", "movie_id")
+    visits = events_by_genre(rated, movies).select("user_id", "genre")
     raters = (
-        events_by_genre(user_ratings(ratings).select("user_id", "movie_id"), movies)
+        reduce_clustered(visits, "user_id", lambda rows: rows.distinct(), probe=rated)
         .groupBy("genre")
-        .agg(F.count_distinct("user_id").alias("num_users"))
+        .agg(F.count("*").alias("num_users"))
     )
     return figures.join(raters, "genre", "left").select(
         "genre",
