@@ -40,9 +40,12 @@ def taste_communities(
         num_likes = graph.edges.count()
         noise = {name: signed_noise(seed, "movie_id", F.lit(name)) for name in signals}
         movies = graph.per_node("movie_id", num_likes=F.count("*")).withColumns(noise)
+        at_users = _damped_means(signals, num_likes, graph.num_nodes("user_id"))
+        at_movies = _damped_means(signals, num_likes, graph.num_nodes("movie_id"))
         for _ in range(diffusion_passes):
-            users = _diffuse(graph, _centred(movies, signals), signals, "user_id", num_likes)
-            movies = checkpoint(_diffuse(graph, users, signals, "movie_id", num_likes))
+            sent = _centred(movies, signals).drop("num_likes")
+            movies = graph.round_trip(sent, at_users, num_likes=F.count("*"), **at_movies)
+            movies = checkpoint(movies)
         strongest = _position_of_greatest(F.array(*signals))
         movies = _centred(movies, signals).withColumn("community", strongest)
 
@@ -73,13 +76,10 @@ def _centred(nodes: DataFrame, signals: list[str]) -> DataFrame:
     return nodes.withColumns({name: F.col(name) - mean for name, mean in zip(signals, means)})
 
 
-def _diffuse(
-    graph: BipartiteGraph, nodes: DataFrame, signals: list[str], target: str, num_likes: int
-) -> DataFrame:
+def _damped_means(signals: list[str], num_likes: int, num_nodes: int) -> dict[str, Column]:
     """Average the neighbours' signals, damped for nodes with few likes, which are mostly noise."""
-    damping = num_likes / max(graph.num_nodes(target), 1)
-    means = {name: F.sum(name) / (F.count("*") + damping) for name in signals}
-    return graph.send(nodes.drop("num_likes"), num_likes=F.count("*"), **means)
+    damping = num_likes / max(num_nodes, 1)
+    return {name: F.sum(name) / (F.count("*") + damping) for name in signals}
 
 
 def _likes_by_community(graph: BipartiteGraph, nodes: DataFrame, key: str, size: int) -> DataFrame:

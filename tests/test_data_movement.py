@@ -95,3 +95,7 @@ def test_byte_planes_keep_every_bit_and_gather_equal_bytes(spark):
 
 def test_effects_sum_users_in_place(ratings, assert_users_stay):
     assert_users_stay(consensus, lambda: consensus.fit_effects(ratings))
+
+
+def test_communities_sum_users_in_place(ratings, assert_users_stay):
+    assert_users_stay(communities, lambda: communities.taste_communities(ratings))
