@@ -99,3 +99,14 @@ def test_effects_sum_users_in_place(ratings, assert_users_stay):
 
 def test_communities_sum_users_in_place(ratings, assert_users_stay):
     assert_users_stay(communities, lambda: communities.taste_communities(ratings))
+
+
+def test_neighbour_lists_are_unpacked_after_the_last_shuffle(spark, capsys):
+    liked = frame(spark, "user_id long, movie_id long", [(1, 1), (1, 2), (2, 2)])
+    links = [(1, 2, 9), (1, 3, 2), (2, 3, 3), (2, 4, 4)]
+    neighbours = frame(spark, "movie_id long, other_id long, weight long", links)
+    best = co_ratings.recommend_from_neighbours(liked, neighbours, liked, limit=1)
+    best.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan.split("Generate")[0]
+    assert_rows(best, [(1, 1, 3, 5), (2, 1, 4, 4)])
