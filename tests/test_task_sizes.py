@@ -10,6 +10,7 @@ from cinetally.session import scoped_settings
 # For each query, the leading columns of its large groupings.
 LARGE_GROUPINGS = {
     "genre_audience": ["user_id", "genre, user_id"],
+    "user_top_genres": ["user_id"],
 }
 
 
