@@ -31,9 +31,9 @@ def movie_influence_rank(
         movies = checkpoint(graph.per_node("movie_id", num_fans=fans, score=F.lit(1.0)))
         for _ in range(iterations):
             shares = movies.select("movie_id", (F.col("score") / F.col("num_fans")).alias("share"))
-            users = graph.send(shares, share=F.avg("share"))
+            passed_on = {"share": F.avg("share")}
             score = 1 - damping + damping * F.sum("share")
-            movies = checkpoint(graph.send(users, num_fans=fans, score=score))
+            movies = checkpoint(graph.round_trip(shares, passed_on, num_fans=fans, score=score))
     return movies
 
 

@@ -110,3 +110,7 @@ def test_neighbour_lists_are_unpacked_after_the_last_shuffle(spark, capsys):
     plan = capsys.readouterr().out
     assert "Exchange" not in plan.split("Generate")[0]
     assert_rows(best, [(1, 1, 3, 5), (2, 1, 4, 4)])
+
+
+def test_influence_sums_users_in_place(ratings, assert_users_stay):
+    assert_users_stay(structure, lambda: structure.movie_influence_rank(ratings))
