@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.bipartite import BipartiteGraph
-from cinetally.plans.ratings import pair_totals, user_ratings
+from cinetally.plans.ratings import mean_votes, pair_totals
 from cinetally.sources.literals import small_frame
 from cinetally.workspace import checkpoint
 
@@ -27,16 +27,16 @@ def trust_weighted_ratings(
     Each iteration scores the movies by the weighted mean of their votes, then weights each user by
     1 / (least_disagreement + their mean squared distance from those scores).
     """
-    votes = user_ratings(ratings).groupBy("user_id", "movie_id").agg(F.avg("rating").alias("vote"))
     disagreement = F.avg((F.col("vote") - F.col("trusted_rating")) ** 2)
     weighted_mean = F.sum(F.col("vote") * F.col("weight")) / F.sum("weight")
     plain = {"num_voters": F.count("*"), "plain_rating": F.avg("vote")}
-    with BipartiteGraph(votes) as graph:
+    with BipartiteGraph(mean_votes(ratings)) as graph:
         movies = checkpoint(graph.per_node("movie_id", **plain, trusted_rating=F.avg("vote")))
         for _ in range(iterations - 1):
             scores = movies.select("movie_id", "trusted_rating")
-            users = graph.send(scores, weight=1 / (least_disagreement + disagreement))
-            movies = checkpoint(graph.send(users, **plain, trusted_rating=weighted_mean))
+            trust = {"weight": 1 / (least_disagreement + disagreement)}
+            movies = graph.round_trip(scores, trust, **plain, trusted_rating=weighted_mean)
+            movies = checkpoint(movies)
     return movies
 
 

@@ -114,3 +114,7 @@ def test_neighbour_lists_are_unpacked_after_the_last_shuffle(spark, capsys):
 
 def test_influence_sums_users_in_place(ratings, assert_users_stay):
     assert_users_stay(structure, lambda: structure.movie_influence_rank(ratings))
+
+
+def test_trust_sums_users_in_place(ratings, assert_users_stay):
+    assert_users_stay(consensus, lambda: consensus.trust_weighted_ratings(ratings))
