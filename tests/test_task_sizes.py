@@ -11,6 +11,7 @@ from cinetally.session import scoped_settings
 LARGE_GROUPINGS = {
     "genre_audience": ["user_id", "genre, user_id"],
     "user_top_genres": ["user_id"],
+    "rating_bursts": ["movie_id, day]"],
 }
 
 
