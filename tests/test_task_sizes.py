@@ -12,6 +12,7 @@ LARGE_GROUPINGS = {
     "genre_audience": ["user_id", "genre, user_id"],
     "user_top_genres": ["user_id"],
     "rating_bursts": ["movie_id, day]"],
+    "genre_tag_profile": ["movie_id, tag_id"],
 }
 
 
