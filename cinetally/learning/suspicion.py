@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.insights.movies import burst_days, with_day
 from cinetally.operators.joins import lookup_join
+from cinetally.operators.skew import sum_clustered
 from cinetally.plans.ratings import HIGHEST_RATING, LOWEST_RATING, user_ratings
 from cinetally.workspace import materialize
 
@@ -53,29 +54,34 @@ def _extreme_side(stars: Column, margin: float) -> Column:
 
 def _voting_signs(rated: DataFrame) -> DataFrame:
     """A movie's consensus gives each user one vote, and leaves out the user being scored."""
-    votes = materialize(
-        rated.groupBy("user_id", "movie_id").agg(
-            F.count("*").alias("times"),
-            F.count(_extreme_side(F.col("rating"), 0.5)).alias("extremes"),
-            F.avg("rating").alias("vote"),
-        )
-    )
+    amounts = {
+        "times": F.lit(1),
+        "extremes": F.isnotnull(_extreme_side(F.col("rating"), 0.5)).cast("int"),
+        "stars": F.col("rating"),
+    }
+    pairs = sum_clustered(rated, ["user_id", "movie_id"], amounts)
+    votes = materialize(pairs.withColumn("vote", F.col("stars") / F.col("times")).drop("stars"))
     polls = votes.groupBy("movie_id").agg(
         F.sum("vote").alias("total"), F.count("*").alias("voters")
     )
     consensus = F.try_divide(F.col("total") - F.col("vote"), F.col("voters") - 1)
     distance = F.abs(F.col("vote") - consensus) / ((HIGHEST_RATING - LOWEST_RATING) / 2)
-    mean_distance = F.sum(distance) / (F.count(distance) + _ORDINARY_RATINGS)
-    padded = F.sum("times") + _ORDINARY_RATINGS
-    return (
-        lookup_join(votes, polls, ["movie_id"])
-        .groupBy("user_id")
-        .agg(
-            F.sum("times").alias("num_ratings"),
-            (F.sum(F.col("times") - 1) / padded).alias("repeat_share"),
-            (F.sum("extremes") / padded).alias("extreme_share"),
-            F.least(F.coalesce(mean_distance, F.lit(0.0)), F.lit(1.0)).alias("disagreement"),
-        )
+    tallies = {
+        "num_ratings": F.col("times"),
+        "repeats": F.col("times") - 1,
+        "extremes": F.col("extremes"),
+        "distance": distance,
+        "compared": F.isnotnull(distance).cast("int"),
+    }
+    polled = lookup_join(votes, polls, ["movie_id"])
+    mean_distance = F.col("distance") / (F.col("compared") + _ORDINARY_RATINGS)
+    padded = F.col("num_ratings") + _ORDINARY_RATINGS
+    return sum_clustered(polled, ["user_id"], tallies, probe=votes).select(
+        "user_id",
+        "num_ratings",
+        (F.col("repeats") / padded).alias("repeat_share"),
+        (F.col("extremes") / padded).alias("extreme_share"),
+        F.least(F.coalesce(mean_distance, F.lit(0.0)), F.lit(1.0)).alias("disagreement"),
     )
 
 
@@ -85,13 +91,10 @@ def _timing_signs(rated: DataFrame) -> DataFrame:
     campaigns = materialize(burst_days(rated).select("movie_id", "day", side).dropna())
     took_part = _extreme_side(F.col("rating"), 0.5) == F.col("side")
     busiest_day_share = (F.max("votes") - 1) / (F.sum("votes") + _ORDINARY_RATINGS)
-    return (
-        lookup_join(with_day(rated), campaigns, ["movie_id", "day"], "left")
-        .groupBy("user_id", "day")
-        .agg(F.count("*").alias("votes"), F.count_if(took_part).alias("campaign_votes"))
-        .groupBy("user_id")
-        .agg(
-            (1 - 0.5 ** F.sum("campaign_votes")).alias("campaign_evidence"),
-            busiest_day_share.alias("busiest_day_share"),
-        )
+    marked = lookup_join(with_day(rated), campaigns, ["movie_id", "day"], "left")
+    amounts = {"votes": F.lit(1), "campaign_votes": F.when(took_part, 1).otherwise(0)}
+    days = sum_clustered(marked, ["user_id"], amounts, within=["day"], probe=rated)
+    return days.groupBy("user_id").agg(
+        (1 - 0.5 ** F.sum("campaign_votes")).alias("campaign_evidence"),
+        busiest_day_share.alias("busiest_day_share"),
     )

@@ -13,6 +13,7 @@ LARGE_GROUPINGS = {
     "user_top_genres": ["user_id"],
     "rating_bursts": ["movie_id, day]"],
     "genre_tag_profile": ["movie_id, tag_id"],
+    "suspicious_rater_scores": ["user_id"],
 }
 
 
