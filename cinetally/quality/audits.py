@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.catalogue import genre_labels, release_year_text
 from cinetally.functions.fields import empty_to_null
-from cinetally.operators.skew import reduce_clustered
+from cinetally.operators.skew import reduce_clustered, sum_clustered
 from cinetally.operators.unions import stack, union_all
 from cinetally.operators.vectors import axis_of, constant_array
 
@@ -60,9 +60,8 @@ def count_violations(
 
     All rules of a table share one scan and one shuffle.
     """
-    per_key = rows.groupBy(*key).agg(
-        F.count("*").alias("num_rows"), *(F.count_if(bad).alias(n) for n, bad in rules.items())
-    )
+    broken = {name: F.when(bad, 1).otherwise(0) for name, bad in rules.items()}
+    per_key = sum_clustered(rows, key, {"num_rows": F.lit(1), **broken})
     surplus = F.when(~_any_null(key), F.col("num_rows") - 1)
     totals = per_key.withColumn(key_rule, surplus).agg(
         *(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("num_rows", *rules, key_rule))

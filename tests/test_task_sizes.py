@@ -14,6 +14,7 @@ LARGE_GROUPINGS = {
     "rating_bursts": ["movie_id, day]"],
     "genre_tag_profile": ["movie_id, tag_id"],
     "suspicious_rater_scores": ["user_id"],
+    "audit_values": ["user_id, movie_id", "movie_id, tag_id"],
 }
 
 
