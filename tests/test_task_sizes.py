@@ -15,6 +15,7 @@ LARGE_GROUPINGS = {
     "genre_tag_profile": ["movie_id, tag_id"],
     "suspicious_rater_scores": ["user_id"],
     "audit_values": ["user_id, movie_id", "movie_id, tag_id"],
+    "movie_top_tags": ["movie_id, tag_id"],
 }
 
 
