@@ -16,6 +16,7 @@ LARGE_GROUPINGS = {
     "suspicious_rater_scores": ["user_id"],
     "audit_values": ["user_id, movie_id", "movie_id, tag_id"],
     "movie_top_tags": ["movie_id, tag_id"],
+    "audit_genome_density": ["movie_id, tag_id"],
 }
 
 
