@@ -79,7 +79,8 @@ def with_repeated_spans(docs: DataFrame, method: Method, sizes: TaskSizes) -> Da
     firsts = _first_occurrences(excerpts, method, sizes)
     spans = settle(_covered_spans(excerpts, firsts, method.window))
     none = F.array().cast(spans.schema["spans"].dataType)
-    marked = keyed(docs).drop("text").join(spans, DOCUMENT_KEY, "left")
+    # The texts stream past the spans. A merge join would sort them, and spill a second copy.
+    marked = keyed(docs).drop("text").join(spans.hint("shuffle_hash"), DOCUMENT_KEY, "left")
     return marked.withColumns({"text": utf8("row.text"), "spans": F.coalesce("spans", none)})
 
 

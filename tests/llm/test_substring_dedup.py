@@ -59,3 +59,10 @@ def test_query_on_supplied_documents(spark, medium_dir):
         for *figures, kept, spans in expected_rows(rows, 20)
     ]
     assert_rows(queries.substring_dedup(spark, medium_dir), expected)
+
+
+def test_texts_meet_their_spans_without_being_sorted(spark, as_if_large, capsys):
+    remove_repeated_passages(documents(spark, [(1, "a b c"), (2, "a b c d")]), window=3).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan
+    assert "Sort" not in plan
