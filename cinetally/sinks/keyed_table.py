@@ -1,4 +1,4 @@
-"""A Parquet table with one row per key that takes updates in all-or-nothing steps."""
+"""Parquet tables, sorted by key, that take updates or new rows in all-or-nothing steps."""
 
 import re
 from collections.abc import Sequence
@@ -24,18 +24,8 @@ _FOLDER_NAME = re.compile(rf"([0-9]+)-(?:{_SNAPSHOT}|{_CHANGES}(?:-from-([0-9]+)
 _MOST_PUSHED_KEYS = 5_000
 
 
-class KeyedTable:
-    """Numbered Parquet folders, each holding either all rows or the rows that changed.
-
-    A version exists only once Spark has marked its folder as finished, and is never written
-    again. So a job that stops midway leaves the earlier version readable, and a step that is
-    replayed under its version number changes nothing. Keys must not be null, and a table has
-    one writer at a time.
-
-    Folders are sorted by key, so a lookup of few keys skips nearly all Parquet pages. An upsert
-    writes only its own rows. Beyond `compact_after` folders, the latest ones are merged, and a
-    folder is rewritten only together with at least as many bytes of newer changes.
-    """
+class _VersionedTable:
+    """Numbered Parquet folders, and which of them make up each version."""
 
     def __init__(
         self,
@@ -61,6 +51,62 @@ class KeyedTable:
         latest = self.version()
         return 0 if latest is None else latest + 1
 
+    def obsolete_folders(self) -> list[str]:
+        """Folders that a retention job may clear.
+
+        The version before the current one is spared, because a replayed step reads it.
+        """
+        previous = self.next_version() - 2
+        needed = {*self._needed_folders(previous), *self._needed_folders()}
+        older = (name for name in self._folder_names() if _version_of(name) <= previous)
+        return [files.join(self.folder, name) for name in older if name not in needed]
+
+    def _folder_names(self) -> list[str]:
+        return list(filter(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.folder)))
+
+    def _needed_folders(self, version: int | None = None) -> list[str]:
+        """The last finished snapshot up to `version`, then the finished changes after it."""
+        needed = []
+        for name in reversed(self._folder_names()):
+            if version is not None and _version_of(name) > version:
+                continue
+            if files.is_finished(self.spark, files.join(self.folder, name)):
+                needed.insert(0, name)
+                version = _first_version_in(name) - 1
+                if name.endswith(_SNAPSHOT):
+                    break
+        return needed
+
+    def _first_to_merge(self, names: list[str]) -> int | None:
+        """The position of the first folder that is no larger than all later ones together."""
+        sizes = [files.size(self.spark, files.join(self.folder, name)) for name in names]
+        return next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), None)
+
+    def _narrow(self, steps: list[DataFrame], wanted: DataFrame) -> list[DataFrame]:
+        """Name the `wanted` values of the first key to the scans, if they are few."""
+        first = self.schema[self.keys[0]]
+        can_skip = first.name in wanted.columns and isinstance(first.dataType, IntegralType)
+        if can_skip and not all(map(fits_broadcast, steps)):
+            values = wanted.select(first.name).distinct().take(_MOST_PUSHED_KEYS + 1)
+            if len(values) <= _MOST_PUSHED_KEYS:
+                listed = ", ".join(str(value) for (value,) in values) or "NULL"
+                steps = [step.where(f"{first.name} IN ({listed})") for step in steps]
+        return steps
+
+
+class KeyedTable(_VersionedTable):
+    """Numbered Parquet folders, each holding either all rows or the rows that changed.
+
+    A version exists only once Spark has marked its folder as finished, and is never written
+    again. So a job that stops midway leaves the earlier version readable, and a step that is
+    replayed under its version number changes nothing. Keys must not be null, and a table has
+    one writer at a time.
+
+    Folders are sorted by key, so a lookup of few keys skips nearly all Parquet pages. An upsert
+    writes only its own rows. Beyond `compact_after` folders, the latest ones are merged, and a
+    folder is rewritten only together with at least as many bytes of newer changes.
+    """
+
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood at `version`."""
         snapshot, *changes = self._steps(self._needed_folders(version))
@@ -75,13 +121,7 @@ class KeyedTable:
         Matching comes before versions are reconciled. So where `wanted` is small, only the pages
         that hold its values of the first key are read, and nothing but the matches is shuffled.
         """
-        steps, first = self._steps(self._needed_folders(version)), self.schema[self.keys[0]]
-        can_skip = first.name in wanted.columns and isinstance(first.dataType, IntegralType)
-        if can_skip and not all(map(fits_broadcast, steps)):
-            values = wanted.select(first.name).distinct().take(_MOST_PUSHED_KEYS + 1)
-            if len(values) <= _MOST_PUSHED_KEYS:
-                listed = ", ".join(str(value) for (value,) in values) or "NULL"
-                steps = [step.where(f"{first.name} IN ({listed})") for step in steps]
+        steps = self._narrow(self._steps(self._needed_folders(version)), wanted)
         return self._present(self._latest(steps, wanted))
 
     def replace(self, rows: DataFrame, version: int) -> None:
@@ -109,45 +149,18 @@ class KeyedTable:
         sums = {name: F.col(name) + F.coalesce(F.col("held")[name], F.lit(0)) for name in values}
         self.upsert(amounts.join(held, self.keys, "left").withColumns(sums), version)
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders that a retention job may clear.
-
-        The version before the current one is spared, because a replayed step reads it.
-        """
-        previous = self.next_version() - 2
-        needed = {*self._needed_folders(previous), *self._needed_folders()}
-        older = (name for name in self._folder_names() if _version_of(name) <= previous)
-        return [files.join(self.folder, name) for name in older if name not in needed]
-
-    def _folder_names(self) -> list[str]:
-        return list(filter(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.folder)))
-
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        write_table(rows.orderBy(*self.keys), files.join(self.folder, f"{version:012d}-{kind}"))
+        write_table(rows.orderBy(*self.keys), files.join(self.folder, _folder_name(version, kind)))
 
     def _compact(self, version: int) -> None:
         names = self._needed_folders()
-        sizes = [files.size(self.spark, files.join(self.folder, name)) for name in names]
-        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), None)
+        first = self._first_to_merge(names)
         if first == 0:
             self._write(self.read(), version, _SNAPSHOT)
         elif first is not None:
             merged = self._latest(self._steps(names[first:]))
             self._write(merged, version, f"{_CHANGES}-from-{_first_version_in(names[first])}")
 
-    def _needed_folders(self, version: int | None = None) -> list[str]:
-        """The last finished snapshot up to `version`, then the finished changes after it."""
-        needed = []
-        for name in reversed(self._folder_names()):
-            if version is not None and _version_of(name) > version:
-                continue
-            if files.is_finished(self.spark, files.join(self.folder, name)):
-                needed.insert(0, name)
-                version = _first_version_in(name) - 1
-                if name.endswith(_SNAPSHOT):
-                    break
-        return needed
-
     def _steps(self, folder_names: list[str]) -> list[DataFrame]:
         """The rows of each folder; one empty frame if there is none."""
         schema = StructType(list(self.schema)).add(REMOVED, "boolean")
@@ -169,6 +182,54 @@ class KeyedTable:
         return rows.where(~F.equal_null(REMOVED, F.lit(True))).select(*self.schema.names)
 
 
+class AppendOnlyTable(_VersionedTable):
+    """A table whose rows are never changed, and in which any number of them may share a key.
+
+    Versions are finished, replayed and merged as in a `KeyedTable`. Each file is sorted by key on
+    its own, so an append needs no shuffle, and a read has no versions to reconcile.
+    """
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """All rows, or those added up to `version`."""
+        return self._rows(self._needed_folders(version))
+
+    def candidates(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """At least the rows that share the first key with a row of `wanted`.
+
+        Where `wanted` has few values of that key, only the pages that hold them are read.
+        """
+        return self._narrow([self.read(version)], wanted)[0]
+
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Add `rows` as `version`, unless the table is already that far. Returns them as stored."""
+        needed = self._needed_folders()
+        if not needed or version > _version_of(needed[-1]):
+            self._write(rows.select(*self.schema.names), version, _CHANGES)
+            if len(needed) >= self.compact_after:
+                self._compact(version)
+        return self._rows([_folder_name(version, _CHANGES)])
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        ordered = rows.sortWithinPartitions(*self.keys) if self.keys else rows
+        write_table(ordered, files.join(self.folder, _folder_name(version, kind)))
+
+    def _compact(self, version: int) -> None:
+        names = self._needed_folders()
+        if (first := self._first_to_merge(names)) is not None:
+            kind = f"{_CHANGES}-from-{_first_version_in(names[first])}"
+            self._write(self._rows(names[first:]), version, kind)
+
+    def _rows(self, folder_names: list[str]) -> DataFrame:
+        paths = [files.join(self.folder, name) for name in folder_names]
+        if not paths:
+            return small_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def _folder_name(version: int, kind: str) -> str:
+    return f"{version:012d}-{kind}"
+
+
 def _version_of(folder_name: str) -> int:
     return int(folder_name.partition("-")[0])
 

@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 
 from cinetally import schemas
 from cinetally.functions.times import HOUR, period_number
+from cinetally.operators.joins import sized_join
 from cinetally.plans.samples import SampleDesign
+from cinetally.session import shuffle_partitions
 from cinetally.sources.export import RATINGS, faulty_lines
 from cinetally.streaming.job import StreamJob
 from cinetally.workspace import materialize
@@ -51,8 +53,18 @@ class RatingSampler(StreamJob):
 
 
 class TagRatingMatcher(StreamJob):
-    """Pairs tags with the ratings that the same user gave the same movie at about that time."""
+    """Pairs tags with the ratings that the same user gave the same movie at about that time.
 
+    Every row is kept for partners that come late, though most never get one. So both histories are
+    Parquet tables, written and joined in bulk, where a state store would work row by row. They are
+    sorted by time, and a batch that touches few slots of time reads only those.
+    """
+
+    _KEYS = ("user_id", "movie_id", "slot")
+    _TAGS = "user_id long, movie_id long, slot long, tag string, tagged_at long, tag_copies long"
+    _RATINGS = (
+        "user_id long, movie_id long, slot long, rating double, rated_at long, rating_copies long"
+    )
     _SCHEMA = (
         "user_id long, movie_id long, tag string, tagged_at long, rating double, rated_at long"
     )
@@ -63,28 +75,46 @@ class TagRatingMatcher(StreamJob):
         The join key includes a slot of time, so an account that rates one movie over and over is
         spread over many tasks, and a tag is compared only with the ratings near it.
         """
-        slotted_ratings = _fold_copies(ratings.dropna(), "rating_copies").withColumn(
+        arrivals = user_tags.dropna().unionByName(ratings.dropna(), allowMissingColumns=True)
+        self._process(arrivals, lambda batch, number: self._match(batch, number, max_gap))
+
+    def result(self) -> DataFrame:
+        """The pairs so far."""
+        return self._log("matches", self._SCHEMA).read()
+
+    def _match(self, batch: DataFrame, number: int, max_gap: int) -> None:
+        ratings = batch.where(F.isnotnull("rated_at")).select(*schemas.RATINGS.names)
+        slotted_ratings = _fold_copies(ratings, "rating_copies").withColumn(
             "slot", period_number(F.col("rated_at"), 2 * max_gap)
         )
+        tags = batch.where(F.isnotnull("tagged_at")).select(*schemas.USER_TAGS.names)
         # A tag's reach is as long as a slot, so it covers the slots on both sides of one border.
         border = period_number(period_number(F.col("tagged_at"), max_gap) + 1, 2)
-        slotted_tags = _fold_copies(user_tags.dropna(), "tag_copies").withColumn(
+        slotted_tags = _fold_copies(tags, "tag_copies").withColumn(
             "slot", F.explode(F.array(border - 1, border))
         )
-        pairs = slotted_tags.join(slotted_ratings, ["user_id", "movie_id", "slot"])
-        pairs = pairs.where(F.abs(F.col("tagged_at") - F.col("rated_at")) <= max_gap).drop("slot")
-        pairs = pairs.withColumn("copies", F.col("tag_copies") * F.col("rating_copies"))
-        self._append(_unfold_copies(pairs.drop("tag_copies", "rating_copies"), "copies"), "matches")
-
-    def result(self) -> DataFrame:
-        """The pairs so far."""
-        return self._appended("matches", self._SCHEMA)
+        rating_history = self._log("ratings", self._RATINGS, ["slot"])
+        tag_history = self._log("tags", self._TAGS, ["slot"])
+        new_ratings = rating_history.append(slotted_ratings, number)
+        new_tags = tag_history.append(slotted_tags, number)
+
+        # A pair forms once: in its rating's batch, or else when its tag follows in a later one.
+        tags_so_far = tag_history.candidates(new_ratings, number)
+        earlier_ratings = rating_history.candidates(new_tags, number - 1)
+        pairs = (
+            sized_join(tags_so_far, new_ratings, self._KEYS)
+            .unionByName(sized_join(new_tags, earlier_ratings, self._KEYS))
+            .where(F.abs(F.col("tagged_at") - F.col("rated_at")) <= max_gap)
+            .withColumn("copies", F.col("tag_copies") * F.col("rating_copies"))
+            .drop("slot", "tag_copies", "rating_copies")
+        )
+        self._log("matches", self._SCHEMA).append(_unfold_copies(pairs, "copies"), number)
 
 
 def _fold_copies(rows: DataFrame, count: str) -> DataFrame:
     """Fold the equal rows of each Arrow batch into one, with their number in the column `count`.
 
-    Streaming joins and deduplication do not combine rows before their shuffle, so without this a
+    Joins and streaming deduplication do not combine rows before their shuffle, so without this a
     flood of copies would all go to one task.
     """
 
@@ -99,6 +129,7 @@ def _fold_copies(rows: DataFrame, count: str) -> DataFrame:
 def _unfold_copies(rows: DataFrame, count: str) -> DataFrame:
     """Repeat each row `count` times. A flood of copies is cut into parts for many tasks."""
     left = F.explode(F.sequence(count, F.lit(1), F.lit(-_COPIES_IN_PART)))
-    parts = rows.withColumn(count, left).repartition(*rows.columns)
+    tasks = shuffle_partitions(rows.sparkSession)
+    parts = rows.withColumn(count, left).repartition(tasks, *rows.columns)
     copy = F.explode(F.sequence(F.lit(1), F.least(count, F.lit(_COPIES_IN_PART))))
     return parts.withColumn(count, copy).drop(count)

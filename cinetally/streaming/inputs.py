@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 REPLAY_BATCHES = 3
 MAX_BATCH_ROWS = 2_000_000_000
 
+# One task reads a whole row group. Small ones let all cores share the few files of a batch.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
+
 
 def watch_table(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -40,7 +43,8 @@ def replay_table(rows: DataFrame, inbox: str) -> DataFrame:
     """
     count = rows.count()
     batches = max(REPLAY_BATCHES, math.ceil(count / MAX_BATCH_ROWS))
-    rows.write.option("maxRecordsPerFile", math.ceil(count / batches)).parquet(inbox, mode="append")
+    writer = rows.write.options(maxRecordsPerFile=math.ceil(count / batches), **_SMALL_ROW_GROUPS)
+    writer.parquet(inbox, mode="append")
     written = rows.sparkSession.read.schema(rows.schema).parquet(inbox).inputFiles()
     return watch_table(rows.sparkSession, inbox, rows.schema, math.ceil(len(written) / batches))
 

@@ -219,3 +219,35 @@ def test_matcher_spreads_a_flood_of_equal_pairs_over_its_tasks(spark, tmp_path,
     written = [rows for _, rows in matches.groupBy("_metadata.file_name").count().collect()]
     assert sum(written) == 301 * 403 > max(written)
     assert_rows(matches.distinct(), [(1, 7, "again", 0, 5.0, 0)])
+
+
+def test_matcher_puts_no_row_through_a_state_store(spark, tmp_path, ratings):
+    tags = Inbox(spark, tmp_path, "user_tags")
+    tags.add((1, 7, "", 0), (1, 7, None, 0))
+    ratings.add((1, 7, None, 0), *[(user, 7, 5.0, 0) for user in range(50)])
+    job = ingest.TagRatingMatcher(spark, str(tmp_path / "job"))
+    job.start(tags.stream, ratings.stream)
+    (query,) = job.queries
+    job.wait()
+    assert query.lastProgress.stateOperators == []
+    assert_rows(job.result(), [(1, 7, "", 0, 5.0, 0)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("table", "finished"), [("ratings", True), ("tags", False), ("matches", True)]
+)
+def test_matcher_forms_each_pair_once_across_a_failure(
+    spark, tmp_path, ratings, run, fail_then_run, table, finished
+):
+    tags = Inbox(spark, tmp_path, "user_tags")
+    job = (ingest.TagRatingMatcher, tags.stream, ratings.stream)
+    tags.add((1, 7, "first", 0))
+    ratings.add((1, 7, 1.0, 10))
+    run(*job)
+    tags.add((1, 7, "second", 20))
+    ratings.add((1, 7, 1.0, 10), (1, 7, 2.0, -30))
+    assert_rows(
+        fail_then_run(table, finished, *job).result().select("tag", "rating"),
+        [(tag, rating) for tag in ("first", "second") for rating in (1.0, 1.0, 2.0)],
+    )

@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from cinetally.sinks.keyed_table import KeyedTable
+from cinetally.sinks.keyed_table import AppendOnlyTable, KeyedTable
 from cinetally.upkeep.catalogue import Catalogue
 from cinetally.upkeep.genome import Genome, merge_genome_versions
 from cinetally.upkeep.intake import TableVersions, movie_overview
@@ -157,3 +157,21 @@ def test_genome_merge_maps_ids_and_sets_unnamed_scores_aside(spark):
     assert_rows(merge.merged_genome, [(7, "a", 0.1, 0.1, "stored"), (7, "b", 0.2, 0.05, "export")])
     assert_rows(merge.tag_mapping, [("a", [1], []), ("b", [2], [1]), ("c", [], [2])])
     assert_rows(merge.unnamed_scores.select("source", "tag_id"), [("stored", 3), ("export", 9)])
+
+
+def test_append_only_table_keeps_repeats_through_replays_and_merges(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+    assert_rows(table.read(), [])
+    for version in (0, 1, 2, 2, 3):
+        rows = [(1, 10), (2, version)]
+        assert_rows(table.append(frame(spark, SCHEMA, rows), version), rows)
+    assert table.obsolete_folders()
+    assert_rows(table.read(), [(1, 10)] * 4 + [(2, version) for version in range(4)])
+    assert_rows(table.read(1), [(1, 10), (1, 10), (2, 0), (2, 1)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_append_only_table_reads_only_the_few_keys_wanted(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.append(frame(spark, SCHEMA, [(value % 50, value) for value in range(100)]), 0)
+    assert_rows(table.candidates(frame(spark, "key long", [(7,), (7,)])), [(7, 7), (7, 57)])
