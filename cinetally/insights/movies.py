@@ -106,14 +106,16 @@ def rating_vs_running_mean(ratings: DataFrame) -> DataFrame:
 def rating_bursts(ratings: DataFrame) -> DataFrame:
     """The `burst_days` with their dates and their numbers of distinct users.
 
-    Users are counted in a second scan, for these few days only.
+    Users are counted in a second scan, for these days only. However many such days and users there
+    are, they are joined and told apart in tasks of bounded size.
     """
     bursts = materialize(burst_days(ratings))
     voters = with_day(ratings).select("movie_id", "day", "user_id")
+    burst_votes = materialize(lookup_join(voters, bursts, ["movie_id", "day"], sized=True))
     return (
-        lookup_join(voters, bursts, ["movie_id", "day"])
+        reduce_clustered(burst_votes, voters.columns, lambda rows: rows.distinct())
         .groupBy(*bursts.columns)
-        .agg(F.count_distinct("user_id").alias("num_users"))
+        .agg(F.count("user_id").alias("num_users"))
         .select(
             "movie_id",
             date_of_day(F.col("day")).alias("burst_day"),

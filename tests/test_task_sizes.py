@@ -6,6 +6,8 @@ import pytest
 
 from cinetally.cli import available_queries
 from cinetally.session import scoped_settings
+from tests.support.compare import assert_rows
+from tests.support.data import write_data_folder
 
 # For each query, the leading columns of its large groupings.
 LARGE_GROUPINGS = {
@@ -35,3 +37,19 @@ def test_large_groupings_get_more_tasks_than_the_shuffle_setting(
     for source in sources:
         tasks = re.search(r"(\d+)\), REPARTITION_BY_NUM", source)
         assert tasks and int(tasks[1]) >= 300, source
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_voters_of_bursts_are_joined_and_told_apart_in_many_tasks(
+    spark, tmp_path, capsys, monkeypatch
+):
+    monkeypatch.setattr("cinetally.insights.movies.materialize", lambda rows: rows)
+    votes = [(user % 10 or None, movie, 5.0, user) for movie in range(100) for user in range(20)]
+    data_dir = write_data_folder(tmp_path, ratings=votes)
+    with scoped_settings(spark, {"spark.cinetally.taskRows": "100"}):
+        bursts = available_queries()["rating_bursts"](spark, data_dir)
+    bursts.explain()
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert set(re.findall(r"hashpartitioning\(movie_id, day, (\d+)\)", plan)) == {"20"}
+    assert "hashpartitioning(movie_id, day, user_id, 20)" in plan
+    assert_rows(bursts.select("num_ratings", "num_users"), [(20, 9)] * 100)
